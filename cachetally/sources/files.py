@@ -1,0 +1,55 @@
+"""The few file operations that DataFrames don't offer, on any file system that Spark can use."""
+
+from __future__ import annotations
+
+from copy import copy
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder on one of Hadoop's file systems."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __truediv__(self, name: str) -> SharedPath:
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
+    @property
+    def uri(self) -> str:
+        return self._path.toString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def names(self) -> list[str]:
+        """The names in this folder, in ascending order; none if the folder is missing."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename; fail if `target` exists."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")

@@ -1,0 +1,46 @@
+"""Read Parquet files as a stream, and play a stored table through a streaming job."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from cachetally.sources.files import SharedPath
+from cachetally.sources.scratch import scratch_folder
+from cachetally.sources.text_files import NEVER_TOO_OLD
+
+# Starts a job on a stream, given the folder of its checkpoint.
+StartJob = Callable[[DataFrame, str], StreamingQuery]
+
+
+def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that appear in `folder`, which may be a glob pattern."""
+    return spark.readStream.schema(schema).option("maxFileAge", NEVER_TOO_OLD).parquet(folder)
+
+
+def replay(rows: DataFrame, arrival: str, start_job: StartJob, batches: int = 3) -> None:
+    """Feed all of `rows` to a streaming job, in batches that follow the column `arrival`.
+
+    The job is stopped before the last batch and resumed from its checkpoint, so a replay shows
+    what the job would have made of this history in production.
+    """
+    spark = rows.sparkSession
+    folder = SharedPath(spark, scratch_folder(spark))
+    waiting, inbox, checkpoint = folder / "waiting", folder / "inbox", folder / "checkpoint"
+
+    cuts = rows.approxQuantile(arrival, [cut / batches for cut in range(1, batches)], 0.01)
+    batch = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.uri)
+    inbox.make_folder()
+
+    for run in (range(batches - 1), [batches - 1]):
+        job = start_job(stream_parquet(spark, f"{inbox.uri}/*", rows.schema), checkpoint.uri)
+        try:
+            for number in run:
+                if (delivery := waiting / f"batch={number}").exists():
+                    delivery.move_to(inbox / str(number))
+                job.processAllAvailable()
+        finally:
+            job.stop()

@@ -1,0 +1,56 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+
+import atexit
+import shutil
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cachetally.sources.warehouse import Warehouse
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's folder below `spark.checkpoint.dir`.
+
+    A session on one machine may leave the setting out and gets a temporary folder. A cluster
+    may not, because its executors couldn't see that folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="cachetally-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new folder that nothing else uses."""
+    return f"{scratch_root(spark)}/{uuid4().hex}"
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty database in scratch space, for trial runs of the jobs."""
+    return Warehouse(spark, f"cachetally_scratch_{uuid4().hex}", scratch_folder(spark))
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cut its lineage. The copy survives the loss of any executor."""
+    scratch_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a `with` block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
