@@ -9,7 +9,7 @@ from cachetally.functions import clock
 from cachetally.functions.measures import or_zero, requests, traffic
 from cachetally.functions.status import is_anonymous, is_denied, is_hit
 from cachetally.operators.rollup import weighted
-from cachetally.reports.standard import ADDRESS
+from cachetally.schema import ADDRESS
 from cachetally.sources.scratch import materialise
 
 _DAYTIME_HOURS = (6, 19)

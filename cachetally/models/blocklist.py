@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cachetally.functions.status import is_blocked
 from cachetally.operators.joins import with_group_totals
-from cachetally.reports.standard import ADDRESS
+from cachetally.schema import ADDRESS
 from cachetally.session import shuffle_partitions
 from cachetally.sources.scratch import cached, materialise
 

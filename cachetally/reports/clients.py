@@ -9,7 +9,7 @@ from cachetally.functions.status import is_auth_challenge, is_hit, is_signed_in
 from cachetally.operators.joins import join_matching_nulls
 from cachetally.operators.rollup import weighted
 from cachetally.operators.sessions import DEFAULT_PAUSE_SECONDS, spans, with_session_start
-from cachetally.reports.standard import ADDRESS
+from cachetally.schema import ADDRESS
 
 
 def client_own_hit_ratios(rows: DataFrame) -> DataFrame:

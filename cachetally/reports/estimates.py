@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cachetally.functions.measures import requests
 from cachetally.operators.rollup import weighted
-from cachetally.reports.standard import ADDRESS
+from cachetally.schema import ADDRESS
 
 # 2^14 registers: a standard error of 0.8%, and at most 16 kB per sketch.
 _REGISTER_BITS = 14

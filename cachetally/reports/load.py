@@ -18,7 +18,7 @@ from cachetally.functions.text import media_type
 from cachetally.operators.joins import join_matching_nulls
 from cachetally.operators.rollup import summarise, weighted
 from cachetally.operators.running import with_running
-from cachetally.reports.standard import ADDRESS
+from cachetally.schema import ADDRESS
 
 _DAY_MS = clock.DAY * 1000
 _MINUTE_MS = clock.MINUTE * 1000

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from cachetally.functions.measures import percent, requests, traffic
 from cachetally.functions.status import is_denied, is_hit, is_miss, is_saved
 from cachetally.operators.rollup import weighted
+from cachetally.schema import ADDRESS, USER
 
 Report = Callable[[DataFrame], DataFrame]
 
-# The two ways to name a client.
-ADDRESS = "client_src_ip_addr"
-USER = "username"
-
 # The keys of the coarsest summaries that can answer each family of reports.
 DAY_GRAIN = ("date_day", "request_status")
 ADDRESS_GRAIN = (*DAY_GRAIN, ADDRESS)

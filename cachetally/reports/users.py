@@ -9,7 +9,7 @@ from cachetally.operators.components import connected_components
 from cachetally.operators.joins import with_group_totals
 from cachetally.operators.rollup import weighted
 from cachetally.operators.running import with_running
-from cachetally.reports.standard import ADDRESS
+from cachetally.schema import ADDRESS
 from cachetally.sources.scratch import materialise
 
 

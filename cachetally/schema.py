@@ -39,8 +39,15 @@ LOG = _schema(
     mime_type=StringType(),
 )
 
+# What the log says about a request.
+REQUEST_COLUMNS = [name for name in LOG.names if name != "id"]
+
 # The twelve values that a proxy logs, in the order in which they stand in a line.
-LOGGED_COLUMNS = [name for name in LOG.names if name not in ("id", "date_day", "date_time")]
+LOGGED_COLUMNS = [name for name in REQUEST_COLUMNS if name not in ("date_day", "date_time")]
+
+# The two ways to name a client.
+ADDRESS = "client_src_ip_addr"
+USER = "username"
 
 # One row stands for `n` requests with a total reply size of `bytes`.
 SUMMARY = _schema(

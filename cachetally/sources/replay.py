@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from cachetally.sources.files import SharedPath
 from cachetally.sources.scratch import scratch_folder
 from cachetally.sources.text_files import NEVER_TOO_OLD
+from cachetally.sources.warehouse import Table
 
-# Starts a job on a stream, given the folder of its checkpoint.
-StartJob = Callable[[DataFrame, str], StreamingQuery]
+# Starts a job on a stream, given its table and the folder of its checkpoint.
+StartJob = Callable[[DataFrame, Table, str], StreamingQuery]
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -20,7 +21,9 @@ def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> Data
     return spark.readStream.schema(schema).option("maxFileAge", NEVER_TOO_OLD).parquet(folder)
 
 
-def replay(rows: DataFrame, arrival: str, start_job: StartJob, batches: int = 3) -> None:
+def replay(
+    rows: DataFrame, arrival: str, start_job: StartJob, table: Table, batches: int = 3
+) -> None:
     """Feed all of `rows` to a streaming job, in batches that follow the column `arrival`.
 
     The job is stopped before the last batch and resumed from its checkpoint, so a replay shows
@@ -36,7 +39,7 @@ def replay(rows: DataFrame, arrival: str, start_job: StartJob, batches: int = 3)
     inbox.make_folder()
 
     for run in (range(batches - 1), [batches - 1]):
-        job = start_job(stream_parquet(spark, f"{inbox.uri}/*", rows.schema), checkpoint.uri)
+        job = start_job(stream_parquet(spark, f"{inbox.uri}/*", rows.schema), table, checkpoint.uri)
         try:
             for number in run:
                 if (delivery := waiting / f"batch={number}").exists():

@@ -23,6 +23,7 @@ Day = str | None
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 _NOTES_FOLDER = "_notes"
 _AS_TEXT = "CAST(date_day AS string)"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary, date_day date"
 
 
 def distinct_days(rows: DataFrame) -> list[Day]:
@@ -123,8 +124,8 @@ class Table:
         self.require_stored_by_day()
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}")
         location = details.where("col_name = 'Location'").tail(1)[0].data_type
-        listing = self.spark.read.format("binaryFile")
-        return listing.schema("path string, length bigint, date_day date").load(location)
+        listing = self.spark.read.format("binaryFile").schema(_FILE_COLUMNS).load(location)
+        return listing.select("path", "length", "date_day")
 
     def require_stored_by_day(self) -> None:
         """Fail unless `date_day` is the one partition column, which work on single days needs."""
