@@ -29,6 +29,13 @@ def known_zones() -> dict[str, str]:
     return {name: _JVM_ZONE_NAMES.get(name, name) for name in available_timezones() - _NOT_ZONES}
 
 
+def checked_zone(time_zone: str) -> str:
+    """The name that Spark accepts for an IANA zone. Fails for offsets and misspelt names."""
+    if time_zone != UTC and time_zone not in known_zones():
+        raise ValueError(f"{time_zone!r} is not an IANA time zone")
+    return _JVM_ZONE_NAMES.get(time_zone, time_zone)
+
+
 def _seconds() -> Column:
     return F.col("time_since_epoch").cast("double")
 
@@ -82,7 +89,5 @@ def _wall_clock_seconds(seconds: Column, time_zone: Column | str) -> Column:
     if isinstance(time_zone, str):
         if time_zone == UTC:
             return seconds
-        if time_zone not in known_zones():
-            raise ValueError(f"{time_zone!r} is not an IANA time zone")
-        time_zone = known_zones()[time_zone]
+        time_zone = checked_zone(time_zone)
     return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), time_zone))

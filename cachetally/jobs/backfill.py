@@ -8,6 +8,7 @@ from cachetally.jobs.ingest import parse_shipped_files
 from cachetally.jobs.log_table import LogWriter, quarantine, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.running import with_running
+from cachetally.operators.slices import in_slices
 from cachetally.schema import FILE_ORIGIN, LOGGED_COLUMNS
 from cachetally.sources.scratch import cached, materialise
 from cachetally.sources.warehouse import Table
@@ -44,8 +45,8 @@ def backfill(lines: DataFrame, log: Table, time_zone: str = UTC) -> DataFrame:
 
     Days that were rotated away are left out: their requests can no longer be told from lost ones.
     """
-    parsed = parsing.without_valid_text(parse_shipped_files(lines, time_zone))
     writer = LogWriter(log, FILE_ORIGIN, time_zone)
+    parsed = parsing.without_valid_text(parse_shipped_files(lines, time_zone)).drop("slice")
     is_new = F.lit(True) if writer.last_id is None else F.col("id") > writer.last_id
     with cached(parsed):
         quarantine(quarantine_of(log), parsing.rejected_lines(parsed), writer.origin)
@@ -53,5 +54,5 @@ def backfill(lines: DataFrame, log: Table, time_zone: str = UTC) -> DataFrame:
         if cutoff := log.notes.get("rotated_before"):
             archived = archived.where(F.col("date_day") >= F.lit(cutoff).cast("date"))
         missing = materialise(missing_requests(archived, log.read()))
-    writer.append(missing)
+    writer.append(in_slices(missing, writer.origin))
     return log.read().where(is_new)

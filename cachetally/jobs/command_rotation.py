@@ -19,10 +19,19 @@ from cachetally.sources.warehouse import Table
 _KEY = ["proxy", "rotation_id", "date_day"]
 
 
-def rotate_on_commands(
-    lines: DataFrame, detail: Table, rotations: Table, time_zone: str = UTC
-) -> None:
-    """Load the next `lines` of a feed: rotated ones into `rotations`, the rest into `detail`.
+def rotations_of(detail: Table) -> Table:
+    """The summary table that holds what was rotated out of `detail`."""
+    return detail.companion("rotations")
+
+
+def open_rotating_log(detail: Table, time_zone: str = UTC) -> None:
+    """Create or check the detail table and its summary."""
+    open_log(detail, time_zone, extra=FEED_ORIGIN)
+    rotations_of(detail).ensure(ROTATIONS)
+
+
+def rotate_on_commands(lines: DataFrame, detail: Table, time_zone: str = UTC) -> None:
+    """Load the next `lines` of a feed: rotated ones into the summary, the rest into `detail`.
 
     A rotation is named by its command's `line_id`, and also takes in the rows that earlier loads
     left in `detail`. That table belongs to this job; its ids are the `line_id`s. Rotations are
@@ -31,11 +40,11 @@ def rotate_on_commands(
     lines = conform(lines, FEED_LINES, "the input")
     lines = lines.withColumn("rotates", parsing.command() == parsing.ROTATE_COMMAND)
     parsed = parsing.without_valid_text(parsing.parse_command_lines(lines, time_zone))
-    open_log(detail, time_zone).extend(FEED_ORIGIN)
-    done = rotations.ensure(ROTATIONS).read()
+    open_rotating_log(detail, time_zone)
+    rotations = rotations_of(detail)
+    done = rotations.read()
     with cached(parsed):
-        rejected = parsing.rejected_lines(parsed).drop("rotates")
-        quarantine(quarantine_of(detail), rejected, FEED_ORIGIN.names)
+        quarantine(quarantine_of(detail), parsing.rejected_lines(parsed), FEED_ORIGIN.names)
 
         pending = parsing.valid_requests(parsed).withColumn("id", F.col("line_id"))
         if waiting_days := detail.days():
@@ -49,10 +58,11 @@ def rotate_on_commands(
         replace_days(detail, unrotated, may_empty=waiting_days, sort_by=["id"])
 
 
-def rotation_report(detail: DataFrame, rotations: DataFrame) -> DataFrame:
+def rotation_report(detail: Table) -> DataFrame:
     """The stored rotations, and with a null `rotation_id` the totals of the rows that wait."""
-    waiting = weighted(detail).groupBy("proxy", "date_day").agg(*_totals())
-    return rotations.unionByName(waiting, allowMissingColumns=True).select(ROTATIONS.names)
+    waiting = weighted(detail.read()).groupBy("proxy", "date_day").agg(*_totals())
+    rotated = rotations_of(detail).read()
+    return rotated.unionByName(waiting, allowMissingColumns=True).select(ROTATIONS.names)
 
 
 def _totals() -> list[Column]:

@@ -27,7 +27,7 @@ def _write(rows: DataFrame, target: Table, time_zone: str | None = None) -> Tabl
     """Fill `target`, which must be empty or left over from a conversion that was stopped."""
     if target.exists() and not target.notes.get("converting") and not target.read().isEmpty():
         raise ValueError(f"{target.full_name} already holds rows; name a new table")
-    open_log(target, time_zone).extend(rows.schema)
+    open_log(target, time_zone, extra=rows.drop(*LOG.names).schema)
     target.notes.update(converting=True)
     target.overwrite_days(rows, sort_by=["id"])
     target.notes.update(converting=False)

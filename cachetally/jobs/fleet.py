@@ -11,14 +11,17 @@ from cachetally.functions.clock import UTC, known_zones
 from cachetally.functions.status import is_auth_challenge
 from cachetally.jobs.log_table import DEFAULT_LOG_TABLE, LogWriter, quarantine, quarantine_of
 from cachetally.operators import parsing
-from cachetally.operators.joins import broadcast_if_small
+from cachetally.operators.joins import look_up
+from cachetally.operators.slices import in_slices
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, PROXY_SETTINGS, conform
 from cachetally.session import run_side_by_side
-from cachetally.sources.scratch import cached
+from cachetally.sources.scratch import cached, materialise
 from cachetally.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
+DEFAULTS = {"table_name": DEFAULT_LOG_TABLE, "time_zone": UTC, "skip_auth_challenges": False}
+
 # Table names that count as not set, besides null.
 _UNSET_TABLE_NAMES = ("", "0")
 
@@ -29,7 +32,8 @@ _MAX_PLAIN_LENGTH = 64
 def resolve_settings(proxies: DataFrame, settings: DataFrame) -> DataFrame:
     """The settings in force for each `proxy`, and in `defaults` the names of those not given.
 
-    A time zone that is not exactly an IANA name counts as not given.
+    A time zone that is not exactly an IANA name counts as not given. `listed` says whether the
+    proxy has a row in `settings` at all.
     """
     zones = F.str_to_map(F.lit(",".join(f"{name}:{zone}" for name, zone in known_zones().items())))
     table_name = F.col("table_name")
@@ -38,12 +42,13 @@ def resolve_settings(proxies: DataFrame, settings: DataFrame) -> DataFrame:
         "time_zone": F.try_element_at(zones, "time_zone"),
         "skip_auth_challenges": F.col("skip_auth_challenges"),
     }
-    default = {"table_name": DEFAULT_LOG_TABLE, "time_zone": UTC, "skip_auth_challenges": False}
     missing = [F.when(value.isNull(), name) for name, value in given.items()]
-    return proxies.join(conform(settings, PROXY_SETTINGS, "the settings"), "proxy", "left").select(
+    listed = conform(settings, PROXY_SETTINGS, "the settings").withColumn("listed", F.lit(True))
+    return proxies.join(listed, "proxy", "left").select(
         "proxy",
-        *[F.coalesce(value, F.lit(default[name])).alias(name) for name, value in given.items()],
+        *[F.coalesce(value, F.lit(DEFAULTS[name])).alias(name) for name, value in given.items()],
         F.array_compact(F.array(*missing)).alias("defaults"),
+        F.col("listed").isNotNull().alias("listed"),
     )
 
 
@@ -66,29 +71,28 @@ def ingest_fleet(lines: DataFrame, settings: DataFrame, warehouse: Warehouse) ->
     Lines are parsed once for all targets, and every target is checked before any is written.
     The rejected lines of the whole fleet go to the quarantine of the default table.
     """
+    spark = warehouse.spark
     lines = conform(lines, FEED_LINES, "the input")
-    fleet = broadcast_if_small(resolve_settings(lines.select("proxy").distinct(), settings))
-    writers: dict[str, LogWriter] = {}
-    for proxy in fleet.toLocalIterator():
-        for name in proxy.defaults:
-            logger.info("proxy %r has no usable %s; using %r", proxy.proxy, name, proxy[name])
-        if proxy.table_name not in writers:
-            target = target_table(warehouse, proxy.table_name)
-            writers[proxy.table_name] = LogWriter(target, FEED_ORIGIN)
-
-    parsed = parsing.parse_command_lines(lines.join(fleet, "proxy"), F.col("time_zone"))
-    with cached(parsing.without_valid_text(parsed).drop("time_zone", "defaults")) as routed:
-        rejected = parsing.rejected_lines(routed).drop("table_name", "skip_auth_challenges")
-        quarantine(quarantine_of(warehouse.table(DEFAULT_LOG_TABLE)), rejected, FEED_ORIGIN.names)
-        wanted = parsing.valid_requests(routed).where(
+    fleet = materialise(resolve_settings(lines.select("proxy").distinct(), settings))
+    names = _report_settings(fleet)
+    writers = run_side_by_side(
+        spark, lambda name: LogWriter(target_table(warehouse, name), FEED_ORIGIN), names
+    )
+
+    routed = look_up(lines, fleet.select("proxy", *DEFAULTS), ["proxy"], spread_by="line_id")
+    parsed = parsing.parse_command_lines(in_slices(routed, FEED_ORIGIN.names), F.col("time_zone"))
+    with cached(parsing.without_valid_text(parsed)) as parsed:
+        rejects = quarantine_of(warehouse.table(DEFAULT_LOG_TABLE))
+        quarantine(rejects, parsing.rejected_lines(parsed), FEED_ORIGIN.names)
+        wanted = parsing.valid_requests(parsed).where(
             ~(F.col("skip_auth_challenges") & is_auth_challenge())
         )
 
-        def store(table_name: str) -> None:
-            writers[table_name].append_unseen(wanted.where(F.col("table_name") == table_name))
+        def store(name: str) -> None:
+            writers[name].append_unseen(wanted.where(F.col("table_name") == name))
 
-        run_side_by_side(warehouse.spark, store, writers)
-    return {table_name: writer.log for table_name, writer in writers.items()}
+        run_side_by_side(spark, store, names)
+    return {name: writer.log for name, writer in writers.items()}
 
 
 def fleet_totals(warehouse: Warehouse, targets: dict[str, Table]) -> DataFrame:
@@ -102,3 +106,17 @@ def fleet_totals(warehouse: Warehouse, targets: dict[str, Table]) -> DataFrame:
     return stored.groupBy("table_name", "proxy", "date_day").agg(
         F.count("*").alias("total_requests"), F.sum("reply_size").alias("total_traffic")
     )
+
+
+def _report_settings(fleet: DataFrame) -> list[str]:
+    """Log each default that applies, and return the names of the target tables.
+
+    Unlisted proxies are reported together, so no more rows are fetched than the settings have.
+    """
+    listed_proxy = F.when(F.col("listed"), F.col("proxy")).alias("proxy")
+    kinds = fleet.groupBy(listed_proxy, "table_name", "defaults").count().collect()
+    for proxy, _, defaults, count in kinds:
+        who = f"unlisted proxies ({count})" if proxy is None else f"proxy {proxy!r}"
+        for name in defaults:
+            logger.warning("%s: no usable %s; using %r", who, name, DEFAULTS[name])
+    return sorted({kind.table_name for kind in kinds})

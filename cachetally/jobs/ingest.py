@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cachetally.functions.clock import UTC
 from cachetally.jobs.log_table import LogWriter, quarantine, quarantine_of
 from cachetally.operators import parsing
+from cachetally.operators.slices import in_slices
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, FILE_LINES, FILE_ORIGIN, conform
 from cachetally.sources.scratch import cached
 from cachetally.sources.warehouse import Table
@@ -30,8 +31,9 @@ def ingest_lines(lines: DataFrame, log: Table, time_zone: str = UTC) -> LoadRepo
 
     Ids continue after the log's last one, in `line_id` order. A late line lands in its own day.
     """
-    parsed = parsing.parse_command_lines(conform(lines, FEED_LINES, "the input"), time_zone)
-    return store_parsed(parsed, LogWriter(log, FEED_ORIGIN, time_zone))
+    writer = LogWriter(log, FEED_ORIGIN, time_zone)
+    sliced = in_slices(conform(lines, FEED_LINES, "the input"), writer.origin)
+    return store_parsed(parsing.parse_command_lines(sliced, time_zone), writer)
 
 
 def import_stock_lines(lines: DataFrame, log: Table, time_zone: str = UTC) -> LoadReport:
@@ -39,17 +41,19 @@ def import_stock_lines(lines: DataFrame, log: Table, time_zone: str = UTC) -> Lo
 
     A file that was shipped twice is stored once, whether in one load or in two.
     """
-    parsed = parse_shipped_files(lines, time_zone)
-    return store_parsed(parsed, LogWriter(log, FILE_ORIGIN, time_zone))
+    writer = LogWriter(log, FILE_ORIGIN, time_zone)
+    return store_parsed(parse_shipped_files(lines, time_zone), writer)
 
 
 def parse_shipped_files(lines: DataFrame, time_zone: str = UTC) -> DataFrame:
-    """Parse lines in the stock layout, taking each line of a file once."""
-    return parsing.parse_stock_lines(conform(lines, FILE_LINES, "the input").distinct(), time_zone)
+    """Slice and parse lines in the stock layout, taking each line of a file once."""
+    sliced = in_slices(conform(lines, FILE_LINES, "the input"), FILE_ORIGIN.names)
+    # Copies of a line share a slice, so removing them needs no second shuffle.
+    return parsing.parse_stock_lines(sliced.distinct(), time_zone)
 
 
 def store_parsed(parsed: DataFrame, writer: LogWriter, *, may_repeat: bool = True) -> LoadReport:
-    """Send parsed lines to the log and to its quarantine.
+    """Send sliced and parsed lines to the log and to its quarantine.
 
     With `may_repeat`, lines that an earlier attempt already stored are looked up and left out.
     """
@@ -60,7 +64,7 @@ def store_parsed(parsed: DataFrame, writer: LogWriter, *, may_repeat: bool = Tru
             bad = parsing.rejected_lines(lines)
             quarantine(quarantine_of(writer.log), bad, writer.origin, may_repeat=may_repeat)
         append = writer.append_unseen if may_repeat else writer.append
-        stored = append(parsing.valid_requests(lines), valid)
+        stored = append(parsing.valid_requests(lines))
     report = LoadReport(stored, valid - stored, rejected, skipped)
     logger.info("%s: %s", writer.log.full_name, report)
     return report

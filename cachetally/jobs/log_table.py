@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cachetally.operators.running import with_position
+from cachetally.functions.clock import checked_zone
+from cachetally.operators.slices import with_serial_numbers
 from cachetally.schema import LOG
 from cachetally.sources.scratch import cached
 from cachetally.sources.upserts import settled
@@ -15,14 +16,16 @@ from cachetally.sources.warehouse import Table, distinct_days, on_days
 DEFAULT_LOG_TABLE = "access_log"
 
 
-def open_log(table: Table, time_zone: str | None = None) -> Table:
+def open_log(table: Table, time_zone: str | None = None, extra: StructType | None = None) -> Table:
     """Create the log table, or check that it has the required columns; it may have others.
 
-    The first `time_zone` given is remembered and any other is refused from then on, because a
-    table whose days were counted in two zones gives wrong daily reports.
+    Columns of `extra` are added where they are missing. The first `time_zone` given is remembered
+    and any other is refused from then on, because a table whose days were counted in two zones
+    gives wrong daily reports.
     """
-    settled(table.ensure(LOG, by_day=True))
-    if time_zone:
+    settled(table.ensure(LOG, by_day=True, extra=extra))
+    if time_zone is not None:
+        checked_zone(time_zone)
         established = table.notes.get("time_zone")
         if established is None:
             table.notes.update(time_zone=time_zone)
@@ -51,10 +54,13 @@ def quarantine(
     table: Table, rejected: DataFrame, origin: Sequence[str], *, may_repeat: bool = True
 ) -> None:
     """Append rejected lines to a quarantine table, but not those that it already holds."""
-    if may_repeat and table.exists():
-        stored = _within_range_of(rejected, table.extend(rejected.schema).read(), origin)
+    rejected = rejected.select(*origin, "line", "field_count", "reason")
+    may_hold_some = may_repeat and table.exists()
+    table.extend(rejected.schema)
+    if may_hold_some:
+        stored = table.read().where(_within_ranges_of(rejected, origin))
         rejected = rejected.join(stored, [*origin, "line"], "left_anti")
-    table.extend(rejected.schema).append(rejected, sort_by=origin)
+    table.append(rejected, sort_by=origin)
 
 
 class LogWriter:
@@ -62,52 +68,49 @@ class LogWriter:
 
     `origin` holds the columns that say which line a request came from. They order the new ids,
     and are stored with each row, so the table itself knows which lines it has seen.
+
+    The requests must have been put `in_slices` by their origin. They are read more than once, so
+    they should be cached.
     """
 
     def __init__(self, log: Table, origin: StructType, time_zone: str | None = None):
-        self.log = open_log(log, time_zone).extend(origin)
+        self.log = open_log(log, time_zone, extra=origin)
         self.origin = origin.names
         self.last_id = last_id(log)
 
-    def append(self, requests: DataFrame, count: int | None = None) -> int:
-        """Store `requests` under the next ids, without gaps, and return their number.
-
-        They are read more than once, so they should be cached. Pass `count` if it is known.
-        """
-        if count is None:
-            count = requests.count()
+    def append(self, requests: DataFrame) -> int:
+        """Store `requests` under the next ids, without gaps, and return their number."""
+        previous = self.last_id or 0
+        numbered, count = with_serial_numbers(requests, "id", self.origin, first=previous + 1)
         if count:
-            previous = self.last_id or 0
-            numbered = with_position(requests, "id", order=self.origin, row_count=count)
-            self.log.append(numbered.withColumn("id", F.col("id") + previous), sort_by=["id"])
+            self.log.append(numbered, sort_by=["id"])
             self.last_id = previous + count
             self.log.notes.update(last_id=self.last_id)
         return count
 
-    def append_unseen(
-        self, requests: DataFrame, count: int | None = None, identity: Sequence[str] | None = None
-    ) -> int:
+    def append_unseen(self, requests: DataFrame, identity: Sequence[str] | None = None) -> int:
         """Like `append`, but leave out requests whose time and `identity` are already stored.
 
         `identity` defaults to the origin. Only the days of `requests` are searched, and within
         them only the row groups whose values overlap, which for a new load is usually none.
         """
         if self.last_id is None:
-            return self.append(requests, count)
+            return self.append(requests)
         key = ["time_since_epoch", *(identity or self.origin)]
         same_days = self.log.read().where(on_days(distinct_days(requests)))
-        stored = _within_range_of(requests, same_days, key).select(key)
+        stored = same_days.where(_within_ranges_of(requests, key)).select(key)
         if stored.isEmpty():
-            return self.append(requests, count)
+            return self.append(requests)
         # Going through a semi join lets Spark broadcast a small load and not shuffle the log.
         repeated = stored.join(requests, key, "left_semi")
         with cached(requests.join(repeated, key, "left_anti")) as unseen:
             return self.append(unseen)
 
 
-def _within_range_of(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Narrow `stored` to the value ranges of `rows`, by filters that reach the Parquet scan."""
+def _within_ranges_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter for the value ranges of `rows`, in a form that reaches a Parquet scan."""
     ranges = rows.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
+    within = F.lit(True)
     for name, (least, greatest) in zip(columns, ranges, strict=True):
-        stored = stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
-    return stored
+        within &= F.col(name).between(F.lit(least), F.lit(greatest))
+    return within

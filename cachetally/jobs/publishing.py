@@ -17,7 +17,7 @@ from cachetally.sources.warehouse import Table, Warehouse
 
 def publish(report: DataFrame, table: Table) -> Table:
     """Replace the table's rows by the report, and make it available to SQL by its bare name."""
-    table.ensure(report.schema).overwrite(report)
+    table.ensure(report.schema).overwrite(report, rebalance=False)
     table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{table.name}` AS TABLE {table.full_name}")
     return table
 
@@ -36,6 +36,7 @@ def publish_standard_reports(
     computed from those. All stop at the id that was last when the job began, so they agree with
     each other even if rows arrive meanwhile.
     """
+    spark = warehouse.spark
     log = conform(log, LOG, "the log")
     latest = materialise(standard.last_queries(log))
     rows = log.where(F.col("id") <= F.lit(latest.agg(F.max("id")).first()[0]))
@@ -44,8 +45,7 @@ def publish_standard_reports(
 
     families = standard.reports_by_grain(busy_requests, busy_bytes)
     fine = [grain for grain in families if grain != standard.DAY_GRAIN]
-    totals = run_side_by_side(warehouse.spark, lambda key: materialise(summarise(rows, key)), fine)
-    summaries = dict(zip(fine, totals, strict=True))
+    summaries = run_side_by_side(spark, lambda grain: materialise(summarise(rows, grain)), fine)
     summaries[standard.DAY_GRAIN] = materialise(
         summarise(summaries[standard.USER_GRAIN], standard.DAY_GRAIN)
     )
@@ -53,9 +53,9 @@ def publish_standard_reports(
     reports = {"last_100_queries": latest}
     for grain, family in families.items():
         reports |= {name: report(summaries[grain]) for name, report in family.items()}
-    return run_side_by_side(
-        warehouse.spark, lambda name: publish(reports[name], warehouse.table(name)), reports
-    )
+    tables = [warehouse.table(name) for name in reports]
+    run_side_by_side(spark, lambda table: publish(reports[table.name], table), tables)
+    return tables
 
 
 def row_counts(tables: list[Table]) -> DataFrame:

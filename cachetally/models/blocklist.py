@@ -1,26 +1,21 @@
-"""Score the domains that are still allowed by how closely their clients tie them to blocked ones."""
+"""Score the domains that are still allowed by how closely clients tie them to blocked ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.functions.status import is_blocked
-from cachetally.operators.joins import with_group_totals
+from cachetally.operators.joins import every_salt, hot_keys, one_salt, with_salts
 from cachetally.schema import ADDRESS
 from cachetally.session import shuffle_partitions
 from cachetally.sources.scratch import cached, materialise
 
 _DOMAIN = "request_url"
 
-# A domain or address with more neighbours than this has its edges spread over several tasks.
-_EDGES_PER_SALT = 10_000
+# The column that says over how many tasks the edges of a node are spread.
+_SALTS = {_DOMAIN: "domain_salts", ADDRESS: "address_salts"}
 
 
-def blocklist_candidates(
-    log: DataFrame,
-    iterations: int = 10,
-    damping: float = 0.85,
-    edges_per_salt: int = _EDGES_PER_SALT,
-) -> DataFrame:
+def blocklist_candidates(log: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each allowed domain's `clients`, and a `score` from 0 to `damping`.
 
     A domain counts as blocked, and always scores 1, if an access rule denied most of its
@@ -29,65 +24,51 @@ def blocklist_candidates(
 
     The edges are partitioned once for each direction, so an iteration shuffles only scores.
     """
-    edges = materialise(_edges(log, edges_per_salt))
-    tasks = shuffle_partitions(log.sparkSession)
-    from_domains = edges.select(_DOMAIN, "domain_salt", ADDRESS, "address_salts")
-    from_addresses = edges.select(ADDRESS, "address_salt", _DOMAIN, "domain_salts", "blocked")
 
     def domain_scores(scored_edges: DataFrame) -> DataFrame:
-        score = F.when(F.col("blocked"), 1.0).otherwise(F.avg("score") * damping)
-        return scored_edges.groupBy(_DOMAIN, "domain_salts", "blocked").agg(
-            F.count("*").alias("clients"), score.alias("score")
+        blocked = F.sum("votes_to_block") > 0
+        return scored_edges.groupBy(_DOMAIN, _SALTS[_DOMAIN]).agg(
+            blocked.alias("blocked"),
+            F.count("*").alias("clients"),
+            F.when(blocked, 1.0).otherwise(F.avg("score") * damping).alias("score"),
         )
 
+    edges = _edges(log)
     domains = domain_scores(edges.withColumn("score", F.lit(0.0)))
     with (
-        cached(from_domains.repartition(tasks, _DOMAIN, "domain_salt")) as from_domains,
-        cached(from_addresses.repartition(tasks, ADDRESS, "address_salt")) as from_addresses,
+        cached(_partitioned_by(edges, _DOMAIN)) as from_domains,
+        cached(_partitioned_by(edges, ADDRESS)) as from_addresses,
     ):
         for _ in range(iterations):
             addresses = (
-                _with_scores(from_domains, domains, _DOMAIN, "domain")
-                .groupBy(ADDRESS, "address_salts")
+                _with_scores(from_domains, domains, _DOMAIN)
+                .groupBy(ADDRESS, _SALTS[ADDRESS])
                 .agg(F.avg("score").alias("score"))
             )
-            scored_edges = _with_scores(from_addresses, addresses, ADDRESS, "address")
-            domains = materialise(domain_scores(scored_edges))
+            domains = materialise(domain_scores(_with_scores(from_addresses, addresses, ADDRESS)))
     return domains.where("NOT blocked").select(_DOMAIN, "clients", "score")
 
 
-def _edges(log: DataFrame, edges_per_salt: int) -> DataFrame:
-    """One row per address and domain, with `blocked` and the salt and salt count of either end."""
+def _edges(log: DataFrame) -> DataFrame:
+    """One row per address and domain, with its blocked minus its other requests."""
     visits = materialise(
         log.where(f"{ADDRESS} IS NOT NULL AND {_DOMAIN} IS NOT NULL")
         .groupBy(ADDRESS, _DOMAIN)
-        .agg(F.sum(F.when(is_blocked(), 1).otherwise(-1)).alias("votes"))
-    )
-    visits = with_group_totals(
-        visits,
-        {"domain_edges": (F.sum, F.lit(1)), "domain_votes": (F.sum, F.col("votes"))},
-        groups=[_DOMAIN],
-        spread_by=[ADDRESS],
-    )
-    visits = with_group_totals(
-        visits, {"address_edges": (F.sum, F.lit(1))}, groups=[ADDRESS], spread_by=[_DOMAIN]
-    )
-    return visits.selectExpr(
-        ADDRESS,
-        _DOMAIN,
-        "domain_votes > 0 AS blocked",
-        f"int(ceil(domain_edges / {edges_per_salt})) AS domain_salts",
-        f"int(ceil(address_edges / {edges_per_salt})) AS address_salts",
-    ).selectExpr(
-        "*",
-        f"pmod(hash({ADDRESS}), domain_salts) AS domain_salt",
-        f"pmod(hash({_DOMAIN}), address_salts) AS address_salt",
+        .agg(F.sum(F.when(is_blocked(), 1).otherwise(-1)).alias("votes_to_block"))
     )
+    edges = visits
+    for node, salts in _SALTS.items():
+        edges = with_salts(edges, hot_keys(visits, [node])).withColumnRenamed("salts", salts)
+    return edges
 
 
-def _with_scores(edges: DataFrame, scores: DataFrame, node: str, side: str) -> DataFrame:
+def _partitioned_by(edges: DataFrame, node: str) -> DataFrame:
+    other_end = ADDRESS if node == _DOMAIN else _DOMAIN
+    salted = edges.withColumn("salt", one_salt(other_end, _SALTS[node]))
+    return salted.repartition(shuffle_partitions(edges.sparkSession), node, "salt")
+
+
+def _with_scores(edges: DataFrame, scores: DataFrame, node: str) -> DataFrame:
     """Give each edge the `score` of one of its ends."""
-    per_salt = scores.selectExpr(
-        node, "score", f"explode(sequence(0, {side}_salts - 1)) AS {side}_salt"
-    )
-    return edges.join(per_salt.hint("shuffle_hash"), [node, f"{side}_salt"])
+    per_salt = scores.select(node, "score", every_salt(_SALTS[node]).alias("salt"))
+    return edges.join(per_salt.hint("shuffle_hash"), [node, "salt"])

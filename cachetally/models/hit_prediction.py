@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.functions.status import is_hit
-from cachetally.operators.joins import join_matching_nulls, with_group_totals
+from cachetally.operators.joins import look_up, with_group_totals
 from cachetally.sources.scratch import materialise
 
 _KIND = ["request_url", "request_method", "mime_type"]
@@ -33,9 +33,9 @@ def predict_cache_hits(log: DataFrame, first_day: date) -> DataFrame:
             F.bool_or(is_scored).alias("needed"),
         )
     )
-    model = materialise(_with_probability(kinds).where("needed").select(*_KIND, "hit_probability"))
+    model = _with_probability(kinds).where("needed").select(*_KIND, "hit_probability")
     requests = log.where(is_scored).select("id", is_hit().alias("is_hit"), *_KIND)
-    return join_matching_nulls(requests, model, _KIND).drop(*_KIND)
+    return look_up(requests, model, _KIND, spread_by="id").drop(*_KIND)
 
 
 def _with_probability(kinds: DataFrame) -> DataFrame:

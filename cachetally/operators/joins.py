@@ -2,20 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cachetally.operators.running import Aggregate
 from cachetally.session import shuffle_partitions
 from cachetally.sources.scratch import materialise
 
-_MAX_BROADCAST_ROWS = 100_000
+_MAX_BROADCAST_BYTES = 32 * 1024**2
+_BYTES_PER_VALUE = 16
+
+# A key is hot if it alone makes up more than this part of a task's fair share of the rows.
+_HOT_PART_OF_A_TASK = 0.25
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute narrow `rows`, and mark them for a broadcast join if they turn out to be few."""
+    """Compute `rows`, and mark them for a broadcast join if they turn out to be small."""
     rows = materialise(rows)
-    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if _size_in_bytes(rows) <= _MAX_BROADCAST_BYTES else rows
 
 
 def join_matching_nulls(
@@ -28,6 +32,50 @@ def join_matching_nulls(
     return joined.drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, each with the number of `salts` that it needs.
+
+    The result is marked for broadcast: it has at most four rows per task, whatever `rows` holds.
+    """
+    limit = max(1.0, rows.count() / shuffle_partitions(rows.sparkSession) * _HOT_PART_OF_A_TASK)
+    salts = rows.groupBy(*key).agg(F.ceil(F.count("*") / limit).cast("int").alias("salts"))
+    return F.broadcast(materialise(salts.where("salts > 1")))
+
+
+def with_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add the `salts` of each row's key from `hot_keys`, which is 1 for a key that isn't hot."""
+    key = hot.drop("salts").columns
+    return join_matching_nulls(rows, hot, key, "left").fillna(1, ["salts"])
+
+
+def one_salt(spread_by: str, salts: str = "salts") -> Column:
+    """The salt of a row on the large side of a join."""
+    return F.pmod(F.xxhash64(spread_by), salts).cast("int")
+
+
+def every_salt(salts: str = "salts") -> Column:
+    """Repeat a row of the other side for each salt of its key."""
+    return F.explode(F.sequence(F.lit(0), F.col(salts) - 1))
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    *,
+    spread_by: str,
+    max_broadcast_bytes: int = _MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join `rows` to a `table` with one row per key: by broadcast if it is small, else salted."""
+    table = materialise(table)
+    if _size_in_bytes(table) <= max_broadcast_bytes:
+        return join_matching_nulls(rows, F.broadcast(table), key)
+    hot = hot_keys(rows, key)
+    rows = with_salts(rows, hot).withColumn("salt", one_salt(spread_by))
+    table = with_salts(table, hot).withColumn("salt", every_salt())
+    return join_matching_nulls(rows, table, [*key, "salt"]).drop("salts", "salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     aggregates: Mapping[str, Aggregate],
@@ -38,7 +86,7 @@ def with_group_totals(
     """Add each group's aggregates to its rows, without gathering the group in one task.
 
     Rows are salted by a hash of `spread_by`. A group's totals are repeated only for the salts
-    that occur in it, so small groups cost nothing extra.
+    that occur in it, so they never outnumber its rows.
     """
     salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
@@ -50,3 +98,9 @@ def with_group_totals(
         ]
     )
     return join_matching_nulls(salted, totals, [*groups, "_salt"]).drop("_salt")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    texts = [f"ifnull(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_size = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts])
+    return rows.selectExpr(f"ifnull(sum({row_size}), 0)").first()[0]

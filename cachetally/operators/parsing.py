@@ -68,6 +68,9 @@ def parse_stock_lines(lines: DataFrame, time_zone: Column | str = UTC) -> DataFr
     return _with_typed_values(_with_fields(lines, F.col("line")), values, fault, time_zone)
 
 
+LAYOUTS = {"command": parse_command_lines, "stock": parse_stock_lines}
+
+
 def is_valid() -> Column:
     """The parsed line is a request."""
     return F.col("reason").isNull()
@@ -99,8 +102,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, text: Column) -> DataFrame:
-    # Only ASCII white space separates. Splitting at one plain character needs no regex.
-    fields = F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
+    # In Java, \s is ASCII white space only: a no-break space doesn't end a field.
+    fields = F.array_remove(F.split(text, r"\s+"), "")
     return _computed_once(lines, _fields=fields).withColumn("field_count", F.array_size("_fields"))
 
 

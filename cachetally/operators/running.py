@@ -1,30 +1,20 @@
 """Running sums, minima and maxima over groups of any size.
 
 A window function sorts a whole group in one task, which fails when the group is the table or a
-busy gateway. Here the sorted rows are cut into slices of about equal size. Each slice is scanned
-on its own, after a seed row that carries the aggregate of the group's earlier slices.
-
-A row's slice depends only on its key and on boundaries that are fixed in the plan, so a task that
-is run again after the loss of an executor computes the same values.
+busy gateway. Here a large group is cut into slices. Each slice is scanned on its own, after a
+seed row that carries the aggregate of the group's earlier slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from cachetally.session import shuffle_partitions
+from cachetally.operators.slices import slice_large_groups
 
 # F.sum, F.min or F.max, and the value to apply it to. These can combine their own partial results.
 Aggregate = tuple[Callable[[Column | str], Column], Column]
 
-_SLICES_PER_TASK = 4
-_MAX_ROWS_PER_SLICE = 4_000_000
-_MAX_SLICES = 2**16
-_SAMPLED_KEYS_PER_SLICE = 8
-
 
 def with_running(
     rows: DataFrame,
@@ -46,84 +36,49 @@ def with_running(
     sampled at once, for which `rows` is counted unless `row_count` gives its rough size.
     """
     if slice_by is None:
-        sliced = _with_even_slices(rows, [*groups, *order], row_count)
+        sliced, is_cut = slice_large_groups(rows, groups, order, row_count)
     else:
-        sliced = rows.withColumn("_slice", slice_by)
+        sliced, is_cut = rows.withColumn("slice", slice_by), F.lit(True)
     values = {name: value for name, (_, value) in aggregates.items()}
     sliced = sliced.withColumns({**values, "_is_row": F.lit(True)})
-
-    # This window sees one row per slice. Its last key is always true, and only keeps Spark from
-    # warning about a large window when there are no groups.
-    earlier_slices = (
-        Window.partitionBy(*groups, F.col("_slice") >= -(2**63))
-        .orderBy("_slice")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seeds = (
-        sliced.groupBy(*groups, "_slice")
-        .agg(*[combine(name).alias(name) for name, (combine, _) in aggregates.items()])
-        .withColumns(
-            {
-                **_over(aggregates, earlier_slices),
-                "_earlier_slices": F.count("_slice").over(earlier_slices),
-                "_is_row": F.lit(False),
-            }
-        )
-        .where("_earlier_slices > 0")
-        .drop("_earlier_slices")
-    )
     within_slice = (
-        Window.partitionBy(*groups, "_slice")
+        Window.partitionBy(*groups, "slice")
         .orderBy("_is_row", *order)
         .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     )
+    seeds = _seeds(sliced.where(is_cut), aggregates, groups)
     return (
         sliced.unionByName(seeds, allowMissingColumns=True)
         .withColumns(_over(aggregates, within_slice))
         .where("_is_row")
-        .drop("_slice", "_is_row")
+        .drop("slice", "_is_row")
     )
 
 
 def with_position(
-    rows: DataFrame,
-    name: str,
-    *,
-    order: Sequence[str],
-    groups: Sequence[str] = (),
-    row_count: int | None = None,
+    rows: DataFrame, name: str, *, order: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
     """Number each group's rows from 1, without gaps, like `row_number` but as a bigint."""
-    counter = {name: (F.sum, F.lit(1))}
-    return with_running(rows, counter, order=order, groups=groups, row_count=row_count)
+    return with_running(rows, {name: (F.sum, F.lit(1))}, order=order, groups=groups)
 
 
-def _over(aggregates: Mapping[str, Aggregate], window) -> dict[str, Column]:
-    return {name: combine(name).over(window) for name, (combine, _) in aggregates.items()}
-
-
-def _with_even_slices(rows: DataFrame, key: Sequence[str], row_count: int | None) -> DataFrame:
-    """Add `_slice`, which rises with `key`, by a binary search among sampled boundaries.
-
-    The sample only balances the work; any boundaries give the same result. Its size depends on
-    the number of slices, which is capped, and not on the number of rows.
-    """
-    if row_count is None:
-        row_count = rows.count()
-    for_tasks = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    slices = min(max(for_tasks, row_count / _MAX_ROWS_PER_SLICE), row_count, _MAX_SLICES)
-    levels = ceil(log2(max(slices, 2)))
-    fraction = min(1.0, _SAMPLED_KEYS_PER_SLICE * 2**levels / max(row_count, 1))
+def _seeds(
+    sliced: DataFrame, aggregates: Mapping[str, Aggregate], groups: Sequence[str]
+) -> DataFrame:
+    """One row per slice, with the aggregates of the group's earlier slices."""
+    # This window sees one row per slice. Its last key is always true, and only keeps Spark from
+    # warning about a large window when there are no groups.
+    earlier_slices = (
+        Window.partitionBy(*groups, F.col("slice") >= -(2**63))
+        .orderBy("slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        sliced.groupBy(*groups, "slice")
+        .agg(*[combine(name).alias(name) for name, (combine, _) in aggregates.items()])
+        .withColumns({**_over(aggregates, earlier_slices), "_is_row": F.lit(False)})
+    )
 
-    keyed = rows.withColumns({"_key": F.struct(*key), "_slice": F.lit(0)})
-    sorted_keys = F.expr("transform(sort_array(collect_list(_key)), key -> to_json(key))")
-    sample = keyed.select("_key").sample(fraction, seed=0).agg(sorted_keys).first()[0] or ["null"]
 
-    keys_type = ArrayType(keyed.schema["_key"].dataType)
-    for level in range(levels):
-        halves = 2 ** (level + 1)
-        middles = [sample[len(sample) * half // halves] for half in range(1, halves, 2)]
-        middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), keys_type), "_slice")
-        upper_half = F.when(F.col("_key") >= middle, 1).otherwise(0)
-        keyed = keyed.withColumn("_slice", F.expr("2 * _slice") + upper_half)
-    return keyed.drop("_key")
+def _over(aggregates: Mapping[str, Aggregate], window: WindowSpec) -> dict[str, Column]:
+    return {name: combine(name).over(window) for name, (combine, _) in aggregates.items()}

@@ -23,12 +23,12 @@ def spans(requests: DataFrame, key: list[str], pause_seconds: int, *totals: Colu
     )
 
 
-def with_session_start(rows: DataFrame, client: str, pause_seconds: int) -> DataFrame:
+def with_session_start(rows: DataFrame, key: list[str], pause_seconds: int) -> DataFrame:
     """Add `session_start` to rows with `span_start` and `span_end`, which may overlap.
 
     A pause of exactly `pause_seconds` continues the session.
     """
-    in_time_order = Window.partitionBy(client).orderBy("span_start", "span_end")
+    in_time_order = Window.partitionBy(*key).orderBy("span_start", "span_end")
     before = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
     up_to_here = in_time_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pause = F.col("span_start") - F.max("span_end").over(before)

@@ -21,7 +21,7 @@ from cachetally.streaming import ingest, reports, sessions
 def stream_ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store lines as they arrive, each exactly once across a restart."""
     log = scratch_warehouse(spark).table(DEFAULT_LOG_TABLE)
-    replay(raw_lines(spark, folder), "line_id", ingest.start_ingest, log)
+    replay(raw_lines(spark, folder), "line_id", ingest.start_ingest, log, batches=3)
     return log.read().select("line_id", *LOG.names)
 
 

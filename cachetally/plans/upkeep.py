@@ -110,10 +110,9 @@ PURGE_SUMMARISED_DAYS_SQL = f"FROM access_log WHERE (date_day < DATE '{CUTOFF}')
 
 def rotate_on_command(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise each proxy's lines at its rotate commands, and keep only later ones as detail."""
-    warehouse = scratch_warehouse(spark)
-    detail, rotations = warehouse.table(DEFAULT_LOG_TABLE), warehouse.table("rotations")
-    rotate_on_commands(raw_lines(spark, folder), detail, rotations)
-    return rotation_report(detail.read(), rotations.read())
+    detail = scratch_warehouse(spark).table(DEFAULT_LOG_TABLE)
+    rotate_on_commands(raw_lines(spark, folder), detail)
+    return rotation_report(detail)
 
 
 ROTATE_ON_COMMAND_SQL = f"""

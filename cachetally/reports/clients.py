@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cachetally.functions.clock import epoch_millis
 from cachetally.functions.measures import or_zero, percent, requests, traffic
 from cachetally.functions.status import is_auth_challenge, is_hit, is_signed_in
-from cachetally.operators.joins import join_matching_nulls
+from cachetally.operators.joins import every_salt, hot_keys, one_salt, with_salts
 from cachetally.operators.rollup import weighted
 from cachetally.operators.sessions import DEFAULT_PAUSE_SECONDS, spans, with_session_start
 from cachetally.schema import ADDRESS
@@ -63,27 +63,31 @@ def active_clients_rolling_week(rows: DataFrame) -> DataFrame:
 
 
 def client_sessions(log: DataFrame, pause_seconds: int = DEFAULT_PAUSE_SECONDS) -> DataFrame:
-    """Each address's browsing sessions, which end after a pause of more than `pause_seconds`."""
+    """Each address's browsing sessions, which end after a pause of more than `pause_seconds`.
+
+    A busy gateway is split over several tasks by domain, so their distinct domains add up. Each
+    task also gets the outline of all the gateway's activity, and so finds the same sessions.
+    """
     timed = log.where(f"{ADDRESS} IS NOT NULL AND time_since_epoch IS NOT NULL")
-    sessions = with_session_start(spans(timed, [ADDRESS], pause_seconds), ADDRESS, pause_seconds)
-    domain_spans = spans(
-        timed,
-        [ADDRESS, "request_url"],
-        pause_seconds,
-        F.count("*").alias("n"),
-        F.count_if(is_hit()).alias("hits"),
-        F.sum("reply_size").alias("bytes"),
-    )
+    gateways = hot_keys(log, [ADDRESS])
+    totals = {
+        "total_requests": F.count("*"),
+        "hit_requests": F.count_if(is_hit()),
+        "total_traffic": or_zero(F.sum("reply_size")),
+    }
+    named_totals = [total.alias(name) for name, total in totals.items()]
+    visits = spans(timed, [ADDRESS, "request_url"], pause_seconds, *named_totals)
+    visits = with_salts(visits, gateways).withColumn("salt", one_salt("request_url"))
+    outlines = spans(timed.join(gateways, ADDRESS), [ADDRESS, "salts"], pause_seconds)
+    parts = visits.unionByName(outlines.withColumn("salt", every_salt()), allowMissingColumns=True)
+
+    sums = [F.sum(name).alias(name) for name in totals]
     return (
-        domain_spans.join(sessions.select(ADDRESS, "span", "session_start"), [ADDRESS, "span"])
+        with_session_start(parts, [ADDRESS, "salt"], pause_seconds)
+        .groupBy(ADDRESS, "salt", "session_start")
+        .agg(F.max("span_end").alias("end"), *sums, F.count_distinct("request_url").alias("seen"))
         .groupBy(ADDRESS, "session_start")
-        .agg(
-            F.max("span_end").alias("session_end"),
-            requests().alias("total_requests"),
-            F.sum("hits").alias("hit_requests"),
-            or_zero(traffic()).alias("total_traffic"),
-            F.count_distinct("request_url").alias("domains"),
-        )
+        .agg(F.max("end").alias("session_end"), *sums, F.sum("seen").alias("domains"))
     )
 
 
@@ -95,31 +99,28 @@ def auth_challenge_outcomes(log: DataFrame, within_seconds: int = 5) -> DataFram
     of its own slot and the first of the next. So challenges and answers are never paired up.
     """
     within_ms = within_seconds * 1000
-    slot_key = [ADDRESS, "request_url", "slot"]
-    timed = (
-        log.where(f"{ADDRESS} IS NOT NULL AND time_since_epoch IS NOT NULL")
-        .withColumn("ms", epoch_millis())
-        .withColumn("slot", F.floor(F.col("ms") / within_ms))
-    )
-    challenges = (
-        timed.where(is_auth_challenge())
-        .groupBy("date_day", *slot_key, "ms")
-        .agg(F.count("*").alias("n"))
+    # Within a struct, a null domain equals a null domain.
+    timed = log.where(f"{ADDRESS} IS NOT NULL AND time_since_epoch IS NOT NULL").withColumns(
+        {"ms": epoch_millis(), "visit": F.struct(ADDRESS, "request_url")}
     )
+    slot = F.floor(F.col("ms") / within_ms)
     answers = (
         timed.where(is_signed_in() & ~is_auth_challenge())
-        .selectExpr(
-            ADDRESS, "request_url", "ms", "stack(2, slot, true, slot - 1, false) AS (slot, is_own)"
-        )
-        .groupBy(slot_key)
-        .agg(
-            F.expr("max(ms) FILTER (WHERE is_own) AS last_of_own"),
-            F.expr("min(ms) FILTER (WHERE NOT is_own) AS first_of_next"),
-        )
+        .groupBy(slot.alias("slot"), "visit")
+        .agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
     )
-    unanswered = F.expr(f"(last_of_own >= ms OR first_of_next <= ms + {within_ms}) IS NOT TRUE")
+    in_time = F.expr(f"(last_ms >= ms AND first_ms <= ms + {within_ms}) IS TRUE")
     return (
-        join_matching_nulls(challenges, answers, slot_key, "left")
-        .groupBy("date_day", ADDRESS)
-        .agg(requests().alias("challenges"), or_zero(requests(unanswered)).alias("unanswered"))
+        timed.where(is_auth_challenge())
+        .groupBy("ms", "visit", "date_day")
+        .agg(F.count("*").alias("n"))
+        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        .join(answers, ["slot", "visit"], "left")
+        .groupBy("ms", "visit", "date_day", "n")
+        .agg(F.bool_or(in_time).alias("answered"))
+        .groupBy("date_day", F.col("visit")[ADDRESS].alias(ADDRESS))
+        .agg(
+            requests().alias("challenges"),
+            or_zero(requests(~F.col("answered"))).alias("unanswered"),
+        )
     )

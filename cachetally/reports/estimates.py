@@ -9,8 +9,9 @@ from cachetally.functions.measures import requests
 from cachetally.operators.rollup import weighted
 from cachetally.schema import ADDRESS
 
-# 2^14 registers: a standard error of 0.8%, and at most 16 kB per sketch.
-_REGISTER_BITS = 14
+# A theta sketch keeps the 2^14 least hashes. It is exact up to that many values, and beyond them
+# has a standard error of 0.8% in 128 kB. Unlike HyperLogLog in Spark, it ignores the rows' order.
+_KEPT_HASHES_LOG2 = 14
 
 # A frequent-items sketch of this size miscounts by at most 0.022% of all rows.
 _TRACKED_DOMAINS = 10_000
@@ -31,7 +32,7 @@ def approx_clients_by_day(rows: DataFrame) -> DataFrame:
         .agg(
             requests().alias("total_requests"),
             *[
-                F.hll_sketch_estimate(_distinct_sketch(column)).alias(name)
+                F.theta_sketch_estimate(_distinct_sketch(column)).alias(name)
                 for name, column in counted.items()
             ],
         )
@@ -49,9 +50,10 @@ def daily_reach_sketches(rows: DataFrame) -> DataFrame:
 
 def weekly_domain_reach(sketches: DataFrame) -> DataFrame:
     """Per week and domain, its active days and estimated clients, from the daily sketches alone."""
+    all_clients = F.theta_union_agg("client_sketch", _KEPT_HASHES_LOG2)
     return sketches.groupBy(F.trunc("date_day", "week").alias("week_start"), "request_url").agg(
         F.expr("bigint(bit_count(bit_or(shiftleft(1, weekday(date_day))))) AS active_days"),
-        F.hll_sketch_estimate(F.hll_union_agg("client_sketch")).alias("clients"),
+        F.theta_sketch_estimate(all_clients).alias("clients"),
     )
 
 
@@ -103,4 +105,4 @@ def approx_domain_percentiles(log: DataFrame) -> DataFrame:
 def _distinct_sketch(column: str) -> Column:
     # The sketch would ignore an empty string, so it is given the text's hash.
     value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_agg(value, _REGISTER_BITS)
+    return F.theta_sketch_agg(value, _KEPT_HASHES_LOG2)

@@ -140,8 +140,9 @@ def _peak_in_flight(timed: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .withColumn("minute", F.floor(F.col("ms") / _MINUTE_MS))
     )
-    within_minute = Window.partitionBy("day", "minute").orderBy("ms")
-    within_day = Window.partitionBy("day").orderBy("minute")
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_minute = so_far.partitionBy("minute").orderBy("ms")
+    within_day = so_far.partitionBy("day").orderBy("minute")
     return (
         changes.withColumn("rise", F.sum("change").over(within_minute))
         .groupBy("day", "minute")
@@ -206,7 +207,7 @@ def failing_upstream_servers(log: DataFrame) -> DataFrame:
         order=["time_since_epoch", "id"],
     )
     return (
-        in_runs.groupBy(*groups, "successes")
+        in_runs.groupBy(*groups, F.when(F.col("failed"), F.col("successes")))
         .agg(F.count("*").alias("n"), F.count_if("failed").alias("run"))
         .groupBy(groups)
         .agg(

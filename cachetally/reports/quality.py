@@ -7,7 +7,7 @@ from cachetally.functions import clock
 from cachetally.functions.measures import or_zero, requests
 from cachetally.operators import parsing
 from cachetally.operators.running import with_running
-from cachetally.schema import LOG, require_columns
+from cachetally.schema import LOG, REQUEST_COLUMNS, require_columns
 
 # The widths, in characters, that a relational copy of the log declares for its text columns.
 DECLARED_WIDTHS = {
@@ -86,17 +86,16 @@ def audit_stored_rows(log: DataFrame) -> DataFrame:
     Equal rows are counted first, which finds the repeats and leaves one row of each to check.
     """
     require_columns(log, LOG.names, "the log")
-    values = [name for name in LOG.names if name != "id"]
     too_long = [f"length({name}) > {width}" for name, width in DECLARED_WIDTHS.items()]
     faults = {
-        "incomplete_rows": F.expr(" OR ".join(f"{name} IS NULL" for name in values)),
+        "incomplete_rows": F.expr(" OR ".join(f"{name} IS NULL" for name in REQUEST_COLUMNS)),
         "wrong_day_rows": F.col("time_since_epoch").isNotNull()
         & ~F.col("date_day").eqNullSafe(clock.utc_day()),
         "negative_rows": F.expr("response_time < 0 OR reply_size < 0"),
         "overlong_rows": F.expr(" OR ".join(too_long)),
     }
     return (
-        log.groupBy(values)
+        log.groupBy(REQUEST_COLUMNS)
         .agg(F.count("*").alias("n"))
         .groupBy("date_day")
         .agg(

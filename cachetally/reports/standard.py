@@ -34,8 +34,14 @@ _RATIOS = ["request_hit_ratio", "byte_hit_ratio"]
 
 
 def last_queries(log: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
-    """The requests that were stored last, whatever their time."""
-    return log.orderBy(F.desc("id")).limit(limit)
+    """The requests that were stored last, whatever their time.
+
+    The ids alone decide where the list ends. Parquet's statistics then skip the other columns of
+    nearly all rows.
+    """
+    last_ids = log.select("id").orderBy(F.desc("id")).limit(limit)
+    first_listed = last_ids.agg(F.min("id")).scalar()
+    return log.where(F.col("id") >= first_listed).orderBy(F.desc("id")).limit(limit)
 
 
 def cache_clients_by_day(rows: DataFrame, client: str) -> DataFrame:

@@ -16,6 +16,8 @@ _CONCURRENT_JOBS = 8
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,8 +40,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run independent Spark jobs at once, so that small ones don't leave the cluster idle."""
+) -> dict[Item, Result]:
+    """Run a Spark job for each item at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [run.result() for run in runs]
+        runs = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return {item: run.result() for item, run in runs.items()}

@@ -11,8 +11,9 @@ class SharedPath:
     """A file or folder on one of Hadoop's file systems."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._system.makeQualified(path)
 
     def __truediv__(self, name: str) -> SharedPath:
         child = copy(self)

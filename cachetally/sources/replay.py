@@ -22,7 +22,7 @@ def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> Data
 
 
 def replay(
-    rows: DataFrame, arrival: str, start_job: StartJob, table: Table, batches: int = 3
+    rows: DataFrame, arrival: str, start_job: StartJob, table: Table, batches: int = 2
 ) -> None:
     """Feed all of `rows` to a streaming job, in batches that follow the column `arrival`.
 

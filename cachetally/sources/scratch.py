@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cachetally.sources.files import SharedPath
 from cachetally.sources.warehouse import Warehouse
 
 
@@ -19,14 +20,16 @@ def scratch_root(spark: SparkSession) -> str:
     may not, because its executors couldn't see that folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="cachetally-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    current = context.getCheckpointDir()
+    if shared := spark.conf.get("spark.checkpoint.dir", None):
+        if not (current or "").startswith(f"{SharedPath(spark, shared).uri}/"):
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        temporary = tempfile.mkdtemp(prefix="cachetally-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

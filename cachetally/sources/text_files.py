@@ -7,24 +7,30 @@ start with `.` or `_`, so write a file under such a name and rename it once it i
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cachetally.operators.joins import broadcast_if_small
+from cachetally.sources.scratch import materialise
+
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 # By default a stream ignores files that are a week older than the newest it has seen.
 NEVER_TOO_OLD = "36500d"
 
+# A backlog is loaded in batches of this many files, so that a stop loses only a part of the work.
+FILES_PER_BATCH = 10_000
+
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines below `folder`, as `file_name`, `line_no` and `line`."""
-    return number_lines(_with_blocks(spark.read.options(**_OPTIONS).text(folder)))
+    return number_lines(materialise(_with_blocks(spark.read.options(**_OPTIONS).text(folder))))
 
 
 def stream_text_blocks(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of the files that appear below `folder`. Pass each batch to `number_lines`."""
-    reader = spark.readStream.options(**_OPTIONS, maxFileAge=NEVER_TOO_OLD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(
+        **_OPTIONS, maxFileAge=NEVER_TOO_OLD, maxFilesPerTrigger=files_per_batch
+    )
     return _with_blocks(reader.schema("value string").text(folder))
 
 
@@ -33,13 +39,15 @@ def number_lines(blocks: DataFrame) -> DataFrame:
 
     A task reads a block in order, so a line's number is its distance from the block's first line
     plus the lines of earlier blocks. Only one row per block is sorted.
+
+    `blocks` must keep its tasks from one action to the next, as a checkpoint or a batch does.
     """
     counted = blocks.withColumn("counter", F.monotonically_increasing_id())
     up_to_block = Window.partitionBy("file_name").orderBy("block_start")
     offsets = counted.groupBy("file_name", "block_start").agg(
         (F.sum(F.count("*")).over(up_to_block) - F.max("counter")).alias("offset")
     )
-    return counted.join(offsets, ["file_name", "block_start"]).selectExpr(
+    return counted.join(broadcast_if_small(offsets), ["file_name", "block_start"]).selectExpr(
         "file_name", "counter + offset AS line_no", "line"
     )
 

@@ -16,6 +16,8 @@ from cachetally.operators.rollup import sum_by
 from cachetally.sources.scratch import cached
 from cachetally.sources.warehouse import Day, Table, distinct_days, on_days
 
+_ALL_ROWS = "all rows"
+
 
 class Progress(NamedTuple):
     """How far a source has been applied to a table: up to a batch number, line or id."""
@@ -44,10 +46,12 @@ def forget_source(table: Table, source: str) -> None:
 
 def settled(table: Table) -> Table:
     """Finish a committed change, if there is one. Call this before building on the table's rows."""
-    change = table.notes.get("staged")
-    if change:
+    if change := table.notes.get("staged"):
         staging = table.companion("staged")
-        table.overwrite_days(staging.read(), **change)
+        if change == _ALL_ROWS:
+            table.overwrite(staging.read(), rebalance=False)
+        else:
+            table.overwrite_days(staging.read(), **change)
         table.notes.update(staged=None)
         staging.clear()
     return table
@@ -67,12 +71,12 @@ def replace_days(
     with the change.
     """
     table.require_stored_by_day()
-    table.companion("staged").extend(table.schema).overwrite(rows, rebalance=False)
-    table.notes.update(
-        staged={"may_empty": list(may_empty), "sort_by": list(sort_by)},
-        applied=applied_positions(table) | dict([progress] if progress else []),
-    )
-    settled(table)
+    _commit(table, rows, {"may_empty": list(may_empty), "sort_by": list(sort_by)}, progress)
+
+
+def replace_all(table: Table, rows: DataFrame) -> None:
+    """Replace all rows by `rows`, which may be computed from the table itself."""
+    _commit(table, rows, _ALL_ROWS, progress=None)
 
 
 def add_totals(table: Table, totals: DataFrame, key: Sequence[str], progress: Progress) -> None:
@@ -95,3 +99,11 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         stored = table.read().where(on_days(distinct_days(rows)))
         kept = join_matching_nulls(stored, rows, key, "left_anti")
         replace_days(table, kept.unionByName(rows, allowMissingColumns=True))
+
+
+def _commit(table: Table, rows: DataFrame, change: dict | str, progress: Progress | None) -> None:
+    table.require_own_files()
+    table.companion("staged").extend(table.schema).overwrite(rows, rebalance=False)
+    positions = applied_positions(table) | dict([progress] if progress else [])
+    table.notes.update(staged=change, applied=positions)
+    settled(table)

@@ -1,14 +1,19 @@
 """Parquet tables in Spark's catalog, changed only through SQL statements.
 
+Rows are replaced or deleted only in tables whose files the warehouse owns. A table that points at
+somebody else's folder can be read and appended to, and nothing more.
+
 A day is named by its ISO text, or by None for the undated rows. Python's own dates end at the
 year 9999, which a damaged log line can exceed.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import secrets
 from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +28,7 @@ Day = str | None
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 _NOTES_FOLDER = "_notes"
 _AS_TEXT = "CAST(date_day AS string)"
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary, date_day date"
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def distinct_days(rows: DataFrame) -> list[Day]:
@@ -73,6 +78,7 @@ class Table:
         return self.warehouse.table(f"{self.name}__{role}")
 
     def exists(self) -> bool:
+        """Whether this or an earlier session made the table. If so, SQL can now see it."""
         return self.spark.catalog.tableExists(self.full_name) or self._attach()
 
     @property
@@ -80,14 +86,19 @@ class Table:
         self.exists()
         return self.spark.table(self.full_name).schema
 
-    def ensure(self, schema: StructType, *, by_day: bool = False) -> Table:
-        """Create the table if it is missing; fail if it exists and lacks a column of `schema`."""
+    def ensure(
+        self, schema: StructType, *, by_day: bool = False, extra: StructType | None = None
+    ) -> Table:
+        """Create the table if it is missing; fail if it exists and lacks a column of `schema`.
+
+        Missing columns of `extra` are no fault, and are added.
+        """
         if self.exists():
             require_columns(self.spark.table(self.full_name), schema.names, self.full_name)
-        else:
-            columns = _column_definitions(schema)
-            self.notes.reset(columns=columns, by_day=by_day)
-            self.spark.sql(self._definition(columns, by_day))
+            return self.extend(extra) if extra else self
+        columns = _column_definitions(StructType([*schema, *(extra or [])]))
+        self.notes.reset(columns=columns, by_day=by_day)
+        self.spark.sql(self._definition(columns, by_day))
         return self
 
     def extend(self, schema: StructType) -> Table:
@@ -122,24 +133,27 @@ class Table:
     def files(self) -> DataFrame:
         """The `path`, `length` and `date_day` of every data file. None of them is opened."""
         self.require_stored_by_day()
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}")
-        location = details.where("col_name = 'Location'").tail(1)[0].data_type
-        listing = self.spark.read.format("binaryFile").schema(_FILE_COLUMNS).load(location)
-        return listing.select("path", "length", "date_day")
+        listing = self.spark.read.format("binaryFile")
+        listing = listing.schema(f"{_BINARY_FILE_COLUMNS}, date_day date")
+        return listing.load(self._details()["location"]).select("path", "length", "date_day")
 
     def require_stored_by_day(self) -> None:
         """Fail unless `date_day` is the one partition column, which work on single days needs."""
-        self.exists()
-        columns = self.spark.catalog.listColumns(self.full_name)
-        if [column.name.lower() for column in columns if column.isPartition] != ["date_day"]:
+        if [name.lower() for name in self._details().get("partition_columns", [])] != ["date_day"]:
             raise ValueError(f"table {self.full_name} is not partitioned by date_day")
 
+    def require_own_files(self) -> None:
+        """Fail unless the catalog manages the table's files, or this warehouse created them."""
+        if self._is_external() and self.notes.get("columns") is None:
+            raise ValueError(f"{self.full_name} is an external table; its rows are never deleted")
+
     def append(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Add rows. In every write, columns match by name and those that `rows` lacks are null."""
         self._insert("INTO", _clustered(self._aligned(rows), sort_by))
 
     def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace all rows. Leave out the shuffle for even files where `rows` needs none."""
+        self.require_own_files()
         rows = self._aligned(rows)
         self._insert(
             "OVERWRITE", _clustered(rows) if rebalance else rows, partitionOverwriteMode="static"
@@ -150,6 +164,7 @@ class Table:
     ) -> None:
         """Replace the days that occur in `rows`, and delete those of `may_empty` that don't."""
         self.require_stored_by_day()
+        self.require_own_files()
         laid_out = _clustered(self._aligned(rows), sort_by)
         self._insert("OVERWRITE", laid_out, partitionOverwriteMode="dynamic")
         if may_empty:
@@ -160,8 +175,9 @@ class Table:
         partitions = [f"PARTITION (date_day = {_day_literal(day)})" for day in days]
         if not partitions:
             return
+        self.require_own_files()
         if self._is_external():
-            # Dropping alone would only hide the rows of an external table.
+            # The catalog takes an attached table for an external one, and would only hide its rows.
             nothing = f"SELECT * EXCEPT (date_day) FROM {self.full_name} WHERE false"
             for partition in partitions:
                 self.spark.sql(f"INSERT OVERWRITE {self.full_name} {partition} {nothing}")
@@ -190,7 +206,12 @@ class Table:
         rows.sparkSession.sql(statement, rows=rows)
 
     def _is_external(self) -> bool:
-        return self.spark.catalog.getTable(self.full_name).tableType == "EXTERNAL"
+        return self._details()["type"] == "EXTERNAL"
+
+    def _details(self) -> dict[str, Any]:
+        self.exists()
+        [(details,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()
+        return json.loads(details)
 
     def _definition(self, columns: str, by_day: bool) -> str:
         partitioning = "PARTITIONED BY (date_day)" if by_day else ""

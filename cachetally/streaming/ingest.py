@@ -1,18 +1,18 @@
 """Store lines as they arrive. Each is stored or quarantined exactly once, across any stop."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cachetally.functions.clock import UTC
+from cachetally.jobs.command_rotation import open_rotating_log, rotate_on_commands
 from cachetally.jobs.ingest import store_parsed
 from cachetally.jobs.log_table import LogWriter, quarantine, quarantine_of
 from cachetally.operators import parsing
+from cachetally.operators.slices import in_slices
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, FILE_ORIGIN, conform
 from cachetally.sources.scratch import cached
-from cachetally.sources.text_files import number_lines, stream_text_blocks
+from cachetally.sources.text_files import FILES_PER_BATCH, number_lines, stream_text_blocks
 from cachetally.sources.warehouse import Table
 from cachetally.streaming.batches import Batch, start_batches
 
@@ -21,13 +21,14 @@ def start_ingest(
     lines: DataFrame, log: Table, checkpoint: str, time_zone: str = UTC, **trigger
 ) -> StreamingQuery:
     """Append a stream of `(line_id, proxy, line)` to the log, with ids that have no gaps."""
-    parsed = parsing.parse_command_lines(conform(lines, FEED_LINES, "the stream"), time_zone)
     writer = LogWriter(log, FEED_ORIGIN, time_zone)
 
     def store(batch: Batch) -> None:
-        store_parsed(batch.rows, writer, may_repeat=batch.may_repeat)
+        with cached(batch.rows) as arrived:
+            parsed = parsing.parse_command_lines(in_slices(arrived, writer.origin), time_zone)
+            store_parsed(parsed, writer, may_repeat=batch.may_repeat)
 
-    return start_batches(parsed, store, checkpoint, trigger)
+    return start_batches(conform(lines, FEED_LINES, "the stream"), store, checkpoint, trigger)
 
 
 def start_ingest_without_resent(
@@ -46,38 +47,58 @@ def start_ingest_without_resent(
 
     def store(batch: Batch) -> None:
         with cached(batch.rows) as rows:
-            rejected = parsing.rejected_lines(rows).drop("line_digest")
+            rejected = parsing.rejected_lines(rows)
             quarantine(quarantine_of(log), rejected, writer.origin, may_repeat=batch.may_repeat)
             valid = parsing.valid_requests(rows)
             same_line = valid.groupBy(valid.drop("line_id").columns)
             with cached(same_line.agg(F.min("line_id").alias("line_id"))) as first_sent:
-                writer.append_unseen(first_sent, identity=["proxy", "line_digest"])
+                sliced = in_slices(first_sent, writer.origin)
+                writer.append_unseen(sliced, identity=["proxy", "line_digest"])
 
     return start_batches(parsed, store, checkpoint, trigger)
 
 
+def start_rotating_ingest(
+    lines: DataFrame, detail: Table, checkpoint: str, time_zone: str = UTC, **trigger
+) -> StreamingQuery:
+    """Store a stream of lines, and summarise a proxy's rows whenever it sends a rotate command.
+
+    Each proxy's lines must arrive in the order of their `line_id`, as they do from a pipe.
+    """
+    open_rotating_log(detail, time_zone)
+
+    def store(batch: Batch) -> None:
+        rotate_on_commands(batch.rows, detail, time_zone)
+
+    return start_batches(conform(lines, FEED_LINES, "the stream"), store, checkpoint, trigger)
+
+
 def start_folder_ingest(
     folder: str,
     log: Table,
     checkpoint: str,
     time_zone: str = UTC,
     *,
-    parse: Callable[[DataFrame, str], DataFrame] = parsing.parse_command_lines,
-    files_per_batch: int | None = None,
+    layout: str = "command",
+    files_per_batch: int = FILES_PER_BATCH,
     **trigger,
 ) -> StreamingQuery:
     """Append the text files that appear below `folder`. The checkpoint lists the loaded ones."""
+    parse = parsing.LAYOUTS[layout]
     writer = LogWriter(log, FILE_ORIGIN, time_zone)
 
     def store(batch: Batch) -> None:
-        parsed = parse(number_lines(batch.rows), time_zone)
-        store_parsed(parsed, writer, may_repeat=batch.may_repeat)
+        with cached(batch.rows) as blocks:
+            parsed = parse(in_slices(number_lines(blocks), writer.origin), time_zone)
+            store_parsed(parsed, writer, may_repeat=batch.may_repeat)
 
     blocks = stream_text_blocks(log.spark, folder, files_per_batch)
     return start_batches(blocks, store, checkpoint, trigger)
 
 
-def load_new_files(folder: str, log: Table, checkpoint: str, time_zone: str = UTC, **options) -> None:
+def load_new_files(
+    folder: str, log: Table, checkpoint: str, time_zone: str = UTC, **options
+) -> None:
     """Run `start_folder_ingest` until the files that are there now are loaded, as cron would."""
     job = start_folder_ingest(folder, log, checkpoint, time_zone, availableNow=True, **options)
     job.awaitTermination()

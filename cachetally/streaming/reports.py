@@ -13,7 +13,7 @@ from cachetally.operators.rollup import summarise
 from cachetally.reports import standard
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, LOG, SUMMARY, SUMMARY_KEY, conform
 from cachetally.sources.scratch import cached
-from cachetally.sources.upserts import add_totals, replace_days, settled, upsert
+from cachetally.sources.upserts import add_totals, replace_all, settled, upsert
 from cachetally.sources.warehouse import Table, distinct_days, on_days
 from cachetally.streaming.batches import Batch, start_batches, start_small_aggregate
 
@@ -41,7 +41,7 @@ def start_hit_ratios(log: DataFrame, report: Table, checkpoint: str, **trigger)
     report.ensure(ratios.schema)
 
     def replace(batch: Batch) -> None:
-        with cached(batch.rows.repartition(1)) as days:
+        with cached(batch.rows) as days:
             # Compute the batch first: the old report is gone as soon as the write begins.
             days.count()
             report.overwrite(days, rebalance=False)
@@ -91,12 +91,14 @@ def start_last_queries(
     log: DataFrame, view: Table, checkpoint: str, limit: int = standard.LIST_LENGTH, **trigger
 ) -> StreamingQuery:
     """Keep the rows with the highest ids in `view`, in whatever order the batches come."""
-    view.ensure(LOG, by_day=True)
+    view.ensure(LOG)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(F.desc("id")).limit(limit)
 
     def merge(batch: Batch) -> None:
         shown = settled(view).read().select(LOG.names)
-        candidates = shown.unionByName(standard.last_queries(batch.rows, limit)).distinct()
-        replace_days(view, standard.last_queries(candidates, limit), may_empty=view.days())
+        replace_all(view, newest(shown.unionByName(newest(batch.rows)).distinct()))
 
     return start_batches(conform(log, LOG, "the stream"), merge, checkpoint, trigger)
 

@@ -59,7 +59,7 @@ def _spans(requests: DataFrame, pause_seconds: int) -> DataFrame:
 
 def _merged(all_spans: DataFrame, pause_seconds: int) -> DataFrame:
     return (
-        with_session_start(all_spans, "username", pause_seconds)
+        with_session_start(all_spans, ["username"], pause_seconds)
         .groupBy("username", "session_start")
         .agg(
             F.max("span_end").alias("session_end"),
