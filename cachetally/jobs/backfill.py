@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cachetally.functions.clock import UTC
 from cachetally.jobs.ingest import parse_shipped_files
-from cachetally.jobs.log_table import LogWriter, quarantine, quarantine_of
+from cachetally.jobs.log_table import LogWriter, is_not_rotated, quarantine, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.running import with_running
 from cachetally.operators.slices import in_slices
@@ -50,9 +50,7 @@ def backfill(lines: DataFrame, log: Table, time_zone: str = UTC) -> DataFrame:
     is_new = F.lit(True) if writer.last_id is None else F.col("id") > writer.last_id
     with cached(parsed):
         quarantine(quarantine_of(log), parsing.rejected_lines(parsed), writer.origin)
-        archived = parsing.valid_requests(parsed)
-        if cutoff := log.notes.get("rotated_before"):
-            archived = archived.where(F.col("date_day") >= F.lit(cutoff).cast("date"))
+        archived = parsing.valid_requests(parsed).where(is_not_rotated(log))
         missing = materialise(missing_requests(archived, log.read()))
     writer.append(in_slices(missing, writer.origin))
     return log.read().where(is_new)

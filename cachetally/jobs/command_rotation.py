@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cachetally.functions.clock import UTC
 from cachetally.functions.measures import descending, or_zero, requests, traffic
 from cachetally.functions.status import is_hit
-from cachetally.jobs.log_table import open_log, quarantine, quarantine_of
+from cachetally.jobs.log_table import open_log, quarantine, quarantine_of, within_ranges_of
 from cachetally.operators import parsing
 from cachetally.operators.joins import broadcast_if_small
 from cachetally.operators.rollup import weighted
@@ -14,9 +14,10 @@ from cachetally.operators.running import with_running
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, ROTATIONS, conform
 from cachetally.sources.scratch import cached
 from cachetally.sources.upserts import replace_days
-from cachetally.sources.warehouse import Table
+from cachetally.sources.warehouse import Table, distinct_days, on_days
 
 _KEY = ["proxy", "rotation_id", "date_day"]
+_STILL_WAITS = "last_command IS NULL OR line_id > last_command"
 
 
 def rotations_of(detail: Table) -> Table:
@@ -25,7 +26,9 @@ def rotations_of(detail: Table) -> Table:
 
 
 def open_rotating_log(detail: Table, time_zone: str = UTC) -> None:
-    """Create or check the detail table and its summary."""
+    """Create or check the detail table and its summary. Refuse a log that another job fills."""
+    if detail.exists() and not rotations_of(detail).exists() and not detail.read().isEmpty():
+        raise ValueError(f"{detail.full_name} holds the rows of another job; name a new table")
     open_log(detail, time_zone, extra=FEED_ORIGIN)
     rotations_of(detail).ensure(ROTATIONS)
 
@@ -42,20 +45,23 @@ def rotate_on_commands(lines: DataFrame, detail: Table, time_zone: str = UTC) ->
     parsed = parsing.without_valid_text(parsing.parse_command_lines(lines, time_zone))
     open_rotating_log(detail, time_zone)
     rotations = rotations_of(detail)
-    done = rotations.read()
+    done, waiting = rotations.read(), detail.read()
     with cached(parsed):
         quarantine(quarantine_of(detail), parsing.rejected_lines(parsed), FEED_ORIGIN.names)
-
-        pending = parsing.valid_requests(parsed).withColumn("id", F.col("line_id"))
-        if waiting_days := detail.days():
-            waiting = detail.read().join(pending, "id", "left_anti")
-            pending = pending.unionByName(waiting, allowMissingColumns=True)
-        commands = parsed.where("rotates").selectExpr("proxy", "line_id AS rotation_id")
-        commands = commands.unionByName(done.select("proxy", "rotation_id"))
-
-        rotations.append(_totals_by_rotation(pending, commands).join(done, _KEY, "left_anti"))
-        unrotated = _after_last_command(pending, commands)
-        replace_days(detail, unrotated, may_empty=waiting_days, sort_by=["id"])
+        new = parsing.valid_requests(parsed).withColumn("id", F.col("line_id"))
+        if rows_are_waiting := bool(detail.days()):
+            new = new.join(waiting.where(within_ranges_of(new, ["id"])), "id", "left_anti")
+
+        new_commands = parsed.where("rotates").selectExpr("proxy", "line_id AS rotation_id")
+        commands = new_commands.unionByName(done.select(new_commands.columns))
+        latest = commands.groupBy("proxy").agg(F.max("rotation_id").alias("last_command"))
+        latest = broadcast_if_small(latest)
+        if rotates := not new_commands.isEmpty():
+            pending = new.unionByName(waiting, allowMissingColumns=True)
+            rotations.append(_totals_by_rotation(pending, commands).join(done, _KEY, "left_anti"))
+        detail.append(new.join(latest, "proxy", "left").where(_STILL_WAITS), sort_by=["id"])
+    if rotates and rows_are_waiting:
+        _delete_rotated(detail, latest)
 
 
 def rotation_report(detail: Table) -> DataFrame:
@@ -91,8 +97,8 @@ def _totals_by_rotation(pending: DataFrame, commands: DataFrame) -> DataFrame:
     return assigned.where("n IS NOT NULL AND rotation_id IS NOT NULL").groupBy(_KEY).agg(*_totals())
 
 
-def _after_last_command(pending: DataFrame, commands: DataFrame) -> DataFrame:
-    latest = commands.groupBy("proxy").agg(F.max("rotation_id").alias("last_command"))
-    return pending.join(broadcast_if_small(latest), "proxy", "left").where(
-        "last_command IS NULL OR line_id > last_command"
-    )
+def _delete_rotated(detail: Table, latest_commands: DataFrame) -> None:
+    rows = detail.read().join(latest_commands, "proxy", "left")
+    if days := distinct_days(rows.where(f"NOT ({_STILL_WAITS})")):
+        kept = rows.where(on_days(days)).where(_STILL_WAITS)
+        replace_days(detail, kept, may_empty=days, sort_by=["id"])

@@ -45,6 +45,12 @@ def last_id(log: Table) -> int | None:
     return noted if found is None else found
 
 
+def is_not_rotated(log: Table) -> Column:
+    """A filter for the days of which no rotation has yet deleted rows from `log`."""
+    cutoff = log.notes.get("rotated_before")
+    return F.col("date_day") >= F.lit(cutoff).cast("date") if cutoff else F.lit(True)
+
+
 def quarantine_of(log: Table) -> Table:
     """The table that holds the lines which `log` rejected."""
     return log.companion("rejects")
@@ -58,7 +64,7 @@ def quarantine(
     may_hold_some = may_repeat and table.exists()
     table.extend(rejected.schema)
     if may_hold_some:
-        stored = table.read().where(_within_ranges_of(rejected, origin))
+        stored = table.read().where(within_ranges_of(rejected, origin))
         rejected = rejected.join(stored, [*origin, "line"], "left_anti")
     table.append(rejected, sort_by=origin)
 
@@ -98,7 +104,7 @@ class LogWriter:
             return self.append(requests)
         key = ["time_since_epoch", *(identity or self.origin)]
         same_days = self.log.read().where(on_days(distinct_days(requests)))
-        stored = same_days.where(_within_ranges_of(requests, key)).select(key)
+        stored = same_days.where(within_ranges_of(requests, key)).select(key)
         if stored.isEmpty():
             return self.append(requests)
         # Going through a semi join lets Spark broadcast a small load and not shuffle the log.
@@ -107,7 +113,7 @@ class LogWriter:
             return self.append(unseen)
 
 
-def _within_ranges_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+def within_ranges_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A filter for the value ranges of `rows`, in a form that reaches a Parquet scan."""
     ranges = rows.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
     within = F.lit(True)

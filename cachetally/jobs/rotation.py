@@ -42,6 +42,18 @@ def rotate(log: Table, summary: Table, cutoff: date) -> None:
     _rotate(log, summary, cutoff)
 
 
+def read_log_and_summary(log: Table, summary: Table) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables, which together hold every request exactly once.
+
+    Fails while a rotation or compaction is unfinished, since reports would then miscount.
+    """
+    for table in (log, summary):
+        if table.notes.get("rotating") or table.notes.get("staged"):
+            raise RuntimeError(f"a job is changing {table.full_name}; if it stopped, run it again")
+    rows = log.read()
+    return rows, summary.read() if summary.exists() else summarise(rows).limit(0)
+
+
 def _rotate(log: Table, summary: Table, cutoff: date) -> None:
     """The summary commits, with its new totals, up to which id it holds the expired rows.
 

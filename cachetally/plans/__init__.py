@@ -7,3 +7,23 @@ stored there.
 Where SQL can state a plan's result, the constant `<NAME>_SQL` beside it does so, in DuckDB's
 dialect and in the plainest way, with no regard for scale. The tests compare the two.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by its name: the public functions of this package's modules."""
+    modules = [import_module(found.name) for found in iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: plan
+        for module in modules
+        for name, plan in getmembers(module, isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }

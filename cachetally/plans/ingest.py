@@ -10,8 +10,14 @@ from cachetally.jobs.conversion import copy_log
 from cachetally.jobs.ingest import import_stock_lines, ingest_lines
 from cachetally.jobs.log_table import DEFAULT_LOG_TABLE, quarantine, quarantine_of
 from cachetally.jobs.publishing import ingest_and_report
+from cachetally.jobs.recovery import recover_rejected
 from cachetally.operators import parsing
-from cachetally.plans.shared_sql import DATA_LINES_SQL, VALID_LINES_SQL, VALID_STOCK_LINES_SQL
+from cachetally.plans.shared_sql import (
+    DATA_LINES_SQL,
+    FIELD_SQL,
+    VALID_LINES_SQL,
+    VALID_STOCK_LINES_SQL,
+)
 from cachetally.schema import FEED_ORIGIN, FILE_ORIGIN, LOG, LOGGED_COLUMNS, REQUEST_COLUMNS
 from cachetally.sources.datasets import access_log, archive_lines, proxy_settings, raw_lines
 from cachetally.sources.scratch import scratch_warehouse
@@ -19,6 +25,15 @@ from cachetally.sources.scratch import scratch_warehouse
 _REQUEST = ", ".join(REQUEST_COLUMNS)
 
 
+def parse_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests in the raw lines, without storing them: a dry run for a new log format."""
+    requests = parsing.valid_requests(parsing.parse_command_lines(raw_lines(spark, folder)))
+    return requests.select(*FEED_ORIGIN.names, *REQUEST_COLUMNS)
+
+
+PARSE_RAW_LINES_SQL = f"SELECT line_id, proxy, {_REQUEST} FROM ({VALID_LINES_SQL})"
+
+
 def ingest_raw_lines(
     spark: SparkSession, folder: str, time_zone: str = UTC, table: str = DEFAULT_LOG_TABLE
 ) -> DataFrame:
@@ -76,6 +91,30 @@ REJECTED_LINES_SQL = f"""
 """
 
 
+def recover_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw lines, repair what can be repaired of the rejected, and show the rows gained."""
+    log = scratch_warehouse(spark).table(DEFAULT_LOG_TABLE)
+    load = ingest_lines(raw_lines(spark, folder), log)
+    recover_rejected(log)
+    return log.read().where(F.col("id") > load.stored).select(*FEED_ORIGIN.names, *REQUEST_COLUMNS)
+
+
+RECOVER_REJECTED_LINES_SQL = f"""
+    WITH repaired AS (
+        SELECT line_id, proxy, 'L' || array_to_string(
+            CASE WHEN len(f) = 10 THEN
+                    f[1:3] || [regexp_replace(f[4], '/', ' ')] || f[5:8]
+                    || [regexp_replace(f[9], '/', ' '), f[10]]
+                WHEN len(f) = 13 AND f[12] LIKE '_%;' AND f[13] ~ '[^=]+=.+' THEN
+                    f[1:11] || [f[12] || f[13]]
+            END, ' ') AS line
+        FROM (
+            SELECT *, regexp_extract_all(substr(line, 2), {FIELD_SQL}) AS f
+            FROM ({REJECTED_LINES_SQL})))
+    FROM (WITH raw_lines AS (FROM repaired) {PARSE_RAW_LINES_SQL})
+"""
+
+
 def ingest_by_proxy_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Load a fleet's lines, each proxy with its own table, time zone and challenge filter."""
     warehouse = scratch_warehouse(spark)

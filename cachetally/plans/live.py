@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cachetally.jobs.command_rotation import rotation_report
 from cachetally.jobs.log_table import DEFAULT_LOG_TABLE
 from cachetally.jobs.rotation import DEFAULT_SUMMARY_TABLE
 from cachetally.plans.shared_sql import VALID_LINES_SQL
@@ -11,6 +12,7 @@ from cachetally.plans.standard import (
     LAST_100_QUERIES_SQL,
     REQUESTS_BY_DAY_SQL,
 )
+from cachetally.plans.upkeep import ROTATE_ON_COMMAND_SQL
 from cachetally.schema import LOG, REQUEST_COLUMNS, SUMMARY, SUMMARY_KEY
 from cachetally.sources.datasets import access_log, raw_lines
 from cachetally.sources.replay import replay
@@ -49,6 +51,16 @@ STREAM_DROP_RESENT_LINES_SQL = f"""
 """
 
 
+def stream_rotate_on_command(spark: SparkSession, folder: str) -> DataFrame:
+    """Store lines as they arrive, and summarise a proxy's rows when it sends a rotate command."""
+    detail = scratch_warehouse(spark).table(DEFAULT_LOG_TABLE)
+    replay(raw_lines(spark, folder), "line_id", ingest.start_rotating_ingest, detail)
+    return rotation_report(detail)
+
+
+STREAM_ROTATE_ON_COMMAND_SQL = ROTATE_ON_COMMAND_SQL
+
+
 def stream_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a summary table current from the line stream, with late lines in their own days."""
     summary = scratch_warehouse(spark).table(DEFAULT_SUMMARY_TABLE)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cachetally.jobs.publishing import publish_standard_reports, row_counts
 from cachetally.plans import standard
 from cachetally.reports.standard import standard_reports
-from cachetally.sources.datasets import access_log
+from cachetally.sources.datasets import access_log, daily_summary
 from cachetally.sources.scratch import scratch_warehouse
 
 
@@ -19,3 +19,22 @@ PUBLISH_ALL_REPORTS_SQL = " UNION ALL ".join(
     f"FROM ({getattr(standard, f'{name.upper()}_SQL')})"
     for name in standard_reports()
 )
+
+
+def publish_full_history_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all 27 reports over the log and its summary, as if nothing had been purged."""
+    log, summary = access_log(spark, folder), daily_summary(spark, folder)
+    return row_counts(publish_standard_reports(log, scratch_warehouse(spark), summary=summary))
+
+
+# A summary row becomes its `n` requests again, the first of which gets all its bytes.
+PUBLISH_FULL_HISTORY_REPORTS_SQL = f"""
+    WITH unpurged AS (
+        FROM access_log
+        UNION ALL BY NAME
+        SELECT *, if(nth = 0, bytes, NULL) AS reply_size
+        FROM (SELECT *, unnest(range(n)) AS nth FROM daily_summary))
+    FROM (WITH access_log AS (FROM unpurged) {PUBLISH_ALL_REPORTS_SQL})
+    WHERE report <> 'last_100_queries'
+    UNION ALL SELECT 'last_100_queries', least(count(*), 100) FROM access_log
+"""

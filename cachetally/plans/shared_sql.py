@@ -23,7 +23,8 @@ DOMAIN_OF_URL_SQL = """
         nullif(regexp_extract(url, '^([^:/?#]+):', 1), ''))
 """
 
-_FIELD = r"'[^ \t\r\n\v\f]+'"
+# The pattern of one field of a line.
+FIELD_SQL = r"'[^ \t\r\n\v\f]+'"
 
 
 def _typed_sql(split: str) -> str:
@@ -51,7 +52,7 @@ def _typed_sql(split: str) -> str:
 
 # Every data line of `raw_lines` with its values, its `field_count` and whether it is `valid`.
 DATA_LINES_SQL = _typed_sql(f"""
-    SELECT *, regexp_extract_all(substr(line, 2), {_FIELD}) AS f, len(f)::INTEGER AS field_count
+    SELECT *, regexp_extract_all(substr(line, 2), {FIELD_SQL}) AS f, len(f)::INTEGER AS field_count
     FROM raw_lines WHERE starts_with(line, 'L')
 """)
 
@@ -61,7 +62,7 @@ _SPLIT_STOCK_LINES = f"""
     SELECT file_name, line_no,
         g[1:3] || [split_part(g[4], '/', 1), substr(g[4], strpos(g[4], '/') + 1)] || g[5:8]
             || [split_part(g[9], '/', 1), substr(g[9], strpos(g[9], '/') + 1), g[10]] AS f
-    FROM (SELECT DISTINCT *, regexp_extract_all(line, {_FIELD}) AS g FROM archive_lines)
+    FROM (SELECT DISTINCT *, regexp_extract_all(line, {FIELD_SQL}) AS g FROM archive_lines)
     WHERE len(g) = 10 AND contains(g[4], '/') AND contains(g[9], '/')
 """
 

@@ -13,7 +13,8 @@ from cachetally.operators import cleaning
 from cachetally.plans.shared_sql import DOMAIN_OF_URL_SQL, VALID_LINES_SQL
 from cachetally.schema import LOG, SUMMARY, SUMMARY_KEY
 from cachetally.sources.datasets import access_log, daily_summary, legacy_log, raw_lines
-from cachetally.sources.scratch import scratch_warehouse
+from cachetally.sources.dumps import read_dump, write_dump
+from cachetally.sources.scratch import scratch_folder, scratch_warehouse
 
 # The first day whose rows a rotation leaves in the log.
 CUTOFF = date(2024, 3, 18)
@@ -46,6 +47,16 @@ MIGRATE_FULL_URLS_SQL = f"""
 """
 
 
+def dump_and_restore_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the log as a database dump, and store that dump as a new log table."""
+    dump, log = scratch_folder(spark), scratch_warehouse(spark).table(DEFAULT_LOG_TABLE)
+    write_dump(access_log(spark, folder), dump)
+    return conversion.copy_log(read_dump(spark, dump), log).read().select(LOG.names)
+
+
+DUMP_AND_RESTORE_LOG_SQL = "FROM access_log"
+
+
 def rederive_days_in_zone(
     spark: SparkSession, folder: str, time_zone: str = SITE_TIME_ZONE
 ) -> DataFrame:

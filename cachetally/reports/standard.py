@@ -157,19 +157,20 @@ def highest_traffic_domains_by_day(rows: DataFrame, more_than: int = BUSY_BYTES)
     return busy.orderBy("date_day", F.desc("traffic_bytes"), "request_url")
 
 
-def standard_reports(
-    busy_requests: int = BUSY_REQUESTS, busy_bytes: int = BUSY_BYTES
-) -> dict[str, Report]:
+def standard_reports() -> dict[str, Report]:
     """All 27 reports by name."""
-    families = reports_by_grain(busy_requests, busy_bytes).values()
-    additive = {name: report for family in families for name, report in family.items()}
-    return {"last_100_queries": last_queries, **additive}
+    return {"last_100_queries": last_queries, **additive_reports()}
+
+
+def additive_reports() -> dict[str, Report]:
+    """The 26 reports that need no detail, by name."""
+    return {name: run for family in reports_by_grain().values() for name, run in family.items()}
 
 
 def reports_by_grain(
     busy_requests: int = BUSY_REQUESTS, busy_bytes: int = BUSY_BYTES
 ) -> dict[tuple[str, ...], dict[str, Report]]:
-    """The 26 reports that need no detail, grouped by the key of the summary that answers them."""
+    """The additive reports, grouped by the key of the summary that answers them."""
     return {
         DAY_GRAIN: {
             "requests_by_day": requests_by_day,

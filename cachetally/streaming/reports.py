@@ -125,7 +125,8 @@ def start_proxy_load(
             F.count_if(is_denied()).alias("denied_requests"),
             F.sum("reply_size").alias("total_traffic"),
         )
-        .selectExpr("proxy", "unix_seconds(window.start) AS window_start", "* EXCEPT (proxy, window)")
+        .withColumn("window", F.unix_seconds("window.start"))
+        .withColumnRenamed("window", "window_start")
         .withColumn("date_day", clock.day_from_number(F.floor(F.col("window_start") / clock.DAY)))
     )
     windows.ensure(load.schema, by_day=True)
