@@ -36,6 +36,7 @@ def rotate(log: Table, summary: Table, cutoff: date) -> None:
     that day by the next rotation. A rotation that was stopped is finished first.
     """
     open_log(log).require_stored_by_day()
+    log.require_own_files()
     settled(summary.ensure(SUMMARY, by_day=True))
     if unfinished := log.notes.get("rotating"):
         _rotate(log, summary, date.fromisoformat(unfinished))

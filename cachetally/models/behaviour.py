@@ -43,7 +43,9 @@ def cluster_clients(log: DataFrame, clusters: int = 4, seed: int = 0) -> DataFra
             *[(F.count_if(trait) / F.count("*")).alias(name) for name, trait in traits.items()],
         )
     )
-    if clients.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    clusters = clients.select(*traits).distinct().limit(clusters).count()
+    if clusters < 2:
         return clients.withColumn("cluster_id", F.lit(0))
     points = clients.withColumn("features", array_to_vector(F.array(*traits)))
     model = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=50, predictionCol="cluster_id")

@@ -105,7 +105,7 @@ RECOVER_REJECTED_LINES_SQL = f"""
             CASE WHEN len(f) = 10 THEN
                     f[1:3] || [regexp_replace(f[4], '/', ' ')] || f[5:8]
                     || [regexp_replace(f[9], '/', ' '), f[10]]
-                WHEN len(f) = 13 AND f[12] LIKE '_%;' AND f[13] ~ '[^=]+=.+' THEN
+                WHEN len(f) = 13 AND f[12] LIKE '_%;' AND regexp_full_match(f[13], '[^=]+=.+') THEN
                     f[1:11] || [f[12] || f[13]]
             END, ' ') AS line
         FROM (

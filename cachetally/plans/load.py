@@ -141,7 +141,7 @@ def failing_upstream_servers(spark: SparkSession, folder: str) -> DataFrame:
 
 FAILING_UPSTREAM_SERVERS_SQL = """
     WITH replies AS (
-        SELECT date_day, server_ip_addr, (http_status_code ~ '5[0-9][0-9]') IS TRUE AS failed,
+        SELECT date_day, server_ip_addr, (http_status_code GLOB '5[0-9][0-9]') IS TRUE AS failed,
             row_number() OVER (PARTITION BY date_day, server_ip_addr ORDER BY time_since_epoch, id)
                 - row_number() OVER (
                     PARTITION BY date_day, server_ip_addr, failed ORDER BY time_since_epoch, id

@@ -38,11 +38,13 @@ def _typed_sql(split: str) -> str:
                 AND response_time IS NOT NULL AND reply_size IS NOT NULL, false) AS valid
         FROM (
             SELECT *,
-                if(f[1] ~ '[0-9]+(\.[0-9]{{1,3}})?', try_cast(f[1] AS DECIMAL(15, 3)), NULL)
-                    AS time_since_epoch,
+                if(regexp_full_match(f[1], '[0-9]+(\.[0-9]{{1,3}})?'),
+                    try_cast(f[1] AS DECIMAL(15, 3)), NULL) AS time_since_epoch,
                 make_timestamp(floor(time_since_epoch)::BIGINT * 1000000) AS moment,
-                if(f[2] ~ '-?[0-9]+', try_cast(f[2] AS INTEGER), NULL) AS response_time,
-                if(f[6] ~ '-?[0-9]+', try_cast(f[6] AS BIGINT), NULL) AS reply_size,
+                if(regexp_full_match(f[2], '-?[0-9]+'),
+                    try_cast(f[2] AS INTEGER), NULL) AS response_time,
+                if(regexp_full_match(f[6], '-?[0-9]+'),
+                    try_cast(f[6] AS BIGINT), NULL) AS reply_size,
                 f[3] AS client_src_ip_addr, f[4] AS request_status, f[5] AS http_status_code,
                 f[7] AS request_method, f[8] AS url, f[9] AS username, f[10] AS hier_status,
                 f[11] AS server_ip_addr, f[12] AS mime_type

@@ -178,7 +178,7 @@ class Table:
         self.require_own_files()
         if self._is_external():
             # The catalog takes an attached table for an external one, and would only hide its rows.
-            nothing = f"SELECT * EXCEPT (date_day) FROM {self.full_name} WHERE false"
+            nothing = f"SELECT {', '.join(['NULL'] * (len(self.schema) - 1))} WHERE false"
             for partition in partitions:
                 self.spark.sql(f"INSERT OVERWRITE {self.full_name} {partition} {nothing}")
         self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {', '.join(partitions)}")
