@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 
 from cachetally.jobs.log_table import open_log
 from cachetally.operators.joins import join_matching_nulls
+from cachetally.sources.days import Day, on_days, parts_of_day, rows_per_day
 from cachetally.sources.upserts import replace_days
-from cachetally.sources.warehouse import Day, Table, distinct_days, on_days
+from cachetally.sources.warehouse import Table
 
 SMALL_FILE_BYTES = 8 * 1024**2
 
-# A few late files don't justify rewriting a day that is otherwise in good shape.
-_MIN_SHARE_OF_SMALL_FILES = 0.25
-
 
 def compact(log: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[Day]:
-    """Rewrite the closed days that have many small files, and return them. No row changes.
+    """Rewrite the closed days whose files are small on average, and return them. No row changes.
 
-    The latest day and the undated rows are open and left alone. The size of the new files follows
-    `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
+    The latest day and the undated rows are open and left alone, as is a day that might not come
+    out in fewer files. The size of large files follows Spark's advisory partition size.
     """
     open_log(log)
-    small, files = F.count_if(F.col("length") < small_file_bytes), F.count("*")
-    fragmented = (small > 1) & (small >= files * _MIN_SHARE_OF_SMALL_FILES)
-    closed = log.files().where(_is_closed(log)).groupBy("date_day")
-    days = distinct_days(closed.agg(fragmented.alias("fragmented")).where("fragmented"))
+    files = log.files().where(_is_closed(log)).groupBy("date_day")
+    files = files.agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))
+    small = files.where((F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes))
+    file_counts = dict(small.selectExpr("string(date_day)", "files").collect())
+    sizes = rows_per_day(log.read().where(on_days(file_counts)))
+    days = sorted(day for day, rows in sizes.items() if parts_of_day(rows, rows) < file_counts[day])
     if days:
         replace_days(log, log.read().where(on_days(days)), sort_by=["id"])
-    return sorted(days)
+    return days
 
 
 def storage_by_day(log: Table) -> DataFrame:

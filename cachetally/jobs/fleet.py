@@ -89,7 +89,8 @@ def ingest_fleet(lines: DataFrame, settings: DataFrame, warehouse: Warehouse) ->
         )
 
         def store(name: str) -> None:
-            writers[name].append_unseen(wanted.where(F.col("table_name") == name))
+            writer = writers[name]
+            writer.append(writer.unseen(wanted.where(F.col("table_name") == name)))
 
         run_side_by_side(spark, store, names)
     return {name: writer.log for name, writer in writers.items()}

@@ -63,8 +63,8 @@ def store_parsed(parsed: DataFrame, writer: LogWriter, *, may_repeat: bool = Tru
         if rejected:
             bad = parsing.rejected_lines(lines)
             quarantine(quarantine_of(writer.log), bad, writer.origin, may_repeat=may_repeat)
-        append = writer.append_unseen if may_repeat else writer.append
-        stored = append(parsing.valid_requests(lines))
+        requests = parsing.valid_requests(lines)
+        stored = writer.append(writer.unseen(requests) if may_repeat else requests)
     report = LoadReport(stored, valid - stored, rejected, skipped)
     logger.info("%s: %s", writer.log.full_name, report)
     return report

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cachetally.functions.clock import checked_zone
+from cachetally.operators.joins import broadcast_if_small
 from cachetally.operators.slices import with_serial_numbers
 from cachetally.schema import LOG
-from cachetally.sources.scratch import cached
+from cachetally.sources.days import distinct_days, on_days
 from cachetally.sources.upserts import settled
-from cachetally.sources.warehouse import Table, distinct_days, on_days
+from cachetally.sources.warehouse import Table
 
 DEFAULT_LOG_TABLE = "access_log"
 
@@ -23,6 +24,8 @@ def open_log(table: Table, time_zone: str | None = None, extra: StructType | Non
     and any other is refused from then on, because a table whose days were counted in two zones
     gives wrong daily reports.
     """
+    if table.exists():
+        table.find_unlisted_days()
     settled(table.ensure(LOG, by_day=True, extra=extra))
     if time_zone is not None:
         checked_zone(time_zone)
@@ -75,17 +78,20 @@ class LogWriter:
     `origin` holds the columns that say which line a request came from. They order the new ids,
     and are stored with each row, so the table itself knows which lines it has seen.
 
-    The requests must have been put `in_slices` by their origin. They are read more than once, so
-    they should be cached.
+    Requests are read more than once, so they should come from a cache.
     """
 
     def __init__(self, log: Table, origin: StructType, time_zone: str | None = None):
+        is_new = not log.exists()
         self.log = open_log(log, time_zone, extra=origin)
         self.origin = origin.names
-        self.last_id = last_id(log)
+        self.last_id = None if is_new else last_id(log)
 
     def append(self, requests: DataFrame) -> int:
-        """Store `requests` under the next ids, without gaps, and return their number."""
+        """Store `requests` under the next ids, without gaps, and return their number.
+
+        They must have been put `in_slices` by their origin.
+        """
         previous = self.last_id or 0
         numbered, count = with_serial_numbers(requests, "id", self.origin, first=previous + 1)
         if count:
@@ -94,23 +100,22 @@ class LogWriter:
             self.log.notes.update(last_id=self.last_id)
         return count
 
-    def append_unseen(self, requests: DataFrame, identity: Sequence[str] | None = None) -> int:
-        """Like `append`, but leave out requests whose time and `identity` are already stored.
+    def unseen(self, requests: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
+        """The requests whose time and `identity` are not stored yet.
 
         `identity` defaults to the origin. Only the days of `requests` are searched, and within
         them only the row groups whose values overlap, which for a new load is usually none.
         """
         if self.last_id is None:
-            return self.append(requests)
+            return requests
         key = ["time_since_epoch", *(identity or self.origin)]
         same_days = self.log.read().where(on_days(distinct_days(requests)))
         stored = same_days.where(within_ranges_of(requests, key)).select(key)
         if stored.isEmpty():
-            return self.append(requests)
+            return requests
         # Going through a semi join lets Spark broadcast a small load and not shuffle the log.
-        repeated = stored.join(requests, key, "left_semi")
-        with cached(requests.join(repeated, key, "left_anti")) as unseen:
-            return self.append(unseen)
+        repeated = broadcast_if_small(stored.join(requests, key, "left_semi"))
+        return requests.join(repeated, key, "left_anti")
 
 
 def within_ranges_of(rows: DataFrame, columns: Sequence[str]) -> Column:

@@ -44,4 +44,4 @@ def recover_rejected(log: Table, time_zone: str = UTC, origin: StructType = FEED
     lines = rejects.extend(origin).read().select(*origin.names, "line").dropna()
     parsed = parsing.parse_command_lines(repair_lines(in_slices(lines, origin.names)), time_zone)
     with cached(parsing.valid_requests(parsed).where(is_not_rotated(log))) as recovered:
-        return writer.append_unseen(recovered)
+        return writer.append(writer.unseen(recovered))

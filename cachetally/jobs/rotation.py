@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cachetally.jobs.log_table import last_id, open_log
 from cachetally.operators.rollup import summarise
 from cachetally.schema import SUMMARY, SUMMARY_KEY
+from cachetally.sources.scratch import cached
 from cachetally.sources.upserts import (
     Progress,
     add_totals,
@@ -25,7 +26,8 @@ def write_rollup(rows: DataFrame, table: Table) -> Table:
 
     Don't aim this at the table that `rotate` fills: late rows would replace a purged day.
     """
-    settled(table.ensure(SUMMARY, by_day=True)).overwrite_days(summarise(rows))
+    with cached(summarise(rows)) as totals:
+        settled(table.ensure(SUMMARY, by_day=True)).overwrite_days(totals)
     return table
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cachetally.reports.estimates import daily_reach_sketches
+from cachetally.sources.scratch import cached
 from cachetally.sources.warehouse import Table
 
 
@@ -12,5 +13,5 @@ def store_reach_sketches(rows: DataFrame, sketches: Table) -> None:
     Merging ignores an address that it has seen, so late rows can be added to a day that is already
     stored, and a repeated run changes no estimate.
     """
-    new = daily_reach_sketches(rows)
-    sketches.ensure(new.schema, by_day=True).append(new)
+    with cached(daily_reach_sketches(rows)) as new:
+        sketches.ensure(new.schema, by_day=True).append(new)

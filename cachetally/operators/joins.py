@@ -101,6 +101,7 @@ def with_group_totals(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [f"ifnull(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_size = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts])
+    variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary"))]
+    lengths = [f"ifnull(octet_length(`{name}`), 0)" for name in variable]
+    row_size = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *lengths])
     return rows.selectExpr(f"ifnull(sum({row_size}), 0)").first()[0]

@@ -18,7 +18,12 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression costs milliseconds each.
+    # These cut the fixed cost of a query, of which every micro-batch runs a dozen: generated code
+    # is compiled once and reused, and neither call sites nor long plan descriptions are recorded.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

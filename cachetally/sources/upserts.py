@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from cachetally.operators.joins import join_matching_nulls
 from cachetally.operators.rollup import sum_by
+from cachetally.sources.days import Day, distinct_days, on_days
 from cachetally.sources.scratch import cached
-from cachetally.sources.warehouse import Day, Table, distinct_days, on_days
+from cachetally.sources.warehouse import Table
 
 _ALL_ROWS = "all rows"
 
@@ -49,7 +50,7 @@ def settled(table: Table) -> Table:
     if change := table.notes.get("staged"):
         staging = table.companion("staged")
         if change == _ALL_ROWS:
-            table.overwrite(staging.read(), rebalance=False)
+            table.overwrite(staging.read())
         else:
             table.overwrite_days(staging.read(), **change)
         table.notes.update(staged=None)
@@ -103,7 +104,7 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 
 def _commit(table: Table, rows: DataFrame, change: dict | str, progress: Progress | None) -> None:
     table.require_own_files()
-    table.companion("staged").extend(table.schema).overwrite(rows, rebalance=False)
+    table.companion("staged").extend(table.schema).overwrite(rows)
     positions = applied_positions(table) | dict([progress] if progress else [])
     table.notes.update(staged=change, applied=positions)
     settled(table)

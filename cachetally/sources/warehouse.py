@@ -2,9 +2,6 @@
 
 Rows are replaced or deleted only in tables whose files the warehouse owns. A table that points at
 somebody else's folder can be read and appended to, and nothing more.
-
-A day is named by its ISO text, or by None for the undated rows. Python's own dates end at the
-year 9999, which a damaged log line can exceed.
 """
 
 from __future__ import annotations
@@ -20,27 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cachetally.schema import require_columns
+from cachetally.sources.days import Day, day_literal, lay_out, rows_per_day
 from cachetally.sources.files import SharedPath
 from cachetally.sources.notes import Notes
 
-Day = str | None
-
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 _NOTES_FOLDER = "_notes"
-_AS_TEXT = "CAST(date_day AS string)"
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
-
-
-def distinct_days(rows: DataFrame) -> list[Day]:
-    """The values of `date_day` in `rows`. The calendar bounds their number."""
-    return [day for (day,) in rows.select("date_day").distinct().selectExpr(_AS_TEXT).collect()]
-
-
-def on_days(days: Collection[Day]) -> Column:
-    """A filter for these days, which Spark turns into partition pruning."""
-    dated = ", ".join(_day_literal(day) for day in days if day is not None)
-    matches = F.expr(f"date_day IN ({dated})") if dated else F.lit(False)
-    return matches | F.col("date_day").isNull() if None in days else matches
 
 
 class Warehouse:
@@ -127,19 +109,25 @@ class Table:
         )
         if where is not None:
             days = days.where(where)
-        found = days.selectExpr("date_day IS NOT NULL", "unix_date(date_day)", _AS_TEXT).collect()
-        return [day for _, _, day in sorted(found)]
+        found = days.selectExpr("date_day IS NOT NULL", "unix_date(date_day)", "string(date_day)")
+        return [day for _, _, day in sorted(found.collect())]
 
     def files(self) -> DataFrame:
         """The `path`, `length` and `date_day` of every data file. None of them is opened."""
         self.require_stored_by_day()
-        listing = self.spark.read.format("binaryFile")
-        listing = listing.schema(f"{_BINARY_FILE_COLUMNS}, date_day date")
-        return listing.load(self._details()["location"]).select("path", "length", "date_day")
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        day = F.regexp_extract("path", "/date_day=([^/]*)/[^/]*$", 1).try_cast("date")
+        files = listing.load(self._details()["location"])
+        return files.select("path", "length", day.alias("date_day"))
+
+    def find_unlisted_days(self) -> None:
+        """Tell the catalog of days whose files a stopped write had already put in place."""
+        if self._is_stored_by_day():
+            self.spark.catalog.recoverPartitions(self.full_name)
 
     def require_stored_by_day(self) -> None:
         """Fail unless `date_day` is the one partition column, which work on single days needs."""
-        if [name.lower() for name in self._details().get("partition_columns", [])] != ["date_day"]:
+        if not self._is_stored_by_day():
             raise ValueError(f"table {self.full_name} is not partitioned by date_day")
 
     def require_own_files(self) -> None:
@@ -148,16 +136,21 @@ class Table:
             raise ValueError(f"{self.full_name} is an external table; its rows are never deleted")
 
     def append(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        """Add rows. In every write, columns match by name and those that `rows` lacks are null."""
-        self._insert("INTO", _clustered(self._aligned(rows), sort_by))
+        """Add rows. In every write, columns match by name and those that `rows` lacks are null.
 
-    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Replace all rows. Leave out the shuffle for even files where `rows` needs none."""
-        self.require_own_files()
+        For a table stored by day the days of `rows` are counted first, so cache costly rows.
+        """
         rows = self._aligned(rows)
-        self._insert(
-            "OVERWRITE", _clustered(rows) if rebalance else rows, partitionOverwriteMode="static"
-        )
+        if not self._is_stored_by_day():
+            rows = rows.hint("rebalance")
+            self._insert("INTO", rows.sortWithinPartitions(*sort_by) if sort_by else rows)
+        elif sizes := rows_per_day(rows):
+            self._insert("INTO", lay_out(rows, sizes, sort_by))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows, with a file for each task of `rows`."""
+        self.require_own_files()
+        self._insert("OVERWRITE", self._aligned(rows), partitionOverwriteMode="static")
 
     def overwrite_days(
         self, rows: DataFrame, sort_by: Sequence[str] = (), may_empty: Collection[Day] = ()
@@ -165,14 +158,14 @@ class Table:
         """Replace the days that occur in `rows`, and delete those of `may_empty` that don't."""
         self.require_stored_by_day()
         self.require_own_files()
-        laid_out = _clustered(self._aligned(rows), sort_by)
-        self._insert("OVERWRITE", laid_out, partitionOverwriteMode="dynamic")
-        if may_empty:
-            self.drop_days(set(may_empty) - set(distinct_days(rows)))
+        if sizes := rows_per_day(rows):
+            laid_out = lay_out(self._aligned(rows), sizes, sort_by)
+            self._insert("OVERWRITE", laid_out, partitionOverwriteMode="dynamic")
+        self.drop_days(set(may_empty) - set(sizes))
 
     def drop_days(self, days: Collection[Day]) -> None:
         """Delete the rows of these days."""
-        partitions = [f"PARTITION (date_day = {_day_literal(day)})" for day in days]
+        partitions = [f"PARTITION (date_day = {day_literal(day)})" for day in days]
         if not partitions:
             return
         self.require_own_files()
@@ -205,6 +198,10 @@ class Table:
         statement = f"INSERT {mode} {self.full_name} WITH ({settings}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=rows)
 
+    def _is_stored_by_day(self) -> bool:
+        partition_columns = self._details().get("partition_columns", [])
+        return [name.lower() for name in partition_columns] == ["date_day"]
+
     def _is_external(self) -> bool:
         return self._details()["type"] == "EXTERNAL"
 
@@ -224,18 +221,10 @@ class Table:
             return False
         definition = self._definition(notes["columns"], notes["by_day"])
         self.spark.sql(f"{definition} LOCATION {_text_literal(folder.uri)}")
-        if notes["by_day"]:
-            self.spark.catalog.recoverPartitions(self.full_name)
+        self.find_unlisted_days()
         return True
 
 
-def _clustered(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Lay rows out for files of a good size: small days share a task, large ones are split."""
-    day = ["date_day"] if "date_day" in rows.columns else []
-    rows = rows.hint("rebalance", *day)
-    return rows.sortWithinPartitions(*day, *sort_by) if sort_by else rows
-
-
 def _checked_identifier(name: str) -> str:
     if not _IDENTIFIER.fullmatch(name):
         raise ValueError(f"{name!r} is no table or database name: use letters, digits and _")
@@ -249,7 +238,3 @@ def _column_definitions(schema: StructType) -> str:
 def _text_literal(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
-
-
-def _day_literal(day: Day) -> str:
-    return "NULL" if day is None else f"DATE {_text_literal(day)}"

@@ -52,8 +52,8 @@ def start_ingest_without_resent(
             valid = parsing.valid_requests(rows)
             same_line = valid.groupBy(valid.drop("line_id").columns)
             with cached(same_line.agg(F.min("line_id").alias("line_id"))) as first_sent:
-                sliced = in_slices(first_sent, writer.origin)
-                writer.append_unseen(sliced, identity=["proxy", "line_digest"])
+                new = writer.unseen(first_sent, identity=["proxy", "line_digest"])
+                writer.append(in_slices(new, writer.origin))
 
     return start_batches(parsed, store, checkpoint, trigger)
 

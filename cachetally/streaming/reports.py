@@ -12,9 +12,10 @@ from cachetally.operators import parsing
 from cachetally.operators.rollup import summarise
 from cachetally.reports import standard
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, LOG, SUMMARY, SUMMARY_KEY, conform
+from cachetally.sources.days import distinct_days, on_days
 from cachetally.sources.scratch import cached
 from cachetally.sources.upserts import add_totals, replace_all, settled, upsert
-from cachetally.sources.warehouse import Table, distinct_days, on_days
+from cachetally.sources.warehouse import Table
 from cachetally.streaming.batches import Batch, start_batches, start_small_aggregate
 
 
@@ -44,7 +45,7 @@ def start_hit_ratios(log: DataFrame, report: Table, checkpoint: str, **trigger)
         with cached(batch.rows) as days:
             # Compute the batch first: the old report is gone as soon as the write begins.
             days.count()
-            report.overwrite(days, rebalance=False)
+            report.overwrite(days)
 
     return start_small_aggregate(ratios, replace, checkpoint, trigger, "complete")
 

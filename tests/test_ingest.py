@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from cachetally.jobs.backfill import backfill
 from cachetally.jobs.conversion import copy_log
@@ -59,6 +60,17 @@ def test_a_load_of_which_only_some_files_arrived_is_completed(spark, log):
     assert_same_rows(log.read().select("id", "line_id"), [(1, 1), (3, 5), (4, 4)])
 
 
+def test_a_load_stopped_before_the_catalog_heard_of_its_files_is_not_doubled(spark, log):
+    ingest_lines(feed(spark, line()), log)
+    unlisted = log.read().withColumns({"id": F.expr("2L"), "line_id": F.expr("2L")})
+    unlisted = unlisted.withColumn("time_since_epoch", F.lit(START + DAY).cast("decimal(15,3)"))
+    day_folder = log.warehouse.folder / log.name / "date_day=2024-03-02"
+    unlisted.drop("date_day").write.parquet(day_folder.uri)
+
+    assert ingest_lines(feed(spark, line(), line(START + DAY)), log).already_stored == 2
+    assert_same_rows(log.read().select("id"), [(1,), (2,)])
+
+
 def test_a_target_may_have_extra_columns_and_rows_from_elsewhere(spark, log):
     rows = log_rows(spark, request(2**40)).selectExpr("'kept' AS remark", *reversed(LOG.names))
     rows.write.saveAsTable(log.full_name)

@@ -10,12 +10,13 @@ from cachetally.jobs.ingest import ingest_lines
 from cachetally.jobs.rotation import rotate
 from cachetally.schema import LOG, MissingColumnsError
 from cachetally.sources import datasets
+from cachetally.sources.days import on_days, rows_per_day
 from cachetally.sources.dumps import read_dump
 from cachetally.sources.files import SharedPath
 from cachetally.sources.notes import Notes
 from cachetally.sources.scratch import materialise, scratch_folder
 from cachetally.sources.text_files import read_text_lines
-from cachetally.sources.warehouse import Warehouse, on_days
+from cachetally.sources.warehouse import Warehouse
 from tests.building import DAY, START, feed, line, log_rows, march, request
 from tests.comparing import assert_same_rows
 
@@ -59,6 +60,20 @@ def test_days_are_partitions_and_the_null_day_is_one_of_them(spark, log, capsys)
 
     log.drop_days([None, "2024-03-01"])
     assert_same_rows(log.read().select("id"), [(2,)])
+    log.drop_days(["2024-03-02"])
+    assert log.files().isEmpty()
+
+
+def test_a_hot_day_is_written_by_many_tasks_and_a_small_day_by_one(spark, warehouse):
+    rows = spark.range(900_000).selectExpr(
+        "xxhash64(id) AS id",
+        "date_add(DATE '2024-03-01', int(IF(id < 600000, 0, 1 + id % 10))) AS date_day",
+    )
+    table = warehouse.table("skewed").ensure(rows.schema, by_day=True)
+    table.append(rows, sort_by=["id"])
+    files = rows_per_day(table.files())
+    assert files.pop("2024-03-01") >= 4
+    assert list(files.values()) == [1] * 10
 
 
 def test_a_write_ignores_what_a_stopped_write_left_behind(spark, tmp_path):
