@@ -11,6 +11,8 @@ from cachetally.cli import loading, reporting, upkeep
 from cachetally.session import build_session
 from cachetally.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DATABASE = "proxy_log"
 
 
@@ -38,5 +40,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cachetally").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    options.run(Warehouse(spark, options.database, options.location), options)
+    warehouse = Warehouse(build_session(options.master), options.database, options.location)
+    logger.info("database %s in %s", warehouse.database, warehouse.folder.uri)
+    options.run(warehouse, options)

@@ -36,6 +36,7 @@ def argument(name: str, purpose: str, **details) -> Argument:
 FEED = argument("lines", "Parquet files with line_id, proxy and line")
 LOG_TABLE = argument("--table", "the log table", default=DEFAULT_LOG_TABLE)
 SUMMARY_TABLE = argument("--summary", "the table of rotated rows", default=DEFAULT_SUMMARY_TABLE)
+SKETCH_TABLE = argument("--sketches", "the table of daily sketches", default="reach_sketches")
 TIME_ZONE = argument("--time-zone", "the IANA zone in which days are counted", default=UTC)
 THRESHOLDS = (
     argument("--busy-requests", "a busy domain's daily requests", type=int, default=BUSY_REQUESTS),

@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 # Each live job, the schema of its input, and the options that it takes.
 _LIVE_JOBS = {
-    "ingest": (ingest.start_ingest, FEED_LINES, ["time_zone"]),
+    "ingest": (ingest.start_ingest, FEED_LINES, ["time_zone", "skip_challenges"]),
     "ingest-without-resent": (ingest.start_ingest_without_resent, FEED_LINES, ["time_zone"]),
     "ingest-rotating": (ingest.start_rotating_ingest, FEED_LINES, ["time_zone"]),
     "daily-rollup": (reports.start_daily_rollup, FEED_LINES, ["time_zone"]),
@@ -41,20 +41,24 @@ _ARCHIVE = (
     argument("lines", "text files in the stock layout"),
     argument("--parquet", "read Parquet with file_name, line_no and line", action="store_true"),
 )
+_SKIP = argument("--skip-challenges", "leave out sign-in challenges", action="store_true")
 _STREAMING = (
     argument("--checkpoint", "a shared folder that remembers the job's progress", required=True),
     argument("--every", "keep running with this interval, such as '1 minute'"),
 )
 
 
-@command("ingest", FEED, LOG_TABLE, TIME_ZONE, argument("--report", "publish a daily report here"))
+@command(
+    "ingest", FEED, LOG_TABLE, TIME_ZONE, _SKIP, argument("--report", "publish a daily report here")
+)
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Append lines in the command layout to the log."""
     lines, log = warehouse.spark.read.parquet(options.lines), warehouse.table(options.table)
+    load_options = {"time_zone": options.time_zone, "skip_challenges": options.skip_challenges}
     if options.report:
-        ingest_and_report(lines, log, warehouse.table(options.report), options.time_zone)
+        ingest_and_report(lines, log, warehouse.table(options.report), **load_options)
     else:
-        ingest_lines(lines, log, options.time_zone)
+        ingest_lines(lines, log, **load_options)
 
 
 @command("ingest-fleet", FEED, argument("settings", "Parquet files with each proxy's settings"))
@@ -77,6 +81,7 @@ def _ingest_rotating(warehouse: Warehouse, options: Namespace) -> None:
     argument("--layout", "the layout of their lines", choices=LAYOUTS, default="command"),
     LOG_TABLE,
     TIME_ZONE,
+    _SKIP,
     *_STREAMING,
 )
 def _load_folder(warehouse: Warehouse, options: Namespace) -> None:
@@ -87,6 +92,7 @@ def _load_folder(warehouse: Warehouse, options: Namespace) -> None:
         options.checkpoint,
         options.time_zone,
         layout=options.layout,
+        skip_challenges=options.skip_challenges,
         **_trigger(options),
     ).awaitTermination()
 
@@ -97,6 +103,7 @@ def _load_folder(warehouse: Warehouse, options: Namespace) -> None:
     argument("folder", "a growing folder of Parquet files with lines or log rows"),
     argument("table", "the table that the job writes"),
     TIME_ZONE,
+    argument("--skip-challenges", "in the job 'ingest': leave them out", action="store_true"),
     *THRESHOLDS,
     *_STREAMING,
 )

@@ -6,15 +6,27 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cachetally.cli.arguments import LOG_TABLE, SUMMARY_TABLE, THRESHOLDS, argument, command
+from cachetally.cli.arguments import (
+    LOG_TABLE,
+    SKETCH_TABLE,
+    SUMMARY_TABLE,
+    THRESHOLDS,
+    argument,
+    command,
+)
 from cachetally.jobs.publishing import publish_standard_reports
 from cachetally.jobs.rotation import read_log_and_summary
+from cachetally.models.forecast import forecast_hourly_requests
+from cachetally.models.hit_prediction import predict_cache_hits
 from cachetally.operators.cleaning import ignoring_case
 from cachetally.plans import all_plans
 from cachetally.reports.catalogue import REPORT_NAMES, register_views, run_report
+from cachetally.reports.estimates import weekly_domain_reach
 from cachetally.sources.dumps import write_dump
 from cachetally.sources.warehouse import Warehouse
 
+_MODELS = {"hits": predict_cache_hits, "load": forecast_hourly_requests}
+
 _DAYS = (
     argument("--first-day", "leave out earlier days", type=date.fromisoformat),
     argument("--last-day", "leave out later days", type=date.fromisoformat),
@@ -65,6 +77,26 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
     _deliver(warehouse.spark.sql(options.query), options)
 
 
+@command(
+    "predict",
+    argument("what", "each request's chance of a hit, or a week's hourly load", choices=_MODELS),
+    argument("first_day", "learn from the days before this one", type=date.fromisoformat),
+    LOG_TABLE,
+    *_OUTPUT,
+)
+def _predict(warehouse: Warehouse, options: Namespace) -> None:
+    """Learn from the log's earlier days, and predict the later ones."""
+    log = warehouse.table(options.table).read()
+    _deliver(_MODELS[options.what](log, options.first_day), options)
+
+
+@command("reach", SKETCH_TABLE, *_DAYS, *_OUTPUT)
+def _reach(warehouse: Warehouse, options: Namespace) -> None:
+    """Estimate each domain's weekly clients from the stored sketches alone."""
+    sketches = _on_chosen_days(warehouse.table(options.sketches).read(), options)
+    _deliver(weekly_domain_reach(sketches), options)
+
+
 @command("export", argument("folder", "a new folder"), LOG_TABLE, *_DAYS)
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Write the log as a tab-separated dump that a relational database can load."""
@@ -106,4 +138,4 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-COMMANDS = [_publish, _report, _sql, _export, _plan]
+COMMANDS = [_publish, _report, _sql, _predict, _reach, _export, _plan]

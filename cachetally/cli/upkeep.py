@@ -4,7 +4,15 @@ import logging
 from argparse import Namespace
 from datetime import date
 
-from cachetally.cli.arguments import FEED, LOG_TABLE, SUMMARY_TABLE, TIME_ZONE, argument, command
+from cachetally.cli.arguments import (
+    FEED,
+    LOG_TABLE,
+    SKETCH_TABLE,
+    SUMMARY_TABLE,
+    TIME_ZONE,
+    argument,
+    command,
+)
 from cachetally.jobs.compaction import compact
 from cachetally.jobs.daily_totals import refresh_daily_totals, start_daily_totals
 from cachetally.jobs.rotation import rotate, write_rollup
@@ -37,10 +45,10 @@ def _rollup(warehouse: Warehouse, options: Namespace) -> None:
     write_rollup(warehouse.table(options.table).read(), warehouse.table(options.into))
 
 
-@command("sketch", LOG_TABLE, argument("--into", "the table to write", default="reach_sketches"))
+@command("sketch", LOG_TABLE, SKETCH_TABLE)
 def _sketch(warehouse: Warehouse, options: Namespace) -> None:
     """Store mergeable sketches of each domain's daily clients."""
-    store_reach_sketches(warehouse.table(options.table).read(), warehouse.table(options.into))
+    store_reach_sketches(warehouse.table(options.table).read(), warehouse.table(options.sketches))
 
 
 @command(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cachetally.functions.clock import UTC
+from cachetally.functions import clock
+from cachetally.functions.measures import percent
 from cachetally.jobs.ingest import parse_shipped_files
 from cachetally.jobs.log_table import LogWriter, is_not_rotated, quarantine, quarantine_of
 from cachetally.operators import parsing
@@ -40,7 +41,27 @@ def missing_requests(archived: DataFrame, log: DataFrame) -> DataFrame:
     return balance.where("surplus > 0").drop("surplus")
 
 
-def backfill(lines: DataFrame, log: Table, time_zone: str = UTC) -> DataFrame:
+def losses_by_hour(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """Per UTC hour, the requests of stock-layout `lines` and how many of them the log lacks."""
+    archived = materialise(parsing.valid_requests(parse_shipped_files(lines)).drop("slice"))
+    hour = clock.period(clock.HOUR).alias("hour")
+    lost = missing_requests(archived, log).select(hour, F.lit(True).alias("lost"))
+    archived_count, lost_count = F.count_if(~F.col("lost")), F.count_if("lost")
+    return (
+        lost.union(archived.select(hour, F.lit(False)))
+        .groupBy(
+            clock.day_of_hour(F.col("hour")).alias("date_day"),
+            clock.hour_of_day(F.col("hour")).alias("hour_of_day"),
+        )
+        .agg(
+            archived_count.alias("archived_requests"),
+            lost_count.alias("lost_requests"),
+            percent(lost_count, archived_count).alias("lost_percent"),
+        )
+    )
+
+
+def backfill(lines: DataFrame, log: Table, time_zone: str = clock.UTC) -> DataFrame:
     """Insert the requests of stock-layout `lines` that the log lacks, and return the new rows.
 
     Days that were rotated away are left out: their requests can no longer be told from lost ones.

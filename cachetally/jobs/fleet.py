@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.functions.clock import UTC, known_zones
-from cachetally.functions.status import is_auth_challenge
 from cachetally.jobs.log_table import DEFAULT_LOG_TABLE, LogWriter, quarantine, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.joins import look_up
@@ -81,16 +80,15 @@ def ingest_fleet(lines: DataFrame, settings: DataFrame, warehouse: Warehouse) ->
 
     routed = look_up(lines, fleet.select("proxy", *DEFAULTS), ["proxy"], spread_by="line_id")
     parsed = parsing.parse_command_lines(in_slices(routed, FEED_ORIGIN.names), F.col("time_zone"))
+    parsed = parsing.skipping_challenges(parsed, F.col("skip_auth_challenges"))
     with cached(parsing.without_valid_text(parsed)) as parsed:
         rejects = quarantine_of(warehouse.table(DEFAULT_LOG_TABLE))
         quarantine(rejects, parsing.rejected_lines(parsed), FEED_ORIGIN.names)
-        wanted = parsing.valid_requests(parsed).where(
-            ~(F.col("skip_auth_challenges") & is_auth_challenge())
-        )
+        requests = parsing.valid_requests(parsed)
 
         def store(name: str) -> None:
             writer = writers[name]
-            writer.append(writer.unseen(wanted.where(F.col("table_name") == name)))
+            writer.append(writer.unseen(requests.where(F.col("table_name") == name)))
 
         run_side_by_side(spark, store, names)
     return {name: writer.log for name, writer in writers.items()}

@@ -26,14 +26,17 @@ class LoadReport(NamedTuple):
     skipped: int
 
 
-def ingest_lines(lines: DataFrame, log: Table, time_zone: str = UTC) -> LoadReport:
+def ingest_lines(
+    lines: DataFrame, log: Table, time_zone: str = UTC, *, skip_challenges: bool = False
+) -> LoadReport:
     """Store the valid ones among `(line_id, proxy, line)` in the command layout.
 
     Ids continue after the log's last one, in `line_id` order. A late line lands in its own day.
     """
     writer = LogWriter(log, FEED_ORIGIN, time_zone)
     sliced = in_slices(conform(lines, FEED_LINES, "the input"), writer.origin)
-    return store_parsed(parsing.parse_command_lines(sliced, time_zone), writer)
+    parsed = parsing.parse_command_lines(sliced, time_zone)
+    return store_parsed(parsing.skipping_challenges(parsed, skip_challenges), writer)
 
 
 def import_stock_lines(lines: DataFrame, log: Table, time_zone: str = UTC) -> LoadReport:

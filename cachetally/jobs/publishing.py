@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cachetally.functions.clock import UTC
 from cachetally.jobs.ingest import ingest_lines
 from cachetally.operators.rollup import full_history, summarise
 from cachetally.reports import standard
@@ -66,7 +65,7 @@ def row_counts(tables: list[Table]) -> DataFrame:
     return reduce(DataFrame.union, rows, empty).groupBy("report").agg(F.sum("n").alias("row_count"))
 
 
-def ingest_and_report(lines: DataFrame, log: Table, report: Table, time_zone: str = UTC) -> Table:
-    """Store `lines`, then publish the daily report of everything that the log holds."""
-    ingest_lines(lines, log, time_zone)
+def ingest_and_report(lines: DataFrame, log: Table, report: Table, **load_options) -> Table:
+    """Store `lines` as `ingest_lines` does, then publish the daily report of the whole log."""
+    ingest_lines(lines, log, **load_options)
     return publish(standard.daily_report(log.read()), report)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cachetally.functions import clock
-from cachetally.functions.measures import or_zero, requests, traffic
+from cachetally.functions.measures import or_zero, percent, requests, traffic
 from cachetally.functions.status import is_anonymous, is_denied, is_hit
 from cachetally.operators.rollup import weighted
 from cachetally.schema import ADDRESS
@@ -60,8 +60,11 @@ def unusual_client_days(
     Usual means the address's own active days within the `history_days` before, of which there
     must be `min_active_days`. Amounts vary by factors, so they are compared on a log scale. The
     `score` is the greatest excess of any measure in standard deviations; `measure` names it, and
-    `usual` is its typical value. A day is judged only by earlier days, so later days never change
-    its verdict.
+    `usual` is its typical value. A day is scored only against earlier days, so later days never
+    change its score.
+
+    `flagged_percent` is the share of that day's scored addresses that stand out. A high one points
+    to a cause that many share, such as a software update, and not to a single machine.
     """
     days = (
         weighted(rows)
@@ -89,9 +92,13 @@ def unusual_client_days(
                 (F.exp(mean) - noise).alias("usual"),
             )
         )
-    judged = days.withColumns(
-        {"active_days": F.count("*").over(history), "excess": F.greatest(*excesses)}
+    scored = materialise(
+        days.withColumns({"active_days": F.count("*").over(history), "top": F.greatest(*excesses)})
+        .where(F.col("active_days") >= min_active_days)
+        .select(*days.columns, "active_days", "top.measure", "top.usual", "top.score")
     )
-    return judged.where(
-        (F.col("active_days") >= min_active_days) & (F.col("excess.score") >= min_score)
-    ).select(*days.columns, "active_days", "excess.measure", "excess.usual", "excess.score")
+    stands_out = F.col("score") >= min_score
+    share = percent(F.count_if(stands_out), F.count("*")).alias("flagged_percent")
+    # One row per calendar day is broadcast, whatever the size of the log.
+    shares = F.broadcast(scored.groupBy("date_day").agg(share))
+    return scored.where(stands_out).join(shares, "date_day")

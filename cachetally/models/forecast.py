@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cachetally.functions import clock
@@ -13,45 +13,82 @@ _HOURS_PER_WEEK = 7 * 24
 # Counts further than this many median absolute deviations from the median are outages or bursts.
 _OUTLIER_DEVIATIONS = 3
 
+# A trend counts only as far as it exceeds this many standard errors.
+_TREND_DEVIATIONS = 3
+
 
 def forecast_hourly_requests(log: DataFrame, first_day: date, training_weeks: int = 3) -> DataFrame:
     """The forecast and actual requests of each UTC hour in the week from `first_day`.
 
-    The base is the mean of the same hour over all working days, or all weekend days, with outages
-    and bursts clipped. It is moved towards the weekday's own median as far as that weekday's
-    departures from the base repeated from week to week. Only `training_weeks` before `first_day`
-    are learned from.
-
-    Counting the hours is the only step whose cost grows with the log.
+    The forecast is the usual load of that hour on working days or at weekends, plus the weekday's
+    own habit, times the expected growth. Only the `training_weeks` before `first_day` are learned
+    from. Counting their hours is the only step whose cost grows with the log.
     """
     first_hour = (first_day - date(1970, 1, 1)).days * 24
     hours = _hourly_counts(
         log, first_hour - training_weeks * _HOURS_PER_WEEK, first_hour + _HOURS_PER_WEEK
     )
-    seen, median, departure = F.col("seen"), F.col("median"), F.col("departure")
-    like_hours = Window.partitionBy(F.weekday("date_day") >= 5, "hour_of_day")
-    same_weekday = Window.partitionBy(F.weekday("date_day"))
-    same_hour_of_week = Window.partitionBy(F.weekday("date_day"), "hour_of_day")
+    week = F.floor((F.col("hour") - first_hour) / _HOURS_PER_WEEK)
+    return (
+        hours.withColumns({"week": week, "seen": F.when(week < 0, F.col("actual_requests"))})
+        .transform(_with_usual_load)
+        .transform(_with_growth)
+        .transform(_with_weekday_habit)
+        .where("week = 0")
+        .withColumn("forecast_requests", F.expr("greatest((usual + habit) * growth, 0)"))
+        .select("date_day", "hour_of_day", "actual_requests", "forecast_requests")
+        .orderBy("date_day", "hour_of_day")
+    )
+
+
+def _is_weekend() -> Column:
+    return F.weekday("date_day") >= 5
+
+
+def _with_usual_load(hours: DataFrame) -> DataFrame:
+    """Add `clipped`, the count without outages and bursts, and its mean over like hours."""
+    like_hours = Window.partitionBy(_is_weekend(), "hour_of_day")
+    deviation = F.median(F.expr("abs(seen - median)")).over(like_hours)
+    return (
+        hours.withColumn("median", F.median("seen").over(like_hours))
+        .withColumn("leeway", deviation * _OUTLIER_DEVIATIONS)
+        .selectExpr("*", "median + sign(seen - median) * least(abs(seen - median), leeway) clipped")
+        .withColumn("usual", F.avg("clipped").over(like_hours))
+    )
+
+
+def _with_growth(hours: DataFrame) -> DataFrame:
+    """Add each week's `growth` over the usual load, from a line through the weeks.
+
+    The slope is shrunk by its standard error, so that noise isn't taken for a trend.
+    """
+    like_days = Window.partitionBy(_is_weekend())
+    weeks_later = F.col("week") - F.avg(F.expr("IF(week < 0, week, NULL)")).over(like_days)
+    excess, lever = F.expr("clipped - usual"), F.expr("usual * weeks_later")
+    explained = F.regr_r2(excess, lever).over(like_days)
+    noise = F.try_divide(1 - explained, explained * F.count(excess).over(like_days))
+    trust = F.greatest(1 - _TREND_DEVIATIONS**2 * noise, F.lit(0))
+    slope = or_zero(F.regr_slope(excess, lever).over(like_days)) * trust
+    return hours.withColumn("weeks_later", weeks_later).withColumn(
+        "growth", 1 + slope * F.col("weeks_later")
+    )
+
 
-    leeway = F.median(F.abs(seen - median)).over(like_hours) * _OUTLIER_DEVIATIONS
-    clipped = median + F.signum(seen - median) * F.least(F.abs(seen - median), "leeway")
-    week_before = F.col("week_before")
+def _with_weekday_habit(hours: DataFrame) -> DataFrame:
+    """Add `habit`: the hour's median departure, as far as its weekday's departures repeat."""
+    same_weekday = Window.partitionBy(F.weekday("date_day"))
+    same_hour = Window.partitionBy(F.weekday("date_day"), "hour_of_day")
+    typical = F.median("departure").over(same_hour)
+    lowest, highest = F.min("departure").over(same_hour), F.max("departure").over(same_hour)
+    in_every_week = F.greatest(lowest, -highest, F.lit(0))
     repetition = F.try_divide(
-        F.sum(F.signum(departure * week_before)).over(same_weekday),
-        F.sum(F.abs(F.signum(departure * week_before))).over(same_weekday),
+        F.sum(F.pow("in_every_week", 2)).over(same_weekday),
+        F.sum(F.pow("typical", 2)).over(same_weekday),
     )
-    own_departure = F.median(departure).over(same_hour_of_week)
-    forecast = F.col("base") + F.greatest(repetition, F.lit(0)) * own_departure
     return (
-        hours.withColumn("seen", F.when(F.col("hour") < first_hour, F.col("actual_requests")))
-        .withColumn("median", F.median(seen).over(like_hours))
-        .withColumn("leeway", leeway)
-        .withColumn("base", F.avg(clipped).over(like_hours))
-        .withColumn("departure", seen - F.col("base"))
-        .withColumn("week_before", F.lag(departure).over(same_hour_of_week.orderBy("hour")))
-        .withColumn("forecast_requests", F.greatest(forecast, F.lit(0.0)))
-        .where(F.col("hour") >= first_hour)
-        .select("date_day", "hour_of_day", "actual_requests", "forecast_requests")
+        hours.withColumn("departure", F.expr("try_divide(seen, growth) - usual"))
+        .withColumns({"typical": typical, "in_every_week": in_every_week})
+        .withColumn("habit", or_zero(repetition * F.col("typical")))
     )
 
 

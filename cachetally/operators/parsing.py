@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.functions.clock import UTC, day_and_time, period
+from cachetally.functions.status import is_auth_challenge
 from cachetally.functions.text import domain_of_url
 from cachetally.schema import LOGGED_COLUMNS
 
@@ -86,6 +87,14 @@ def is_skipped() -> Column:
     return F.col("reason") == NOT_DATA
 
 
+def skipping_challenges(parsed: DataFrame, where: Column | bool = True) -> DataFrame:
+    """Take sign-in challenges for lines without data, so that they never reach the log."""
+    if where is False:
+        return parsed
+    is_challenge = F.lit(where) & is_valid() & is_auth_challenge()
+    return parsed.withColumn("reason", F.when(is_challenge, NOT_DATA).otherwise(F.col("reason")))
+
+
 def without_valid_text(parsed: DataFrame) -> DataFrame:
     """Keep `line` only where it is rejected, which halves the size of parsed lines in a cache."""
     return parsed.withColumn("line", F.when(is_rejected(), F.col("line")))

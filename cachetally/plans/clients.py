@@ -92,3 +92,31 @@ AUTH_CHALLENGE_OUTCOMES_SQL = """
         count(*) AS challenges, count(*) FILTER (NOT answered) AS unanswered
     FROM asked GROUP BY ALL
 """
+
+
+def polling_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that ask for a domain at a fixed period, and so are programs and not people."""
+    return clients.polling_clients(access_log(spark, folder))
+
+
+POLLING_CLIENTS_SQL = """
+    WITH pauses AS (
+        SELECT client_src_ip_addr, request_url,
+            round(time_since_epoch - lag(time_since_epoch) OVER in_order)::BIGINT AS pause
+        FROM access_log
+        WINDOW in_order AS (PARTITION BY client_src_ip_addr, request_url ORDER BY time_since_epoch)
+        QUALIFY pause >= 10),
+    periods AS (
+        SELECT DISTINCT client_src_ip_addr, request_url, pause + unnest([-1, 0, 1]) AS period
+        FROM pauses)
+    FROM (
+        SELECT client_src_ip_addr, request_url, period AS period_seconds,
+            count(*) FILTER (abs(pause - period) <= 1) AS beats,
+            beats / count(*) * 100 AS percent_of_pauses
+        FROM periods JOIN pauses USING (client_src_ip_addr, request_url)
+        GROUP BY client_src_ip_addr, request_url, period
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY client_src_ip_addr, request_url
+            ORDER BY beats DESC, count(*) FILTER (pause = period) DESC, period DESC))
+    WHERE beats >= 20 AND percent_of_pauses >= 50
+"""

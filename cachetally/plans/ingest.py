@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cachetally.functions.clock import UTC
 from cachetally.jobs import fleet
-from cachetally.jobs.backfill import backfill
+from cachetally.jobs.backfill import backfill, losses_by_hour
 from cachetally.jobs.conversion import copy_log
 from cachetally.jobs.ingest import import_stock_lines, ingest_lines
 from cachetally.jobs.log_table import DEFAULT_LOG_TABLE, quarantine, quarantine_of
@@ -171,6 +171,21 @@ BACKFILL_LOST_ROWS_SQL = f"""
 """
 
 
+def lost_requests_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """How many requests of the proxies' own files the log lacks, to see if a backfill is due."""
+    return losses_by_hour(archive_lines(spark, folder), access_log(spark, folder))
+
+
+LOST_REQUESTS_BY_HOUR_SQL = f"""
+    SELECT date_day, date_time[:2]::INTEGER AS hour_of_day, count(*) AS archived_requests,
+        count(lost) AS lost_requests, count(lost) / count(*) * 100 AS lost_percent
+    FROM ({IMPORT_STOCK_LOG_FILES_SQL})
+    LEFT JOIN (SELECT file_name, line_no, true AS lost FROM ({BACKFILL_LOST_ROWS_SQL}))
+        USING (file_name, line_no)
+    GROUP BY ALL
+"""
+
+
 def lines_to_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store raw lines, then publish each day's requests, traffic, hit ratios and savings."""
     warehouse = scratch_warehouse(spark)

@@ -69,6 +69,23 @@ TRAFFIC_BREAKDOWN_SQL = f"""
 """
 
 
+def fetch_routes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's fetches by route, to show whether parent and sibling caches earn their place."""
+    return load.fetch_routes_by_day(access_log(spark, folder))
+
+
+FETCH_ROUTES_BY_DAY_SQL = """
+    SELECT date_day, if(timed_out, hier_status[9:], hier_status) AS route,
+        count(*) AS total_requests,
+        coalesce(sum(reply_size), 0)::BIGINT AS total_traffic,
+        avg(response_time) AS mean_ms,
+        count(*) FILTER (http_status_code GLOB '5[0-9][0-9]') AS server_errors,
+        count(*) FILTER (timed_out) AS peer_timeouts
+    FROM (SELECT *, starts_with(hier_status, 'TIMEOUT_') AS timed_out FROM access_log)
+    WHERE hier_status <> 'NONE' GROUP BY ALL
+"""
+
+
 def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Load and hit ratio for each hour of the week, for capacity planning and maintenance."""
     return load.hourly_load_profile(access_log(spark, folder))

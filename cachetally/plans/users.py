@@ -28,6 +28,26 @@ MONTHLY_USAGE_BY_USER_SQL = f"""
 """
 
 
+def quota_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """The request with which each user first went over 50,000,000 bytes in a month."""
+    return users.quota_crossings(access_log(spark, folder))
+
+
+QUOTA_CROSSINGS_SQL = """
+    SELECT DISTINCT ON (month_start, username) *
+    FROM (
+        SELECT date_trunc('month', date_day)::DATE AS month_start, username, time_since_epoch, id,
+            (sum(reply_size) OVER (account ORDER BY time_since_epoch, id))::BIGINT
+                AS traffic_by_then,
+            (sum(reply_size) OVER account)::BIGINT AS month_traffic
+        FROM access_log
+        WHERE username NOT IN ('-', '') AND date_day IS NOT NULL AND time_since_epoch IS NOT NULL
+        WINDOW account AS (PARTITION BY month_start, username))
+    WHERE traffic_by_then > 50000000
+    ORDER BY time_since_epoch, id
+"""
+
+
 def top_domains_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """The five domains on which each user spent the most traffic."""
     return users.top_domains_per_user(access_log(spark, folder))

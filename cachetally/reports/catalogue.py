@@ -30,10 +30,13 @@ _DETAIL_REPORTS: dict[str, Report] = {
     "last_100_queries": standard.last_queries,
     "client_sessions": clients.client_sessions,
     "auth_challenge_outcomes": clients.auth_challenge_outcomes,
+    "polling_clients": clients.polling_clients,
     "cluster_client_behaviour": behaviour.cluster_clients,
     "attribute_anonymous_requests": users.attribute_anonymous_requests,
+    "quota_crossings": users.quota_crossings,
     "blocklist_candidates": blocklist.blocklist_candidates,
     "traffic_breakdown": load.traffic_breakdown,
+    "fetch_routes_by_day": load.fetch_routes_by_day,
     "hourly_load_profile": load.hourly_load_profile,
     "peak_load_by_day": load.peak_load_by_day,
     "response_time_percentiles": load.response_time_percentiles,
@@ -45,7 +48,10 @@ _DETAIL_REPORTS: dict[str, Report] = {
     "approx_domain_percentiles": estimates.approx_domain_percentiles,
 }
 
-REPORT_NAMES = sorted([*_ADDITIVE_REPORTS, *_DETAIL_REPORTS])
+# These set the log against its summary.
+_COMPARISONS = {"newly_seen_domains": domains.newly_seen_domains}
+
+REPORT_NAMES = sorted([*_ADDITIVE_REPORTS, *_DETAIL_REPORTS, *_COMPARISONS])
 
 
 def covers_purged_rows(name: str) -> bool:
@@ -55,14 +61,22 @@ def covers_purged_rows(name: str) -> bool:
 
 def run_report(name: str, log: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """The report on the log and, where it can use one, on the summary of the log's purged rows."""
-    if not covers_purged_rows(name):
+    if name in _COMPARISONS:
+        return _COMPARISONS[name](log, log.limit(0) if summary is None else summary)
+    if name in _DETAIL_REPORTS:
         return _DETAIL_REPORTS[name](log)
     return _ADDITIVE_REPORTS[name](log if summary is None else full_history(log, summary))
 
 
 def register_views(log: DataFrame, summary: DataFrame | None = None) -> list[str]:
-    """Make the 27 standard reports temporary views, which are computed whenever SQL reads them."""
+    """Make the 27 standard reports temporary views, which are computed whenever SQL reads them.
+
+    A report `x_raw` also answers to `_x`, its usual name in a relational copy of the log.
+    """
     names = list(standard.standard_reports())
     for name in names:
-        run_report(name, log, summary).createOrReplaceTempView(name)
+        report = run_report(name, log, summary)
+        report.createOrReplaceTempView(name)
+        if name.endswith("_raw"):
+            report.createOrReplaceTempView(f"_{name.removesuffix('_raw')}")
     return names

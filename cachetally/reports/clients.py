@@ -8,6 +8,7 @@ from cachetally.functions.measures import or_zero, percent, requests, traffic
 from cachetally.functions.status import is_auth_challenge, is_hit, is_signed_in
 from cachetally.operators.joins import every_salt, hot_keys, one_salt, with_salts
 from cachetally.operators.rollup import weighted
+from cachetally.operators.running import with_running
 from cachetally.operators.sessions import DEFAULT_PAUSE_SECONDS, spans, with_session_start
 from cachetally.schema import ADDRESS
 
@@ -124,3 +125,39 @@ def auth_challenge_outcomes(log: DataFrame, within_seconds: int = 5) -> DataFram
             or_zero(requests(~F.col("answered"))).alias("unanswered"),
         )
     )
+
+
+def polling_clients(
+    log: DataFrame, min_period_seconds: int = 10, min_beats: int = 20, min_percent: float = 50
+) -> DataFrame:
+    """Addresses that ask for a domain at a fixed period, as updaters and malware do.
+
+    Pauses between requests are rounded to seconds, and those below `min_period_seconds` belong to
+    one burst and are ignored. The `beats` of a period are the pauses within a second of it.
+    """
+    pair = [ADDRESS, "request_url"]
+    timed = log.dropna(subset=[*pair, "time_since_epoch"])
+    timeline = with_running(
+        timed.select(*pair, epoch_millis().alias("ms"), "id"),
+        {"previous_ms": (F.max, F.col("ms"))},
+        groups=pair,
+        order=["ms", "id"],
+        exclusive=True,
+    )
+    periods = (
+        timeline.selectExpr(*pair, "(ms - previous_ms + 500) div 1000 AS pause")
+        .where(F.col("pause") >= min_period_seconds)
+        .selectExpr("*", "explode(array(pause - 1, pause, pause + 1)) AS period")
+        .groupBy(*pair, "period")
+        .agg(F.count("*").alias("beats"), F.expr("count_if(pause = period) AS exact"))
+    )
+    best = F.max(F.struct("beats", "exact", "period"))
+    return (
+        periods.groupBy(pair)
+        .agg(
+            best["period"].alias("period_seconds"),
+            best["beats"].alias("beats"),
+            percent(best["beats"], F.sum("exact")).alias("percent_of_pauses"),
+        )
+        .where((F.col("beats") >= min_beats) & (F.col("percent_of_pauses") >= min_percent))
+    )

@@ -23,6 +23,10 @@ from cachetally.schema import ADDRESS
 _DAY_MS = clock.DAY * 1000
 _MINUTE_MS = clock.MINUTE * 1000
 
+# The `hier_status` of a reply that wasn't fetched, and the prefix of one fetched after a timeout.
+_NOT_FETCHED = "NONE"
+_AFTER_TIMEOUT = "TIMEOUT_"
+
 
 def daily_cache_overview(rows: DataFrame) -> DataFrame:
     """One dashboard row per day: outcomes, traffic, distinct clients and the busiest domain.
@@ -76,6 +80,26 @@ def traffic_breakdown(log: DataFrame) -> DataFrame:
     )
 
 
+def fetch_routes_by_day(log: DataFrame) -> DataFrame:
+    """How replies were fetched each day, such as directly or from a parent or sibling cache.
+
+    A route that was taken because the peers didn't answer in time counts as the same route, and
+    in `peer_timeouts`.
+    """
+    route = F.regexp_replace("hier_status", f"^{_AFTER_TIMEOUT}", "")
+    return (
+        log.where(F.col("hier_status") != _NOT_FETCHED)
+        .groupBy("date_day", route.alias("route"))
+        .agg(
+            F.count("*").alias("total_requests"),
+            or_zero(F.sum("reply_size")).alias("total_traffic"),
+            F.avg("response_time").alias("mean_ms"),
+            F.count_if(is_server_error()).alias("server_errors"),
+            F.count_if(F.col("hier_status").startswith(_AFTER_TIMEOUT)).alias("peer_timeouts"),
+        )
+    )
+
+
 def hourly_load_profile(log: DataFrame) -> DataFrame:
     """Load and hit ratio for each UTC hour of the week. Monday is day 1."""
     hour = F.col("hour")

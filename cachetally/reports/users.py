@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from cachetally.functions.measures import descending, or_zero, percent, requests, traffic
 from cachetally.functions.status import is_anonymous, is_saved, is_signed_in
 from cachetally.operators.components import connected_components
-from cachetally.operators.joins import with_group_totals
+from cachetally.operators.joins import look_up, with_group_totals
 from cachetally.operators.rollup import weighted
 from cachetally.operators.running import with_running
 from cachetally.schema import ADDRESS
 from cachetally.sources.scratch import materialise
 
+MONTHLY_QUOTA_BYTES = 50_000_000
+
 
 def monthly_usage_by_user(rows: DataFrame) -> DataFrame:
     """Each user's monthly requests and traffic, with their share and rank. Ties share a rank."""
@@ -25,20 +27,21 @@ def monthly_usage_by_user(rows: DataFrame) -> DataFrame:
             or_zero(traffic(~is_saved().eqNullSafe(True))).alias("fetched_traffic"),
         )
     )
-    amounts = usage.groupBy("month_start", "total_traffic").agg(
-        F.count("*").alias("users"), descending("total_traffic").alias("heaviest_first")
-    )
-    ranks = with_running(
-        amounts,
+    # A tally of the users with one amount sorts right after them, and so counts for lighter ones.
+    tallies = usage.groupBy("month_start", "total_traffic").agg(F.count("*").alias("users"))
+    ranked = with_running(
+        usage.unionByName(tallies, allowMissingColumns=True).withColumn(
+            "heaviest_first", descending("total_traffic")
+        ),
         {"heavier_users": (F.sum, F.col("users"))},
         groups=["month_start"],
-        order=["heaviest_first"],
-        exclusive=True,
+        order=["heaviest_first", "users", "username"],
+        row_count=2 * usage.count(),
     )
     months = usage.groupBy("month_start").agg(F.sum("total_traffic").alias("month_traffic"))
     # One row per calendar month is broadcast, whatever the size of the log.
     return (
-        usage.join(ranks, ["month_start", "total_traffic"])
+        ranked.where("users IS NULL")
         .join(F.broadcast(months), "month_start")
         .select(
             *usage.columns,
@@ -48,6 +51,38 @@ def monthly_usage_by_user(rows: DataFrame) -> DataFrame:
     )
 
 
+def quota_crossings(log: DataFrame, quota_bytes: int = MONTHLY_QUOTA_BYTES) -> DataFrame:
+    """The request with which a user's traffic first exceeded the quota in a month.
+
+    Only the requests of users who can have reached the quota are put in order of time.
+    """
+    account = ["month_start", "username"]
+    charged = (
+        log.where(is_signed_in())
+        .dropna(subset=["date_day", "time_since_epoch", "reply_size"])
+        .withColumn("month_start", F.trunc("date_day", "month"))
+        .select(*account, "time_since_epoch", "id", "reply_size")
+    )
+    heavy = charged.groupBy(account).agg(
+        F.sum("reply_size").alias("month_traffic"),
+        F.sum(F.greatest("reply_size", F.lit(0))).alias("at_most"),
+    )
+    heavy = heavy.where(F.col("at_most") > quota_bytes).drop("at_most")
+    running = with_running(
+        look_up(charged, heavy, account, spread_by="id"),
+        {"traffic_by_then": (F.sum, F.col("reply_size"))},
+        groups=account,
+        order=["time_since_epoch", "id"],
+    )
+    return (
+        running.where(F.col("traffic_by_then") > quota_bytes)
+        .where(F.col("traffic_by_then") - F.col("reply_size") <= quota_bytes)
+        .groupBy(*account, "month_traffic")
+        .agg(F.min(F.struct("time_since_epoch", "id", "traffic_by_then")).alias("first"))
+        .select(*account, "first.*", "month_traffic")
+    )
+
+
 def top_domains_per_user(rows: DataFrame, limit: int = 5) -> DataFrame:
     """The domains on which each user spent the most traffic, and their share of the user's total.
 

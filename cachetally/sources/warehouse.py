@@ -54,6 +54,7 @@ class Table:
         self.name = _checked_identifier(name)
         self.full_name = f"`{warehouse.database}`.`{self.name}`"
         self.notes = Notes(warehouse.folder / _NOTES_FOLDER / self.name)
+        self._own_folder = warehouse.folder / self.name
 
     def companion(self, role: str) -> Table:
         """A table that belongs to this one, such as its quarantine."""
@@ -78,6 +79,8 @@ class Table:
         if self.exists():
             require_columns(self.spark.table(self.full_name), schema.names, self.full_name)
             return self.extend(extra) if extra else self
+        if self._own_folder.names():
+            raise ValueError(f"{self._own_folder.uri} holds files that belong to no known table")
         columns = _column_definitions(StructType([*schema, *(extra or [])]))
         self.notes.reset(columns=columns, by_day=by_day)
         self.spark.sql(self._definition(columns, by_day))
@@ -132,7 +135,7 @@ class Table:
 
     def require_own_files(self) -> None:
         """Fail unless the catalog manages the table's files, or this warehouse created them."""
-        if self._is_external() and self.notes.get("columns") is None:
+        if self._is_external() and not self._was_made_here():
             raise ValueError(f"{self.full_name} is an external table; its rows are never deleted")
 
     def append(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
@@ -205,6 +208,10 @@ class Table:
     def _is_external(self) -> bool:
         return self._details()["type"] == "EXTERNAL"
 
+    def _was_made_here(self) -> bool:
+        location = SharedPath(self.spark, self._details()["location"])
+        return location.uri == self._own_folder.uri and "by_day" in self.notes.read()
+
     def _details(self) -> dict[str, Any]:
         self.exists()
         [(details,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()
@@ -216,11 +223,10 @@ class Table:
 
     def _attach(self) -> bool:
         """Register a table that an earlier session made, where no metastore remembers it."""
-        folder = self.warehouse.folder / self.name
-        if not folder.exists() or "by_day" not in (notes := self.notes.read()):
+        if not self._own_folder.exists() or "by_day" not in (notes := self.notes.read()):
             return False
         definition = self._definition(notes["columns"], notes["by_day"])
-        self.spark.sql(f"{definition} LOCATION {_text_literal(folder.uri)}")
+        self.spark.sql(f"{definition} LOCATION {_text_literal(self._own_folder.uri)}")
         self.find_unlisted_days()
         return True
 

@@ -18,7 +18,13 @@ from cachetally.streaming.batches import Batch, start_batches
 
 
 def start_ingest(
-    lines: DataFrame, log: Table, checkpoint: str, time_zone: str = UTC, **trigger
+    lines: DataFrame,
+    log: Table,
+    checkpoint: str,
+    time_zone: str = UTC,
+    *,
+    skip_challenges: bool = False,
+    **trigger,
 ) -> StreamingQuery:
     """Append a stream of `(line_id, proxy, line)` to the log, with ids that have no gaps."""
     writer = LogWriter(log, FEED_ORIGIN, time_zone)
@@ -26,6 +32,7 @@ def start_ingest(
     def store(batch: Batch) -> None:
         with cached(batch.rows) as arrived:
             parsed = parsing.parse_command_lines(in_slices(arrived, writer.origin), time_zone)
+            parsed = parsing.skipping_challenges(parsed, skip_challenges)
             store_parsed(parsed, writer, may_repeat=batch.may_repeat)
 
     return start_batches(conform(lines, FEED_LINES, "the stream"), store, checkpoint, trigger)
@@ -80,6 +87,7 @@ def start_folder_ingest(
     time_zone: str = UTC,
     *,
     layout: str = "command",
+    skip_challenges: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     **trigger,
 ) -> StreamingQuery:
@@ -90,6 +98,7 @@ def start_folder_ingest(
     def store(batch: Batch) -> None:
         with cached(batch.rows) as blocks:
             parsed = parse(in_slices(number_lines(blocks), writer.origin), time_zone)
+            parsed = parsing.skipping_challenges(parsed, skip_challenges)
             store_parsed(parsed, writer, may_repeat=batch.may_repeat)
 
     blocks = stream_text_blocks(log.spark, folder, files_per_batch)

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from cachetally.session import build_session
-from cachetally.sources.scratch import scratch_warehouse
 from tests.awkward import write_with_awkward_rows
+from tests.stopping import StoppableWarehouse
 
 
 @pytest.fixture(scope="session")
@@ -43,7 +43,7 @@ def awkward_folder(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture
 def warehouse(spark):
-    return scratch_warehouse(spark)
+    return StoppableWarehouse(spark)
 
 
 @pytest.fixture

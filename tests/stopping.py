@@ -1,70 +1,77 @@
 """Stop a job between two of its changes to storage, as a crash would."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from itertools import count
+from collections.abc import Callable
+from uuid import uuid4
 
-import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
-from cachetally.sources.notes import Notes
-from cachetally.sources.warehouse import Table
-
-_CHANGES = [
-    (Table, "append"),
-    (Table, "overwrite"),
-    (Table, "overwrite_days"),
-    (Table, "drop_days"),
-    (Notes, "update"),
-]
+from cachetally.session import run_side_by_side
+from cachetally.sources.scratch import scratch_folder
+from cachetally.sources.warehouse import Table, Warehouse
 
 
 class Stopped(Exception):
     """Stands in for the end of the process."""
 
 
-@contextmanager
-def _stopping_after(changes: int) -> Iterator[None]:
-    made = count(1)
+class StoppableWarehouse(Warehouse):
+    """A new, empty warehouse that counts the changes to its tables and their notes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"test_{uuid4().hex}", scratch_folder(spark))
+        self.changes = 0
+        self._last_change: int | None = None
+
+    def table(self, name: str) -> Table:
+        table = super().table(name)
+        for change in ("append", "overwrite", "overwrite_days", "drop_days"):
+            setattr(table, change, self._counted(getattr(table, change)))
+        table.notes.update = self._counted(table.notes.update)
+        return table
 
-    def counted(change: Callable) -> Callable:
+    def stops(self, job: Callable[[], object], after_changes: int) -> bool:
+        """Run `job` up to that many changes. False means that it finished with fewer."""
+        self._last_change = self.changes + after_changes
+        try:
+            job()
+        except (Stopped, StreamingQueryException):
+            if self.changes != self._last_change:
+                raise
+            return True
+        finally:
+            self._last_change = None
+        return False
+
+    def _counted(self, change: Callable) -> Callable:
         def change_and_count(*arguments, **options) -> None:
             change(*arguments, **options)
-            if next(made) == changes:
+            self.changes += 1
+            if self.changes == self._last_change:
                 raise Stopped
 
         return change_and_count
 
-    with pytest.MonkeyPatch.context() as patch:
-        for owner, name in _CHANGES:
-            patch.setattr(owner, name, counted(getattr(owner, name)))
-        yield
-
 
-def was_stopped(job: Callable[[], object], after_changes: int) -> bool:
-    """Run `job` up to that many changes. False means that it finished with fewer."""
-    try:
-        with _stopping_after(after_changes):
-            job()
-    except Stopped:
-        return True
-    except StreamingQueryException as error:
-        if Stopped.__name__ not in str(error):
-            raise
-        return True
-    return False
-
-
-def check_every_stop(prepare: Callable[[], tuple[Callable, Callable]]) -> None:
-    """Stop a job after each of its changes in turn, run it again, and check the outcome.
+def check_every_stop(
+    spark: SparkSession, prepare: Callable[[Warehouse], tuple[Callable, Callable]]
+) -> None:
+    """Stop a job after each one of its changes, run it again, and check the outcome.
 
-    `prepare` sets up new tables, and returns the job and the check.
+    `prepare` sets up the tables in a new warehouse, and returns the job and the check.
     """
-    for changes in count(1):
-        job, check = prepare()
-        stopped = was_stopped(job, changes)
+
+    def stop_and_repeat(after_changes: int) -> None:
+        warehouse = StoppableWarehouse(spark)
+        job, check = prepare(warehouse)
+        assert warehouse.stops(job, after_changes)
         job()
         check()
-        if not stopped:
-            assert changes > 1, "the job changed nothing"
-            return
+
+    undisturbed = StoppableWarehouse(spark)
+    job, check = prepare(undisturbed)
+    undisturbed.changes = 0
+    job()
+    check()
+    assert undisturbed.changes, "the job changed nothing"
+    run_side_by_side(spark, stop_and_repeat, range(1, undisturbed.changes + 1))

@@ -54,16 +54,23 @@ def test_reports_stay_the_same_when_the_log_is_rotated(spark, run, warehouse, tm
     run("sql", "SELECT sum(bytes) AS sum FROM daily_rollup")
     run("sql", "SELECT sum(total_traffic) AS sum FROM total_traffic_by_day")
     assert capsys.readouterr().out.count("|300|") == 2
+    run("reach")
+    assert "|2024-02-26|a.example|2|1|" in capsys.readouterr().out.replace(" ", "")
+    run("report newly_seen_domains")
+    assert "a.example" not in capsys.readouterr().out
+    run("predict load 2024-03-02")
+    assert "|2024-03-02|0|1|0.0|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_text_files_are_loaded_recovered_and_backfilled(run, warehouse, tmp_path):
+    challenge = line(request_status="TCP_DENIED", http_status_code="407")
     for folder, lines in {
-        "sent": [line(), "L" + stock_line(START + 1)],
+        "sent": [line(), "L" + stock_line(START + 1), challenge],
         "own": [stock_line(), stock_line(START + 1), stock_line(START + 2)],
     }.items():
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "a.log").write_text("\n".join(lines))
-    run("load-folder ~/sent --checkpoint ~/checkpoint")
+    run("load-folder ~/sent --skip-challenges --checkpoint ~/checkpoint")
     run("recover --files")
     run("backfill ~/own")
     run("import-stock ~/own --table own_log")

@@ -13,7 +13,6 @@ from cachetally.jobs.log_table import quarantine_of
 from cachetally.jobs.recovery import recover_rejected
 from cachetally.jobs.rotation import rotate
 from cachetally.schema import LOG, PROXY_SETTINGS, MissingColumnsError
-from cachetally.sources.scratch import scratch_warehouse
 from tests.building import (
     DAY,
     START,
@@ -41,8 +40,8 @@ def test_a_grown_input_adds_only_its_new_lines(spark, log):
 
 
 def test_a_load_can_be_repeated_after_any_stop(spark):
-    def prepare():
-        log = scratch_warehouse(spark).table("log")
+    def prepare(warehouse):
+        log = warehouse.table("log")
 
         def check():
             assert_same_rows(log.read().select("id", "line_id"), [(1, 1), (2, 4), (3, 5)])
@@ -50,7 +49,7 @@ def test_a_load_can_be_repeated_after_any_stop(spark):
 
         return lambda: ingest_lines(feed(spark, *_LINES), log), check
 
-    check_every_stop(prepare)
+    check_every_stop(spark, prepare)
 
 
 def test_a_load_of_which_only_some_files_arrived_is_completed(spark, log):

@@ -77,6 +77,24 @@ def test_the_forecast_beats_repeating_the_week_before(spark, data_root):
     assert error <= fmean(abs(counts[hour - 168] - counts[hour]) for hour in range(168))
 
 
+def test_the_forecast_follows_growth_and_weekly_habits_but_not_outages_or_bursts(spark):
+    # A made-up load that grows by a tenth each week, with a backup in every night to Wednesday.
+    hours = spark.range(-504, 168).selectExpr(
+        "id AS hour",
+        "IF(pmod(id, 24) BETWEEN 8 AND 17 AND pmod(id, 168) < 120, 200, 20)"
+        " + IF(pmod(id, 168) BETWEEN 48 AND 51, 400, 0) AS usual",
+        "CASE WHEN id BETWEEN -140 AND -130 THEN 0 WHEN id BETWEEN -300 AND -295 THEN 9"
+        " ELSE pow(1.1, id / 168) END AS factor",
+    )
+    log = hours.selectExpr(
+        f"CAST({_FIRST_SECOND} + hour * 3600 AS decimal(15,3)) AS time_since_epoch",
+        "explode(array_repeat(0, int(usual * factor)))",
+    )
+    week = forecast_hourly_requests(log, _FIRST_DAY)
+    error = "sum(abs(forecast_requests - actual_requests)) / sum(actual_requests)"
+    assert week.selectExpr(error).first()[0] < 0.08
+
+
 def test_the_forecast_learns_from_its_training_weeks_alone(spark, awkward_folder):
     log = access_log(spark, awkward_folder)
     time = F.col("time_since_epoch")
@@ -130,10 +148,10 @@ def test_a_day_is_unusual_only_against_the_clients_own_history(spark):
 
     flagged = unusual_client_days(log_rows(spark, *rows))
     assert_same_rows(
-        flagged.select("date_day", "client_src_ip_addr", "measure"),
+        flagged.select("date_day", "client_src_ip_addr", "measure", "flagged_percent"),
         [
-            (march(11), "flooding", "total_requests"),
-            (march(11), "leaking", "total_traffic"),
-            (march(11), "probing", "denied_requests"),
+            (march(11), "flooding", "total_requests", 60),
+            (march(11), "leaking", "total_traffic", 60),
+            (march(11), "probing", "denied_requests", 60),
         ],
     )

@@ -1,5 +1,6 @@
 """Every plan with an exact result gives what its plain SQL statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
 from inspect import getmodule
 
 import pytest
@@ -7,13 +8,27 @@ import pytest
 from cachetally.plans import all_plans
 from tests.comparing import assert_matches_sql
 
-_STATED = [
-    pytest.param(plan, sql, id=name)
+_STATED = {
+    name: (plan, sql)
     for name, plan in all_plans().items()
     if (sql := getattr(getmodule(plan), f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("plan", "sql"), _STATED)
-def test_plan_matches_its_sql(spark, awkward_folder, plan, sql):
-    assert_matches_sql(plan(spark, awkward_folder), sql, awkward_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_folder):
+    """The selected comparisons, several at a time: one small plan keeps only one core busy."""
+
+    def compare(plan, sql: str) -> None:
+        assert_matches_sql(plan(spark, awkward_folder), sql, awkward_folder)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, *_STATED[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", _STATED)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()

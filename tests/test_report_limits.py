@@ -70,3 +70,19 @@ def test_a_request_is_in_flight_on_every_day_until_just_before_its_time(spark):
 def test_exactly_ten_silent_minutes_are_no_gap(spark):
     rows = log_rows(spark, request(1), request(2, START + 600), request(3, START + 1200.001))
     assert_same_rows(quality.logging_gaps(rows).select("gap_ms"), [(600_001,)])
+
+
+def test_a_quota_is_crossed_by_exceeding_it_and_only_the_first_time_counts(spark):
+    sizes = [60, 40, None, 1, -50, 70, -70]
+    rows = [request(-at, START + at, reply_size=size) for at, size in enumerate(sizes)]
+    crossings = users.quota_crossings(log_rows(spark, *rows, request(1, username="bo")), 100)
+    assert_same_rows(crossings, [(march(1), "ann", START + 3, -3, 101, 51)])
+
+
+def test_polling_shows_through_jitter_bursts_and_a_break(spark):
+    beats = [60 * n + (0.4, 0, -0.4)[n % 3] + DAY * (n > 15) for n in range(26)]
+    times = {"updater": beats + [time + 0.1 for time in beats], "reader": [n**3 for n in range(40)]}
+    visits = [(address, START + time) for address, own in times.items() for time in own]
+    rows = [request(id, at, client_src_ip_addr=address) for id, (address, at) in enumerate(visits)]
+    polling = clients.polling_clients(log_rows(spark, *rows))
+    assert_same_rows(polling, [("updater", "a.example", 60, 24, 96.0)])

@@ -50,6 +50,13 @@ def test_rows_in_somebody_elses_folder_are_never_deleted(spark, warehouse, log,
     assert not summary.exists()
 
 
+def test_a_folder_of_unknown_files_is_never_taken_for_a_table(spark, warehouse, log):
+    spark.range(1).write.parquet((warehouse.folder / log.name).uri)
+    with pytest.raises(ValueError, match="no known table"):
+        ingest_lines(feed(spark, line()), log)
+    assert not log.exists()
+
+
 def test_days_are_partitions_and_the_null_day_is_one_of_them(spark, log, capsys):
     copy_log(log_rows(spark, request(1), request(2, START + DAY), request(3, None)), log)
     assert log.days() == [None, "2024-03-01", "2024-03-02"]

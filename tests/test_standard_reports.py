@@ -89,6 +89,7 @@ def test_all_27_reports_are_views(spark, nulls_and_zeros):
     assert len(register_views(nulls_and_zeros)) == 27
     busiest = spark.sql("SELECT max_by(date_day, total_requests) FROM requests_by_day")
     assert busiest.first()[0] == march(1)
+    assert_same_rows(spark.table("_hit_ratios_by_day"), spark.table("hit_ratios_by_day_raw"))
 
 
 @pytest.fixture(scope="module")

@@ -8,18 +8,18 @@ import pytest
 from cachetally.jobs.log_table import quarantine_of
 from cachetally.schema import FEED_LINES, LOG, MissingColumnsError
 from cachetally.sources.replay import stream_parquet
-from cachetally.sources.scratch import scratch_folder, scratch_warehouse
+from cachetally.sources.scratch import scratch_folder
 from cachetally.streaming import ingest, reports, sessions
 from tests.building import DAY, START, feed, line, log_rows, march, request, stock_line
 from tests.comparing import assert_same_rows
-from tests.stopping import was_stopped
+from tests.stopping import StoppableWarehouse
 
 
 class LiveJob:
     """A streaming job with its inbox, table and checkpoint. Every `run` is a restart."""
 
     def __init__(self, spark, start, schema, **options):
-        self.table = scratch_warehouse(spark).table("live")
+        self.table = StoppableWarehouse(spark).table("live")
         self._inbox, self._checkpoint = scratch_folder(spark), scratch_folder(spark)
         self._start, self._schema, self._options = start, schema, options
 
@@ -33,11 +33,14 @@ class LiveJob:
         job.awaitTermination()
         return self.table.read()
 
+    def stops(self, after_changes: int) -> bool:
+        return self.table.warehouse.stops(self.run, after_changes)
+
     def run_with_every_stop(self, make_batch) -> int:
         """Stop batch n after its n-th change and resume it. Return the first n that finished."""
         for number in count(1):
             self.deliver(make_batch(number))
-            stopped = was_stopped(self.run, after_changes=number)
+            stopped = self.stops(after_changes=number)
             self.run()
             if not stopped:
                 assert number > 1, "the job was never stopped"
@@ -64,7 +67,7 @@ def test_a_line_is_resent_only_if_proxy_and_text_are_the_same(spark):
     job.deliver(feed(spark, line(), line(), "L")).run()
     again = feed(spark, line(), line() + " ", "L", first_id=4)
     job.deliver(again.union(feed(spark, line(), first_id=7, proxy="south")))
-    assert was_stopped(job.run, after_changes=2)
+    assert job.stops(after_changes=2)
     assert_same_rows(job.run().select("line_id"), [(1,), (5,), (7,)])
     assert_same_rows(quarantine_of(job.table).read().select("line_id"), [(3,), (6,)])
 
@@ -88,7 +91,7 @@ def test_a_busy_domain_is_listed_with_its_earlier_rows_and_can_leave_the_list(sp
     job = LiveJob(spark, reports.start_busy_domains, LOG, busy_requests=3, busy_bytes=150)
     assert job.deliver(log_rows(spark, request(1, None))).run().isEmpty()
     job.deliver(log_rows(spark, request(2, None)))
-    assert was_stopped(job.run, after_changes=2)
+    assert job.stops(after_changes=2)
     assert_same_rows(job.run(), [("a.example", 2, 200, False, True, None)])
     assert job.deliver(log_rows(spark, request(3, None, reply_size=-50))).run().isEmpty()
 
@@ -103,7 +106,7 @@ def test_a_very_late_line_still_counts_in_its_three_windows(spark):
     job = LiveJob(spark, reports.start_proxy_load, FEED_LINES)
     job.deliver(feed(spark, line("299.999"), line())).run()
     job.deliver(feed(spark, line(300), first_id=3))
-    assert was_stopped(job.run, after_changes=2)
+    assert job.stops(after_changes=2)
     windows = job.run().where("window_start < 1000").select("window_start", "total_requests")
     assert_same_rows(windows, [(-600, 1), (-300, 2), (0, 2), (300, 1)])
 
@@ -113,7 +116,7 @@ def test_a_late_row_joins_two_sessions_across_midnight(spark):
     apart = log_rows(spark, request(1, START - 1800), request(2, START + 1800))
     assert job.deliver(apart).run().count() == 2
     job.deliver(log_rows(spark, request(3, START)))
-    assert was_stopped(job.run, after_changes=2)
+    assert job.stops(after_changes=2)
     assert_same_rows(job.run().drop("date_day"), [("ann", START - 1800, START + 1800, 3, 300)])
 
 
@@ -137,7 +140,7 @@ def test_a_growing_folder_is_loaded_file_by_file(spark, log, tmp_path, layout, t
     first = [(1, "b.log", 1), (2, "b.log", 3)]
     assert_same_rows(load(), first)
     (tmp_path / "a.log.gz").write_bytes(gzip.compress(text.encode()))
-    assert was_stopped(load, after_changes=1)
+    assert log.warehouse.stops(load, after_changes=1)
     for _ in range(2):
         assert_same_rows(load(), [*first, (3, "a.log.gz", 1)])
     assert_same_rows(quarantine_of(log).read().select("line_no", "line"), [(2, "L cut off")])

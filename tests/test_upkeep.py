@@ -13,10 +13,9 @@ from cachetally.jobs.rotation import read_log_and_summary, rotate, write_rollup
 from cachetally.reports.quality import audit_stored_rows
 from cachetally.reports.standard import standard_reports
 from cachetally.schema import LOG, MissingColumnsError
-from cachetally.sources.scratch import scratch_warehouse
 from tests.building import DAY, START, feed, line, log_rows, march, request
 from tests.comparing import assert_same_rows
-from tests.stopping import check_every_stop, was_stopped
+from tests.stopping import check_every_stop
 
 
 def _three_days(spark, first_id=1):
@@ -30,8 +29,7 @@ def _paths(table, where="true") -> set[str]:
 
 
 def test_a_rotation_can_be_repeated_after_any_stop(spark):
-    def prepare():
-        warehouse = scratch_warehouse(spark)
+    def prepare(warehouse):
         log = copy_log(_three_days(spark), warehouse.table("log"))
         summary = write_rollup(log_rows(spark, request(0)), warehouse.table("summary"))
 
@@ -43,13 +41,13 @@ def test_a_rotation_can_be_repeated_after_any_stop(spark):
 
         return lambda: rotate(log, summary, march(3)), check
 
-    check_every_stop(prepare)
+    check_every_stop(spark, prepare)
 
 
 def test_a_row_that_arrives_during_a_stopped_rotation_is_counted_once(spark, warehouse, log):
     summary = warehouse.table("summary")
     copy_log(_three_days(spark), log)
-    assert was_stopped(lambda: rotate(log, summary, march(2)), after_changes=5)
+    assert warehouse.stops(lambda: rotate(log, summary, march(2)), after_changes=5)
     assert (summary.read().count(), log.read().count()) == (1, 4)
     with pytest.raises(RuntimeError, match="a job is changing"):
         read_log_and_summary(log, summary)
@@ -82,8 +80,8 @@ def test_a_rotate_command_takes_in_earlier_loads_after_any_stop(spark):
     earlier = earlier.union(feed(spark, line(), first_id=3, proxy="south"))
     later = feed(spark, line(), "R", "R", line(), first_id=4)
 
-    def prepare():
-        detail = scratch_warehouse(spark).table("detail")
+    def prepare(warehouse):
+        detail = warehouse.table("detail")
         rotate_on_commands(earlier, detail)
 
         def check():
@@ -95,7 +93,7 @@ def test_a_rotate_command_takes_in_earlier_loads_after_any_stop(spark):
 
         return lambda: rotate_on_commands(later, detail), check
 
-    check_every_stop(prepare)
+    check_every_stop(spark, prepare)
 
 
 def test_rotation_on_command_refuses_the_log_of_another_job(spark, log):
@@ -107,8 +105,8 @@ def test_compaction_rewrites_only_closed_days_after_any_stop(spark):
     loads = [_three_days(spark), _three_days(spark, first_id=5)]
     is_open = "date_day IS NULL OR date_day = '2024-03-03'"
 
-    def prepare():
-        log = open_log(scratch_warehouse(spark).table("log"))
+    def prepare(warehouse):
+        log = open_log(warehouse.table("log"))
         for rows in loads:
             log.append(rows)
         open_files = _paths(log, is_open)
@@ -123,7 +121,7 @@ def test_compaction_rewrites_only_closed_days_after_any_stop(spark):
 
         return lambda: compact(log), check
 
-    check_every_stop(prepare)
+    check_every_stop(spark, prepare)
 
 
 def test_a_refresh_rewrites_only_touched_days_and_takes_a_line_once(spark, warehouse):
