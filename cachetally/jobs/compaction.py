@@ -18,6 +18,7 @@ def compact(log: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[Day]:
     The latest day and the undated rows are open and left alone, as is a day that might not come
     out in fewer files. The size of large files follows Spark's advisory partition size.
     """
+    log.require_stored_by_day()
     open_log(log)
     files = log.files().where(_is_closed(log)).groupBy("date_day")
     files = files.agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))

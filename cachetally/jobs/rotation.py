@@ -37,8 +37,9 @@ def rotate(log: Table, summary: Table, cutoff: date) -> None:
     Undated rows stay, since they can't be aged. A row that arrives for a rotated day is added to
     that day by the next rotation. A rotation that was stopped is finished first.
     """
-    open_log(log).require_stored_by_day()
+    log.require_stored_by_day()
     log.require_own_files()
+    open_log(log)
     settled(summary.ensure(SUMMARY, by_day=True))
     if unfinished := log.notes.get("rotating"):
         _rotate(log, summary, date.fromisoformat(unfinished))

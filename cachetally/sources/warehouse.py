@@ -11,6 +11,7 @@ import re
 import secrets
 from collections.abc import Collection, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ class Warehouse:
         self.database = _checked_identifier(database)
         place = f"LOCATION {_text_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {place}")
-        self.folder = SharedPath(spark, spark.catalog.getDatabase(self.database).locationUri)
+        encoded_location = spark.catalog.getDatabase(self.database).locationUri
+        self.folder = SharedPath(spark, unquote(encoded_location))
 
     def table(self, name: str) -> Table:
         """The table of this name, which need not exist yet."""

@@ -22,16 +22,18 @@ from tests.comparing import assert_same_rows
 
 
 def test_a_session_without_a_metastore_finds_and_continues_earlier_tables(spark, tmp_path):
-    earlier = Warehouse(spark, "earlier_session", str(tmp_path))
+    folder = tmp_path / "my logs+%41é"
+    earlier = Warehouse(spark, "earlier_session", str(folder))
     ingest_lines(feed(spark, line(), line(START + DAY)), earlier.table("log"))
 
-    later = Warehouse(spark, "later_session", str(tmp_path))
+    later = Warehouse(spark, "later_session", str(folder))
     assert later.attach_tables() == ["log"]
     log = later.table("log")
     ingest_lines(feed(spark, line(START + DAY), first_id=3), log)
     rotate(log, later.table("summary"), march(2))
     assert_same_rows(log.read().select("id"), [(2,), (3,)])
-    assert not list(tmp_path.glob("log/date_day=2024-03-01/*.parquet"))
+    assert rows_per_day(log.files()) == {"2024-03-02": 2}
+    assert list(tmp_path.iterdir()) == [folder]
 
 
 def test_rows_in_somebody_elses_folder_are_never_deleted(spark, warehouse, log, tmp_path):

@@ -1,6 +1,7 @@
 """Rotation, compaction, refreshing and publishing lose and double nothing, even across a stop."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cachetally.jobs.command_rotation import rotate_on_commands, rotations_of
 from cachetally.jobs.compaction import compact, storage_by_day
@@ -66,6 +67,12 @@ def test_late_rows_join_their_rotated_day_and_ids_are_never_reused(spark, wareho
     assert_same_rows(summary.read().select("date_day", "n"), [(march(1), 2)])
 
 
+def test_upkeep_of_a_misspelt_table_fails_instead_of_creating_it(warehouse, log):
+    for job in (lambda: rotate(log, warehouse.table("summary"), march(2)), lambda: compact(log)):
+        with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+            job()
+
+
 def test_a_rollup_replaces_only_the_days_that_it_covers(spark, warehouse):
     rollup = write_rollup(_three_days(spark), warehouse.table("rollup"))
     write_rollup(log_rows(spark, request(1), request(5), request(6, None, reply_size=None)), rollup)
