@@ -16,8 +16,8 @@ from cachetally.jobs.recovery import recover_rejected
 from cachetally.operators.cleaning import reduce_urls
 from cachetally.operators.parsing import LAYOUTS
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, FILE_ORIGIN, LOG
+from cachetally.sources.datasets import stream_parquet
 from cachetally.sources.dumps import read_dump
-from cachetally.sources.replay import stream_parquet
 from cachetally.sources.text_files import read_text_lines
 from cachetally.sources.warehouse import Warehouse
 from cachetally.streaming import ingest, reports, sessions
@@ -41,6 +41,7 @@ _ARCHIVE = (
     argument("lines", "text files in the stock layout"),
     argument("--parquet", "read Parquet with file_name, line_no and line", action="store_true"),
 )
+_FLEET_SETTINGS = argument("settings", "each proxy's settings, as Parquet or .csv")
 _SKIP = argument("--skip-challenges", "leave out sign-in challenges", action="store_true")
 _STREAMING = (
     argument("--checkpoint", "a shared folder that remembers the job's progress", required=True),
@@ -61,11 +62,23 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
         ingest_lines(lines, log, **load_options)
 
 
-@command("ingest-fleet", FEED, argument("settings", "Parquet files with each proxy's settings"))
+@command("ingest-fleet", FEED, _FLEET_SETTINGS)
 def _ingest_fleet(warehouse: Warehouse, options: Namespace) -> None:
     """Append each proxy's lines to its own table, as its settings say."""
-    read = warehouse.spark.read.parquet
-    ingest_fleet(read(options.lines), read(options.settings), warehouse)
+    lines = warehouse.spark.read.parquet(options.lines)
+    ingest_fleet(lines, _fleet_settings(warehouse, options), warehouse)
+
+
+@command("stream-fleet", FEED, _FLEET_SETTINGS, *_STREAMING)
+def _stream_fleet(warehouse: Warehouse, options: Namespace) -> None:
+    """Run ingest-fleet as a live job, which reads the settings anew for each batch."""
+    ingest.start_fleet_ingest(
+        stream_parquet(warehouse.spark, options.lines, FEED_LINES),
+        warehouse,
+        options.checkpoint,
+        lambda: _fleet_settings(warehouse, options),
+        **_trigger(options),
+    ).awaitTermination()
 
 
 @command("ingest-rotating", FEED, LOG_TABLE, TIME_ZONE)
@@ -173,6 +186,11 @@ def _archive(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return read_text_lines(warehouse.spark, options.lines)
 
 
+def _fleet_settings(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    file_format = "csv" if options.settings.endswith(".csv") else "parquet"
+    return warehouse.spark.read.load(options.settings, file_format, header=True)
+
+
 def _trigger(options: Namespace) -> dict:
     return {"processingTime": options.every} if options.every else {"availableNow": True}
 
@@ -180,6 +198,7 @@ def _trigger(options: Namespace) -> dict:
 COMMANDS = [
     _ingest,
     _ingest_fleet,
+    _stream_fleet,
     _ingest_rotating,
     _load_folder,
     _stream,

@@ -2,7 +2,7 @@
 
 import logging
 from argparse import Namespace
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from cachetally.cli.arguments import (
     FEED,
@@ -22,9 +22,16 @@ from cachetally.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+def day_or_age(text: str) -> date:
+    """A date from its ISO text, or from an age such as 30d, which suits a nightly run."""
+    if text.endswith("d"):
+        return datetime.now(timezone.utc).date() - timedelta(days=int(text[:-1]))
+    return date.fromisoformat(text)
+
+
 @command(
     "rotate",
-    argument("--cutoff", "the first day to keep", type=date.fromisoformat, required=True),
+    argument("--cutoff", "first day to keep, as 2024-03-18 or 30d", type=day_or_age, required=True),
     LOG_TABLE,
     SUMMARY_TABLE,
 )

@@ -11,7 +11,7 @@ from cachetally.operators import parsing
 from cachetally.operators.running import with_running
 from cachetally.operators.slices import in_slices
 from cachetally.schema import FILE_ORIGIN, LOGGED_COLUMNS
-from cachetally.sources.scratch import cached, materialise
+from cachetally.scratch import cached, materialise
 from cachetally.sources.warehouse import Table
 
 
@@ -22,12 +22,14 @@ def missing_requests(archived: DataFrame, log: DataFrame) -> DataFrame:
     Stored rows weigh -1 and sort first, archived ones +1, and a request is missing once the
     running sum is positive. Equal requests are thus never paired, however many there are.
     """
-    count, earliest, latest = archived.agg(
-        F.count("*"), F.min("time_since_epoch"), F.max("time_since_epoch")
+    time, day = F.col("time_since_epoch"), clock.period(clock.DAY)
+    count, earliest, latest, days = archived.agg(
+        F.count("*"), F.min(time), F.max(time), F.collect_set(day)
     ).first()
-    # A stored day can be wrong or missing, so the log is narrowed by time and not by day.
+    # A stored day can be wrong or missing, so the log is narrowed by time. The range reaches the
+    # scan, and the list of days keeps one stray line from drawing years into the shuffle.
     stored = (
-        log.where(F.col("time_since_epoch").between(F.lit(earliest), F.lit(latest)))
+        log.where(time.between(F.lit(earliest), F.lit(latest)) & day.isin(days))
         .groupBy(LOGGED_COLUMNS)
         .agg((-F.count("*")).alias("surplus"))
     )

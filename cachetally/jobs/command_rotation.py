@@ -12,8 +12,8 @@ from cachetally.operators.joins import broadcast_if_small
 from cachetally.operators.rollup import weighted
 from cachetally.operators.running import with_running
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, ROTATIONS, conform
+from cachetally.scratch import cached
 from cachetally.sources.days import distinct_days, on_days
-from cachetally.sources.scratch import cached
 from cachetally.sources.upserts import replace_days
 from cachetally.sources.warehouse import Table
 

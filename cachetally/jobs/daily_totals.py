@@ -9,8 +9,8 @@ from cachetally.functions.status import is_hit
 from cachetally.operators.parsing import parse_command_lines, valid_requests
 from cachetally.operators.rollup import weighted
 from cachetally.schema import FEED_LINES, conform
+from cachetally.scratch import materialise
 from cachetally.sources.days import distinct_days, on_days
-from cachetally.sources.scratch import materialise
 from cachetally.sources.upserts import Progress, add_totals, applied_positions, settled
 from cachetally.sources.warehouse import Table
 

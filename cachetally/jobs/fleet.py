@@ -13,8 +13,8 @@ from cachetally.operators import parsing
 from cachetally.operators.joins import look_up
 from cachetally.operators.slices import in_slices
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, PROXY_SETTINGS, conform
+from cachetally.scratch import cached, materialise
 from cachetally.session import run_side_by_side
-from cachetally.sources.scratch import cached, materialise
 from cachetally.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -94,14 +94,16 @@ def ingest_fleet(lines: DataFrame, settings: DataFrame, warehouse: Warehouse) ->
     return {name: writer.log for name, writer in writers.items()}
 
 
-def fleet_totals(warehouse: Warehouse, targets: dict[str, Table]) -> DataFrame:
-    """The requests and traffic that each target holds, per proxy and day."""
+def fleet_totals(warehouse: Warehouse, settings: DataFrame) -> DataFrame:
+    """The requests and traffic that the settings' target tables hold, per proxy and day."""
+    named = settings.select("table_name").dropna().distinct().collect()
     stored = warehouse.spark.createDataFrame(
         [], "table_name string, proxy string, date_day date, reply_size bigint"
     ).limit(0)
-    for table_name, table in targets.items():
-        rows = table.read().withColumn("table_name", F.lit(table_name))
-        stored = stored.union(rows.select(stored.columns))
+    for table_name in sorted({DEFAULT_LOG_TABLE, *[row.table_name for row in named]}):
+        if (table := target_table(warehouse, table_name)).exists():
+            rows = table.read().withColumn("table_name", F.lit(table_name))
+            stored = stored.union(rows.select(stored.columns))
     return stored.groupBy("table_name", "proxy", "date_day").agg(
         F.count("*").alias("total_requests"), F.sum("reply_size").alias("total_traffic")
     )

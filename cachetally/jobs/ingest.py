@@ -11,7 +11,7 @@ from cachetally.jobs.log_table import LogWriter, quarantine, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.slices import in_slices
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, FILE_LINES, FILE_ORIGIN, conform
-from cachetally.sources.scratch import cached
+from cachetally.scratch import cached
 from cachetally.sources.warehouse import Table
 
 logger = logging.getLogger(__name__)
@@ -50,9 +50,8 @@ def import_stock_lines(lines: DataFrame, log: Table, time_zone: str = UTC) -> Lo
 
 def parse_shipped_files(lines: DataFrame, time_zone: str = UTC) -> DataFrame:
     """Slice and parse lines in the stock layout, taking each line of a file once."""
-    sliced = in_slices(conform(lines, FILE_LINES, "the input"), FILE_ORIGIN.names)
-    # Copies of a line share a slice, so removing them needs no second shuffle.
-    return parsing.parse_stock_lines(sliced.distinct(), time_zone)
+    lines = conform(lines, FILE_LINES, "the input")
+    return parsing.parse_stock_lines(in_slices(lines, FILE_ORIGIN.names, distinct=True), time_zone)
 
 
 def store_parsed(parsed: DataFrame, writer: LogWriter, *, may_repeat: bool = True) -> LoadReport:

@@ -92,7 +92,9 @@ class LogWriter:
 
         They must have been put `in_slices` by their origin.
         """
-        previous = self.last_id or 0
+        # Another job, such as a backfill, may have run since this writer's last batch.
+        known = [id for id in (self.last_id, self.log.notes.get("last_id")) if id is not None]
+        previous = max(known, default=0)
         numbered, count = with_serial_numbers(requests, "id", self.origin, first=previous + 1)
         if count:
             self.log.append(numbered, sort_by=["id"])

@@ -9,8 +9,8 @@ from cachetally.jobs.ingest import ingest_lines
 from cachetally.operators.rollup import full_history, summarise
 from cachetally.reports import standard
 from cachetally.schema import LOG, conform
+from cachetally.scratch import materialise
 from cachetally.session import run_side_by_side
-from cachetally.sources.scratch import materialise
 from cachetally.sources.warehouse import Table, Warehouse
 
 

@@ -9,7 +9,7 @@ from cachetally.jobs.log_table import LogWriter, is_not_rotated, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.slices import in_slices
 from cachetally.schema import FEED_ORIGIN
-from cachetally.sources.scratch import cached
+from cachetally.scratch import cached
 from cachetally.sources.warehouse import Table
 
 # Patterns of whole command lines, and what each becomes. Lines that were cut off, or that have a

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cachetally.jobs.log_table import last_id, open_log
 from cachetally.operators.rollup import summarise
 from cachetally.schema import SUMMARY, SUMMARY_KEY
-from cachetally.sources.scratch import cached
+from cachetally.scratch import cached
 from cachetally.sources.upserts import (
     Progress,
     add_totals,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cachetally.reports.estimates import daily_reach_sketches
-from cachetally.sources.scratch import cached
+from cachetally.scratch import cached
 from cachetally.sources.warehouse import Table
 
 

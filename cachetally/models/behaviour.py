@@ -10,7 +10,7 @@ from cachetally.functions.measures import or_zero, percent, requests, traffic
 from cachetally.functions.status import is_anonymous, is_denied, is_hit
 from cachetally.operators.rollup import weighted
 from cachetally.schema import ADDRESS
-from cachetally.sources.scratch import materialise
+from cachetally.scratch import materialise
 
 _DAYTIME_HOURS = (6, 19)
 

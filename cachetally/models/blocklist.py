@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cachetally.functions.status import is_blocked
 from cachetally.operators.joins import every_salt, hot_keys, one_salt, with_salts
 from cachetally.schema import ADDRESS
-from cachetally.session import shuffle_partitions
-from cachetally.sources.scratch import cached, materialise
+from cachetally.scratch import cached, materialise
+from cachetally.session import tasks_for
 
 _DOMAIN = "request_url"
 
@@ -33,11 +33,16 @@ def blocklist_candidates(log: DataFrame, iterations: int = 10, damping: float =
             F.when(blocked, 1.0).otherwise(F.avg("score") * damping).alias("score"),
         )
 
-    edges = _edges(log)
+    visits = materialise(_visits(log))
+    tasks = tasks_for(log.sparkSession, visits.count())
+    edges = visits
+    for node, salts in _SALTS.items():
+        edges = with_salts(edges, hot_keys(visits, [node])).withColumnRenamed("salts", salts)
+
     domains = domain_scores(edges.withColumn("score", F.lit(0.0)))
     with (
-        cached(_partitioned_by(edges, _DOMAIN)) as from_domains,
-        cached(_partitioned_by(edges, ADDRESS)) as from_addresses,
+        cached(_partitioned_by(edges, _DOMAIN, tasks)) as from_domains,
+        cached(_partitioned_by(edges, ADDRESS, tasks)) as from_addresses,
     ):
         for _ in range(iterations):
             addresses = (
@@ -49,23 +54,19 @@ def blocklist_candidates(log: DataFrame, iterations: int = 10, damping: float =
     return domains.where("NOT blocked").select(_DOMAIN, "clients", "score")
 
 
-def _edges(log: DataFrame) -> DataFrame:
+def _visits(log: DataFrame) -> DataFrame:
     """One row per address and domain, with its blocked minus its other requests."""
-    visits = materialise(
+    return (
         log.where(f"{ADDRESS} IS NOT NULL AND {_DOMAIN} IS NOT NULL")
         .groupBy(ADDRESS, _DOMAIN)
         .agg(F.sum(F.when(is_blocked(), 1).otherwise(-1)).alias("votes_to_block"))
     )
-    edges = visits
-    for node, salts in _SALTS.items():
-        edges = with_salts(edges, hot_keys(visits, [node])).withColumnRenamed("salts", salts)
-    return edges
 
 
-def _partitioned_by(edges: DataFrame, node: str) -> DataFrame:
+def _partitioned_by(edges: DataFrame, node: str, tasks: int) -> DataFrame:
     other_end = ADDRESS if node == _DOMAIN else _DOMAIN
     salted = edges.withColumn("salt", one_salt(other_end, _SALTS[node]))
-    return salted.repartition(shuffle_partitions(edges.sparkSession), node, "salt")
+    return salted.repartition(tasks, node, "salt")
 
 
 def _with_scores(edges: DataFrame, scores: DataFrame, node: str) -> DataFrame:

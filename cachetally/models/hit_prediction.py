@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cachetally.functions.status import is_hit
 from cachetally.operators.joins import look_up, with_group_totals
-from cachetally.sources.scratch import materialise
+from cachetally.scratch import materialise
 
 _KIND = ["request_url", "request_method", "mime_type"]
 

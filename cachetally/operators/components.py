@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.operators.joins import with_group_totals
-from cachetally.sources.scratch import materialise
+from cachetally.scratch import materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:

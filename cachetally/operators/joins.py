@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cachetally.operators.running import Aggregate
-from cachetally.session import shuffle_partitions
-from cachetally.sources.scratch import materialise
+from cachetally.scratch import materialise
+from cachetally.session import shuffle_partitions, tasks_for
 
 _MAX_BROADCAST_BYTES = 32 * 1024**2
 _BYTES_PER_VALUE = 16
@@ -37,7 +37,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The result is marked for broadcast: it has at most four rows per task, whatever `rows` holds.
     """
-    limit = max(1.0, rows.count() / shuffle_partitions(rows.sparkSession) * _HOT_PART_OF_A_TASK)
+    row_count = rows.count()
+    limit = max(1.0, row_count / tasks_for(rows.sparkSession, row_count) * _HOT_PART_OF_A_TASK)
     salts = rows.groupBy(*key).agg(F.ceil(F.count("*") / limit).cast("int").alias("salts"))
     return F.broadcast(materialise(salts.where("salts > 1")))
 

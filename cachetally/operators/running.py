@@ -33,7 +33,8 @@ def with_running(
 
     `slice_by` is for callers that know a natural slice: an integer that never falls along
     `order`, and whose values each cover a bounded number of rows. Without it, boundaries are
-    sampled at once, for which `rows` is counted unless `row_count` gives its rough size.
+    sampled at once, for which `rows` is counted unless `row_count` bounds its size. Counting a
+    whole table is such a bound, and reads none of its columns.
     """
     if slice_by is None:
         sliced, is_cut = slice_large_groups(rows, groups, order, row_count)

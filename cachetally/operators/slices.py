@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cachetally.session import shuffle_partitions
+from cachetally.session import tasks_for
 
 # Bounds the sample and all else that has a row per slice, however many rows there are.
 _MAX_SLICES = 2**16
@@ -27,13 +27,17 @@ _MAX_ROWS_PER_SLICE = 4_000_000
 _HASHED_SLICES_PER_TASK = 4
 
 
-def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `slice`, which rises with `order`, and move each slice to a task of its own."""
+def in_slices(rows: DataFrame, order: Sequence[str], *, distinct: bool = False) -> DataFrame:
+    """Add `slice`, which rises with `order`, and move each slice to a task of its own.
+
+    `order` should be unique. `distinct` first removes copies, which would all meet in one task.
+    """
     row_count = rows.count()
-    tasks = min(shuffle_partitions(rows.sparkSession), row_count // _MIN_ROWS_PER_TASK)
+    tasks = min(tasks_for(rows.sparkSession, row_count), row_count // _MIN_ROWS_PER_TASK)
     keyed = rows.withColumns({"_key": F.struct(*order), "slice": F.lit(0)})
     boundaries = _sample_boundaries(keyed, row_count, tasks)
-    return _locate(keyed, boundaries).repartitionById(len(boundaries) + 1, "slice")
+    sliced = _locate(keyed, boundaries)
+    return (sliced.distinct() if distinct else sliced).repartitionById(len(boundaries) + 1, "slice")
 
 
 def with_serial_numbers(
@@ -58,13 +62,13 @@ def slice_large_groups(
     """Add `slice`, which rises with `order` in large groups and is null in all others.
 
     Also returns the condition for a row to be in a large group. `rows` is counted unless
-    `row_count` gives its rough size.
+    `row_count` bounds its size.
     """
     if row_count is None:
         row_count = rows.count()
     group = f"xxhash64({', '.join(groups) or 0})"
     keyed = rows.withColumn("_key", F.struct(F.expr(f"{group} AS _group"), *order))
-    slices = _HASHED_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    slices = _HASHED_SLICES_PER_TASK * tasks_for(rows.sparkSession, row_count)
     boundaries = _sample_boundaries(keyed, row_count, slices)
 
     owners = [json.loads(boundary)["_group"] for boundary in boundaries]
@@ -88,7 +92,7 @@ def _sample_boundaries(keyed: DataFrame, row_count: int, min_slices: int) -> lis
         .selectExpr(f"array_compact(transform(sequence(1, {slices - 1}), n -> {nth_boundary}))")
         .first()
     )
-    return boundaries
+    return list(dict.fromkeys(boundaries))
 
 
 def _locate(keyed: DataFrame, boundaries: list[str]) -> DataFrame:

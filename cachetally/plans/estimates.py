@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cachetally.jobs.sketches import store_reach_sketches
 from cachetally.reports import estimates
 from cachetally.sources.datasets import access_log, history
-from cachetally.sources.scratch import scratch_warehouse
+from cachetally.sources.warehouse import scratch_warehouse
 
 
 def approx_clients_by_day(spark: SparkSession, folder: str) -> DataFrame:

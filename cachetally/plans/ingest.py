@@ -20,7 +20,7 @@ from cachetally.plans.shared_sql import (
 )
 from cachetally.schema import FEED_ORIGIN, FILE_ORIGIN, LOG, LOGGED_COLUMNS, REQUEST_COLUMNS
 from cachetally.sources.datasets import access_log, archive_lines, proxy_settings, raw_lines
-from cachetally.sources.scratch import scratch_warehouse
+from cachetally.sources.warehouse import scratch_warehouse
 
 _REQUEST = ", ".join(REQUEST_COLUMNS)
 
@@ -117,9 +117,9 @@ RECOVER_REJECTED_LINES_SQL = f"""
 
 def ingest_by_proxy_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Load a fleet's lines, each proxy with its own table, time zone and challenge filter."""
-    warehouse = scratch_warehouse(spark)
-    targets = fleet.ingest_fleet(raw_lines(spark, folder), proxy_settings(spark, folder), warehouse)
-    return fleet.fleet_totals(warehouse, targets)
+    warehouse, settings = scratch_warehouse(spark), proxy_settings(spark, folder)
+    fleet.ingest_fleet(raw_lines(spark, folder), settings, warehouse)
+    return fleet.fleet_totals(warehouse, settings)
 
 
 INGEST_BY_PROXY_SETTINGS_SQL = f"""

@@ -1,11 +1,15 @@
 """Replay a data folder's lines or log through the streaming jobs, and show what they stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cachetally.jobs.command_rotation import rotation_report
+from cachetally.jobs.fleet import fleet_totals
 from cachetally.jobs.log_table import DEFAULT_LOG_TABLE
 from cachetally.jobs.rotation import DEFAULT_SUMMARY_TABLE
+from cachetally.plans.ingest import INGEST_BY_PROXY_SETTINGS_SQL
 from cachetally.plans.shared_sql import VALID_LINES_SQL
 from cachetally.plans.standard import (
     HIT_RATIOS_BY_DAY_SQL,
@@ -14,10 +18,10 @@ from cachetally.plans.standard import (
 )
 from cachetally.plans.upkeep import ROTATE_ON_COMMAND_SQL
 from cachetally.schema import LOG, REQUEST_COLUMNS, SUMMARY, SUMMARY_KEY
-from cachetally.sources.datasets import access_log, raw_lines
-from cachetally.sources.replay import replay
-from cachetally.sources.scratch import scratch_warehouse
+from cachetally.sources.datasets import access_log, proxy_settings, raw_lines
+from cachetally.sources.warehouse import scratch_warehouse
 from cachetally.streaming import ingest, reports, sessions
+from cachetally.streaming.replay import replay
 
 
 def stream_ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +55,17 @@ STREAM_DROP_RESENT_LINES_SQL = f"""
 """
 
 
+def stream_ingest_by_proxy_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a fleet's lines as they arrive, each proxy with its own table, zone and filter."""
+    warehouse, read_settings = scratch_warehouse(spark), partial(proxy_settings, spark, folder)
+    job = partial(ingest.start_fleet_ingest, read_settings=read_settings)
+    replay(raw_lines(spark, folder), "line_id", job, warehouse)
+    return fleet_totals(warehouse, read_settings())
+
+
+STREAM_INGEST_BY_PROXY_SETTINGS_SQL = INGEST_BY_PROXY_SETTINGS_SQL
+
+
 def stream_rotate_on_command(spark: SparkSession, folder: str) -> DataFrame:
     """Store lines as they arrive, and summarise a proxy's rows when it sends a rotate command."""
     detail = scratch_warehouse(spark).table(DEFAULT_LOG_TABLE)

@@ -6,7 +6,7 @@ from cachetally.jobs.publishing import publish_standard_reports, row_counts
 from cachetally.plans import standard
 from cachetally.reports.standard import standard_reports
 from cachetally.sources.datasets import access_log, daily_summary
-from cachetally.sources.scratch import scratch_warehouse
+from cachetally.sources.warehouse import scratch_warehouse
 
 
 def publish_all_reports(spark: SparkSession, folder: str) -> DataFrame:

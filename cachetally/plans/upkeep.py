@@ -12,9 +12,10 @@ from cachetally.jobs.rotation import DEFAULT_SUMMARY_TABLE, rotate, write_rollup
 from cachetally.operators import cleaning
 from cachetally.plans.shared_sql import DOMAIN_OF_URL_SQL, VALID_LINES_SQL
 from cachetally.schema import LOG, SUMMARY, SUMMARY_KEY
+from cachetally.scratch import scratch_folder
 from cachetally.sources.datasets import access_log, daily_summary, legacy_log, raw_lines
 from cachetally.sources.dumps import read_dump, write_dump
-from cachetally.sources.scratch import scratch_folder, scratch_warehouse
+from cachetally.sources.warehouse import scratch_warehouse
 
 # The first day whose rows a rotation leaves in the log.
 CUTOFF = date(2024, 3, 18)

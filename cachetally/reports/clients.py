@@ -143,6 +143,7 @@ def polling_clients(
         groups=pair,
         order=["ms", "id"],
         exclusive=True,
+        row_count=log.count(),
     )
     periods = (
         timeline.selectExpr(*pair, "(ms - previous_ms + 500) div 1000 AS pause")

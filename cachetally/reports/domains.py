@@ -10,7 +10,7 @@ from cachetally.operators.rollup import weighted
 from cachetally.operators.running import with_position, with_running
 from cachetally.reports.standard import BUSY_REQUESTS
 from cachetally.schema import ADDRESS
-from cachetally.sources.scratch import materialise
+from cachetally.scratch import materialise
 
 _DATED_DOMAIN = "date_day IS NOT NULL AND request_url IS NOT NULL"
 

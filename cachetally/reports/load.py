@@ -19,6 +19,7 @@ from cachetally.operators.joins import join_matching_nulls
 from cachetally.operators.rollup import summarise, weighted
 from cachetally.operators.running import with_running
 from cachetally.schema import ADDRESS
+from cachetally.scratch import materialise
 
 _DAY_MS = clock.DAY * 1000
 _MINUTE_MS = clock.MINUTE * 1000
@@ -183,7 +184,7 @@ def response_time_percentiles(log: DataFrame, levels: tuple[int, ...] = (50, 95,
     They are read from a cumulative histogram of the milliseconds, so no task holds a day's values.
     """
     groups = ["date_day", "outcome"]
-    histogram = (
+    histogram = materialise(
         log.where("response_time IS NOT NULL")
         .groupBy("date_day", outcome().alias("outcome"), "response_time")
         .agg(F.count("*").alias("n"))
@@ -229,6 +230,7 @@ def failing_upstream_servers(log: DataFrame) -> DataFrame:
         {"successes": (F.sum, F.expr("IF(failed, 0, 1)"))},
         groups=groups,
         order=["time_since_epoch", "id"],
+        row_count=log.count(),
     )
     return (
         in_runs.groupBy(*groups, F.when(F.col("failed"), F.col("successes")))

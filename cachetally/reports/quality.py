@@ -8,6 +8,7 @@ from cachetally.functions.measures import or_zero, requests
 from cachetally.operators import parsing
 from cachetally.operators.running import with_running
 from cachetally.schema import LOG, REQUEST_COLUMNS, require_columns
+from cachetally.scratch import materialise
 
 # The widths, in characters, that a relational copy of the log declares for its text columns.
 DECLARED_WIDTHS = {
@@ -43,7 +44,7 @@ def logging_gaps(log: DataFrame, longer_than_seconds: int = 600) -> DataFrame:
     No gap fits inside a period of `longer_than_seconds`, so only the first and the last time of
     each such period are sorted, and never the log.
     """
-    periods = (
+    periods = materialise(
         log.where("time_since_epoch IS NOT NULL")
         .groupBy(clock.period(longer_than_seconds).alias("period"))
         .agg(F.min("time_since_epoch").alias("gap_end"), F.max("time_since_epoch").alias("latest"))
@@ -66,9 +67,10 @@ def late_rows_by_day(log: DataFrame) -> DataFrame:
     timed = log.where("time_since_epoch IS NOT NULL").select(
         "id", "date_day", clock.epoch_millis().alias("ms")
     )
+    latest = {"latest_ms": (F.max, F.col("ms"))}
     lateness = F.col("latest_ms") - F.col("ms")
     return (
-        with_running(timed, {"latest_ms": (F.max, F.col("ms"))}, order=["id"])
+        with_running(timed, latest, order=["id"], row_count=log.count())
         .groupBy("date_day")
         .agg(
             F.count("*").alias("timed_rows"),

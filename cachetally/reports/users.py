@@ -10,7 +10,7 @@ from cachetally.operators.joins import look_up, with_group_totals
 from cachetally.operators.rollup import weighted
 from cachetally.operators.running import with_running
 from cachetally.schema import ADDRESS
-from cachetally.sources.scratch import materialise
+from cachetally.scratch import materialise
 
 MONTHLY_QUOTA_BYTES = 50_000_000
 
@@ -73,6 +73,7 @@ def quota_crossings(log: DataFrame, quota_bytes: int = MONTHLY_QUOTA_BYTES) -> D
         {"traffic_by_then": (F.sum, F.col("reply_size"))},
         groups=account,
         order=["time_since_epoch", "id"],
+        row_count=log.count(),
     )
     return (
         running.where(F.col("traffic_by_then") > quota_bytes)
@@ -129,6 +130,7 @@ def attribute_anonymous_requests(log: DataFrame, within_seconds: int = 900) -> D
         {"source": (F.max, sign_in)},
         groups=[ADDRESS],
         order=["time_since_epoch", "anonymous", "id"],
+        row_count=log.count(),
     )
     source = F.when(time - F.col("source.time_since_epoch") <= within_seconds, F.col("source"))
     return scanned.where("anonymous").select(

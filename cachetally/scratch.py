@@ -9,8 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cachetally.sources.files import SharedPath
-from cachetally.sources.warehouse import Warehouse
+from cachetally.files import SharedPath
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -38,11 +37,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{scratch_root(spark)}/{uuid4().hex}"
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty database in scratch space, for trial runs of the jobs."""
-    return Warehouse(spark, f"cachetally_scratch_{uuid4().hex}", scratch_folder(spark))
-
-
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut its lineage. The copy survives the loss of any executor."""
     scratch_root(rows.sparkSession)

@@ -11,6 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_ROWS_WORTH_A_TASK = 100_000
 
 # No result depends on these: the library also runs in any session that the caller built.
 _SETTINGS = {
@@ -18,6 +19,7 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # These cut the fixed cost of a query, of which every micro-batch runs a dozen: generated code
     # is compiled once and reused, and neither call sites nor long plan descriptions are recorded.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -43,6 +45,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Like `shuffle_partitions`, but no more than one per core while tasks would be tiny."""
+    worthwhile = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_TASK)
+    return min(shuffle_partitions(spark), worthwhile)
+
+
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

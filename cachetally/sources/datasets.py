@@ -1,10 +1,16 @@
-"""Read a data folder, which holds each table as Parquet under `<name>.parquet`."""
+"""Read Parquet: a growing folder as a stream, or the tables `<name>.parquet` of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cachetally import schema
 from cachetally.operators.rollup import full_history
+from cachetally.sources.text_files import NEVER_TOO_OLD
+
+
+def stream_parquet(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+    """The rows of the Parquet files that appear in `folder`, which may be a glob pattern."""
+    return spark.readStream.schema(columns).option("maxFileAge", NEVER_TOO_OLD).parquet(folder)
 
 
 def _read(spark: SparkSession, folder: str, name: str, columns: StructType) -> DataFrame:

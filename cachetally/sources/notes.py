@@ -5,7 +5,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 
-from cachetally.sources.files import SharedPath
+from cachetally.files import SharedPath
 
 # What Hadoop raises for a file that a stop cut short.
 _TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cachetally.operators.joins import broadcast_if_small
-from cachetally.sources.scratch import materialise
+from cachetally.scratch import materialise
 
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 

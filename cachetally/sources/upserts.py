@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from cachetally.operators.joins import join_matching_nulls
 from cachetally.operators.rollup import sum_by
+from cachetally.scratch import cached
 from cachetally.sources.days import Day, distinct_days, on_days
-from cachetally.sources.scratch import cached
 from cachetally.sources.warehouse import Table
 
 _ALL_ROWS = "all rows"

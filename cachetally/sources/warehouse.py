@@ -12,14 +12,16 @@ import secrets
 from collections.abc import Collection, Sequence
 from typing import Any
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cachetally.files import SharedPath
 from cachetally.schema import require_columns
+from cachetally.scratch import scratch_folder
 from cachetally.sources.days import Day, day_literal, lay_out, rows_per_day
-from cachetally.sources.files import SharedPath
 from cachetally.sources.notes import Notes
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
@@ -233,6 +235,11 @@ class Table:
         return True
 
 
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty database in scratch space, for trial runs of the jobs."""
+    return Warehouse(spark, f"cachetally_scratch_{uuid4().hex}", scratch_folder(spark))
+
+
 def _checked_identifier(name: str) -> str:
     if not _IDENTIFIER.fullmatch(name):
         raise ValueError(f"{name!r} is no table or database name: use letters, digits and _")

@@ -1,19 +1,22 @@
 """Store lines as they arrive. Each is stored or quarantined exactly once, across any stop."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cachetally.functions.clock import UTC
 from cachetally.jobs.command_rotation import open_rotating_log, rotate_on_commands
+from cachetally.jobs.fleet import ingest_fleet
 from cachetally.jobs.ingest import store_parsed
 from cachetally.jobs.log_table import LogWriter, quarantine, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.slices import in_slices
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, FILE_ORIGIN, conform
-from cachetally.sources.scratch import cached
+from cachetally.scratch import cached
 from cachetally.sources.text_files import FILES_PER_BATCH, number_lines, stream_text_blocks
-from cachetally.sources.warehouse import Table
+from cachetally.sources.warehouse import Table, Warehouse
 from cachetally.streaming.batches import Batch, start_batches
 
 
@@ -65,6 +68,26 @@ def start_ingest_without_resent(
     return start_batches(parsed, store, checkpoint, trigger)
 
 
+def start_fleet_ingest(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    read_settings: Callable[[], DataFrame],
+    **trigger,
+) -> StreamingQuery:
+    """Append each proxy's lines to its own table. Changed settings apply from the next batch on.
+
+    After a stop, let the job finish its first batch before you move a proxy to another table or
+    zone: that batch looks for its lines where the settings now send them.
+    """
+
+    def store(batch: Batch) -> None:
+        with cached(batch.rows) as arrived:
+            ingest_fleet(arrived, read_settings(), warehouse)
+
+    return start_batches(conform(lines, FEED_LINES, "the stream"), store, checkpoint, trigger)
+
+
 def start_rotating_ingest(
     lines: DataFrame, detail: Table, checkpoint: str, time_zone: str = UTC, **trigger
 ) -> StreamingQuery:

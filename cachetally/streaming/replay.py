@@ -1,28 +1,25 @@
-"""Read Parquet files as a stream, and play a stored table through a streaming job."""
+"""Play a stored table through a streaming job."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from cachetally.sources.files import SharedPath
-from cachetally.sources.scratch import scratch_folder
-from cachetally.sources.text_files import NEVER_TOO_OLD
-from cachetally.sources.warehouse import Table
+from cachetally.files import SharedPath
+from cachetally.scratch import scratch_folder
+from cachetally.sources.datasets import stream_parquet
+from cachetally.sources.warehouse import Table, Warehouse
 
-# Starts a job on a stream, given its table and the folder of its checkpoint.
-StartJob = Callable[[DataFrame, Table, str], StreamingQuery]
+Target = TypeVar("Target", Table, Warehouse)
 
-
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that appear in `folder`, which may be a glob pattern."""
-    return spark.readStream.schema(schema).option("maxFileAge", NEVER_TOO_OLD).parquet(folder)
+# Starts a job on a stream, given what it writes to and the folder of its checkpoint.
+StartJob = Callable[[DataFrame, Target, str], StreamingQuery]
 
 
 def replay(
-    rows: DataFrame, arrival: str, start_job: StartJob, table: Table, batches: int = 2
+    rows: DataFrame, arrival: str, start_job: StartJob[Target], target: Target, batches: int = 2
 ) -> None:
     """Feed all of `rows` to a streaming job, in batches that follow the column `arrival`.
 
@@ -39,7 +36,8 @@ def replay(
     inbox.make_folder()
 
     for run in (range(batches - 1), [batches - 1]):
-        job = start_job(stream_parquet(spark, f"{inbox.uri}/*", rows.schema), table, checkpoint.uri)
+        stream = stream_parquet(spark, f"{inbox.uri}/*", rows.schema)
+        job = start_job(stream, target, checkpoint.uri)
         try:
             for number in run:
                 if (delivery := waiting / f"batch={number}").exists():

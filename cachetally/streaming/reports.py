@@ -12,8 +12,8 @@ from cachetally.operators import parsing
 from cachetally.operators.rollup import summarise
 from cachetally.reports import standard
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, LOG, SUMMARY, SUMMARY_KEY, conform
+from cachetally.scratch import cached
 from cachetally.sources.days import distinct_days, on_days
-from cachetally.sources.scratch import cached
 from cachetally.sources.upserts import add_totals, replace_all, settled, upsert
 from cachetally.sources.warehouse import Table
 from cachetally.streaming.batches import Batch, start_batches, start_small_aggregate

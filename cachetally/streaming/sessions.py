@@ -8,8 +8,8 @@ from cachetally.functions import clock
 from cachetally.functions.measures import or_zero
 from cachetally.functions.status import is_signed_in
 from cachetally.operators.sessions import DEFAULT_PAUSE_SECONDS, spans, with_session_start
+from cachetally.scratch import cached
 from cachetally.sources.days import Day, distinct_days, on_days
-from cachetally.sources.scratch import cached
 from cachetally.sources.upserts import is_applied, replace_days, settled
 from cachetally.sources.warehouse import Table
 from cachetally.streaming.batches import Batch, start_batches

@@ -6,8 +6,8 @@ from uuid import uuid4
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from cachetally.scratch import scratch_folder
 from cachetally.session import run_side_by_side
-from cachetally.sources.scratch import scratch_folder
 from cachetally.sources.warehouse import Table, Warehouse
 
 

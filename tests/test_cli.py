@@ -1,14 +1,16 @@
 """The commands, from files on disk to reports."""
 
 import json
+from datetime import datetime, timezone
 from uuid import uuid4
 
 import pytest
 
 from cachetally.cli import main
+from cachetally.cli.upkeep import day_or_age
 from cachetally.schema import LOG, PROXY_SETTINGS
 from cachetally.sources.warehouse import Warehouse
-from tests.building import DAY, START, feed, frame, line, log_rows, march, request, stock_line
+from tests.building import DAY, START, feed, line, log_rows, march, request, stock_line
 from tests.comparing import assert_same_rows
 
 
@@ -92,9 +94,8 @@ def test_an_old_log_is_converted_exported_and_read_back(spark, run, warehouse, t
 
 def test_the_other_loads_of_a_feed(spark, run, warehouse, tmp_path):
     feed(spark, line(), "R", line()).write.parquet(f"{tmp_path}/lines")
-    settings = frame(spark, [("north", "branch", "UTC", False)], PROXY_SETTINGS)
-    settings.write.parquet(f"{tmp_path}/settings")
-    run("ingest-fleet ~/lines ~/settings")
+    (tmp_path / "fleet.csv").write_text(f"{','.join(PROXY_SETTINGS.names)}\nnorth,branch,,true\n")
+    run("ingest-fleet ~/lines ~/fleet.csv")
     run("ingest-rotating ~/lines --table rotating")
     run("stream ingest ~/lines live --checkpoint ~/checkpoint")
     run("refresh ~/lines --start-from rotating")
@@ -104,6 +105,19 @@ def test_the_other_loads_of_a_feed(spark, run, warehouse, tmp_path):
     assert warehouse.table("daily_totals").read().first().total_requests == 3
 
 
+def test_a_live_fleet_follows_changed_settings(spark, run, warehouse, tmp_path):
+    for line_id, table in enumerate(["before", "after"]):
+        (tmp_path / "fleet.csv").write_text(f"{','.join(PROXY_SETTINGS.names)}\nnorth,{table},,\n")
+        feed(spark, line(), first_id=line_id).write.mode("append").parquet(f"{tmp_path}/lines")
+        run("stream-fleet ~/lines ~/fleet.csv --checkpoint ~/checkpoint")
+        assert_same_rows(warehouse.table(table).read().select("line_id"), [(line_id,)])
+
+
+def test_a_cutoff_is_a_day_or_an_age():
+    assert day_or_age("2024-03-18") == march(18)
+    assert (datetime.now(timezone.utc).date() - day_or_age("30d")).days == 30
+
+
 def test_a_plan_runs_on_a_data_folder(run, data_root, capsys):
     run("plan requests_by_day", str(data_root / "sf0.001"))
     assert "total_requests" in capsys.readouterr().out

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cachetally.jobs.sketches import store_reach_sketches
 from cachetally.reports import estimates
 from cachetally.schema import ADDRESS
+from cachetally.scratch import materialise
 from cachetally.sources.datasets import access_log
-from cachetally.sources.scratch import materialise
 from tests.comparing import assert_same_rows
 
 

@@ -5,16 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from cachetally.files import SharedPath
 from cachetally.jobs.conversion import copy_log
 from cachetally.jobs.ingest import ingest_lines
 from cachetally.jobs.rotation import rotate
 from cachetally.schema import LOG, MissingColumnsError
+from cachetally.scratch import materialise, scratch_folder
 from cachetally.sources import datasets
 from cachetally.sources.days import on_days, rows_per_day
 from cachetally.sources.dumps import read_dump
-from cachetally.sources.files import SharedPath
 from cachetally.sources.notes import Notes
-from cachetally.sources.scratch import materialise, scratch_folder
 from cachetally.sources.text_files import read_text_lines
 from cachetally.sources.warehouse import Warehouse
 from tests.building import DAY, START, feed, line, log_rows, march, request

@@ -12,8 +12,8 @@ from cachetally.reports.catalogue import (
     run_report,
 )
 from cachetally.schema import USER
+from cachetally.scratch import materialise
 from cachetally.sources.datasets import access_log
-from cachetally.sources.scratch import materialise
 from tests.building import log_rows, march, request
 from tests.comparing import assert_same_rows
 

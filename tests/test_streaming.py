@@ -5,13 +5,16 @@ from itertools import count
 
 import pytest
 
+from cachetally.jobs.ingest import ingest_lines
 from cachetally.jobs.log_table import quarantine_of
+from cachetally.plans.live import STREAM_USER_SESSIONS_SQL
 from cachetally.schema import FEED_LINES, LOG, MissingColumnsError
-from cachetally.sources.replay import stream_parquet
-from cachetally.sources.scratch import scratch_folder
+from cachetally.scratch import scratch_folder
+from cachetally.sources.datasets import access_log, stream_parquet
 from cachetally.streaming import ingest, reports, sessions
+from cachetally.streaming.replay import replay
 from tests.building import DAY, START, feed, line, log_rows, march, request, stock_line
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import StoppableWarehouse
 
 
@@ -55,6 +58,18 @@ def test_ingest_stores_or_quarantines_each_line_once(spark):
     assert quarantine_of(job.table).read().count() == batches
 
 
+def test_ids_stay_unique_when_a_batch_load_runs_between_two_batches(spark, log, tmp_path):
+    job = ingest.start_folder_ingest(str(tmp_path), log, scratch_folder(spark))
+    try:
+        ingest_lines(feed(spark, line()), log)
+        (tmp_path / ".a.log").write_text(line())
+        (tmp_path / ".a.log").rename(tmp_path / "a.log")
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert_same_rows(log.read().select("id", "line_id", "line_no"), [(1, 1, None), (2, None, 1)])
+
+
 def test_ingest_checks_its_target_before_it_starts(spark):
     job = LiveJob(spark, ingest.start_ingest, FEED_LINES).deliver(feed(spark, line()))
     job.table.ensure(LOG[:-1])
@@ -128,6 +143,13 @@ def test_a_late_row_finds_a_session_that_ends_days_later(spark):
     assert_same_rows(late.select("session_start", "total_requests"), [(START, len(times) + 1)])
 
 
+def test_sessions_are_the_same_when_rows_arrive_in_random_order(spark, warehouse, awkward_folder):
+    table = warehouse.table("sessions")
+    rows = access_log(spark, awkward_folder).selectExpr("*", "hash(id) AS arrival")
+    replay(rows, "arrival", sessions.start_user_sessions, table, batches=4)
+    assert_matches_sql(table.read().drop("date_day"), STREAM_USER_SESSIONS_SQL, awkward_folder)
+
+
 @pytest.mark.parametrize(("layout", "text"), [("command", line()), ("stock", stock_line())])
 def test_a_growing_folder_is_loaded_file_by_file(spark, log, tmp_path, layout, text):
     checkpoint = scratch_folder(spark)
