@@ -12,11 +12,14 @@ from cachetally.operators.joins import broadcast_if_small
 from cachetally.operators.rollup import weighted
 from cachetally.operators.running import with_running
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, ROTATIONS, conform
-from cachetally.scratch import cached
+from cachetally.scratch import cached, materialise
 from cachetally.sources.days import distinct_days, on_days
 from cachetally.sources.upserts import replace_days
 from cachetally.sources.warehouse import Table
 
+# The `reason` of a valid line that came after its rotation was stored.
+LATE = "late"
+
 _KEY = ["proxy", "rotation_id", "date_day"]
 _STILL_WAITS = "last_command IS NULL OR line_id > last_command"
 
@@ -39,27 +42,31 @@ def rotate_on_commands(lines: DataFrame, detail: Table, time_zone: str = UTC) ->
 
     A rotation is named by its command's `line_id`, and also takes in the rows that earlier loads
     left in `detail`. That table belongs to this job; its ids are the `line_id`s. Rotations are
-    stored before rows leave it, and none is stored twice, so a load can be repeated.
+    stored before rows leave it, and none is stored twice, so the latest load can be repeated.
+
+    A line whose rotation was closed by an earlier load is quarantined as `late`.
     """
     lines = conform(lines, FEED_LINES, "the input")
-    lines = lines.withColumn("rotates", parsing.command() == parsing.ROTATE_COMMAND)
-    parsed = parsing.without_valid_text(parsing.parse_command_lines(lines, time_zone))
     open_rotating_log(detail, time_zone)
     rotations = rotations_of(detail)
     done, waiting = rotations.read(), detail.read()
-    with cached(parsed):
+    is_command = parsing.command() == parsing.ROTATE_COMMAND
+    sent = materialise(lines.where(is_command).selectExpr("proxy", "line_id AS rotation_id"))
+    earlier = done.select(sent.columns).subtract(sent)
+    commands = sent.union(earlier)
+
+    parsed = parsing.parse_command_lines(lines, time_zone)
+    if not done.isEmpty():
+        parsed = _rejecting_late(parsed, earlier)
+    with cached(parsing.without_valid_text(parsed)) as parsed:
         quarantine(quarantine_of(detail), parsing.rejected_lines(parsed), FEED_ORIGIN.names)
         new = parsing.valid_requests(parsed).withColumn("id", F.col("line_id"))
         if rows_are_waiting := bool(detail.days()):
             new = new.join(waiting.where(within_ranges_of(new, ["id"])), "id", "left_anti")
-
-        new_commands = parsed.where("rotates").selectExpr("proxy", "line_id AS rotation_id")
-        commands = new_commands.unionByName(done.select(new_commands.columns))
-        latest = commands.groupBy("proxy").agg(F.max("rotation_id").alias("last_command"))
-        latest = broadcast_if_small(latest)
-        if rotates := not new_commands.isEmpty():
+        if rotates := not sent.isEmpty():
             pending = new.unionByName(waiting, allowMissingColumns=True)
             rotations.append(_totals_by_rotation(pending, commands).join(done, _KEY, "left_anti"))
+        latest = _last_per_proxy(commands)
         detail.append(new.join(latest, "proxy", "left").where(_STILL_WAITS), sort_by=["id"])
     if rotates and rows_are_waiting:
         _delete_rotated(detail, latest)
@@ -72,6 +79,17 @@ def rotation_report(detail: Table) -> DataFrame:
     return rotated.unionByName(waiting, allowMissingColumns=True).select(ROTATIONS.names)
 
 
+def _last_per_proxy(commands: DataFrame) -> DataFrame:
+    latest = commands.groupBy("proxy").agg(F.max("rotation_id").alias("last_command"))
+    return broadcast_if_small(latest)
+
+
+def _rejecting_late(parsed: DataFrame, earlier_commands: DataFrame) -> DataFrame:
+    reason = F.coalesce("reason", F.when(~F.expr(_STILL_WAITS), LATE))
+    with_last = parsed.join(_last_per_proxy(earlier_commands), "proxy", "left")
+    return with_last.withColumn("reason", reason).drop("last_command")
+
+
 def _totals() -> list[Column]:
     return [
         requests().alias("total_requests"),

@@ -11,7 +11,8 @@ from cachetally.operators.rollup import weighted
 from cachetally.schema import FEED_LINES, conform
 from cachetally.scratch import materialise
 from cachetally.sources.days import distinct_days, on_days
-from cachetally.sources.upserts import Progress, add_totals, applied_positions, settled
+from cachetally.sources.totals import add_totals
+from cachetally.sources.upserts import Progress, applied_positions, settled
 from cachetally.sources.warehouse import Table
 
 

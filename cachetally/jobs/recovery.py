@@ -41,7 +41,8 @@ def recover_rejected(log: Table, time_zone: str = UTC, origin: StructType = FEED
     rejects = quarantine_of(log)
     if not rejects.exists():
         return 0
-    lines = rejects.extend(origin).read().select(*origin.names, "line").dropna()
+    miscounted = rejects.extend(origin).read().where(F.col("reason") == parsing.WRONG_FIELD_COUNT)
+    lines = miscounted.select(*origin.names, "line").dropna()
     parsed = parsing.parse_command_lines(repair_lines(in_slices(lines, origin.names)), time_zone)
     with cached(parsing.valid_requests(parsed).where(is_not_rotated(log))) as recovered:
         return writer.append(writer.unseen(recovered))

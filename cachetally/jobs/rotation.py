@@ -9,13 +9,8 @@ from cachetally.jobs.log_table import last_id, open_log
 from cachetally.operators.rollup import summarise
 from cachetally.schema import SUMMARY, SUMMARY_KEY
 from cachetally.scratch import cached
-from cachetally.sources.upserts import (
-    Progress,
-    add_totals,
-    applied_positions,
-    forget_source,
-    settled,
-)
+from cachetally.sources.totals import add_totals
+from cachetally.sources.upserts import Progress, applied_positions, forget_source, settled
 from cachetally.sources.warehouse import Table
 
 DEFAULT_SUMMARY_TABLE = "daily_summary"

@@ -40,7 +40,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut its lineage. The copy survives the loss of any executor."""
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    # Columns of its own let the copy be joined with the rows that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

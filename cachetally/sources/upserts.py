@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cachetally.operators.joins import join_matching_nulls
-from cachetally.operators.rollup import sum_by
 from cachetally.scratch import cached
 from cachetally.sources.days import Day, distinct_days, on_days
 from cachetally.sources.warehouse import Table
@@ -80,19 +79,6 @@ def replace_all(table: Table, rows: DataFrame) -> None:
     _commit(table, rows, _ALL_ROWS, progress=None)
 
 
-def add_totals(table: Table, totals: DataFrame, key: Sequence[str], progress: Progress) -> None:
-    """Add `totals` to the stored rows of the same key, unless `progress` was applied before.
-
-    Only the days that occur in `totals` are read and rewritten.
-    """
-    settled(table.ensure(totals.schema, by_day=True))
-    if is_applied(table, progress):
-        return
-    with cached(totals):
-        stored = table.read().where(on_days(distinct_days(totals))).select(totals.columns)
-        replace_days(table, sum_by(stored.unionByName(totals), key), progress=progress)
-
-
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Store `rows` in place of the stored rows of the same key, which must fix the day."""
     settled(table.ensure(rows.schema, by_day=True))

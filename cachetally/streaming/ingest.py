@@ -93,7 +93,7 @@ def start_rotating_ingest(
 ) -> StreamingQuery:
     """Store a stream of lines, and summarise a proxy's rows whenever it sends a rotate command.
 
-    Each proxy's lines must arrive in the order of their `line_id`, as they do from a pipe.
+    A line that arrives in a later batch than the command that follows it is quarantined.
     """
     open_rotating_log(detail, time_zone)
 

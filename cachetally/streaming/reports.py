@@ -14,15 +14,28 @@ from cachetally.reports import standard
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, LOG, SUMMARY, SUMMARY_KEY, conform
 from cachetally.scratch import cached
 from cachetally.sources.days import distinct_days, on_days
-from cachetally.sources.upserts import add_totals, replace_all, settled, upsert
+from cachetally.sources.totals import add_totals
+from cachetally.sources.upserts import replace_all, settled, upsert
 from cachetally.sources.warehouse import Table
 from cachetally.streaming.batches import Batch, start_batches, start_small_aggregate
 
+# A day of totals with more rows than this is no longer rewritten for every batch.
+LARGE_DAY_ROWS = 2_000_000
+
 
 def start_daily_rollup(
-    lines: DataFrame, summary: Table, checkpoint: str, time_zone: str = clock.UTC, **trigger
+    lines: DataFrame,
+    summary: Table,
+    checkpoint: str,
+    time_zone: str = clock.UTC,
+    *,
+    large_day_rows: int = LARGE_DAY_ROWS,
+    **trigger,
 ) -> StreamingQuery:
-    """Add a stream of lines to a summary table, each to its own day however late it is."""
+    """Upsert a stream of lines into a summary table, each in its own day however late it is.
+
+    A day of more than `large_day_rows` can hold a key several times until its next merge.
+    """
     parsed = parsing.parse_command_lines(conform(lines, FEED_LINES, "the stream"), time_zone)
     summary.ensure(SUMMARY, by_day=True)
 
@@ -31,7 +44,8 @@ def start_daily_rollup(
             bad = parsing.rejected_lines(rows)
             quarantine(quarantine_of(summary), bad, FEED_ORIGIN.names, may_repeat=batch.may_repeat)
             totals = summarise(parsing.valid_requests(rows))
-            add_totals(summary, totals, SUMMARY_KEY, batch.progress_in(summary))
+            progress = batch.progress_in(summary)
+            add_totals(summary, totals, SUMMARY_KEY, progress, loose_above_rows=large_day_rows)
 
     return start_batches(parsing.without_valid_text(parsed), add, checkpoint, trigger)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from cachetally.operators.cleaning import ignoring_case
-from cachetally.operators.rollup import summarise
+from cachetally.operators.rollup import sum_by, summarise
 from cachetally.reports import standard
 from cachetally.reports.catalogue import (
     REPORT_NAMES,
@@ -11,7 +11,7 @@ from cachetally.reports.catalogue import (
     register_views,
     run_report,
 )
-from cachetally.schema import USER
+from cachetally.schema import ADDRESS, USER
 from cachetally.scratch import materialise
 from cachetally.sources.datasets import access_log
 from tests.building import log_rows, march, request
@@ -85,6 +85,24 @@ def test_case_can_be_ignored(spark):
     assert standard.most_requested_domains(ignoring_case(rows)).first().num_requests == 2
 
 
+@pytest.mark.parametrize("client", [ADDRESS, USER])
+def test_the_figures_of_all_clients_add_up_to_the_days(spark, awkward_folder, client):
+    rows = access_log(spark, awkward_folder).dropna(subset=client)
+    for report in (
+        standard.total_traffic_by_day,
+        standard.hit_requests_by_day,
+        standard.hit_traffic_by_day,
+        standard.hit_ratios_by_day,
+    ):
+        assert_same_rows(sum_by(report(rows, client).drop(client), ["date_day"]), report(rows))
+
+
+def test_saved_traffic_is_hit_traffic_plus_denied_traffic(spark, awkward_folder):
+    rows = access_log(spark, awkward_folder)
+    parts = standard.hit_traffic_by_day(rows).union(standard.denied_traffic_by_day(rows))
+    assert_same_rows(sum_by(parts, ["date_day"]), standard.denied_or_hit_traffic_by_day(rows))
+
+
 def test_all_27_reports_are_views(spark, nulls_and_zeros):
     assert len(register_views(nulls_and_zeros)) == 27
     busiest = spark.sql("SELECT max_by(date_day, total_requests) FROM requests_by_day")

@@ -8,9 +8,11 @@ import pytest
 from cachetally.jobs.ingest import ingest_lines
 from cachetally.jobs.log_table import quarantine_of
 from cachetally.plans.live import STREAM_USER_SESSIONS_SQL
-from cachetally.schema import FEED_LINES, LOG, MissingColumnsError
+from cachetally.schema import FEED_LINES, LOG, SUMMARY_KEY, MissingColumnsError
 from cachetally.scratch import scratch_folder
 from cachetally.sources.datasets import access_log, stream_parquet
+from cachetally.sources.days import rows_per_day
+from cachetally.sources.totals import merge_loose_rows
 from cachetally.streaming import ingest, reports, sessions
 from cachetally.streaming.replay import replay
 from tests.building import DAY, START, feed, line, log_rows, march, request, stock_line
@@ -95,6 +97,26 @@ def test_the_rollup_adds_each_batch_once(spark):
     assert quarantine_of(job.table).read().count() == batches
 
 
+def test_a_large_day_takes_batches_as_loose_rows_until_a_merge_is_due(spark):
+    job = LiveJob(spark, reports.start_daily_rollup, FEED_LINES, large_day_rows=10)
+    crowd = [line(username=number, request_url="-") for number in range(60)]
+    job.deliver(feed(spark, *crowd)).run()
+    large_day = "date_day = '2024-03-01'"
+    first_files = set(job.table.files().collect())
+
+    batches = job.run_with_every_stop(lambda _: feed(spark, crowd[0], line(START + DAY)))
+    assert first_files < set(job.table.files().collect())
+    assert rows_per_day(job.table.read()) == {"2024-03-01": 60 + batches, "2024-03-02": 1}
+
+    merged = job.deliver(feed(spark, *crowd[1:15])).run().where(large_day)
+    expected = [(1 + batches,)] + [(2,)] * 14 + [(1,)] * 45
+    assert_same_rows(merged.select("n"), expected)
+
+    assert job.deliver(feed(spark, crowd[-1])).run().where(large_day).count() == 61
+    merge_loose_rows(job.table, SUMMARY_KEY)
+    assert_same_rows(job.table.read().where(large_day).select("n"), [*expected[:-1], (2,)])
+
+
 def test_hit_ratios_count_each_batch_once(spark):
     job = LiveJob(spark, reports.start_hit_ratios, LOG)
     rows = log_rows(spark, request(1, reply_size=300), request(2, request_status="TCP_HIT"))

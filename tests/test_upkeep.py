@@ -8,7 +8,7 @@ from cachetally.jobs.compaction import compact, storage_by_day
 from cachetally.jobs.conversion import copy_log, migrate_full_urls
 from cachetally.jobs.daily_totals import refresh_daily_totals, start_daily_totals
 from cachetally.jobs.ingest import ingest_lines
-from cachetally.jobs.log_table import open_log
+from cachetally.jobs.log_table import open_log, quarantine_of
 from cachetally.jobs.publishing import publish_standard_reports
 from cachetally.jobs.rotation import read_log_and_summary, rotate, write_rollup
 from cachetally.reports.quality import audit_stored_rows
@@ -103,6 +103,14 @@ def test_a_rotate_command_takes_in_earlier_loads_after_any_stop(spark):
     check_every_stop(spark, prepare)
 
 
+def test_a_line_that_missed_its_rotation_is_quarantined(spark, log):
+    rotate_on_commands(feed(spark, line(), "R", first_id=5), log)
+    rotate_on_commands(feed(spark, line()).union(feed(spark, line(), first_id=7)), log)
+    assert_same_rows(quarantine_of(log).read(), [(1, "north", line(), 12, "late")])
+    assert_same_rows(log.read().select("id"), [(7,)])
+    assert_same_rows(rotations_of(log).read().select("total_requests"), [(1,)])
+
+
 def test_rotation_on_command_refuses_the_log_of_another_job(spark, log):
     with pytest.raises(ValueError, match="another job"):
         rotate_on_commands(feed(spark, "R"), copy_log(_three_days(spark), log))
