@@ -2,8 +2,12 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import date, datetime, timedelta, timezone
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from cachetally.functions.clock import UTC
 from cachetally.jobs.log_table import DEFAULT_LOG_TABLE
 from cachetally.jobs.rotation import DEFAULT_SUMMARY_TABLE
@@ -33,6 +37,26 @@ def argument(name: str, purpose: str, **details) -> Argument:
     return lambda parser: parser.add_argument(name, help=shown, **details)
 
 
+def day_or_age(text: str) -> date:
+    """A date from its ISO text, or from an age such as 30d, which suits a nightly run."""
+    if text.endswith("d"):
+        return datetime.now(timezone.utc).date() - timedelta(days=int(text[:-1]))
+    return date.fromisoformat(text)
+
+
+def on_chosen_days(rows: DataFrame, options: Namespace) -> DataFrame:
+    """The rows within the range that `DAYS` gave. Other days' files are not read."""
+    if options.first_day:
+        rows = rows.where(F.col("date_day") >= options.first_day)
+    if options.last_day:
+        rows = rows.where(F.col("date_day") <= options.last_day)
+    return rows
+
+
+DAYS = (
+    argument("--first-day", "leave out earlier days; as 2024-03-18 or 30d", type=day_or_age),
+    argument("--last-day", "leave out later days", type=day_or_age),
+)
 FEED = argument("lines", "Parquet files with line_id, proxy and line")
 LOG_TABLE = argument("--table", "the log table", default=DEFAULT_LOG_TABLE)
 SUMMARY_TABLE = argument("--summary", "the table of rotated rows", default=DEFAULT_SUMMARY_TABLE)

@@ -1,18 +1,19 @@
 """Commands that read the log."""
 
 from argparse import Namespace
-from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cachetally.cli.arguments import (
+    DAYS,
     LOG_TABLE,
     SKETCH_TABLE,
     SUMMARY_TABLE,
     THRESHOLDS,
     argument,
     command,
+    day_or_age,
+    on_chosen_days,
 )
 from cachetally.jobs.publishing import publish_standard_reports
 from cachetally.jobs.rotation import read_log_and_summary
@@ -22,20 +23,18 @@ from cachetally.operators.cleaning import ignoring_case
 from cachetally.plans import all_plans
 from cachetally.reports.catalogue import REPORT_NAMES, register_views, run_report
 from cachetally.reports.estimates import weekly_domain_reach
+from cachetally.reports.standard import standard_reports
 from cachetally.sources.dumps import write_dump
 from cachetally.sources.warehouse import Warehouse
 
 _MODELS = {"hits": predict_cache_hits, "load": forecast_hourly_requests}
 
-_DAYS = (
-    argument("--first-day", "leave out earlier days", type=date.fromisoformat),
-    argument("--last-day", "leave out later days", type=date.fromisoformat),
-)
 _INPUT = (
     LOG_TABLE,
     SUMMARY_TABLE,
-    *_DAYS,
-    argument("--ignore-case", "compare text without regard to case", action="store_true"),
+    *DAYS,
+    *THRESHOLDS,
+    argument("--ignore-case", "make the standard reports ignore letter case", action="store_true"),
 )
 _OUTPUT = (
     argument("--output", "write the whole result to this new folder instead of showing it"),
@@ -48,13 +47,7 @@ _OUTPUT = (
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
     """Store the 27 standard reports as tables of their names."""
     log, summary = _tables(warehouse, options)
-    publish_standard_reports(
-        log,
-        warehouse,
-        summary=summary,
-        busy_requests=options.busy_requests,
-        busy_bytes=options.busy_bytes,
-    )
+    publish_standard_reports(log, warehouse, summary=summary, **_thresholds(options))
 
 
 @command(
@@ -65,7 +58,10 @@ def _publish(warehouse: Warehouse, options: Namespace) -> None:
 )
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Compute one report on the log and its summary."""
-    _deliver(run_report(options.name, *_selection(warehouse, options)), options)
+    if options.ignore_case and options.name not in standard_reports():
+        raise SystemExit("--ignore-case works only for the 27 standard reports")
+    log, summary = _selection(warehouse, options)
+    _deliver(run_report(options.name, log, summary, **_thresholds(options)), options)
 
 
 @command("sql", argument("query", "a query in Spark SQL"), *_INPUT, *_OUTPUT)
@@ -73,14 +69,14 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Query the warehouse's tables, and the standard reports as views."""
     warehouse.attach_tables()
     warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
-    register_views(*_selection(warehouse, options))
+    register_views(*_selection(warehouse, options), **_thresholds(options))
     _deliver(warehouse.spark.sql(options.query), options)
 
 
 @command(
     "predict",
     argument("what", "each request's chance of a hit, or a week's hourly load", choices=_MODELS),
-    argument("first_day", "learn from the days before this one", type=date.fromisoformat),
+    argument("first_day", "learn from the days before this one", type=day_or_age),
     LOG_TABLE,
     *_OUTPUT,
 )
@@ -90,17 +86,17 @@ def _predict(warehouse: Warehouse, options: Namespace) -> None:
     _deliver(_MODELS[options.what](log, options.first_day), options)
 
 
-@command("reach", SKETCH_TABLE, *_DAYS, *_OUTPUT)
+@command("reach", SKETCH_TABLE, *DAYS, *_OUTPUT)
 def _reach(warehouse: Warehouse, options: Namespace) -> None:
     """Estimate each domain's weekly clients from the stored sketches alone."""
-    sketches = _on_chosen_days(warehouse.table(options.sketches).read(), options)
+    sketches = on_chosen_days(warehouse.table(options.sketches).read(), options)
     _deliver(weekly_domain_reach(sketches), options)
 
 
-@command("export", argument("folder", "a new folder"), LOG_TABLE, *_DAYS)
+@command("export", argument("folder", "a new folder"), LOG_TABLE, *DAYS)
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Write the log as a tab-separated dump that a relational database can load."""
-    write_dump(_on_chosen_days(warehouse.table(options.table).read(), options), options.folder)
+    write_dump(on_chosen_days(warehouse.table(options.table).read(), options), options.folder)
 
 
 @command(
@@ -118,17 +114,13 @@ def _tables(warehouse: Warehouse, options: Namespace) -> tuple[DataFrame, DataFr
     return read_log_and_summary(warehouse.table(options.table), warehouse.table(options.summary))
 
 
-def _selection(warehouse: Warehouse, options: Namespace) -> list[DataFrame]:
-    chosen = [_on_chosen_days(rows, options) for rows in _tables(warehouse, options)]
-    return [ignoring_case(rows) for rows in chosen] if options.ignore_case else chosen
+def _thresholds(options: Namespace) -> dict[str, int]:
+    return {"busy_requests": options.busy_requests, "busy_bytes": options.busy_bytes}
 
 
-def _on_chosen_days(rows: DataFrame, options: Namespace) -> DataFrame:
-    if options.first_day:
-        rows = rows.where(F.col("date_day") >= options.first_day)
-    if options.last_day:
-        rows = rows.where(F.col("date_day") <= options.last_day)
-    return rows
+def _selection(warehouse: Warehouse, options: Namespace) -> list[DataFrame]:
+    chosen = [on_chosen_days(rows, options) for rows in _tables(warehouse, options)]
+    return [ignoring_case(rows) for rows in chosen] if options.ignore_case else chosen
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

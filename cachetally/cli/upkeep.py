@@ -2,9 +2,9 @@
 
 import logging
 from argparse import Namespace
-from datetime import date, datetime, timedelta, timezone
 
 from cachetally.cli.arguments import (
+    DAYS,
     FEED,
     LOG_TABLE,
     SKETCH_TABLE,
@@ -12,6 +12,8 @@ from cachetally.cli.arguments import (
     TIME_ZONE,
     argument,
     command,
+    day_or_age,
+    on_chosen_days,
 )
 from cachetally.jobs.compaction import compact
 from cachetally.jobs.daily_totals import refresh_daily_totals, start_daily_totals
@@ -22,13 +24,6 @@ from cachetally.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def day_or_age(text: str) -> date:
-    """A date from its ISO text, or from an age such as 30d, which suits a nightly run."""
-    if text.endswith("d"):
-        return datetime.now(timezone.utc).date() - timedelta(days=int(text[:-1]))
-    return date.fromisoformat(text)
-
-
 @command(
     "rotate",
     argument("--cutoff", "first day to keep, as 2024-03-18 or 30d", type=day_or_age, required=True),
@@ -46,16 +41,18 @@ def _compact(warehouse: Warehouse, options: Namespace) -> None:
     logger.info("rewrote these days: %s", compact(warehouse.table(options.table)))
 
 
-@command("rollup", LOG_TABLE, argument("--into", "the table to write", default="daily_rollup"))
+@command("rollup", LOG_TABLE, *DAYS, argument("--into", "the target table", default="daily_rollup"))
 def _rollup(warehouse: Warehouse, options: Namespace) -> None:
-    """Store an additive summary of the whole log, and delete nothing."""
-    write_rollup(warehouse.table(options.table).read(), warehouse.table(options.into))
+    """Store an additive summary of the log's days, and leave the log as it is."""
+    rows = on_chosen_days(warehouse.table(options.table).read(), options)
+    write_rollup(rows, warehouse.table(options.into))
 
 
-@command("sketch", LOG_TABLE, SKETCH_TABLE)
+@command("sketch", LOG_TABLE, *DAYS, SKETCH_TABLE)
 def _sketch(warehouse: Warehouse, options: Namespace) -> None:
     """Store mergeable sketches of each domain's daily clients."""
-    store_reach_sketches(warehouse.table(options.table).read(), warehouse.table(options.sketches))
+    rows = on_chosen_days(warehouse.table(options.table).read(), options)
+    store_reach_sketches(rows, warehouse.table(options.sketches))
 
 
 @command(

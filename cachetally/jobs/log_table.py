@@ -1,5 +1,6 @@
 """The log table: one row per request, stored by day, with ids that rise with arrival."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from cachetally.sources.warehouse import Table
 
 DEFAULT_LOG_TABLE = "access_log"
 
+# How far the clock of the file system may lag behind that of the job.
+_CLOCK_SLACK_SECONDS = 3600
+
 
 def open_log(table: Table, time_zone: str | None = None, extra: StructType | None = None) -> Table:
     """Create the log table, or check that it has the required columns; it may have others.
@@ -40,14 +44,22 @@ def open_log(table: Table, time_zone: str | None = None, extra: StructType | Non
 def last_id(log: Table) -> int | None:
     """The highest id that the log holds or once held; None if it never held a row.
 
-    The noted id lets Parquet's statistics skip all rows but those that were added unnoted.
+    Once an id was noted, only the files written since are opened, in case a stopped load or
+    somebody's own INSERT added rows.
     """
-    noted = log.notes.get("last_id")
-    rows = log.read() if noted is None else log.read().where(F.col("id") > noted)
+    notes, rows = log.notes.read(), log.read()
+    if (noted := notes.get("last_id")) is not None:
+        since = F.timestamp_seconds(F.lit(notes["last_id_noted_at"] - _CLOCK_SLACK_SECONDS))
+        rows = rows.where((F.col("_metadata.file_modification_time") > since) & (rows.id > noted))
     found = rows.agg(F.max("id")).first()[0]
     return noted if found is None else found
 
 
+def note_last_id(log: Table, id: int) -> None:
+    """Remember the highest id, so that it is known even after its row is gone."""
+    log.notes.update(last_id=id, last_id_noted_at=int(time.time()))
+
+
 def is_not_rotated(log: Table) -> Column:
     """A filter for the days of which no rotation has yet deleted rows from `log`."""
     cutoff = log.notes.get("rotated_before")
@@ -99,7 +111,7 @@ class LogWriter:
         if count:
             self.log.append(numbered, sort_by=["id"])
             self.last_id = previous + count
-            self.log.notes.update(last_id=self.last_id)
+            note_last_id(self.log, self.last_id)
         return count
 
     def unseen(self, requests: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:

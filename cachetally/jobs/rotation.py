@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cachetally.jobs.log_table import last_id, open_log
+from cachetally.jobs.log_table import last_id, note_last_id, open_log
 from cachetally.operators.rollup import summarise
 from cachetally.schema import SUMMARY, SUMMARY_KEY
 from cachetally.scratch import cached
@@ -19,8 +19,10 @@ DEFAULT_SUMMARY_TABLE = "daily_summary"
 def write_rollup(rows: DataFrame, table: Table) -> Table:
     """Store the summary of log or summary rows, replacing the days that they cover.
 
-    Don't aim this at the table that `rotate` fills: late rows would replace a purged day.
+    A table that `rotate` has filled is refused: a few late rows would replace a purged day.
     """
+    if table.exists() and table.notes.get("holds_purged_rows"):
+        raise ValueError(f"{table.full_name} is the only record of purged rows; name another table")
     with cached(summarise(rows)) as totals:
         settled(table.ensure(SUMMARY, by_day=True)).overwrite_days(totals)
     return table
@@ -63,7 +65,9 @@ def _rotate(log: Table, summary: Table, cutoff: date) -> None:
     days = log.days(is_expired)
     if days and (newest := last_id(log)) is not None:
         rotated_before = max(cutoff.isoformat(), log.notes.get("rotated_before", ""))
-        log.notes.update(rotating=cutoff.isoformat(), rotated_before=rotated_before, last_id=newest)
+        note_last_id(log, newest)
+        summary.notes.update(holds_purged_rows=True)
+        log.notes.update(rotating=cutoff.isoformat(), rotated_before=rotated_before)
         expired = log.read().where(is_expired)
         if (summarised_up_to := applied_positions(summary).get(source)) is not None:
             expired = expired.where(F.col("id") > summarised_up_to)

@@ -32,7 +32,8 @@ def rederive_days(log: DataFrame, time_zone: str) -> DataFrame:
 def ignoring_case(rows: DataFrame) -> DataFrame:
     """Make all text compare, group and sort without regard to case, as many databases do.
 
-    A report on the result shows one of the spellings of each value.
+    This is for the standard reports, which then show one of the spellings of each value. Other
+    reports spread their work by hashes of the exact text.
     """
     text = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: F.collate(name, "UTF8_LCASE") for name in text})

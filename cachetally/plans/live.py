@@ -17,6 +17,7 @@ from cachetally.plans.standard import (
     REQUESTS_BY_DAY_SQL,
 )
 from cachetally.plans.upkeep import ROTATE_ON_COMMAND_SQL
+from cachetally.reports.standard import BUSY_BYTES, BUSY_REQUESTS
 from cachetally.schema import LOG, REQUEST_COLUMNS, SUMMARY, SUMMARY_KEY
 from cachetally.sources.datasets import access_log, proxy_settings, raw_lines
 from cachetally.sources.totals import merge_loose_rows
@@ -125,11 +126,17 @@ STREAM_HIT_RATIOS_BY_DAY_SQL = f"""
 """
 
 
-def stream_busy_domains(spark: SparkSession, folder: str) -> DataFrame:
+def stream_busy_domains(
+    spark: SparkSession,
+    folder: str,
+    busy_requests: int = BUSY_REQUESTS,
+    busy_bytes: int = BUSY_BYTES,
+) -> DataFrame:
     """Keep a live list of the domains that exceed the daily request or traffic threshold."""
     report = scratch_warehouse(spark).table("busy_domains")
     log = access_log(spark, folder).select("id", "date_day", "request_url", "reply_size")
-    replay(log, "id", reports.start_busy_domains, report)
+    job = partial(reports.start_busy_domains, busy_requests=busy_requests, busy_bytes=busy_bytes)
+    replay(log, "id", job, report)
     return report.read().selectExpr("date_day", "* EXCEPT (date_day)")
 
 

@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cachetally.jobs.publishing import publish_standard_reports, row_counts
 from cachetally.plans import standard
-from cachetally.reports.standard import standard_reports
+from cachetally.reports.standard import BUSY_BYTES, BUSY_REQUESTS, standard_reports
 from cachetally.sources.datasets import access_log, daily_summary
 from cachetally.sources.warehouse import scratch_warehouse
 
 
-def publish_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+def publish_all_reports(
+    spark: SparkSession,
+    folder: str,
+    busy_requests: int = BUSY_REQUESTS,
+    busy_bytes: int = BUSY_BYTES,
+) -> DataFrame:
     """Publish all 27 reports from one state of the log, and count the rows of each."""
-    return row_counts(publish_standard_reports(access_log(spark, folder), scratch_warehouse(spark)))
+    log, warehouse = access_log(spark, folder), scratch_warehouse(spark)
+    return row_counts(
+        publish_standard_reports(log, warehouse, busy_requests=busy_requests, busy_bytes=busy_bytes)
+    )
 
 
 PUBLISH_ALL_REPORTS_SQL = " UNION ALL ".join(

@@ -242,9 +242,11 @@ HIGHEST_TRAFFIC_DOMAINS_SQL = f"""
 """
 
 
-def most_requested_domains_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's domains with more than 100 requests."""
-    return standard.most_requested_domains_by_day(access_log(spark, folder))
+def most_requested_domains_by_day(
+    spark: SparkSession, folder: str, more_than: int = standard.BUSY_REQUESTS
+) -> DataFrame:
+    """Each day's domains with more than `more_than` requests."""
+    return standard.most_requested_domains_by_day(access_log(spark, folder), more_than)
 
 
 MOST_REQUESTED_DOMAINS_BY_DAY_SQL = (
@@ -252,9 +254,11 @@ MOST_REQUESTED_DOMAINS_BY_DAY_SQL = (
 )
 
 
-def highest_traffic_domains_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's domains with more than 5,000,000 bytes of traffic."""
-    return standard.highest_traffic_domains_by_day(access_log(spark, folder))
+def highest_traffic_domains_by_day(
+    spark: SparkSession, folder: str, more_than: int = standard.BUSY_BYTES
+) -> DataFrame:
+    """Each day's domains with more than `more_than` bytes of traffic."""
+    return standard.highest_traffic_domains_by_day(access_log(spark, folder), more_than)
 
 
 HIGHEST_TRAFFIC_DOMAINS_BY_DAY_SQL = (

@@ -59,23 +59,31 @@ def covers_purged_rows(name: str) -> bool:
     return name in _ADDITIVE_REPORTS
 
 
-def run_report(name: str, log: DataFrame, summary: DataFrame | None = None) -> DataFrame:
-    """The report on the log and, where it can use one, on the summary of the log's purged rows."""
+def run_report(
+    name: str, log: DataFrame, summary: DataFrame | None = None, **thresholds: int
+) -> DataFrame:
+    """The report on the log and, where it can use one, on the summary of the log's purged rows.
+
+    `thresholds` are the `busy_requests` and `busy_bytes` of the daily lists of domains.
+    """
     if name in _COMPARISONS:
         return _COMPARISONS[name](log, log.limit(0) if summary is None else summary)
     if name in _DETAIL_REPORTS:
         return _DETAIL_REPORTS[name](log)
-    return _ADDITIVE_REPORTS[name](log if summary is None else full_history(log, summary))
+    report = (_ADDITIVE_REPORTS | standard.additive_reports(**thresholds))[name]
+    return report(log if summary is None else full_history(log, summary))
 
 
-def register_views(log: DataFrame, summary: DataFrame | None = None) -> list[str]:
+def register_views(
+    log: DataFrame, summary: DataFrame | None = None, **thresholds: int
+) -> list[str]:
     """Make the 27 standard reports temporary views, which are computed whenever SQL reads them.
 
     A report `x_raw` also answers to `_x`, its usual name in a relational copy of the log.
     """
     names = list(standard.standard_reports())
     for name in names:
-        report = run_report(name, log, summary)
+        report = run_report(name, log, summary, **thresholds)
         report.createOrReplaceTempView(name)
         if name.endswith("_raw"):
             report.createOrReplaceTempView(f"_{name.removesuffix('_raw')}")

@@ -162,9 +162,10 @@ def standard_reports() -> dict[str, Report]:
     return {"last_100_queries": last_queries, **additive_reports()}
 
 
-def additive_reports() -> dict[str, Report]:
-    """The 26 reports that need no detail, by name."""
-    return {name: run for family in reports_by_grain().values() for name, run in family.items()}
+def additive_reports(**thresholds: int) -> dict[str, Report]:
+    """The 26 reports that need no detail, by name. `thresholds` go to `reports_by_grain`."""
+    families = reports_by_grain(**thresholds).values()
+    return {name: report for family in families for name, report in family.items()}
 
 
 def reports_by_grain(

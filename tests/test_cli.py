@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 
 from cachetally.cli import main
-from cachetally.cli.upkeep import day_or_age
+from cachetally.cli.arguments import day_or_age
 from cachetally.schema import LOG, PROXY_SETTINGS
 from cachetally.sources.warehouse import Warehouse
 from tests.building import DAY, START, feed, line, log_rows, march, request, stock_line
@@ -36,7 +36,9 @@ def test_reports_stay_the_same_when_the_log_is_rotated(spark, run, warehouse, tm
     lines = feed(spark, line(request_status="TCP_HIT"), line(), line(START + DAY))
     lines.write.parquet(f"{tmp_path}/lines")
     run("ingest ~/lines --report overview")
-    run("rollup")
+    run("rollup --last-day 2024-03-01")
+    assert warehouse.table("daily_rollup").days() == ["2024-03-01"]
+    run("rollup --first-day 2024-03-02")
     run("sketch")
     run("compact")
     run("rotate --cutoff 2024-03-02")
@@ -64,6 +66,17 @@ def test_reports_stay_the_same_when_the_log_is_rotated(spark, run, warehouse, tm
     assert "|2024-03-02|0|1|0.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_reports_take_thresholds_and_can_ignore_case(spark, run, tmp_path, capsys):
+    old = log_rows(spark, request(1), request(2, request_url="A.example"))
+    old.write.parquet(f"{tmp_path}/old")
+    run("convert ~/old")
+    for case, listed in {"": False, "--ignore-case": True}.items():
+        run(f"report most_requested_domains_by_day --busy-requests 1 {case}")
+        assert (".example" in capsys.readouterr().out) == listed
+    with pytest.raises(SystemExit, match="standard reports"):
+        run("report client_sessions --ignore-case")
+
+
 def test_text_files_are_loaded_recovered_and_backfilled(run, warehouse, tmp_path):
     challenge = line(request_status="TCP_DENIED", http_status_code="407")
     for folder, lines in {

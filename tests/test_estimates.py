@@ -8,6 +8,7 @@ from cachetally.reports import estimates
 from cachetally.schema import ADDRESS
 from cachetally.scratch import materialise
 from cachetally.sources.datasets import access_log
+from tests.building import log_rows, march, request
 from tests.comparing import assert_same_rows
 
 
@@ -73,6 +74,12 @@ def test_heavy_domains_are_all_listed_and_light_ones_never(rows):
         assert requests == total
 
 
+def test_the_empty_text_is_a_value_and_null_is_none(spark):
+    rows = log_rows(spark, request(1, request_url="", username=""), request(2, request_url=None))
+    assert_same_rows(estimates.approx_heavy_domains(rows), [("", 1, 1)])
+    assert_same_rows(estimates.approx_clients_by_day(rows), [(march(1), 2, 1, 2, 1)])
+
+
 def test_percentiles_occur_in_the_data_and_are_within_a_percent_of_their_rank(rows):
     measured = ["response_time", "reply_size"]
     complete = rows.dropna(subset=["request_url", *measured])

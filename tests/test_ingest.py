@@ -1,6 +1,8 @@
 """Batch loads: ids, quarantine, checks of the target, and repeats. Damaged lines are made up."""
 
 import logging
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +82,18 @@ def test_a_target_may_have_extra_columns_and_rows_from_elsewhere(spark, log):
     )
 
 
+def test_a_load_sees_newly_inserted_ids_without_opening_old_files(spark, log):
+    ingest_lines(feed(spark, line()), log)
+    # The old file is ruined on purpose, so that opening it would fail.
+    old_file = Path(log.files().first().path.removeprefix("file:"))
+    old_file.write_text("no longer Parquet")
+    os.utime(old_file, (START, START))
+    log.append(log_rows(spark, request(50, START + DAY)))
+
+    ingest_lines(feed(spark, line(START + DAY), first_id=2), log)
+    assert_same_rows(log.read().where("date_day = '2024-03-02'").select("id"), [(50,), (51,)])
+
+
 def test_nothing_is_written_if_the_target_lacks_a_column(spark, log):
     log_rows(spark, request(1)).drop("mime_type").write.saveAsTable(log.full_name)
     with pytest.raises(MissingColumnsError, match="mime_type"):

@@ -1,5 +1,7 @@
 """Rotation, compaction, refreshing and publishing lose and double nothing, even across a stop."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -16,7 +18,7 @@ from cachetally.reports.standard import standard_reports
 from cachetally.schema import LOG, MissingColumnsError
 from tests.building import DAY, START, feed, line, log_rows, march, request
 from tests.comparing import assert_same_rows
-from tests.stopping import check_every_stop
+from tests.stopping import Stopped, check_every_stop
 
 
 def _three_days(spark, first_id=1):
@@ -48,7 +50,8 @@ def test_a_rotation_can_be_repeated_after_any_stop(spark):
 def test_a_row_that_arrives_during_a_stopped_rotation_is_counted_once(spark, warehouse, log):
     summary = warehouse.table("summary")
     copy_log(_three_days(spark), log)
-    assert warehouse.stops(lambda: rotate(log, summary, march(2)), after_changes=5)
+    with patch.object(log, "drop_days", side_effect=Stopped), pytest.raises(Stopped):
+        rotate(log, summary, march(2))
     assert (summary.read().count(), log.read().count()) == (1, 4)
     with pytest.raises(RuntimeError, match="a job is changing"):
         read_log_and_summary(log, summary)
@@ -65,6 +68,8 @@ def test_late_rows_join_their_rotated_day_and_ids_are_never_reused(spark, wareho
     assert log.read().first().id == 6
     rotate(log, summary, march(2))
     assert_same_rows(summary.read().select("date_day", "n"), [(march(1), 2)])
+    with pytest.raises(ValueError, match="only record of purged rows"):
+        write_rollup(log_rows(spark, request(7)), summary)
 
 
 def test_upkeep_of_a_misspelt_table_fails_instead_of_creating_it(warehouse, log):
