@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.operators.joins import with_group_totals
-from cachetally.scratch import materialise
+from cachetally.scratch import cached, materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,10 +22,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     edges = materialise(edges.where("node != neighbour").distinct())
     while not _are_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)))
+        edges = _measured_copy(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("neighbour", "component")
 
 
+def _measured_copy(edges: DataFrame) -> DataFrame:
+    """Cut the lineage, and replace Spark's estimate of the size by the true one.
+
+    A checkpoint inherits the estimate and every self-join squares it. After a dozen iterations it
+    would have millions of digits, and planning would stall on the arithmetic.
+    """
+    with cached(edges):
+        edges.count()
+        return materialise(edges)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 

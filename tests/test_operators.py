@@ -96,3 +96,8 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
         connected_components(frame(spark, links + links, "a int, b int")),
         [(node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part)],
     )
+
+
+def test_a_chain_that_takes_many_iterations(spark):
+    chain = spark.range(50_000).selectExpr("id", "id + 1 AS next")
+    assert_same_rows(connected_components(chain).groupBy("component").count(), [(0, 50_000)])
