@@ -44,6 +44,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, as a compressed table from which single columns can be read."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a `with` block."""
