@@ -65,16 +65,20 @@ def look_up(
     key: Sequence[str],
     *,
     spread_by: str,
+    how: str = "inner",
     max_broadcast_bytes: int = _MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join `rows` to a `table` with one row per key: by broadcast if it is small, else salted."""
+    """Join `rows` to a `table` with one row per key: by broadcast if it is small, else salted.
+
+    `how` may be any kind of join that leaves out the unmatched rows of `table`.
+    """
     table = materialise(table)
     if _size_in_bytes(table) <= max_broadcast_bytes:
-        return join_matching_nulls(rows, F.broadcast(table), key)
+        return join_matching_nulls(rows, F.broadcast(table), key, how)
     hot = hot_keys(rows, key)
     rows = with_salts(rows, hot).withColumn("salt", one_salt(spread_by))
     table = with_salts(table, hot).withColumn("salt", every_salt())
-    return join_matching_nulls(rows, table, [*key, "salt"]).drop("salts", "salt")
+    return join_matching_nulls(rows, table, [*key, "salt"], how).drop("salts", "salt")
 
 
 def with_group_totals(
