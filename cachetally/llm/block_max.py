@@ -42,7 +42,8 @@ class BlockMaxIndex:
         np.maximum.at(self._maxima, (blocks, vectors.terms), vectors.weights)
         lists = blocks * dimensions + vectors.terms
         order = np.argsort(lists, kind="stable")
-        self._lists, self._places, self._weights = lists[order], places[order], vectors.weights[order]
+        self._lists, self._places = lists[order], places[order]
+        self._weights = vectors.weights[order]
 
     def search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's `k` best vectors and their scores, by falling score and then by number.

@@ -34,7 +34,7 @@ class Network:
             (classes + 1, classes, hidden + 1),
         ]
         ends = np.cumsum([prod(shape) for shape in shapes])
-        self.values = np.zeros(ends[-1], np.float32) if values is None else np.float32(values).copy()
+        self.values = np.array(np.zeros(ends[-1]) if values is None else values, np.float32)
         parts = map(np.reshape, np.split(self.values, ends[:-1]), shapes)
         self.embedding, self.inward, self.bias, self.recurrent, self.outward = parts
 
@@ -61,7 +61,8 @@ class Network:
         """
         order = np.argsort(-np.diff(offsets), kind="stable")
         starts, lengths = offsets[order], np.diff(offsets)[order]
-        inputs = np.append(np.array(END, units.dtype), units)
+        inputs = np.roll(units, 1)
+        inputs[starts] = END
         totals, state = np.zeros(len(order)), np.zeros((self.hidden, len(order)), np.float32)
         done = 0
         while lanes := np.count_nonzero(lengths > done):
@@ -95,7 +96,9 @@ class Trainer:
         lanes = int(np.clip(len(units) // (self._window * _MIN_UPDATES), 1, _MAX_LANES))
         padded = np.pad(units, (1, -len(units) % lanes), constant_values=END)
         counted = np.arange(len(padded) - 1) < len(units)
-        columns = [values.reshape(lanes, -1).T.copy() for values in (padded[:-1], padded[1:], counted)]
+        columns = [
+            values.reshape(lanes, -1).T.copy() for values in (padded[:-1], padded[1:], counted)
+        ]
         state = np.zeros((self.network.hidden, lanes), np.float32)
         for start in range(0, len(columns[0]), self._window):
             inputs, targets, counted = (values[start : start + self._window] for values in columns)
@@ -115,7 +118,9 @@ class Trainer:
 class _Window:
     """The forward pass over some steps, with all that the backward pass needs."""
 
-    def __init__(self, network: Network, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray):
+    def __init__(
+        self, network: Network, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    ):
         self._network, self._inputs = network, inputs
         self._recur(state)
         self._predict(targets.ravel())

@@ -53,7 +53,9 @@ class _Lexicon:
         own_units = min(len(self.tokens), int(self.unit_count * (1 - _SHARED_UNITS)))
         spelled = Strings.of(tokens, b"  ")
         data, starts = np.frombuffer(spelled.data, np.uint8), spelled.offsets[:-1]
-        first, second, last = np.uint64([data[starts], data[starts + 1], data[spelled.offsets[1:] - 3]])
+        first, second, last = np.uint64(
+            [data[starts], data[starts + 1], data[spelled.offsets[1:] - 3]]
+        )
         ending = np.where(last < ord("a"), last, 0)
         shape = scramble(first << 16 | second << 8 | ending) % (self.unit_count - own_units)
         units = np.where(positions < own_units, positions, own_units + shape.astype(np.int64))
@@ -106,7 +108,9 @@ def train_language_model(
     for share, rate in schedule:
         dealt = texts.where((lot >= start) & (lot < start + share)).select("text")
         train = partial(_train_copy, lexicon, network, rate, window)
-        sums = _sum_arrays(map_slices(dealt, train, "values array<double>"), len(network.values) + 1)
+        sums = _sum_arrays(
+            map_slices(dealt, train, "values array<double>"), len(network.values) + 1
+        )
         network = Network(hidden, classes, sums[1:] / sums[0]) if sums[0] else network
         start += share
     return LanguageModel(counts, int(tokens.sum()), int(distinct.sum()), lexicon, masses, network)
@@ -180,7 +184,11 @@ def _count_units(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _train_copy(
-    lexicon: Broadcast, network: Network, rate: float, window: int, batches: Iterator[pa.RecordBatch]
+    lexicon: Broadcast,
+    network: Network,
+    rate: float,
+    window: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     """The number of tokens learned, followed by the weights times that number."""
     trainer, token_count = Trainer(network, rate, window), 0

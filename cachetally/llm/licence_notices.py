@@ -50,7 +50,9 @@ PASSAGES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "proprietary": (
         "All rights reserved.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
@@ -77,14 +79,16 @@ FRAMES = (
     "Copyright 2020 the authors. Use of this source code is governed by the {}.",
 )
 
-# Made-up licences that belong to no family, and prose that only sounds like a notice.
+# Licences of no family, in which this word stands for any name, and prose that only sounds like a
+# notice.
+ANY_NAME = "anyname"
 OTHER_NAMES = (
-    "Example License",
-    "Example Public License, Version 2.0",
-    "Example Community License 4.0",
-    "General Site License, version 3",
-    "same license",
-    "SPDX-License-Identifier: Example-1.0",
+    f"{ANY_NAME} License",
+    f"{ANY_NAME} Public License, Version 2.0",
+    f"{ANY_NAME} License 4.0",
+    f"{ANY_NAME} General License, version 3",
+    f"{ANY_NAME}-style license",
+    f"SPDX-License-Identifier: {ANY_NAME}-1.0",
 )
 LOOKALIKES = (
     "She studied at MIT and got her driving license there.",

@@ -66,7 +66,8 @@ def fit_licence_model(
     ]
     families, random = [UNKNOWN, *families], Random(0)
     examples = _notice_examples(random)
-    vocabulary = sorted({gram for words, _ in examples for gram in _features(words)})
+    grams = {gram for words, _ in examples for gram in _features(words)}
+    vocabulary = sorted(gram for gram in grams if notices.ANY_NAME not in gram)
     examples += [(random.choice(prose) + words, family) for words, family in examples if prose]
     examples += [(words, UNKNOWN) for words in [[], *prose]]
     random.shuffle(examples)
@@ -77,7 +78,9 @@ def fit_licence_model(
         features[row, [columns[gram] for gram in _features(words) & columns.keys()]] = 1
     labels = np.eye(len(families))[[families.index(family) for _, family in examples]]
     held_out = int(_HELD_OUT_SHARE * len(examples))
-    weights, intercepts = fit_logistic(features[held_out:], labels[held_out:], l1=penalty, steps=400)
+    weights, intercepts = fit_logistic(
+        features[held_out:], labels[held_out:], l1=penalty, steps=400
+    )
     scale, shift = _calibration(features[:held_out] @ weights + intercepts, labels[:held_out])
     weights = (scale * weights).round(3).tolist()
     used = {gram: row for gram, row in zip(vocabulary, weights, strict=True) if any(row)}
@@ -109,18 +112,26 @@ def classify_paragraphs(
     grams = F.array_distinct(F.concat("words", "bigrams"))
     found = F.array_compact(F.transform(grams, lambda gram: _weights_of(model, gram)))
     likeliest = F.array_position("odds", 1.0).cast("int") - 1
-    templates = F.try_element_at(_literal(model.templates, "map<string,array<array<string>>>"), "family")
+    templates = F.try_element_at(
+        _literal(model.templates, "map<string,array<array<string>>>"), "family"
+    )
     return (
         paragraphs.withColumn("words", _words_of(F.col("paragraph")))
         .withColumn("bigrams", F.when(has_cue, _bigrams_of(F.col("words"))))
         .withColumn("weights", F.when(F.isnotnull("bigrams"), found))
-        .withColumn("logits", F.coalesce(F.aggregate("weights", intercepts, add_weights), intercepts))
-        .withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
+        .withColumn(
+            "logits", F.coalesce(F.aggregate("weights", intercepts, add_weights), intercepts)
+        )
+        .withColumn(
+            "odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
+        )
         .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
         .withColumn("class", F.when(1 / F.col("total") >= min_probability, likeliest).otherwise(0))
         .withColumn("family", F.get(F.lit(model.families), "class"))
         .withColumn("probability", F.get("odds", "class") / F.col("total"))
-        .withColumn("overlap", F.coalesce(F.array_max(F.transform(templates, shared_part)), F.lit(0.0)))
+        .withColumn(
+            "overlap", F.coalesce(F.array_max(F.transform(templates, shared_part)), F.lit(0.0))
+        )
         .select("doc_id", "number", "paragraph", "family", "probability", "overlap")
         .withColumn("confirmed", (F.col("family") != UNKNOWN) & (F.col("overlap") >= min_overlap))
     )
@@ -188,7 +199,9 @@ def _weights_of(model: LicenceModel, gram: Column) -> Column:
     for known, weights in model.weights.items():
         buckets[crc32(known.encode()) % _BUCKETS][known] = weights
     bucket = (F.crc32(gram) % _BUCKETS).cast("int")
-    return F.try_element_at(F.get(_literal(buckets, "array<map<string,array<double>>>"), bucket), gram)
+    return F.try_element_at(
+        F.get(_literal(buckets, "array<map<string,array<double>>>"), bucket), gram
+    )
 
 
 def _literal(value: list | dict, kind: str) -> Column:
@@ -197,7 +210,9 @@ def _literal(value: list | dict, kind: str) -> Column:
 
 def _sample_paragraphs(docs: DataFrame, count: int) -> list[str]:
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(count)
-    chosen = docs.join(F.broadcast(ids), "doc_id", "semi").select("doc_id", _paragraphs().alias("all"))
+    chosen = docs.join(F.broadcast(ids), "doc_id", "semi").select(
+        "doc_id", _paragraphs().alias("all")
+    )
     paragraphs = chosen.selectExpr("get(all, int(pmod(hash(doc_id), size(all)))) AS paragraph")
     short = paragraphs.where(F.length("paragraph") <= _MAX_EXAMPLE_CHARACTERS)
     return [row.paragraph for row in short.orderBy("paragraph").take(count)]

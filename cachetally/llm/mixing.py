@@ -139,7 +139,8 @@ def _words_per_weight(sources: DataFrame, share: float, most: Column) -> float:
     while True:
         is_full = most < level * F.col("weight")
         left = share * F.sum("source_size") - F.sum(F.when(is_full, most).otherwise(0))
-        (raised,) = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(left, open_weight)).first()
         if raised is None or raised <= level:
             return level
         level = raised

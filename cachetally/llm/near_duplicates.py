@@ -42,7 +42,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _members(keyed: DataFrame) -> DataFrame:
-    return materialise(keyed.select("doc_id", "node", F.length(text_bytes("row.text")).alias("size")))
+    return materialise(
+        keyed.select("doc_id", "node", F.length(text_bytes("row.text")).alias("size"))
+    )
 
 
 def _classes(
@@ -51,7 +53,9 @@ def _classes(
     """For each text that isn't alone: `class_id`, `class_size`, and whether the class keeps it."""
     texts = materialise(
         members.groupBy("node").agg(
-            F.expr("min(doc_id) AS class_id"), F.expr("count(*) AS copies"), F.expr("max(size) AS size")
+            F.min("doc_id").alias("class_id"),
+            F.count("*").alias("copies"),
+            F.max("size").alias("size"),
         )
     )
     text_count, byte_count = texts.selectExpr("count(*)", "coalesce(sum(size), 0)").first()

@@ -101,7 +101,9 @@ class _BinsByRoom:
             self._most[node] = max(self._most[2 * node], self._most[2 * node + 1])
 
 
-def _pack_pools(shared: Broadcast, length: int, pools: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _pack_pools(
+    shared: Broadcast, length: int, pools: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     tokeniser: Tokeniser = shared.value
     counting = np.arange(length, dtype="<u2" if length <= 2**16 else "<u4")
     for pool in pools:

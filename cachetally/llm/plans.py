@@ -38,7 +38,9 @@ def _held_out(folds: int, fold: int) -> Column:
 
 
 def _training_labels(spark: SparkSession, folder: str, name: str, held_out: Column) -> DataFrame:
-    return read_table(spark, folder, "labels").where(~held_out).selectExpr("doc_id", f"{name} AS label")
+    return read_table(spark, folder, "labels").where(~held_out).selectExpr(
+        "doc_id", f"{name} AS label"
+    )
 
 
 def _predicted() -> Column:
@@ -108,11 +110,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# DuckDB has no CRC-32, so it is computed bit by bit, with the reflected polynomial 0xEDB88320.
+_ID_CHECKSUM_SQL = """xor(4294967295, list_reduce(
+    flatten([[ascii(c) >> n & 1 FOR n IN range(8)] FOR c IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, bit: xor(crc >> 1, 3988292384 * (xor(crc, bit) & 1)), 4294967295))"""
 UNIGRAM_SCORES_SQL = f"""
 WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+    SELECT doc_id, held_out,
         unnest(list_append(regexp_extract_all({_LOWER_CASE_SQL}, {_WORD_SQL}), '')) AS token
-    FROM documents),
+    FROM (SELECT *, {_ID_CHECKSUM_SQL} % 7 = 2 AS held_out FROM documents)),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
@@ -125,8 +131,12 @@ GROUP BY ALL
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good, by rules learned from two thirds of the labels."""
     docs, held_out = read_table(spark, folder), _held_out(3, 1)
-    model = rule_ensemble.fit_rule_ensemble(docs, _training_labels(spark, folder, "quality", held_out))
-    return rule_ensemble.score_quality(docs, model).select("doc_id", held_out, "score", _predicted())
+    model = rule_ensemble.fit_rule_ensemble(
+        docs, _training_labels(spark, folder, "quality", held_out)
+    )
+    return rule_ensemble.score_quality(docs, model).select(
+        "doc_id", held_out, "score", _predicted()
+    )
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +156,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 _NORMAL_WORDS_SQL = rf"regexp_extract_all({_LOWER_CASE_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 BENCHMARK_OVERLAP_SQL = f"""
 WITH docs AS (SELECT doc_id, {_NORMAL_WORDS_SQL} AS words FROM documents),
-items AS (SELECT item_id, {_NORMAL_WORDS_SQL} AS words, least(len(words), 10) AS width FROM benchmark),
+items AS (
+    SELECT item_id, {_NORMAL_WORDS_SQL} AS words, least(len(words), 10) AS width FROM benchmark),
 windows AS (
     SELECT item_id, width,
         unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
@@ -170,7 +181,8 @@ GROUP BY ALL
 def line_cleaning_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are kept after their bad lines are removed, and what each of them loses."""
     cleaned = line_cleaning.clean_lines(read_table(spark, folder).select("doc_id", "text"))
-    return cleaned.withColumn("clean_bytes", F.octet_length("clean_text")).drop("text", "clean_text")
+    measured = cleaned.withColumn("clean_bytes", F.octet_length("clean_text"))
+    return measured.drop("text", "clean_text")
 
 
 BASE_COUNTS_SQL = f"""

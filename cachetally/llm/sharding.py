@@ -88,7 +88,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _with_key(rows: DataFrame) -> DataFrame:
-    order = F.coalesce("order", F.lit(-(2**63))).cast("decimal(19,0)")
+    order = F.expr(f"coalesce(CAST(`order` AS decimal(19,0)), {-(2**63) - 1})")
     return rows.withColumn("key", (order * _TIE_RANGE + F.pmod("tie", _TIE_RANGE)).cast(_KEY_TYPE))
 
 

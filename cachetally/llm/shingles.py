@@ -221,7 +221,9 @@ def _vectors(similarity: Similarity, text_count: int, answers: pa.Table) -> Colu
 
     weights = similarity.weights(postings, text_count)
     shared = np.bincount(postings["text"], weights, len(roster))
-    own_tf = roster["tf_total"] - np.bincount(postings["text"], _damped(postings["tf"]), len(roster))
+    own_tf = roster["tf_total"] - np.bincount(
+        postings["text"], _damped(postings["tf"]), len(roster)
+    )
     own = np.where(own_tf > 0.5, own_tf, 0) * similarity.idf(1, text_count)
     offsets = np.searchsorted(postings["text"], np.arange(len(roster) + 1))
     hopeful = np.flatnonzero((shared > 0) & similarity.is_reached(shared, shared + own))

@@ -9,7 +9,6 @@ sqrt(tf) * (1 + ln((N + 1) / (df + 1))).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from math import log
 
@@ -31,6 +30,9 @@ _STEM_BYTES = 6
 _LONGEST_TERM = 64
 _LENGTH_WEIGHT = 0.5
 
+# The G statistic for p = 0.001. More examples bring more terms to test, so the bar rises with them.
+_MIN_SURPRISE = 10.83
+
 # Added to each distance, so that an example equal to the text has a finite vote.
 _NEAREST_DISTANCE = 0.01
 
@@ -52,7 +54,9 @@ class TermSpace:
         offsets, terms, counts = _term_counts(self.terms, texts)
         weights = np.sqrt(counts) * np.append(self.idf, _LENGTH_WEIGHT)[terms]
         owners = owners_of(offsets)
-        return SparseVectors(offsets, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
+        return SparseVectors(
+            offsets, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+        )
 
 
 class ToxicityModel:
@@ -62,7 +66,9 @@ class ToxicityModel:
         terms, weights = (examples[name].combine_chunks() for name in ("terms", "weights"))
         offsets = offsets_of(terms.value_lengths().to_numpy())
         self.space, self._neighbours = space, neighbours
-        self.examples = SparseVectors(offsets, terms.flatten().to_numpy(), weights.flatten().to_numpy())
+        self.examples = SparseVectors(
+            offsets, terms.flatten().to_numpy(), weights.flatten().to_numpy()
+        )
         self._index = BlockMaxIndex(self.examples, len(space.terms) + 1)
         # One more entry answers for the -1 that the index gives when it runs out of neighbours.
         self._ids, self._sizes, self._toxic = (
@@ -96,7 +102,9 @@ class ToxicityModel:
             vectors.terms[start:stop].tobytes() + vectors.weights[start:stop].tobytes()
             for start, stop in pairwise(vectors.offsets.tolist())
         ]
-        _, firsts, copies = np.unique(np.array(keys, object), return_index=True, return_inverse=True)
+        _, firsts, copies = np.unique(
+            np.array(keys, object), return_index=True, return_inverse=True
+        )
         found, similarity = self._index.search(vectors.take(firsts), self._neighbours)
         return found[copies], similarity[copies]
 
@@ -148,7 +156,11 @@ def fit_toxicity_model(
     examples = (
         with_text_columns(sample, vector_lists, "terms array<bigint>, weights array<double>")
         .groupBy("terms", "weights")
-        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS size"), F.expr("sum(label) AS toxic"))
+        .agg(
+            F.expr("min(doc_id) AS doc_id"),
+            F.expr("count(*) AS size"),
+            F.expr("sum(label) AS toxic"),
+        )
         .orderBy("terms", "weights")
         .limit(max_examples)
     )
@@ -183,7 +195,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
         return pa.array([], pa.large_binary())
     distinct = sample.join(F.broadcast(chosen.select("doc_id")), "doc_id", "semi")
     surprise = sum(
-        2 * F.col(side) * F.log(F.greatest(F.col(side), F.lit(1)) / (share * F.expr("toxic + clean")))
+        2 * F.col(side) * F.log(
+            F.greatest(F.col(side), F.lit(1)) / (share * F.expr("toxic + clean"))
+        )
         for side, share in (("toxic", rate), ("clean", 1 - rate))
     )
     tallies = "term binary, toxic bigint, clean bigint"
@@ -192,7 +206,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.expr("toxic / (toxic + clean)") > rate)
-        .where((surprise >= 2 * log(count)) & (F.length("term") <= _LONGEST_TERM))
+        .where(surprise >= max(_MIN_SURPRISE, 2 * log(count)))
+        .where(F.length("term") <= _LONGEST_TERM)
         .orderBy(surprise.desc(), "term")
     )
     return pa.array([bytes(row.term) for row in telling.take(max_terms)], pa.large_binary())
