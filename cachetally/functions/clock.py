@@ -16,6 +16,9 @@ HOUR = 3600
 DAY = 86400
 UTC = "UTC"
 
+# Stored times beyond this one, in the year 9892, are damage and belong to no day.
+LATEST_TIME = 250_000_000_000
+
 # IANA zones that the JVM knows only under another name.
 _JVM_ZONE_NAMES = {"Factory": UTC, "ROC": "Asia/Taipei"}
 

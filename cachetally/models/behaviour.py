@@ -55,18 +55,21 @@ def cluster_clients(log: DataFrame, clusters: int = 4, seed: int = 0) -> DataFra
 def unusual_client_days(
     rows: DataFrame, min_score: float = 4.0, history_days: int = 56, min_active_days: int = 7
 ) -> DataFrame:
-    """Days on which an address had far more requests, traffic, denials or domains than is usual.
+    """Days on which an address had far more, or far fewer, requests, bytes, denials or domains.
 
     Usual means the address's own active days within the `history_days` before, of which there
     must be `min_active_days`. Amounts vary by factors, so they are compared on a log scale. The
-    `score` is the greatest excess of any measure in standard deviations; `measure` names it, and
-    `usual` is its typical value. A day is scored only against earlier days, so later days never
-    change its score.
+    `score` is the greatest departure of any measure in standard deviations, negative for a fall;
+    `measure` names it, and `usual` is its typical value. A day is scored only against earlier
+    days, so later days never change its score.
+
+    An address that falls silent after `min_active_days` active days in a row is scored, with
+    zeros, on its first silent day, provided that others were active then.
 
     `flagged_percent` is the share of that day's scored addresses that stand out. A high one points
     to a cause that many share, such as a software update, and not to a single machine.
     """
-    days = (
+    active = materialise(
         weighted(rows)
         .where(f"date_day IS NOT NULL AND {ADDRESS} IS NOT NULL")
         .groupBy("date_day", ADDRESS)
@@ -77,28 +80,45 @@ def unusual_client_days(
             F.count_distinct("request_url").alias("domains"),
         )
     )
+    days = active.unionByName(_first_silent_days(active, min_active_days))
+    is_active = F.col("total_requests") > 0
     history = (
         Window.partitionBy(ADDRESS).orderBy(F.unix_date("date_day")).rangeBetween(-history_days, -1)
     )
-    excesses = []
+    departures = []
     for measure, noise in _NOISE_LEVELS.items():
         level = F.expr(f"ln(greatest(double({measure}), 0) + {noise})")
-        mean = F.avg(level).over(history)
-        spread = F.greatest(F.stddev(level).over(history), F.lit(_MIN_SPREAD))
-        excesses.append(
+        mean = F.avg(F.when(is_active, level)).over(history)
+        spread = F.greatest(F.stddev(F.when(is_active, level)).over(history), F.lit(_MIN_SPREAD))
+        departures.append(
             F.struct(
+                F.abs((level - mean) / spread).alias("size"),
                 ((level - mean) / spread).alias("score"),
                 F.lit(measure).alias("measure"),
                 (F.exp(mean) - noise).alias("usual"),
             )
         )
     scored = materialise(
-        days.withColumns({"active_days": F.count("*").over(history), "top": F.greatest(*excesses)})
+        days.withColumn("active_days", F.count_if(is_active).over(history))
+        .withColumn("top", F.greatest(*departures))
         .where(F.col("active_days") >= min_active_days)
         .select(*days.columns, "active_days", "top.measure", "top.usual", "top.score")
     )
-    stands_out = F.col("score") >= min_score
+    stands_out = F.abs("score") >= min_score
     share = percent(F.count_if(stands_out), F.count("*")).alias("flagged_percent")
     # One row per calendar day is broadcast, whatever the size of the log.
     shares = F.broadcast(scored.groupBy("date_day").agg(share))
     return scored.where(stands_out).join(shares, "date_day")
+
+
+def _first_silent_days(active: DataFrame, days_in_a_row: int) -> DataFrame:
+    timeline = Window.partitionBy(ADDRESS).orderBy(F.unix_date("date_day"))
+    run = F.count("*").over(timeline.rangeBetween(1 - days_in_a_row, 0))
+    is_last = F.count("*").over(timeline.rangeBetween(1, 1)) == 0
+    zeros = [F.lit(0).alias(measure) for measure in _NOISE_LEVELS]
+    return (
+        active.withColumn("ends_a_run", (run == days_in_a_row) & is_last)
+        .where("ends_a_run")
+        .select(F.date_add("date_day", 1).alias("date_day"), ADDRESS, *zeros)
+        .join(F.broadcast(active.select("date_day").distinct()), "date_day", "semi")
+    )

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cachetally.functions.clock import day_and_time, period
+from cachetally.functions.clock import LATEST_TIME, day_and_time, period
 from cachetally.functions.status import is_auth_challenge
 from cachetally.functions.text import domain_of_url
 
-# Stored times beyond this one, in the year 9892, are damage and belong to no day.
-_LATEST_DATABLE_TIME = 250_000_000_000
-
 
 def drop_auth_challenges(log: DataFrame) -> DataFrame:
     """Remove the denied-407 rows that every sign-in handshake adds to the log."""
@@ -23,7 +20,7 @@ def reduce_urls(log: DataFrame) -> DataFrame:
 
 def rederive_days(log: DataFrame, time_zone: str) -> DataFrame:
     """Recompute `date_day` and `date_time` in a zone, and add whether the day changed."""
-    seconds = F.when(F.col("time_since_epoch").between(0, _LATEST_DATABLE_TIME), period(1))
+    seconds = F.when(F.col("time_since_epoch").between(0, LATEST_TIME), period(1))
     local = day_and_time(seconds, time_zone)
     changed = ~local["date_day"].eqNullSafe(F.col("date_day"))
     return log.withColumns({**local, "day_changed": changed})

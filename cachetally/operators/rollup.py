@@ -1,11 +1,12 @@
 """One shape for detail and summary rows, so that a report can run on either or both."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cachetally.schema import SUMMARY, SUMMARY_KEY
+from cachetally.session import shuffle_partitions
 
 
 def weighted(rows: DataFrame) -> DataFrame:
@@ -30,3 +31,34 @@ def summarise(rows: DataFrame, key: Sequence[str] = SUMMARY_KEY) -> DataFrame:
 def full_history(log: DataFrame, summary: DataFrame) -> DataFrame:
     """Every request that is known, whether still in the log or only in its summary."""
     return weighted(log).select(SUMMARY.names).unionByName(summary.select(SUMMARY.names))
+
+
+def with_subtotals(
+    rows: DataFrame, parent: str, child: str, measures: Mapping[str, Column]
+) -> DataFrame:
+    """The aggregate `measures` per `parent` and `child`, and with `is_total` per `parent` alone.
+
+    `rows` is read once. Unlike with grouping sets, a later filter on `parent` reaches the scan.
+    """
+    levels = rows.withColumn("is_total", F.explode(F.array(F.lit(False), F.lit(True))))
+    own = F.when(~F.col("is_total"), F.col(child)).alias(child)
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return levels.groupBy(parent, "is_total", own).agg(*named)
+
+
+def beside_day_totals(rows: DataFrame, child: str, measures: Mapping[str, Column]) -> DataFrame:
+    """The aggregate `measures` per day and `child`, and as `day_<name>` those of the whole day.
+
+    A day's totals are copied to each of its salts, so no task has to hold the day.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salt = F.expr(f"IF(is_total, sequence(0, {salts - 1}), array(pmod(hash({child}), {salts})))")
+    with_salt = Window.partitionBy("date_day", "salt")
+    of_day = {f"day_{name}": F.max(F.when(F.col("is_total"), F.col(name))) for name in measures}
+    return (
+        with_subtotals(rows, "date_day", child, measures)
+        .withColumn("salt", F.explode(salt))
+        .withColumns({name: total.over(with_salt) for name, total in of_day.items()})
+        .where("NOT is_total")
+        .drop("is_total", "salt")
+    )

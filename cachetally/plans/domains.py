@@ -100,3 +100,31 @@ DOMAIN_REQUEST_SPIKES_SQL = f"""
         FROM days d WHERE num_requests > 100)
     WHERE 7 * num_requests::HUGEINT > 5 * prior_requests::HUGEINT
 """
+
+
+def explain_hit_ratio_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which domains made a day's hit ratio differ from that of a week before, and how."""
+    return domains.explain_hit_ratio_changes(access_log(spark, folder))
+
+
+EXPLAIN_HIT_RATIO_CHANGES_SQL = """
+    WITH domains AS (
+        SELECT date_day, request_url, n, hits / n AS rate, n / sum(n) OVER of_day AS weight,
+            sum(hits) OVER of_day / sum(n) OVER of_day AS overall
+        FROM (
+            SELECT date_day, request_url, count(*) AS n,
+                count(*) FILTER (ends_with(request_status, 'HIT')) AS hits
+            FROM access_log WHERE date_day IS NOT NULL GROUP BY ALL)
+        WINDOW of_day AS (PARTITION BY date_day)),
+    earlier AS (SELECT * REPLACE (date_day + 7 AS date_day) FROM domains),
+    days AS (SELECT DISTINCT date_day, overall FROM earlier SEMI JOIN domains USING (date_day))
+    SELECT days.date_day, coalesce(new.request_url, old.request_url) AS request_url,
+        coalesce(new.n, 0) AS num_requests, coalesce(old.n, 0) AS prior_requests,
+        coalesce(100 * new.weight * (new.rate - old.rate), 0) AS caching_effect,
+        100 * (coalesce(new.weight, 0) - coalesce(old.weight, 0))
+            * (coalesce(old.rate, new.rate) - days.overall) AS mix_effect
+    FROM domains new
+    FULL JOIN earlier old
+        ON old.date_day = new.date_day AND old.request_url IS NOT DISTINCT FROM new.request_url
+    JOIN days ON days.date_day = coalesce(new.date_day, old.date_day)
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cachetally.plans.shared_sql import HISTORY_SQL, OUTCOME_SQL
-from cachetally.reports import load, standard
+from cachetally.reports import bandwidth, load, standard
 from cachetally.sources.datasets import access_log, history
 
 
@@ -82,7 +82,7 @@ FETCH_ROUTES_BY_DAY_SQL = """
         count(*) FILTER (http_status_code GLOB '5[0-9][0-9]') AS server_errors,
         count(*) FILTER (timed_out) AS peer_timeouts
     FROM (SELECT *, starts_with(hier_status, 'TIMEOUT_') AS timed_out FROM access_log)
-    WHERE hier_status <> 'NONE' GROUP BY ALL
+    WHERE hier_status IS DISTINCT FROM 'NONE' GROUP BY ALL
 """
 
 
@@ -173,3 +173,41 @@ FAILING_UPSTREAM_SERVERS_SQL = """
     FROM (SELECT *, count(*) AS n FROM replies GROUP BY ALL)
     GROUP BY ALL HAVING bool_or(failed)
 """
+
+
+def uplink_bandwidth_saved(spark: SparkSession, folder: str) -> DataFrame:
+    """The 95th-percentile and peak bandwidth per day and month, with and without the cache."""
+    return bandwidth.uplink_bandwidth_saved(access_log(spark, folder))
+
+
+UPLINK_BANDWIDTH_SAVED_SQL = """
+    WITH replies AS (
+        SELECT reply_size, greatest(response_time, 1) AS ms,
+            (time_since_epoch::DECIMAL(20, 3) * 1000)::BIGINT - greatest(response_time, 0) AS start,
+            (ends_with(request_status, 'HIT') OR request_status = 'TCP_DENIED') IS TRUE AS saved
+        FROM access_log WHERE reply_size > 0 AND time_since_epoch BETWEEN 0 AND 250000000000),
+    flows AS (
+        SELECT slot, saved, reply_size / ms * 8 / 300
+            * (least(start + ms, (slot + 1) * 300000) - greatest(start, slot * 300000)) AS rate
+        FROM (
+            SELECT *, unnest(generate_series(
+                floor(start / 300000)::BIGINT, floor((start + ms - 1) / 300000)::BIGINT)) AS slot
+            FROM replies)),
+    rates AS (
+        SELECT slot, DATE '1970-01-01' + floor(slot / 288)::INTEGER AS day,
+            sum(rate) AS client, sum(rate) FILTER (NOT saved) AS uplink
+        FROM flows GROUP BY ALL),
+    periods AS (
+        SELECT 'day' AS period, day AS period_start, day AS last_day FROM rates
+        UNION SELECT 'month', date_trunc('month', day)::DATE, last_day(day) FROM rates),
+    slots AS (
+        SELECT period, period_start, unnest(range(
+            (period_start - DATE '1970-01-01') * 288, (last_day + 1 - DATE '1970-01-01') * 288
+        )) AS slot
+        FROM periods)
+    SELECT period, period_start,
+        quantile_disc(coalesce(client, 0), 0.95) AS client_p95_bps,
+        quantile_disc(coalesce(uplink, 0), 0.95) AS uplink_p95_bps,
+        max(client) AS client_peak_bps, max(coalesce(uplink, 0)) AS uplink_peak_bps
+    FROM slots LEFT JOIN rates USING (slot) GROUP BY ALL
+"""

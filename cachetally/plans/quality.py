@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cachetally.plans.shared_sql import DATA_LINES_SQL
 from cachetally.reports import quality
-from cachetally.sources.datasets import access_log, raw_lines
+from cachetally.schema import SUMMARY_KEY
+from cachetally.sources.datasets import access_log, raw_lines, stored_rollup
 
 
 def line_counts_by_command(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +80,28 @@ AUDIT_STORED_ROWS_SQL = """
             server_ip_addr, mime_type)) AS repeated_rows
     FROM access_log GROUP BY date_day
 """
+
+
+def reconcile_summary_with_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The days that mustn't be purged yet, because their stored roll-up disagrees with the log."""
+    log, rollup = access_log(spark, folder), stored_rollup(spark, folder)
+    return quality.reconcile_summary_with_detail(log, rollup)
+
+
+RECONCILE_SUMMARY_WITH_DETAIL_SQL = f"""
+    WITH d AS (
+        SELECT {", ".join(SUMMARY_KEY)}, count(*) AS n, sum(reply_size) AS bytes
+        FROM access_log GROUP BY ALL),
+    s AS (
+        SELECT {", ".join(SUMMARY_KEY)}, sum(n) AS n, sum(bytes) AS bytes
+        FROM stored_rollup GROUP BY ALL)
+    SELECT coalesce(d.date_day, s.date_day) AS date_day,
+        coalesce(sum(d.n), 0)::BIGINT AS detail_requests,
+        coalesce(sum(s.n), 0)::BIGINT AS summary_requests,
+        coalesce(sum(d.bytes), 0)::BIGINT AS detail_traffic,
+        coalesce(sum(s.bytes), 0)::BIGINT AS summary_traffic,
+        count(*) - count(s.n) AS missing_keys, count(*) - count(d.n) AS extra_keys,
+        count(d.n + s.n) FILTER (d.n <> s.n OR d.bytes IS DISTINCT FROM s.bytes) AS differing_keys
+    FROM d FULL JOIN s ON {" AND ".join(f"d.{c} IS NOT DISTINCT FROM s.{c}" for c in SUMMARY_KEY)}
+    GROUP BY 1 HAVING missing_keys + extra_keys + differing_keys > 0
+"""

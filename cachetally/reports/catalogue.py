@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame
 
 from cachetally.models import behaviour, blocklist
 from cachetally.operators.rollup import full_history
-from cachetally.reports import clients, domains, estimates, load, quality, standard, users
+from cachetally.reports import (
+    bandwidth,
+    clients,
+    domains,
+    estimates,
+    load,
+    quality,
+    standard,
+    users,
+)
 from cachetally.reports.standard import Report
 
 # These give the same result on summary rows as on the requests behind them.
@@ -22,6 +31,7 @@ _ADDITIVE_REPORTS: dict[str, Report] = {
     "domain_cache_efficiency": domains.domain_cache_efficiency,
     "monthly_top_domains": domains.monthly_top_domains,
     "domain_request_spikes": domains.domain_request_spikes,
+    "explain_hit_ratio_changes": domains.explain_hit_ratio_changes,
     "approx_clients_by_day": estimates.approx_clients_by_day,
 }
 
@@ -41,6 +51,7 @@ _DETAIL_REPORTS: dict[str, Report] = {
     "peak_load_by_day": load.peak_load_by_day,
     "response_time_percentiles": load.response_time_percentiles,
     "failing_upstream_servers": load.failing_upstream_servers,
+    "uplink_bandwidth_saved": bandwidth.uplink_bandwidth_saved,
     "logging_gaps": quality.logging_gaps,
     "late_rows_by_day": quality.late_rows_by_day,
     "audit_stored_rows": quality.audit_stored_rows,

@@ -7,7 +7,7 @@ from cachetally.functions.clock import epoch_millis
 from cachetally.functions.measures import or_zero, percent, requests, traffic
 from cachetally.functions.status import is_auth_challenge, is_hit, is_signed_in
 from cachetally.operators.joins import every_salt, hot_keys, one_salt, with_salts
-from cachetally.operators.rollup import weighted
+from cachetally.operators.rollup import beside_day_totals, weighted
 from cachetally.operators.running import with_running
 from cachetally.operators.sessions import DEFAULT_PAUSE_SECONDS, spans, with_session_start
 from cachetally.schema import ADDRESS
@@ -16,19 +16,23 @@ from cachetally.schema import ADDRESS
 def client_own_hit_ratios(rows: DataFrame) -> DataFrame:
     """Each address's hits as a share of its own requests and bytes, beside the day's ratio."""
     dated = weighted(rows).where("date_day IS NOT NULL")
-    request_hit_ratio = percent(or_zero(requests(is_hit())), requests())
-    clients = (
-        dated.where(F.col(ADDRESS).isNotNull())
-        .groupBy("date_day", ADDRESS)
-        .agg(
-            requests().alias("total_requests"),
-            request_hit_ratio.alias("request_hit_ratio"),
-            percent(or_zero(traffic(is_hit())), traffic()).alias("byte_hit_ratio"),
+    measures = {
+        "n": requests(),
+        "hits": or_zero(requests(is_hit())),
+        "byte_hit_ratio": percent(or_zero(traffic(is_hit())), traffic()),
+    }
+    return (
+        beside_day_totals(dated, ADDRESS, measures)
+        .where(F.col(ADDRESS).isNotNull())
+        .select(
+            "date_day",
+            ADDRESS,
+            F.col("n").alias("total_requests"),
+            percent("hits", "n").alias("request_hit_ratio"),
+            "byte_hit_ratio",
+            percent("day_hits", "day_n").alias("day_request_hit_ratio"),
         )
     )
-    days = dated.groupBy("date_day").agg(request_hit_ratio.alias("day_request_hit_ratio"))
-    # One row per calendar day, whatever the size of the log.
-    return clients.join(F.broadcast(days), "date_day")
 
 
 def active_clients_rolling_week(rows: DataFrame) -> DataFrame:

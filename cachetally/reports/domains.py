@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cachetally.functions.measures import descending, or_zero, percent, requests, traffic
 from cachetally.functions.status import is_hit, is_miss
 from cachetally.functions.text import ascii_lower
-from cachetally.operators.rollup import weighted
+from cachetally.operators.rollup import sum_by, weighted
 from cachetally.operators.running import with_position, with_running
 from cachetally.reports.standard import BUSY_REQUESTS
 from cachetally.schema import ADDRESS
@@ -122,3 +122,48 @@ def domain_request_spikes(
         .withColumn("prior_requests", or_zero(F.sum(today).over(days_before)))
         .where((today > more_than) & (today * prior_days > prior * factor))
     )
+
+
+def explain_hit_ratio_changes(rows: DataFrame, days_apart: int = 7) -> DataFrame:
+    """Split the change in each day's request hit ratio since `days_apart` before among domains.
+
+    `caching_effect` is what a domain added by being cached better, and `mix_effect` what it added
+    by gaining or losing share, both in percentage points. Together they add up to the change. A
+    domain that is absent on one of the days is taken to have had the same hit rate on both.
+    """
+    domains = materialise(
+        weighted(rows)
+        .where("date_day IS NOT NULL")
+        .groupBy("date_day", "request_url")
+        .agg(requests().alias("n"), or_zero(requests(is_hit())).alias("hits"))
+    )
+
+    def side_by_side(*key: str) -> DataFrame:
+        later_day = f"date_add(date_day, {days_apart})"
+        both = f"stack(2, date_day, n, hits, 0L, 0L, {later_day}, 0L, 0L, n, hits)"
+        stacked = domains.selectExpr(*key, f"{both} AS (date_day, n, hits, prior_n, prior_hits)")
+        return sum_by(stacked, ["date_day", *key])
+
+    days = (
+        side_by_side()
+        .where("n > 0 AND prior_n > 0")
+        .selectExpr(
+            "date_day", "n AS day_n", "prior_n AS prior_day_n", "prior_hits / prior_n AS overall"
+        )
+    )
+    weight, prior_weight = F.expr("n / day_n"), F.expr("prior_n / prior_day_n")
+    own_rates = [F.try_divide("hits", "n"), F.try_divide("prior_hits", "prior_n")]
+    rate, prior_rate = F.coalesce(*own_rates), F.coalesce(*reversed(own_rates))
+    # One row per calendar day is broadcast, whatever the size of the log.
+    return (
+        side_by_side("request_url")
+        .join(F.broadcast(days), "date_day")
+        .select(
+            "date_day",
+            "request_url",
+            F.col("n").alias("num_requests"),
+            F.col("prior_n").alias("prior_requests"),
+            (100 * weight * (rate - prior_rate)).alias("caching_effect"),
+            (100 * (weight - prior_weight) * (prior_rate - F.col("overall"))).alias("mix_effect"),
+        )
+    )

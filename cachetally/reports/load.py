@@ -85,11 +85,11 @@ def fetch_routes_by_day(log: DataFrame) -> DataFrame:
     """How replies were fetched each day, such as directly or from a parent or sibling cache.
 
     A route that was taken because the peers didn't answer in time counts as the same route, and
-    in `peer_timeouts`.
+    in `peer_timeouts`. Requests whose route is unknown count under a null one.
     """
     route = F.regexp_replace("hier_status", f"^{_AFTER_TIMEOUT}", "")
     return (
-        log.where(F.col("hier_status") != _NOT_FETCHED)
+        log.where(~F.col("hier_status").eqNullSafe(_NOT_FETCHED))
         .groupBy("date_day", route.alias("route"))
         .agg(
             F.count("*").alias("total_requests"),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cachetally.functions import clock
 from cachetally.functions.measures import or_zero, requests
 from cachetally.operators import parsing
+from cachetally.operators.rollup import sum_by, weighted
 from cachetally.operators.running import with_running
-from cachetally.schema import LOG, REQUEST_COLUMNS, require_columns
+from cachetally.schema import LOG, REQUEST_COLUMNS, SUMMARY, SUMMARY_KEY, require_columns
 from cachetally.scratch import materialise
 
 # The widths, in characters, that a relational copy of the log declares for its text columns.
@@ -106,3 +107,31 @@ def audit_stored_rows(log: DataFrame) -> DataFrame:
             F.expr("sum(n - 1) AS repeated_rows"),
         )
     )
+
+
+def reconcile_summary_with_detail(log: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The days on which a stored roll-up disagrees with the log in some key, and in how many.
+
+    A key is missing if only the log has it, and extra if only the roll-up does. An unknown size
+    differs from 0. Both sides are totalled in one shuffle, with no join.
+    """
+    stated = rollup.selectExpr(*SUMMARY_KEY, "n AS stated_n", "bytes AS stated_bytes")
+    both = weighted(log).select(SUMMARY.names).unionByName(stated, allowMissingColumns=True)
+    totals = {
+        "detail_requests": "n",
+        "summary_requests": "stated_n",
+        "detail_traffic": "bytes",
+        "summary_traffic": "stated_bytes",
+    }
+    is_unequal = "n != stated_n OR NOT bytes <=> stated_bytes"
+    return (
+        sum_by(both, SUMMARY_KEY)
+        .groupBy("date_day")
+        .agg(
+            *[or_zero(F.sum(column)).alias(name) for name, column in totals.items()],
+            F.expr("count_if(stated_n IS NULL) AS missing_keys"),
+            F.expr("count_if(n IS NULL) AS extra_keys"),
+            F.expr(f"count_if(n + stated_n IS NOT NULL AND ({is_unequal})) AS differing_keys"),
+        )
+        .where("missing_keys + extra_keys + differing_keys > 0")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cachetally.functions.measures import percent, requests, traffic
 from cachetally.functions.status import is_denied, is_hit, is_miss, is_saved
-from cachetally.operators.rollup import weighted
+from cachetally.operators.rollup import beside_day_totals, weighted
 from cachetally.schema import ADDRESS, USER
 
 Report = Callable[[DataFrame], DataFrame]
@@ -240,17 +240,15 @@ def _hit_ratios(rows: DataFrame, client: str | None) -> DataFrame:
     rows = weighted(rows)
     if client is None:
         return rows.groupBy("date_day").agg(*_day_ratios())
-    hit = is_hit() & F.col(client).isNotNull()
-    clients = rows.groupBy("date_day", client).agg(
-        requests(hit).alias("hits"), traffic(hit).alias("hit_bytes")
-    )
-    days = rows.groupBy("date_day").agg(requests().alias("n"), traffic().alias("bytes"))
-    # One row per calendar day, whatever the size of the log. The null day finds no partner.
-    return clients.join(F.broadcast(days), "date_day", "left").select(
+    hit = is_hit() & F.col(client).isNotNull() & F.col("date_day").isNotNull()
+    measures = {
+        "hits": requests(hit), "hit_bytes": traffic(hit), "n": requests(), "bytes": traffic()
+    }
+    return beside_day_totals(rows, client, measures).select(
         "date_day",
         client,
-        percent("hits", "n").alias("request_hit_ratio"),
-        percent("hit_bytes", "bytes").alias("byte_hit_ratio"),
+        percent("hits", "day_n").alias("request_hit_ratio"),
+        percent("hit_bytes", "day_bytes").alias("byte_hit_ratio"),
     )
 
 

@@ -7,7 +7,7 @@ from cachetally.functions.measures import descending, or_zero, percent, requests
 from cachetally.functions.status import is_anonymous, is_saved, is_signed_in
 from cachetally.operators.components import connected_components
 from cachetally.operators.joins import look_up, with_group_totals
-from cachetally.operators.rollup import weighted
+from cachetally.operators.rollup import weighted, with_subtotals
 from cachetally.operators.running import with_running
 from cachetally.schema import ADDRESS
 from cachetally.scratch import materialise
@@ -69,11 +69,10 @@ def quota_crossings(log: DataFrame, quota_bytes: int = MONTHLY_QUOTA_BYTES) -> D
     )
     heavy = heavy.where(F.col("at_most") > quota_bytes).drop("at_most")
     running = with_running(
-        look_up(charged, heavy, account, spread_by="id"),
+        materialise(look_up(charged, heavy, account, spread_by="id")),
         {"traffic_by_then": (F.sum, F.col("reply_size"))},
         groups=account,
         order=["time_since_epoch", "id"],
-        row_count=log.count(),
     )
     return (
         running.where(F.col("traffic_by_then") > quota_bytes)
@@ -90,26 +89,25 @@ def top_domains_per_user(rows: DataFrame, limit: int = 5) -> DataFrame:
     Spark cuts each user down to `limit` domains in every task before it shuffles for the ranking,
     so the anonymous user's many domains never meet in one task.
     """
-    usage = (
-        weighted(rows)
-        .where("username IS NOT NULL AND request_url IS NOT NULL")
-        .select("username", "request_url", "n", "bytes")
-    )
-    heaviest_first = Window.partitionBy("username").orderBy(F.desc("traffic_bytes"), "request_url")
-    leaders = (
-        usage.groupBy("username", "request_url")
-        .agg(requests().alias("num_requests"), or_zero(traffic()).alias("traffic_bytes"))
-        .withColumn("domain_rank", F.row_number().over(heaviest_first))
-        .where(F.col("domain_rank") <= limit)
+    usage = weighted(rows).where("username IS NOT NULL AND request_url IS NOT NULL")
+    measures = {"num_requests": requests(), "traffic_bytes": or_zero(traffic())}
+    # The user's total takes the first place, and so survives the cut.
+    heaviest_first = Window.partitionBy("username").orderBy(
+        F.desc("is_total"), F.desc("traffic_bytes"), "request_url"
     )
-    users = usage.groupBy("username").agg(traffic().alias("user_traffic"))
-    return leaders.join(users, "username").select(
-        "username",
-        "domain_rank",
-        "request_url",
-        "num_requests",
-        "traffic_bytes",
-        percent("traffic_bytes", "user_traffic").alias("traffic_percent"),
+    user_traffic = F.first("traffic_bytes").over(heaviest_first)
+    return (
+        with_subtotals(usage, "username", "request_url", measures)
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= limit + 1)
+        .select(
+            "username",
+            (F.col("place") - 1).alias("domain_rank"),
+            "request_url",
+            *measures,
+            percent("traffic_bytes", user_traffic).alias("traffic_percent"),
+        )
+        .where("domain_rank > 0")
     )
 
 

@@ -10,7 +10,11 @@ from cachetally.sources.text_files import NEVER_TOO_OLD
 
 def stream_parquet(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     """The rows of the Parquet files that appear in `folder`, which may be a glob pattern."""
-    return spark.readStream.schema(columns).option("maxFileAge", NEVER_TOO_OLD).parquet(folder)
+    # A folder stored by day delivers that column last, even to a stream that began while the
+    # folder was empty and so expects it where it was declared.
+    day_last = StructType(sorted(columns, key=lambda column: column.name == "date_day"))
+    reader = spark.readStream.schema(day_last).option("maxFileAge", NEVER_TOO_OLD)
+    return reader.parquet(folder).select(columns.names)
 
 
 def _read(spark: SparkSession, folder: str, name: str, columns: StructType) -> DataFrame:
@@ -34,6 +38,11 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "daily_summary", schema.SUMMARY)
 
 
+def stored_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """A roll-up that is meant to count the very rows of the stored log."""
+    return _read(spark, folder, "stored_rollup", schema.SUMMARY)
+
+
 def history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored log and the summary of its purged rows together."""
     return full_history(access_log(spark, folder), daily_summary(spark, folder))
@@ -49,6 +58,11 @@ def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "archive_lines", schema.FILE_LINES)
 
 
+def dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a dump of another site's relational log table."""
+    return _read(spark, folder, "dump_lines", schema.FILE_LINES)
+
+
 def proxy_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Each proxy's target table, time zone and challenge filter."""
     return _read(spark, folder, "proxy_settings", schema.PROXY_SETTINGS)

@@ -28,6 +28,8 @@ def write_with_awkward_rows(source: Path, target: Path) -> str:
         "access_log": (_log_rows(random), schema.LOG),
         "legacy_log": (_legacy_rows(), schema.LOG),
         "daily_summary": (_summary_rows(), schema.SUMMARY),
+        "stored_rollup": (_summary_rows(), schema.SUMMARY),
+        "dump_lines": (_dump_rows(), schema.FILE_LINES),
         "raw_lines": (_feed_rows(), schema.FEED_LINES),
         "archive_lines": (_archive_rows(), schema.FILE_LINES),
         "proxy_settings": (_settings_rows(), schema.PROXY_SETTINGS),
@@ -124,6 +126,26 @@ def _archive_rows() -> list[dict]:
     return rows + rows
 
 
+def _dump_rows() -> list[dict]:
+    changes = [
+        *[
+            {"username": text}
+            for text in ["\\\\\\\n", "\\\r", r"\N\N", r"\\\N", "\\\U0001f600", *_TEXTS]
+        ],
+        *[{"id": id} for id in ["-0", "0", r"\-\1", "+1", "9" * 19, ""]],
+        *[{"date_day": day} for day in ["1582-10-10", "0999-12-31", "2024-3-01", "2024-03-01 "]],
+        *[{"date_time": time} for time in ["23:59:59", "24:00:00", "00:00:00\\n"]],
+        *[{"time_since_epoch": time} for time in ["253402300799.999", "253402300800", "1.", r"\N"]],
+    ]
+    records = [request(-number) | change for number, change in enumerate(changes, 1)]
+    text = "\n".join("\t".join(str(row[name]) for name in schema.LOG.names) for row in records)
+    return 2 * [
+        {"file_name": name, "line_no": 3 * number, "line": part}
+        for name in ["\uff5e", "\U0001f600"]
+        for number, part in enumerate([*text.split("\n"), "\\", "\\"], -3)
+    ]
+
+
 def _settings_rows() -> list[dict]:
     rows = [
         ("", "0", "+02:00", True),

@@ -155,3 +155,23 @@ def test_a_day_is_unusual_only_against_the_clients_own_history(spark):
             (march(11), "probing", "denied_requests", 60),
         ],
     )
+
+
+def test_a_busy_client_that_goes_quiet_or_silent_stands_out(spark):
+    requests_by_day = {
+        "steady": [400] * 10,
+        "quiet": [400] * 9 + [2],
+        "silent": [400] * 8,
+        "on and off": [400] * 5 + [0] + [400] * 3,
+    }
+    rows = [
+        request(0, START + day * DAY, client_src_ip_addr=address)
+        for address, days in requests_by_day.items()
+        for day, requests in enumerate(days)
+        for _ in range(requests)
+    ]
+    flagged = unusual_client_days(log_rows(spark, *rows))
+    assert_same_rows(
+        flagged.selectExpr("date_day", "client_src_ip_addr", "total_requests", "score < 0"),
+        [(march(10), "quiet", 2, True), (march(9), "silent", 0, True)],
+    )

@@ -1,6 +1,9 @@
 """Hand-computed results at the exact limits that the reports draw."""
 
-from cachetally.reports import clients, load, quality, users
+from datetime import date
+
+from cachetally.operators.rollup import summarise
+from cachetally.reports import bandwidth, clients, domains, load, quality, users
 from tests.building import DAY, START, log_rows, march, request
 from tests.comparing import assert_same_rows
 
@@ -86,3 +89,103 @@ def test_polling_shows_through_jitter_bursts_and_a_break(spark):
     rows = [request(id, at, client_src_ip_addr=address) for id, (address, at) in enumerate(visits)]
     polling = clients.polling_clients(log_rows(spark, *rows))
     assert_same_rows(polling, [("updater", "a.example", 60, 24, 96.0)])
+
+
+def test_a_timeout_counts_for_its_route_and_an_unknown_route_is_kept(spark):
+    rows = log_rows(
+        spark,
+        request(1, response_time=10),
+        request(2, hier_status="TIMEOUT_DIRECT", response_time=30, http_status_code="503"),
+        request(3, hier_status="NONE"),
+        request(4, hier_status=None, reply_size=None),
+    )
+    routes = load.fetch_routes_by_day(rows).drop("date_day")
+    assert_same_rows(routes, [("DIRECT", 2, 200, 20.0, 1, 1), (None, 1, 0, 42.0, 0, 0)])
+
+
+def test_a_success_ends_a_run_of_failures_and_ids_order_equal_times(spark):
+    codes = ["500", "502", "200", "503", "503", "504", "404", "500"]
+    rows = [request(id, START + id // 4, http_status_code=code) for id, code in enumerate(codes)]
+    failing = load.failing_upstream_servers(
+        log_rows(spark, *rows[::-1], request(9, server_ip_addr="b"))
+    )
+    assert_same_rows(failing, [(march(1), "192.0.2.1", 8, 6, 75.0, 3)])
+
+
+def test_percentiles_are_the_values_of_the_nearest_rank(spark):
+    rows = [request(ms, response_time=ms) for ms in [*range(1, 20), 100_000]]
+    times = load.response_time_percentiles(log_rows(spark, *rows, request(0, response_time=None)))
+    assert_same_rows(times, [(march(1), "miss", 20, 5009.5, 10, 19, 100_000, 100_000)])
+
+
+def test_users_with_equal_traffic_share_a_rank_and_the_next_is_skipped(spark):
+    sizes = {"ann": 400, "bo": 400, "cy": 200, "di": None}
+    rows = [request(1, username=name, reply_size=size) for name, size in sizes.items()]
+    usage = users.monthly_usage_by_user(log_rows(spark, *rows))
+    assert_same_rows(
+        usage.select("username", "traffic_percent", "traffic_rank"),
+        [("ann", 40.0, 1), ("bo", 40.0, 1), ("cy", 20.0, 3), ("di", 0.0, 4)],
+    )
+
+
+def test_a_top_domain_shows_its_rank_of_just_the_month_before(spark):
+    sizes = [(1, "a", 9), (1, "b", 9), (1, "c", 1), (2, "c", 5), (2, "a", 4), (4, "c", 1)]
+    rows = [
+        request(1, date_day=date(2024, m, 9), request_url=url, reply_size=n) for m, url, n in sizes
+    ]
+    top = domains.monthly_top_domains(log_rows(spark, *rows), limit=1)
+    assert_same_rows(
+        top.selectExpr("month(month_start)", "request_url", "previous_rank"),
+        [(1, "a", None), (2, "c", 3), (4, "c", None)],
+    )
+
+
+def test_an_address_counts_for_a_week_of_exactly_seven_days(spark):
+    visits = [(1, "a"), (1, "a"), (2, "b"), (7, "b"), (8, "c"), (8, "b")]
+    rows = [request(1, date_day=march(day), client_src_ip_addr=address) for day, address in visits]
+    assert_same_rows(
+        clients.active_clients_rolling_week(log_rows(spark, *rows)),
+        [(march(1), 1, 1, 1), (march(2), 1, 2, 1), (march(7), 1, 2, 0), (march(8), 2, 2, 1)],
+    )
+
+
+def test_fourteen_busy_slots_of_a_day_are_not_billed_but_the_fifteenth_is(spark):
+    # Each reply flows at 8 bit/s: the miss for 14 slots, and the hit for half a slot more.
+    rows = log_rows(
+        spark,
+        request(1, START + 4200, response_time=4_200_000, reply_size=4200),
+        request(
+            2, START + 4350, response_time=4_350_000, reply_size=4350, request_status="TCP_HIT"
+        ),
+    )
+    assert_same_rows(
+        bandwidth.uplink_bandwidth_saved(rows),
+        [("day", march(1), 4.0, 0.0, 16.0, 8.0), ("month", march(1), 0.0, 0.0, 16.0, 8.0)],
+    )
+
+
+def test_caching_and_mix_add_up_to_the_change_of_the_hit_ratio(spark):
+    # A capital is a hit, so the ratio rises from 25 to 75 percent.
+    rows = [
+        request(
+            1, date_day=march(day), request_url=url.lower(), request_status="HIT" * url.isupper()
+        )
+        for day, urls in {1: "Aabb", 8: "AAAc", 9: "a"}.items()
+        for url in urls
+    ]
+    assert_same_rows(
+        domains.explain_hit_ratio_changes(log_rows(spark, *rows)).drop("date_day"),
+        [("a", 3, 2, 37.5, 6.25), ("b", 0, 2, 0.0, 12.5), ("c", 1, 0, 0.0, -6.25)],
+    )
+
+
+def test_a_day_whose_totals_agree_can_still_disagree_in_its_keys(spark):
+    agreeing = [request(1), request(2, START + DAY)]
+    log = log_rows(
+        spark, *agreeing, request(3, username="bo"), request(4, username=None, reply_size=0)
+    )
+    stated = log_rows(
+        spark, *agreeing, request(3, username="Bo"), request(4, username=None, reply_size=None)
+    )
+    days = quality.reconcile_summary_with_detail(log, summarise(stated))
+    assert_same_rows(days, [(march(1), 3, 3, 200, 200, 1, 1, 1)])

@@ -133,7 +133,13 @@ def test_moving_rows_to_the_summary_changes_no_additive_report(partly_summarised
         ("most_requested_domains", 1, "TakeOrderedAndProject"),
         ("last_100_queries", 2, "ReadSchema: struct<id:bigint>"),
         ("daily_cache_overview", 1, "partial_sum"),
-        ("top_domains_per_user", 2, "row_number(), 5, Partial"),
+        ("top_domains_per_user", 1, "row_number(), 6, Partial"),
+        ("hit_ratios_by_day_by_client_ipaddr", 1, "partial_sum"),
+        ("hit_ratios_by_day_by_client_ipaddr_raw", 1, "partial_sum"),
+        ("hit_ratios_by_day_by_client_username", 1, "partial_sum"),
+        ("hit_ratios_by_day_by_client_username_raw", 1, "partial_sum"),
+        ("client_own_hit_ratios", 1, "partial_sum"),
+        ("uplink_bandwidth_saved", 1, "GreaterThan(reply_size,0)"),
     ],
 )
 def test_plans_read_little_and_reduce_before_they_shuffle(
@@ -144,3 +150,9 @@ def test_plans_read_little_and_reduce_before_they_shuffle(
     assert plan.count("ReadSchema") == scans
     assert expected_part in plan
     assert "Python" not in plan
+
+
+def test_a_filter_on_the_day_of_client_ratios_reaches_the_scan(spark, data_root, capsys):
+    ratios = standard.hit_ratios_by_day(access_log(spark, str(data_root / "sf0.001")), USER)
+    ratios.where("date_day = '2024-03-06'").explain("formatted")
+    assert "EqualTo(date_day,2024-03-06)" in capsys.readouterr().out
