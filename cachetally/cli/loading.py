@@ -6,9 +6,11 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from cachetally.cli.arguments import FEED, LOG_TABLE, THRESHOLDS, TIME_ZONE, argument, command
+from cachetally.files import SharedPath
 from cachetally.jobs import conversion
 from cachetally.jobs.backfill import backfill
 from cachetally.jobs.command_rotation import rotate_on_commands
+from cachetally.jobs.dump_import import import_dump
 from cachetally.jobs.fleet import ingest_fleet
 from cachetally.jobs.ingest import import_stock_lines, ingest_lines
 from cachetally.jobs.publishing import ingest_and_report
@@ -17,22 +19,24 @@ from cachetally.operators.cleaning import reduce_urls
 from cachetally.operators.parsing import LAYOUTS
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, FILE_ORIGIN, LOG
 from cachetally.sources.datasets import stream_parquet
-from cachetally.sources.dumps import read_dump
 from cachetally.sources.text_files import read_text_lines
 from cachetally.sources.warehouse import Warehouse
 from cachetally.streaming import ingest, reports, sessions
+from cachetally.streaming.system import LiveReports, start_logger_with_reports
 
 logger = logging.getLogger(__name__)
 
 # Each live job, the schema of its input, and the options that it takes.
+_LOGGING, _BUSY = ["time_zone", "skip_challenges"], ["busy_requests", "busy_bytes"]
 _LIVE_JOBS = {
-    "ingest": (ingest.start_ingest, FEED_LINES, ["time_zone", "skip_challenges"]),
+    "ingest": (ingest.start_ingest, FEED_LINES, _LOGGING),
+    "ingest-with-reports": (start_logger_with_reports, FEED_LINES, _LOGGING + _BUSY),
     "ingest-without-resent": (ingest.start_ingest_without_resent, FEED_LINES, ["time_zone"]),
     "ingest-rotating": (ingest.start_rotating_ingest, FEED_LINES, ["time_zone"]),
     "daily-rollup": (reports.start_daily_rollup, FEED_LINES, ["time_zone"]),
     "proxy-load": (reports.start_proxy_load, FEED_LINES, []),
     "hit-ratios": (reports.start_hit_ratios, LOG, []),
-    "busy-domains": (reports.start_busy_domains, LOG, ["busy_requests", "busy_bytes"]),
+    "busy-domains": (reports.start_busy_domains, LOG, _BUSY),
     "last-queries": (reports.start_last_queries, LOG, []),
     "user-sessions": (sessions.start_user_sessions, LOG, []),
 }
@@ -43,6 +47,13 @@ _ARCHIVE = (
 )
 _FLEET_SETTINGS = argument("settings", "each proxy's settings, as Parquet or .csv")
 _SKIP = argument("--skip-challenges", "leave out sign-in challenges", action="store_true")
+_RENAME = argument(
+    "--rename",
+    "read the source's column OLD as NEW; may be repeated",
+    metavar="OLD=NEW",
+    action="append",
+    type=lambda pair: pair.split("=", 1),
+)
 _STREAMING = (
     argument("--checkpoint", "a shared folder that remembers the job's progress", required=True),
     argument("--every", "keep running with this interval, such as '1 minute'"),
@@ -95,17 +106,24 @@ def _ingest_rotating(warehouse: Warehouse, options: Namespace) -> None:
     LOG_TABLE,
     TIME_ZONE,
     _SKIP,
+    argument("--live-reports", "keep the log's four live reports current", action="store_true"),
+    *THRESHOLDS,
     *_STREAMING,
 )
 def _load_folder(warehouse: Warehouse, options: Namespace) -> None:
     """Append the text files that no earlier run has loaded."""
+    log, followers = warehouse.table(options.table), []
+    if options.live_reports:
+        thresholds = options.busy_requests, options.busy_bytes
+        followers = LiveReports.of(log).followers(FILE_ORIGIN, *thresholds)
     ingest.start_folder_ingest(
         options.folder,
-        warehouse.table(options.table),
+        log,
         options.checkpoint,
         options.time_zone,
         layout=options.layout,
         skip_challenges=options.skip_challenges,
+        followers=followers,
         **_trigger(options),
     ).awaitTermination()
 
@@ -116,13 +134,18 @@ def _load_folder(warehouse: Warehouse, options: Namespace) -> None:
     argument("folder", "a growing folder of Parquet files with lines or log rows"),
     argument("table", "the table that the job writes"),
     TIME_ZONE,
-    argument("--skip-challenges", "in the job 'ingest': leave them out", action="store_true"),
+    argument("--skip-challenges", "when logging: leave them out", action="store_true"),
     *THRESHOLDS,
     *_STREAMING,
 )
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """Run a live job on the files that it hasn't seen."""
     start, schema, takes = _LIVE_JOBS[options.job]
+    if SharedPath(warehouse.spark, options.folder).uri.startswith(f"{warehouse.folder.uri}/"):
+        raise SystemExit(
+            "compaction rewrites a table's files, so following them would count rows twice; "
+            "use the job ingest-with-reports, or load-folder --live-reports"
+        )
     start(
         stream_parquet(warehouse.spark, options.folder, schema),
         warehouse.table(options.table),
@@ -164,14 +187,15 @@ def _recover(warehouse: Warehouse, options: Namespace) -> None:
     "convert",
     argument("source", "Parquet files with the columns of a log table"),
     LOG_TABLE,
-    argument("--dump", "the source is a tab-separated database dump", action="store_true"),
+    _RENAME,
     argument("--full-urls", "reduce the source's whole URLs to domains", action="store_true"),
     argument("--time-zone", "count the days anew in this IANA zone"),
 )
 def _convert(warehouse: Warehouse, options: Namespace) -> None:
     """Store an existing log as a new table, keeping its ids."""
-    spark, target = warehouse.spark, warehouse.table(options.table)
-    log = read_dump(spark, options.source) if options.dump else spark.read.parquet(options.source)
+    renames = dict(options.rename or [])
+    log = warehouse.spark.read.parquet(options.source).withColumnsRenamed(renames)
+    target = warehouse.table(options.table)
     if options.full_urls:
         log = reduce_urls(log)
     if options.time_zone:
@@ -180,6 +204,21 @@ def _convert(warehouse: Warehouse, options: Namespace) -> None:
         conversion.copy_log(log, target)
 
 
+@command(
+    "import-dump",
+    argument("dump", "a file or folder with a tab-separated dump of a log table"),
+    LOG_TABLE,
+    argument("--columns", "the dump's columns, if not the log's", nargs="+", metavar="NAME"),
+    _RENAME,
+    argument("--lenient", "take any value that fits its column", action="store_true"),
+)
+def _import_dump(warehouse: Warehouse, options: Namespace) -> None:
+    """Take over a relational log table, keeping its ids and quarantining damaged records."""
+    lines, log = read_text_lines(warehouse.spark, options.dump), warehouse.table(options.table)
+    renames = dict(options.rename or [])
+    import_dump(lines, log, options.columns or LOG.names, renames, strict=not options.lenient)
+
+
 def _archive(warehouse: Warehouse, options: Namespace) -> DataFrame:
     if options.parquet:
         return warehouse.spark.read.parquet(options.lines)
@@ -206,4 +245,5 @@ COMMANDS = [
     _backfill,
     _recover,
     _convert,
+    _import_dump,
 ]

@@ -1,6 +1,7 @@
 """Commands that read the log."""
 
 from argparse import Namespace
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from cachetally.cli.arguments import (
     day_or_age,
     on_chosen_days,
 )
+from cachetally.jobs.pseudonyms import pseudonymise_history
 from cachetally.jobs.publishing import publish_standard_reports
 from cachetally.jobs.rotation import read_log_and_summary
 from cachetally.models.forecast import forecast_hourly_requests
@@ -23,6 +25,7 @@ from cachetally.operators.cleaning import ignoring_case
 from cachetally.plans import all_plans
 from cachetally.reports.catalogue import REPORT_NAMES, register_views, run_report
 from cachetally.reports.estimates import weekly_domain_reach
+from cachetally.reports.quality import reconcile_summary_with_detail
 from cachetally.reports.standard import standard_reports
 from cachetally.sources.dumps import write_dump
 from cachetally.sources.warehouse import Warehouse
@@ -93,6 +96,37 @@ def _reach(warehouse: Warehouse, options: Namespace) -> None:
     _deliver(weekly_domain_reach(sketches), options)
 
 
+@command(
+    "reconcile",
+    LOG_TABLE,
+    argument("--rollup", "a stored roll-up", default="daily_rollup"),
+    *DAYS,
+    *_OUTPUT,
+)
+def _reconcile(warehouse: Warehouse, options: Namespace) -> None:
+    """List the days on which a stored roll-up disagrees with the log."""
+    sides = [warehouse.table(name).read() for name in (options.table, options.rollup)]
+    log, rollup = (on_chosen_days(rows, options) for rows in sides)
+    _deliver(reconcile_summary_with_detail(log, rollup), options)
+
+
+@command(
+    "pseudonymise",
+    argument("--secret-file", "a file on this machine with the secret", type=Path, required=True),
+    argument("--into", "the database for the copies", required=True),
+    argument("--into-location", "its folder, if the catalog doesn't know it"),
+    LOG_TABLE,
+    SUMMARY_TABLE,
+)
+def _pseudonymise(warehouse: Warehouse, options: Namespace) -> None:
+    """Copy the log and its summary to another database, with pseudonyms for all clients."""
+    target = Warehouse(warehouse.spark, options.into, options.into_location)
+    copies = target.table(options.table), target.table(options.summary)
+    pseudonymise_history(
+        *_tables(warehouse, options), options.secret_file.read_bytes().strip(), *copies
+    )
+
+
 @command("export", argument("folder", "a new folder"), LOG_TABLE, *DAYS)
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Write the log as a tab-separated dump that a relational database can load."""
@@ -130,4 +164,4 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-COMMANDS = [_publish, _report, _sql, _predict, _reach, _export, _plan]
+COMMANDS = [_publish, _report, _sql, _predict, _reach, _reconcile, _pseudonymise, _export, _plan]

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
+from hashlib import sha256
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What Hadoop raises for a file that a stop cut short.
+_TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 
 class SharedPath:
     """A file or folder on one of Hadoop's file systems."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._jvm = spark._jvm
+        path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(path)
 
@@ -36,10 +44,41 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def modification_times(self) -> dict[str, float]:
+        """When each entry of this folder was last written, in seconds of the file system."""
+        entries = self._system.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def listing_digest(self) -> str:
+        """A short text that changes with the entries of this folder. They are fetched at once."""
+        if not self.exists():
+            return ""
+        entries = self._system.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sha256(str(sorted(listing[1:-1].split(","))).encode()).hexdigest()[:16]
+
+    @contextmanager
+    def marker(self, name: str) -> Iterator[None]:
+        """Keep a new, empty file in this folder for a `with` block. Fails if the name is taken."""
+        path = (self / name)._path
+        self._system.create(path, False).close()
+        try:
+            yield
+        finally:
+            self._system.delete(path, False)
+
     def read_text(self) -> str:
+        """The file's text; empty if the file is missing, or a stop left it unreadable."""
+        if not self.exists():
+            return ""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() in _TORN_FILE_ERRORS:
+                return ""
+            raise
         finally:
             stream.close()
 

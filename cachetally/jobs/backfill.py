@@ -1,12 +1,14 @@
 """Restore the requests that the logger lost from the proxies' own files."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.functions import clock
 from cachetally.functions.measures import percent
 from cachetally.jobs.ingest import parse_shipped_files
-from cachetally.jobs.log_table import LogWriter, is_not_rotated, quarantine, quarantine_of
+from cachetally.jobs.log_table import LogWriter, is_rotated, quarantine, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.running import with_running
 from cachetally.operators.slices import in_slices
@@ -14,6 +16,11 @@ from cachetally.schema import FILE_ORIGIN, LOGGED_COLUMNS
 from cachetally.scratch import cached, materialise
 from cachetally.sources.warehouse import Table
 
+logger = logging.getLogger(__name__)
+
+# The `reason` of a valid line that can't be compared, because its day was rotated away.
+ROTATED = "rotated"
+
 
 def missing_requests(archived: DataFrame, log: DataFrame) -> DataFrame:
     """The archived requests that the log lacks, comparing all twelve logged values.
@@ -28,7 +35,7 @@ def missing_requests(archived: DataFrame, log: DataFrame) -> DataFrame:
     ).first()
     # A stored day can be wrong or missing, so the log is narrowed by time. The range reaches the
     # scan, and the list of days keeps one stray line from drawing years into the shuffle.
-    stored = (
+    stored = materialise(
         log.where(time.between(F.lit(earliest), F.lit(latest)) & day.isin(days))
         .groupBy(LOGGED_COLUMNS)
         .agg((-F.count("*")).alias("surplus"))
@@ -66,14 +73,25 @@ def losses_by_hour(lines: DataFrame, log: DataFrame) -> DataFrame:
 def backfill(lines: DataFrame, log: Table, time_zone: str = clock.UTC) -> DataFrame:
     """Insert the requests of stock-layout `lines` that the log lacks, and return the new rows.
 
-    Days that were rotated away are left out: their requests can no longer be told from lost ones.
+    On a day that was rotated away, a lost request can't be told from a summarised one. Such lines
+    are counted in a warning and quarantined as `rotated`, unless the log once stored them.
     """
     writer = LogWriter(log, FILE_ORIGIN, time_zone)
-    parsed = parsing.without_valid_text(parse_shipped_files(lines, time_zone)).drop("slice")
-    is_new = F.lit(True) if writer.last_id is None else F.col("id") > writer.last_id
-    with cached(parsed):
-        quarantine(quarantine_of(log), parsing.rejected_lines(parsed), writer.origin)
-        archived = parsing.valid_requests(parsed).where(is_not_rotated(log))
-        missing = materialise(missing_requests(archived, log.read()))
-    writer.append(in_slices(missing, writer.origin))
-    return log.read().where(is_new)
+    parsed = parse_shipped_files(lines, time_zone).drop("slice")
+    with writer.turn():
+        parsed = parsed.withColumn("reason", F.coalesce("reason", F.when(is_rotated(log), ROTATED)))
+        with cached(parsing.without_valid_text(parsed)) as parsed:
+            _quarantine_unusable(parsed, writer)
+            missing = materialise(missing_requests(parsing.valid_requests(parsed), log.read()))
+        previous = writer.last_id or 0
+        _, count = writer.append(in_slices(missing, writer.origin))
+    return log.read().where(F.col("id").between(previous + 1, previous + count))
+
+
+def _quarantine_unusable(parsed: DataFrame, writer: LogWriter) -> None:
+    unusable = parsed.where(parsing.is_rejected() & (F.col("reason") != ROTATED))
+    if not (too_old := parsed.where(F.col("reason") == ROTATED)).isEmpty():
+        too_old = writer.unseen(too_old)
+        logger.warning("%s: %d lines of rotated days", writer.log.full_name, too_old.count())
+        unusable = unusable.unionByName(too_old)
+    quarantine(quarantine_of(writer.log), unusable, writer.origin)

@@ -1,27 +1,36 @@
-"""Rotate when a proxy says so: its `R` line summarises what it logged since its previous one."""
+"""Rotate when a proxy says so: its `R` line summarises what it logged since its previous one.
 
-from pyspark.sql import Column, DataFrame
+Lines and commands may come in any order, and more than once. A late line belongs to a rotation
+that is already stored, and a late command splits one in two. So besides the rows that wait and
+the summary, the job keeps every command and a slim ledger of the rotated lines, from which it
+totals anew just the rotations that a load touches.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cachetally.functions.clock import UTC
 from cachetally.functions.measures import descending, or_zero, requests, traffic
 from cachetally.functions.status import is_hit
-from cachetally.jobs.log_table import open_log, quarantine, quarantine_of, within_ranges_of
+from cachetally.jobs.log_table import quarantine, quarantine_of, require_time_zone
 from cachetally.operators import parsing
 from cachetally.operators.joins import broadcast_if_small
 from cachetally.operators.rollup import weighted
 from cachetally.operators.running import with_running
-from cachetally.schema import FEED_LINES, FEED_ORIGIN, ROTATIONS, conform
+from cachetally.schema import FEED_LINES, FEED_ORIGIN, LOG, ROTATIONS, conform
 from cachetally.scratch import cached, materialise
 from cachetally.sources.days import distinct_days, on_days
-from cachetally.sources.upserts import replace_days
+from cachetally.sources.ranges import Range, occupied_ranges, overlaps
+from cachetally.sources.upserts import replace_days, replace_partitions, settled
 from cachetally.sources.warehouse import Table
 
-# The `reason` of a valid line that came after its rotation was stored.
-LATE = "late"
+_ROTATION = ["proxy", "rotation_id"]
+_LEDGER = StructType([*FEED_ORIGIN, LOG["date_day"], LOG["request_status"], LOG["reply_size"]])
 
-_KEY = ["proxy", "rotation_id", "date_day"]
-_STILL_WAITS = "last_command IS NULL OR line_id > last_command"
+# Waiting rows are partitioned by a hash of their proxy, so a command reads only its own proxy's.
+_SENDER = StructField("sender", IntegerType())
+_SENDERS = 4096
 
 
 def rotations_of(detail: Table) -> Table:
@@ -29,47 +38,9 @@ def rotations_of(detail: Table) -> Table:
     return detail.companion("rotations")
 
 
-def open_rotating_log(detail: Table, time_zone: str = UTC) -> None:
-    """Create or check the detail table and its summary. Refuse a log that another job fills."""
-    if detail.exists() and not rotations_of(detail).exists() and not detail.read().isEmpty():
-        raise ValueError(f"{detail.full_name} holds the rows of another job; name a new table")
-    open_log(detail, time_zone, extra=FEED_ORIGIN)
-    rotations_of(detail).ensure(ROTATIONS)
-
-
 def rotate_on_commands(lines: DataFrame, detail: Table, time_zone: str = UTC) -> None:
-    """Load the next `lines` of a feed: rotated ones into the summary, the rest into `detail`.
-
-    A rotation is named by its command's `line_id`, and also takes in the rows that earlier loads
-    left in `detail`. That table belongs to this job; its ids are the `line_id`s. Rotations are
-    stored before rows leave it, and none is stored twice, so the latest load can be repeated.
-
-    A line whose rotation was closed by an earlier load is quarantined as `late`.
-    """
-    lines = conform(lines, FEED_LINES, "the input")
-    open_rotating_log(detail, time_zone)
-    rotations = rotations_of(detail)
-    done, waiting = rotations.read(), detail.read()
-    is_command = parsing.command() == parsing.ROTATE_COMMAND
-    sent = materialise(lines.where(is_command).selectExpr("proxy", "line_id AS rotation_id"))
-    earlier = done.select(sent.columns).subtract(sent)
-    commands = sent.union(earlier)
-
-    parsed = parsing.parse_command_lines(lines, time_zone)
-    if not done.isEmpty():
-        parsed = _rejecting_late(parsed, earlier)
-    with cached(parsing.without_valid_text(parsed)) as parsed:
-        quarantine(quarantine_of(detail), parsing.rejected_lines(parsed), FEED_ORIGIN.names)
-        new = parsing.valid_requests(parsed).withColumn("id", F.col("line_id"))
-        if rows_are_waiting := bool(detail.days()):
-            new = new.join(waiting.where(within_ranges_of(new, ["id"])), "id", "left_anti")
-        if rotates := not sent.isEmpty():
-            pending = new.unionByName(waiting, allowMissingColumns=True)
-            rotations.append(_totals_by_rotation(pending, commands).join(done, _KEY, "left_anti"))
-        latest = _last_per_proxy(commands)
-        detail.append(new.join(latest, "proxy", "left").where(_STILL_WAITS), sort_by=["id"])
-    if rotates and rows_are_waiting:
-        _delete_rotated(detail, latest)
+    """Load `lines` of a feed: rotated ones into the summary, the rest into `detail`."""
+    RotatingLog(detail, time_zone).load(lines)
 
 
 def rotation_report(detail: Table) -> DataFrame:
@@ -79,15 +50,106 @@ def rotation_report(detail: Table) -> DataFrame:
     return rotated.unionByName(waiting, allowMissingColumns=True).select(ROTATIONS.names)
 
 
-def _last_per_proxy(commands: DataFrame) -> DataFrame:
-    latest = commands.groupBy("proxy").agg(F.max("rotation_id").alias("last_command"))
-    return broadcast_if_small(latest)
+class RotatingLog:
+    """The tables of the job. `detail` belongs to it, and has the `line_id`s as its ids.
 
+    A rotation is named by its command's `line_id`. Every step of a load can be repeated, and rows
+    leave `detail` last, so a load that was stopped only has to be run again.
+    """
 
-def _rejecting_late(parsed: DataFrame, earlier_commands: DataFrame) -> DataFrame:
-    reason = F.coalesce("reason", F.when(~F.expr(_STILL_WAITS), LATE))
-    with_last = parsed.join(_last_per_proxy(earlier_commands), "proxy", "left")
-    return with_last.withColumn("reason", reason).drop("last_command")
+    def __init__(self, detail: Table, time_zone: str = UTC):
+        self._detail, self._time_zone, self._lease = detail, time_zone, detail.lease()
+        with self._lease:
+            if detail.exists() and _SENDER.name not in detail.schema.names:
+                raise ValueError(f"{detail.full_name} is the log of another job; name a new table")
+            detail.ensure(StructType([*LOG, *FEED_ORIGIN, _SENDER]), partition_by=_SENDER.name)
+            require_time_zone(detail, time_zone)
+            self._rotations = rotations_of(detail).ensure(ROTATIONS, by_day=True)
+            self._commands = detail.companion("commands").ensure(ROTATIONS[:2])
+            self._ledger = detail.companion("ledger").ensure(_LEDGER)
+            self._catch_up()
+
+    def load(self, lines: DataFrame) -> None:
+        """Take in `lines`; those that an earlier load brought change nothing."""
+        parsed = parsing.parse_command_lines(
+            conform(lines, FEED_LINES, "the input"), self._time_zone
+        )
+        parsed = parsed.withColumns(
+            {
+                "id": F.col("line_id"),
+                "sender": F.pmod(F.hash("proxy"), F.lit(_SENDERS)),
+                "rotates": parsing.command() == parsing.ROTATE_COMMAND,
+            }
+        )
+        with self._lease, cached(parsing.without_valid_text(parsed)) as parsed:
+            if not self._lease.is_undisturbed:
+                self._catch_up()
+            quarantine(
+                quarantine_of(self._detail), parsing.rejected_lines(parsed), FEED_ORIGIN.names
+            )
+            self._store(parsed)
+
+    def _catch_up(self) -> None:
+        for table in (self._detail, self._rotations):
+            table.find_unlisted_days()
+            settled(table)
+
+    def _store(self, parsed: DataFrame) -> None:
+        senders = dict(parsed.groupBy("sender").agg(F.bool_or("rotates")).collect())
+        rotating = [sender for sender, rotates in senders.items() if rotates]
+        ids = occupied_ranges(parsed, "line_id")
+        if rotating:
+            sent = parsed.where("rotates").selectExpr("proxy", "line_id AS rotation_id")
+            self._commands.append(
+                sent.subtract(self._commands.read().where(overlaps(ids, "rotation_id")))
+            )
+
+        waiting = self._detail.read().where(F.col("sender").isin(list(senders)))
+        valid = parsing.valid_requests(parsed)
+        touched = self._touched_rotations(parsed, ids)
+        last = broadcast_if_small(touched.groupBy("proxy").agg(F.max("rotation_id").alias("last")))
+        is_due = (F.col("line_id") <= F.col("last")).eqNullSafe(True)
+        if closed_ids := occupied_ranges(touched, "previous_id", "rotation_id"):
+            pending = waiting.where(F.col("sender").isin(rotating)).select(_LEDGER.names)
+            due = pending.union(valid.select(_LEDGER.names)).join(last, "proxy").where(is_due)
+            self._total_anew(touched, closed_ids, due)
+
+        known = waiting.where(overlaps(ids, "line_id"))
+        new = valid.join(last, "proxy", "left").where(~is_due).join(
+            known, FEED_ORIGIN.names, "anti"
+        )
+        self._detail.append(new, sort_by=["id"])
+        if rotating:
+            rows = self._detail.read().where(F.col("sender").isin(rotating))
+            rows = rows.join(last, "proxy", "left")
+            if not rows.where(is_due).isEmpty():
+                replace_partitions(self._detail, rotating, rows.where(~is_due), sort_by=["id"])
+
+    def _touched_rotations(self, parsed: DataFrame, ids: list[Range]) -> DataFrame:
+        """The rotations of the load's proxies that begin, run or end among its ids."""
+        previous = F.lag("rotation_id").over(Window.partitionBy("proxy").orderBy("rotation_id"))
+        return materialise(
+            self._commands.read()
+            .join(parsed.select("proxy").distinct(), "proxy", "semi")
+            .withColumn("previous_id", F.coalesce(previous, F.lit(-(2**63))))
+            .where(overlaps(ids, "previous_id", "rotation_id"))
+        )
+
+    def _total_anew(self, touched: DataFrame, ids: list[Range], due: DataFrame) -> None:
+        """Enter the `due` lines in the ledger, and total the `touched` rotations from it."""
+        entered = self._ledger.read().where(overlaps(ids, "line_id"))
+        self._ledger.append(
+            due.join(entered, FEED_ORIGIN.names, "anti").distinct(), sort_by=["line_id"]
+        )
+
+        lines = self._ledger.read().where(overlaps(ids, "line_id"))
+        edges = touched.selectExpr(
+            "proxy", "explode(array(previous_id, rotation_id)) AS rotation_id"
+        )
+        edges = edges.where(F.col("rotation_id") > -(2**63))
+        totals = materialise(_totals_by_rotation(lines, edges).join(touched, _ROTATION, "semi"))
+        stored = self._rotations.read().where(on_days(distinct_days(totals)))
+        replace_days(self._rotations, stored.join(touched, _ROTATION, "anti").unionByName(totals))
 
 
 def _totals() -> list[Column]:
@@ -99,11 +161,10 @@ def _totals() -> list[Column]:
     ]
 
 
-def _totals_by_rotation(pending: DataFrame, commands: DataFrame) -> DataFrame:
+def _totals_by_rotation(lines: DataFrame, commands: DataFrame) -> DataFrame:
     """Walk each proxy's lines backwards, so that the least command seen is the next one."""
     timeline = (
-        weighted(pending)
-        .select("proxy", "line_id", "date_day", "request_status", "n", "bytes")
+        weighted(lines)
         .unionByName(commands.withColumn("line_id", F.col("rotation_id")), allowMissingColumns=True)
         .withColumn("newest_first", descending("line_id"))
     )
@@ -113,11 +174,4 @@ def _totals_by_rotation(pending: DataFrame, commands: DataFrame) -> DataFrame:
         groups=["proxy"],
         order=["newest_first"],
     )
-    return assigned.where("n IS NOT NULL AND rotation_id IS NOT NULL").groupBy(_KEY).agg(*_totals())
-
-
-def _delete_rotated(detail: Table, latest_commands: DataFrame) -> None:
-    rows = detail.read().join(latest_commands, "proxy", "left")
-    if days := distinct_days(rows.where(f"NOT ({_STILL_WAITS})")):
-        kept = rows.where(on_days(days)).where(_STILL_WAITS)
-        replace_days(detail, kept, may_empty=days, sort_by=["id"])
+    return assigned.where("n IS NOT NULL").groupBy(*_ROTATION, "date_day").agg(*_totals())

@@ -5,30 +5,35 @@ from pyspark.sql import functions as F
 
 from cachetally.jobs.log_table import open_log
 from cachetally.operators.joins import join_matching_nulls
-from cachetally.sources.days import Day, on_days, parts_of_day, rows_per_day
+from cachetally.sources.days import Day, on_days
 from cachetally.sources.upserts import replace_days
 from cachetally.sources.warehouse import Table
 
-SMALL_FILE_BYTES = 8 * 1024**2
+FILE_BYTES = 256 * 1024**2
 
 
-def compact(log: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[Day]:
-    """Rewrite the closed days whose files are small on average, and return them. No row changes.
+def compact(log: Table, file_bytes: int = FILE_BYTES) -> list[Day]:
+    """Rewrite each closed day of several files that has changed since it was last compacted.
 
-    The latest day and the undated rows are open and left alone, as is a day that might not come
-    out in fewer files. The size of large files follows Spark's advisory partition size.
+    Returns those days. They end up in files of about `file_bytes`, and never in more than before.
+    No row changes. The latest day and the undated rows are open and left alone. It can run beside
+    a live logger: the two take turns.
     """
     log.require_stored_by_day()
-    open_log(log)
-    files = log.files().where(_is_closed(log)).groupBy("date_day")
-    files = files.agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))
-    small = files.where((F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes))
-    file_counts = dict(small.selectExpr("string(date_day)", "files").collect())
-    sizes = rows_per_day(log.read().where(on_days(file_counts)))
-    days = sorted(day for day, rows in sizes.items() if parts_of_day(rows, rows) < file_counts[day])
-    if days:
-        replace_days(log, log.read().where(on_days(days)), sort_by=["id"])
-    return days
+    with log.lease():
+        compacted = open_log(log).notes.get("compacted", {})
+        changed = log.files().where(_is_closed(log) & on_days(log.days_changed_since(compacted)))
+        files = dict(
+            changed.groupBy("date_day")
+            .agg(F.count("*").alias("now"), F.ceil(F.sum("length") / file_bytes).alias("needed"))
+            .where("now > 1")
+            .selectExpr("string(date_day)", "least(now, needed)")
+            .collect()
+        )
+        if files:
+            replace_days(log, log.read().where(on_days(files)), sort_by=["id"], files=files)
+            log.notes.update(compacted=compacted | log.file_marks(files))
+    return sorted(files)
 
 
 def storage_by_day(log: Table) -> DataFrame:

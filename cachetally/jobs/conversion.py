@@ -1,10 +1,12 @@
-"""Write an existing log to a new table, as it is or converted. Ids are kept."""
+"""Write an existing log or summary to a new table, as it is or converted. Ids are kept."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from cachetally.jobs.log_table import open_log
 from cachetally.operators.cleaning import rederive_days, reduce_urls
-from cachetally.schema import LOG, conform
+from cachetally.schema import LOG, SUMMARY, conform
 from cachetally.sources.warehouse import Table
 
 
@@ -23,12 +25,26 @@ def move_to_time_zone(source: DataFrame, target: Table, time_zone: str) -> Table
     return _write(rederive_days(conform(source, LOG, "the source"), time_zone), target, time_zone)
 
 
+def copy_summary(source: DataFrame, target: Table) -> Table:
+    """Store a summary of purged rows by day, row for row; `rotate` merges its repeated keys."""
+    rows = conform(source, SUMMARY, "the source")
+    return _fill(target, rows, lambda: target.ensure(SUMMARY, by_day=True), holds_purged_rows=True)
+
+
 def _write(rows: DataFrame, target: Table, time_zone: str | None = None) -> Table:
+    extra = rows.drop(*LOG.names).schema
+    return _fill(target, rows, lambda: open_log(target, time_zone, extra), sort_by=["id"])
+
+
+def _fill(
+    target: Table, rows: DataFrame, create: Callable, sort_by: Sequence[str] = (), **notes: object
+) -> Table:
     """Fill `target`, which must be empty or left over from a conversion that was stopped."""
-    if target.exists() and not target.notes.get("converting") and not target.read().isEmpty():
-        raise ValueError(f"{target.full_name} already holds rows; name a new table")
-    open_log(target, time_zone, extra=rows.drop(*LOG.names).schema)
-    target.notes.update(converting=True)
-    target.overwrite_days(rows, sort_by=["id"])
-    target.notes.update(converting=False)
+    with target.lease():
+        if target.exists() and not target.notes.get("converting") and not target.read().isEmpty():
+            raise ValueError(f"{target.full_name} already holds rows; name a new table")
+        create()
+        target.notes.update(converting=True)
+        target.overwrite_days(rows, sort_by)
+        target.notes.update(converting=False, **notes)
     return target

@@ -8,13 +8,17 @@ from cachetally.functions.measures import or_zero, requests, traffic
 from cachetally.functions.status import is_hit
 from cachetally.operators.parsing import parse_command_lines, valid_requests
 from cachetally.operators.rollup import weighted
-from cachetally.schema import FEED_LINES, conform
+from cachetally.schema import FEED_LINES, FEED_ORIGIN, conform
 from cachetally.scratch import materialise
 from cachetally.sources.days import distinct_days, on_days
+from cachetally.sources.ranges import not_among
 from cachetally.sources.totals import add_totals
 from cachetally.sources.upserts import Progress, applied_positions, settled
 from cachetally.sources.warehouse import Table
 
+# What is kept of each line that was applied: enough to know it again, and to total it.
+_LEDGER = [*FEED_ORIGIN.names, "time_since_epoch", "date_day", "request_status", "reply_size"]
+
 
 def daily_totals(rows: DataFrame) -> DataFrame:
     """Requests and traffic per day, in all and for hits. All are additive and never null."""
@@ -32,29 +36,33 @@ def daily_totals(rows: DataFrame) -> DataFrame:
 
 def start_daily_totals(log: DataFrame, report: Table) -> Table:
     """Write the first report, from the whole log. Later calls change nothing."""
-    add_totals(report, daily_totals(log), ["date_day"], Progress("the first report", 0))
+    with report.lease():
+        add_totals(report, daily_totals(log), ["date_day"], Progress("the first report", 0))
     return report
 
 
-def refresh_daily_totals(
-    lines: DataFrame, report: Table, time_zone: str = UTC, feed: str = "lines"
-) -> DataFrame:
+def refresh_daily_totals(lines: DataFrame, report: Table, time_zone: str = UTC) -> DataFrame:
     """Add new lines to the days that they touch, and return the report with an `action` per day.
 
-    The report remembers the last `line_id` of each `feed` and takes only later lines, so the same
-    or a grown input can be passed again. Inputs that count their lines apart need their own `feed`.
+    Lines may come in any order and more than once. New ones are first entered in a ledger, under
+    the number of the next refresh, and that number is committed together with their totals. So
+    the lines of a refresh that was stopped are counted by the next one.
     """
-    lines = conform(lines, FEED_LINES, "the input")
-    stored_days = []
-    if report.exists():
-        stored_days = settled(report).days()
-        if (last_applied := applied_positions(report).get(feed)) is not None:
-            lines = lines.where(F.col("line_id") > last_applied)
-    totals = materialise(daily_totals(valid_requests(parse_command_lines(lines, time_zone))))
-    report.ensure(totals.schema, by_day=True)
-    if touched := distinct_days(totals):
-        last_line = lines.agg(F.max("line_id")).first()[0]
-        add_totals(report, totals, ["date_day"], Progress(feed, last_line))
+    parsed = parse_command_lines(conform(lines, FEED_LINES, "the input"), time_zone)
+    arrived = materialise(valid_requests(parsed).select(_LEDGER))
+    with report.lease():
+        stored_days = settled(report.ensure(daily_totals(arrived).schema, by_day=True)).days()
+        progress = Progress("refresh", applied_positions(report).get("refresh", 0) + 1)
+        arrived = arrived.withColumn("refresh", F.lit(progress.position))
+        ledger = report.companion("ledger").ensure(arrived.schema, by_day=True)
+        ledger.find_unlisted_days()
+        ledger.append(not_among(ledger.read(), arrived, FEED_ORIGIN.names), sort_by=["line_id"])
+
+        totals = materialise(
+            daily_totals(ledger.read().where(F.col("refresh") == progress.position))
+        )
+        if touched := distinct_days(totals):
+            add_totals(report, totals, ["date_day"], progress)
     change = F.when(on_days(stored_days), "updated").otherwise("inserted")
     action = F.when(on_days(touched), change).otherwise("kept")
     return report.read().select(*totals.columns, action.alias("action"))

@@ -65,33 +65,52 @@ def target_table(warehouse: Warehouse, table_name: str) -> Table:
 
 
 def ingest_fleet(lines: DataFrame, settings: DataFrame, warehouse: Warehouse) -> dict[str, Table]:
-    """Append each proxy's valid lines to its target, and return the targets by their set names.
-
-    Lines are parsed once for all targets, and every target is checked before any is written.
-    The rejected lines of the whole fleet go to the quarantine of the default table.
-    """
-    spark = warehouse.spark
-    lines = conform(lines, FEED_LINES, "the input")
-    fleet = materialise(resolve_settings(lines.select("proxy").distinct(), settings))
-    names = _report_settings(fleet)
-    writers = run_side_by_side(
-        spark, lambda name: LogWriter(target_table(warehouse, name), FEED_ORIGIN), names
-    )
-
-    routed = look_up(lines, fleet.select("proxy", *DEFAULTS), ["proxy"], spread_by="line_id")
-    parsed = parsing.parse_command_lines(in_slices(routed, FEED_ORIGIN.names), F.col("time_zone"))
-    parsed = parsing.skipping_challenges(parsed, F.col("skip_auth_challenges"))
-    with cached(parsing.without_valid_text(parsed)) as parsed:
-        rejects = quarantine_of(warehouse.table(DEFAULT_LOG_TABLE))
-        quarantine(rejects, parsing.rejected_lines(parsed), FEED_ORIGIN.names)
-        requests = parsing.valid_requests(parsed)
-
-        def store(name: str) -> None:
-            writer = writers[name]
-            writer.append(writer.unseen(requests.where(F.col("table_name") == name)))
-
-        run_side_by_side(spark, store, names)
-    return {name: writer.log for name, writer in writers.items()}
+    """Append each proxy's valid lines to its target, and return the targets by their set names."""
+    return FleetWriter(warehouse).load(lines, settings)
+
+
+class FleetWriter:
+    """Keeps the target tables open from one load to the next."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._writers: dict[str, LogWriter] = {}
+
+    def load(
+        self, lines: DataFrame, settings: DataFrame, *, may_repeat: bool = True
+    ) -> dict[str, Table]:
+        """Parse the lines once for all targets, and check every target before any is written.
+
+        The rejected lines of the whole fleet go to the quarantine of the default table. With
+        `may_repeat`, lines that were stored before under the same settings are left out.
+        """
+        spark = self._warehouse.spark
+        lines = conform(lines, FEED_LINES, "the input")
+        fleet = materialise(resolve_settings(lines.select("proxy").distinct(), settings))
+        names = _report_settings(fleet)
+        self._writers |= run_side_by_side(spark, self._open, set(names) - self._writers.keys())
+
+        routed = look_up(lines, fleet.select("proxy", *DEFAULTS), ["proxy"], spread_by="line_id")
+        parsed = parsing.parse_command_lines(
+            in_slices(routed, FEED_ORIGIN.names), F.col("time_zone")
+        )
+        parsed = parsing.skipping_challenges(parsed, F.col("skip_auth_challenges"))
+        with cached(parsing.without_valid_text(parsed)) as parsed:
+            rejects = quarantine_of(self._warehouse.table(DEFAULT_LOG_TABLE))
+            bad = parsing.rejected_lines(parsed)
+            quarantine(rejects, bad, FEED_ORIGIN.names, may_repeat=may_repeat)
+
+            def store(name: str) -> None:
+                writer = self._writers[name]
+                requests = parsing.valid_requests(parsed).where(F.col("table_name") == name)
+                with writer.turn():
+                    writer.append(writer.unseen(requests) if may_repeat else requests)
+
+            run_side_by_side(spark, store, names)
+        return {name: self._writers[name].log for name in names}
+
+    def _open(self, name: str) -> LogWriter:
+        return LogWriter(target_table(self._warehouse, name), FEED_ORIGIN)
 
 
 def fleet_totals(warehouse: Warehouse, settings: DataFrame) -> DataFrame:

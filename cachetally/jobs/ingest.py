@@ -1,13 +1,13 @@
 """Load lines into a log table. Bad lines go to a quarantine table and never stop a load."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cachetally.functions.clock import UTC
-from cachetally.jobs.log_table import LogWriter, quarantine, quarantine_of
+from cachetally.jobs.log_table import Census, LogWriter, quarantine, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.slices import in_slices
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, FILE_LINES, FILE_ORIGIN, conform
@@ -54,19 +54,30 @@ def parse_shipped_files(lines: DataFrame, time_zone: str = UTC) -> DataFrame:
     return parsing.parse_stock_lines(in_slices(lines, FILE_ORIGIN.names, distinct=True), time_zone)
 
 
-def store_parsed(parsed: DataFrame, writer: LogWriter, *, may_repeat: bool = True) -> LoadReport:
+def store_parsed(
+    parsed: DataFrame,
+    writer: LogWriter,
+    *,
+    may_repeat: bool = True,
+    then: Callable[[DataFrame], object] | None = None,
+) -> LoadReport:
     """Send sliced and parsed lines to the log and to its quarantine.
 
     With `may_repeat`, lines that an earlier attempt already stored are looked up and left out.
+    `then` gets the log rows of all valid lines, whichever attempt stored them.
     """
     with cached(parsing.without_valid_text(parsed)) as lines:
-        verdicts = [parsing.is_valid(), parsing.is_rejected(), parsing.is_skipped()]
-        valid, rejected, skipped = lines.agg(*map(F.count_if, verdicts)).first()
-        if rejected:
+        census = Census.of(lines)
+        skipped = census.reasons[parsing.NOT_DATA]
+        if rejected := census.reasons.total() - skipped:
             bad = parsing.rejected_lines(lines)
             quarantine(quarantine_of(writer.log), bad, writer.origin, may_repeat=may_repeat)
         requests = parsing.valid_requests(lines)
-        stored = writer.append(writer.unseen(requests) if may_repeat else requests)
-    report = LoadReport(stored, valid - stored, rejected, skipped)
+        with writer.turn():
+            new = writer.unseen(requests) if may_repeat else requests
+            rows, stored = writer.append(new, census if new is requests else None)
+            if then:
+                then(rows if new is requests else writer.with_ids(requests))
+    report = LoadReport(stored, sum(census.days.values()) - stored, rejected, skipped)
     logger.info("%s: %s", writer.log.full_name, report)
     return report

@@ -1,69 +1,84 @@
 """The log table: one row per request, stored by day, with ids that rise with arrival."""
 
-import time
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cachetally.functions.clock import checked_zone
-from cachetally.operators.joins import broadcast_if_small
 from cachetally.operators.slices import with_serial_numbers
-from cachetally.schema import LOG
-from cachetally.sources.days import distinct_days, on_days
+from cachetally.schema import FEED_ORIGIN, FILE_ORIGIN, LOG
+from cachetally.sources.days import Day, on_days
+from cachetally.sources.ranges import near, not_among, within_ranges_of
 from cachetally.sources.upserts import settled
 from cachetally.sources.warehouse import Table
 
 DEFAULT_LOG_TABLE = "access_log"
 
-# How far the clock of the file system may lag behind that of the job.
-_CLOCK_SLACK_SECONDS = 3600
+# The columns by which a log may recognise a line that it has stored before.
+LINE_IDENTITIES = [*FEED_ORIGIN.names, *FILE_ORIGIN.names, "line_digest"]
 
 
 def open_log(table: Table, time_zone: str | None = None, extra: StructType | None = None) -> Table:
     """Create the log table, or check that it has the required columns; it may have others.
 
-    Columns of `extra` are added where they are missing. The first `time_zone` given is remembered
-    and any other is refused from then on, because a table whose days were counted in two zones
-    gives wrong daily reports.
+    Columns of `extra` are added where they are missing. See `require_time_zone` for the zone.
     """
     if table.exists():
         table.find_unlisted_days()
     settled(table.ensure(LOG, by_day=True, extra=extra))
     if time_zone is not None:
-        checked_zone(time_zone)
-        established = table.notes.get("time_zone")
-        if established is None:
-            table.notes.update(time_zone=time_zone)
-        elif established != time_zone:
-            raise ValueError(f"{table.full_name} counts days in {established}, not {time_zone}")
+        require_time_zone(table, time_zone)
     return table
 
 
+def require_time_zone(log: Table, time_zone: str) -> None:
+    """Remember the first zone and refuse any other: days from two zones give wrong reports."""
+    checked_zone(time_zone)
+    established = log.notes.get("time_zone")
+    if established is None:
+        log.notes.update(time_zone=time_zone)
+    elif established != time_zone:
+        raise ValueError(f"{log.full_name} counts days in {established}, not {time_zone}")
+
+
 def last_id(log: Table) -> int | None:
     """The highest id that the log holds or once held; None if it never held a row.
 
-    Once an id was noted, only the files written since are opened, in case a stopped load or
-    somebody's own INSERT added rows.
+    A stopped load, a restore or somebody's own INSERT may have added rows, so days with files
+    that weren't seen before are searched. The answer is noted, and so outlives its row.
     """
-    notes, rows = log.notes.read(), log.read()
-    if (noted := notes.get("last_id")) is not None:
-        since = F.timestamp_seconds(F.lit(notes["last_id_noted_at"] - _CLOCK_SLACK_SECONDS))
-        rows = rows.where((F.col("_metadata.file_modification_time") > since) & (rows.id > noted))
-    found = rows.agg(F.max("id")).first()[0]
-    return noted if found is None else found
+    notes, rows, marks = log.notes.read(), log.read(), {}
+    noted = notes.get("last_id")
+    if log.is_stored_by_day():
+        if not (changed := log.days_changed_since(notes.get("searched", {}))):
+            return noted
+        rows, marks = rows.where(on_days(changed)), log.file_marks()
+    found = (rows if noted is None else rows.where(rows.id > noted)).agg(F.max("id")).first()[0]
+    newest = noted if found is None else found
+    log.notes.update(last_id=newest, searched=marks)
+    return newest
+
+
+def is_rotated(log: Table) -> Column:
+    """A filter for the days of which a rotation may have deleted rows from `log`."""
+    cutoff = log.notes.get("rotated_before")
+    return F.col("date_day") < F.lit(cutoff).cast("date") if cutoff else F.lit(False)
 
 
-def note_last_id(log: Table, id: int) -> None:
-    """Remember the highest id, so that it is known even after its row is gone."""
-    log.notes.update(last_id=id, last_id_noted_at=int(time.time()))
+def purged_lines_of(log: Table) -> Table:
+    """The table with the id, time and `LINE_IDENTITIES` of the rows that rotations deleted."""
+    return log.companion("purged")
 
 
-def is_not_rotated(log: Table) -> Column:
-    """A filter for the days of which no rotation has yet deleted rows from `log`."""
-    cutoff = log.notes.get("rotated_before")
-    return F.col("date_day") >= F.lit(cutoff).cast("date") if cutoff else F.lit(True)
+def ever_stored(log: Table) -> DataFrame:
+    """The log's rows, together with what is remembered of the purged ones."""
+    rows, purged = log.read(), purged_lines_of(log)
+    return rows.unionByName(purged.read(), allowMissingColumns=True) if purged.exists() else rows
 
 
 def quarantine_of(log: Table) -> Table:
@@ -76,16 +91,41 @@ def quarantine(
 ) -> None:
     """Append rejected lines to a quarantine table, but not those that it already holds."""
     rejected = rejected.select(*origin, "line", "field_count", "reason")
-    may_hold_some = may_repeat and table.exists()
-    table.extend(rejected.schema)
-    if may_hold_some:
-        stored = table.read().where(within_ranges_of(rejected, origin))
-        rejected = rejected.join(stored, [*origin, "line"], "left_anti")
-    table.append(rejected, sort_by=origin)
+    with table.lease():
+        may_hold_some = may_repeat and table.exists()
+        table.extend(rejected.schema)
+        if may_hold_some:
+            stored = table.read().where(within_ranges_of(rejected, origin))
+            rejected = rejected.join(stored, [*origin, "line"], "left_anti")
+        table.append(rejected, sort_by=origin)
+
+
+class Census(NamedTuple):
+    """How many valid lines each slice and each day has, and how many others each reason."""
+
+    slices: dict[int, int]
+    days: dict[Day, int]
+    reasons: Counter
+
+    @classmethod
+    def of(cls, parsed: DataFrame) -> "Census":
+        """Count sliced and parsed lines in all three ways, in one pass."""
+        sets = [("reason", "slice"), ("reason", "date_day")]
+        counts = parsed.groupingSets(sets, "reason", "slice", "date_day").count()
+        census = cls({}, {}, Counter())
+        counts = counts.selectExpr("reason", "slice", "string(date_day)", "count")
+        for reason, number, day, count in counts.collect():
+            if reason is None and number is None:
+                census.days[day] = count
+            elif reason is None:
+                census.slices[number] = count
+            elif number is None:
+                census.reasons[reason] += count
+        return census
 
 
 class LogWriter:
-    """Appends requests to a log table, and never changes a stored row.
+    """Appends requests to a log table, each time in a `turn`, and never changes a stored row.
 
     `origin` holds the columns that say which line a request came from. They order the new ids,
     and are stored with each row, so the table itself knows which lines it has seen.
@@ -94,48 +134,45 @@ class LogWriter:
     """
 
     def __init__(self, log: Table, origin: StructType, time_zone: str | None = None):
-        is_new = not log.exists()
-        self.log = open_log(log, time_zone, extra=origin)
-        self.origin = origin.names
-        self.last_id = None if is_new else last_id(log)
-
-    def append(self, requests: DataFrame) -> int:
-        """Store `requests` under the next ids, without gaps, and return their number.
-
-        They must have been put `in_slices` by their origin.
+        self.log, self.origin, self._lease = log, origin.names, log.lease()
+        with self._lease:
+            self.last_id = last_id(open_log(log, time_zone, extra=origin))
+
+    @contextmanager
+    def turn(self) -> Iterator[None]:
+        """Wait until no other job writes the log, and take in whatever one has changed."""
+        with self._lease:
+            if not self._lease.is_undisturbed:
+                self.last_id = last_id(open_log(self.log))
+                if (purged := purged_lines_of(self.log)).exists():
+                    purged.find_unlisted_days()
+            yield
+
+    def append(self, requests: DataFrame, census: Census | None = None) -> tuple[DataFrame, int]:
+        """Store `requests` under the next ids, without gaps; return them with ids, and how many.
+
+        They must have been put `in_slices` by their origin. A `census` saves counting them.
         """
-        # Another job, such as a backfill, may have run since this writer's last batch.
-        known = [id for id in (self.last_id, self.log.notes.get("last_id")) if id is not None]
-        previous = max(known, default=0)
-        numbered, count = with_serial_numbers(requests, "id", self.origin, first=previous + 1)
+        census = census or Census.of(requests.withColumn("reason", F.lit(None).cast("string")))
+        previous = self.last_id or 0
+        numbered, count = with_serial_numbers(
+            requests, "id", self.origin, previous + 1, census.slices
+        )
         if count:
-            self.log.append(numbered, sort_by=["id"])
+            self.log.append(numbered, sort_by=["id"], sizes=census.days)
             self.last_id = previous + count
-            note_last_id(self.log, self.last_id)
-        return count
+            searched = self.log.notes.get("searched", {}) | self.log.file_marks(census.days)
+            self.log.notes.update(last_id=self.last_id, searched=searched)
+        return numbered, count
 
     def unseen(self, requests: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
-        """The requests whose time and `identity` are not stored yet.
-
-        `identity` defaults to the origin. Only the days of `requests` are searched, and within
-        them only the row groups whose values overlap, which for a new load is usually none.
-        """
+        """The requests whose time and `identity`, by default the origin, were never stored."""
         if self.last_id is None:
             return requests
-        key = ["time_since_epoch", *(identity or self.origin)]
-        same_days = self.log.read().where(on_days(distinct_days(requests)))
-        stored = same_days.where(within_ranges_of(requests, key)).select(key)
-        if stored.isEmpty():
-            return requests
-        # Going through a semi join lets Spark broadcast a small load and not shuffle the log.
-        repeated = broadcast_if_small(stored.join(requests, key, "left_semi"))
-        return requests.join(repeated, key, "left_anti")
-
-
-def within_ranges_of(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A filter for the value ranges of `rows`, in a form that reaches a Parquet scan."""
-    ranges = rows.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
-    within = F.lit(True)
-    for name, (least, greatest) in zip(columns, ranges, strict=True):
-        within &= F.col(name).between(F.lit(least), F.lit(greatest))
-    return within
+        return not_among(ever_stored(self.log), requests, identity or self.origin)
+
+    def with_ids(self, requests: DataFrame) -> DataFrame:
+        """Add the ids under which `requests` were stored, even if they have been purged since."""
+        key = ["time_since_epoch", *self.origin]
+        known = near(ever_stored(self.log), requests, self.origin)
+        return requests.join(known.groupBy(key).agg(F.min("id").alias("id")), key)

@@ -1,22 +1,24 @@
 """Store reports as tables, so that dashboards and SQL users needn't scan the log."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.jobs.ingest import ingest_lines
-from cachetally.operators.rollup import full_history, summarise
+from cachetally.operators.rollup import full_history, weighted
 from cachetally.reports import standard
 from cachetally.schema import LOG, conform
-from cachetally.scratch import materialise
+from cachetally.scratch import materialise, stored
 from cachetally.session import run_side_by_side
 from cachetally.sources.warehouse import Table, Warehouse
 
 
 def publish(report: DataFrame, table: Table) -> Table:
     """Replace the table's rows by the report, and make it available to SQL by its bare name."""
-    table.ensure(report.schema).overwrite(report)
+    with table.lease():
+        table.ensure(report.schema).overwrite(report)
     table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{table.name}` AS TABLE {table.full_name}")
     return table
 
@@ -31,9 +33,9 @@ def publish_standard_reports(
 ) -> list[Table]:
     """Publish all 27 standard reports. With `summary`, they also cover the purged rows.
 
-    The log is reduced to three small summaries, by address, user and domain, and 26 reports are
-    computed from those. All stop at the id that was last when the job began, so they agree with
-    each other even if rows arrive meanwhile.
+    One pass reduces the log to small summaries by day, address, user and domain, and 26 reports
+    are computed from those. All stop at the id that was last when the job began, so they agree
+    with each other even if rows arrive meanwhile.
     """
     spark = warehouse.spark
     log = conform(log, LOG, "the log")
@@ -43,12 +45,7 @@ def publish_standard_reports(
         rows = full_history(rows, summary)
 
     families = standard.reports_by_grain(busy_requests, busy_bytes)
-    fine = [grain for grain in families if grain != standard.DAY_GRAIN]
-    summaries = run_side_by_side(spark, lambda grain: materialise(summarise(rows, grain)), fine)
-    summaries[standard.DAY_GRAIN] = materialise(
-        summarise(summaries[standard.USER_GRAIN], standard.DAY_GRAIN)
-    )
-
+    summaries = summaries_by_grain(rows, families)
     reports = {"last_100_queries": latest}
     for grain, family in families.items():
         reports |= {name: report(summaries[grain]) for name, report in family.items()}
@@ -57,6 +54,26 @@ def publish_standard_reports(
     return tables
 
 
+def summaries_by_grain(
+    rows: DataFrame, grains: Collection[tuple[str, ...]]
+) -> dict[tuple[str, ...], DataFrame]:
+    """Roll `rows` up to each of several keys, reading them once."""
+    columns = sorted({name for grain in grains for name in grain})
+    totals = weighted(rows).groupingSets(list(grains), *columns)
+    totals = totals.agg(
+        F.grouping_id().alias("grain"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes")
+    )
+    totals = stored(totals.sortWithinPartitions("grain"))
+
+    def grouping_id(grain: tuple[str, ...]) -> int:
+        return sum(2**bit for bit, name in enumerate(reversed(columns)) if name not in grain)
+
+    return {
+        grain: totals.where(F.col("grain") == grouping_id(grain)).select(*grain, "n", "bytes")
+        for grain in grains
+    }
+
+
 def row_counts(tables: list[Table]) -> DataFrame:
     """The name of each published `report`, and the `row_count` of its table."""
     names = F.explode(F.lit([table.name for table in tables])).alias("report")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cachetally.functions.clock import UTC
-from cachetally.jobs.log_table import LogWriter, is_not_rotated, quarantine_of
+from cachetally.jobs.log_table import LogWriter, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.slices import in_slices
 from cachetally.schema import FEED_ORIGIN
@@ -34,8 +34,8 @@ def recover_rejected(log: Table, time_zone: str = UTC, origin: StructType = FEED
     """Append the repairable lines of the log's quarantine to the log, and return their number.
 
     `origin` says whether to take the lines of a feed or those of files. They stay in the
-    quarantine as they came, and are not stored again by a later run. Days that were rotated away
-    are left out, since the log no longer shows which of their lines it had.
+    quarantine as they came, and are not stored again by a later run, even after their day was
+    rotated away. A line of such a day is stored like any late line.
     """
     writer = LogWriter(log, origin, time_zone)
     rejects = quarantine_of(log)
@@ -44,5 +44,6 @@ def recover_rejected(log: Table, time_zone: str = UTC, origin: StructType = FEED
     miscounted = rejects.extend(origin).read().where(F.col("reason") == parsing.WRONG_FIELD_COUNT)
     lines = miscounted.select(*origin.names, "line").dropna()
     parsed = parsing.parse_command_lines(repair_lines(in_slices(lines, origin.names)), time_zone)
-    with cached(parsing.valid_requests(parsed).where(is_not_rotated(log))) as recovered:
-        return writer.append(writer.unseen(recovered))
+    with cached(parsing.valid_requests(parsed)) as recovered, writer.turn():
+        _, count = writer.append(writer.unseen(recovered))
+    return count

@@ -1,16 +1,25 @@
 """Keep the log from growing for ever: summarise old days, then delete their rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cachetally.jobs.log_table import last_id, note_last_id, open_log
+from cachetally.jobs.log_table import LINE_IDENTITIES, last_id, open_log, purged_lines_of
 from cachetally.operators.rollup import summarise
 from cachetally.schema import SUMMARY, SUMMARY_KEY
 from cachetally.scratch import cached
+from cachetally.sources.days import distinct_days
 from cachetally.sources.totals import add_totals
-from cachetally.sources.upserts import Progress, applied_positions, forget_source, settled
+from cachetally.sources.upserts import (
+    Progress,
+    applied_positions,
+    forget_source,
+    replace_days,
+    settled,
+)
 from cachetally.sources.warehouse import Table
 
 DEFAULT_SUMMARY_TABLE = "daily_summary"
@@ -21,9 +30,11 @@ def write_rollup(rows: DataFrame, table: Table) -> Table:
 
     A table that `rotate` has filled is refused: a few late rows would replace a purged day.
     """
-    if table.exists() and table.notes.get("holds_purged_rows"):
-        raise ValueError(f"{table.full_name} is the only record of purged rows; name another table")
-    with cached(summarise(rows)) as totals:
+    with table.lease(), cached(summarise(rows)) as totals:
+        if table.exists() and table.notes.get("holds_purged_rows"):
+            raise ValueError(
+                f"{table.full_name} is the only record of purged rows; name another table"
+            )
         settled(table.ensure(SUMMARY, by_day=True)).overwrite_days(totals)
     return table
 
@@ -31,16 +42,20 @@ def write_rollup(rows: DataFrame, table: Table) -> Table:
 def rotate(log: Table, summary: Table, cutoff: date) -> None:
     """Add the log's rows from before `cutoff` to the summary, then delete them.
 
-    Undated rows stay, since they can't be aged. A row that arrives for a rotated day is added to
-    that day by the next rotation. A rotation that was stopped is finished first.
+    It can run beside a live logger: the two take turns. Undated rows stay, since they can't be
+    aged. A row that arrives for a rotated day is added to that day by the next rotation. A
+    rotation that was stopped is finished first. The summary ends up with one row per key, even if
+    it came with repeated ones.
     """
-    log.require_stored_by_day()
-    log.require_own_files()
-    open_log(log)
-    settled(summary.ensure(SUMMARY, by_day=True))
-    if unfinished := log.notes.get("rotating"):
-        _rotate(log, summary, date.fromisoformat(unfinished))
-    _rotate(log, summary, cutoff)
+    with _turn(log, summary):
+        _summarise(log, summary, cutoff)
+        _purge(log, summary, cutoff)
+
+
+def begin_rotation(log: Table, summary: Table, cutoff: date) -> None:
+    """The first half of `rotate`, which deletes nothing. The next rotation finishes it."""
+    with _turn(log, summary):
+        _summarise(log, summary, cutoff)
 
 
 def read_log_and_summary(log: Table, summary: Table) -> tuple[DataFrame, DataFrame]:
@@ -55,23 +70,68 @@ def read_log_and_summary(log: Table, summary: Table) -> tuple[DataFrame, DataFra
     return rows, summary.read() if summary.exists() else summarise(rows).limit(0)
 
 
-def _rotate(log: Table, summary: Table, cutoff: date) -> None:
+@contextmanager
+def _turn(log: Table, summary: Table) -> Iterator[None]:
+    """Hold both tables, with no earlier rotation left unfinished."""
+    log.require_stored_by_day()
+    log.require_own_files()
+    if log.full_name == summary.full_name:
+        raise ValueError("a log can't be its own summary")
+    with log.lease(), summary.lease():
+        open_log(log)
+        summary.ensure(SUMMARY, by_day=True).require_stored_by_day()
+        summary.find_unlisted_days()
+        settled(summary)
+        if unfinished := log.notes.get("rotating"):
+            _summarise(log, summary, date.fromisoformat(unfinished))
+            _purge(log, summary, date.fromisoformat(unfinished))
+        yield
+
+
+def _source(log: Table, cutoff: date) -> str:
+    return f"{log.name} before {cutoff}"
+
+
+def _summarise(log: Table, summary: Table, cutoff: date) -> None:
     """The summary commits, with its new totals, up to which id it holds the expired rows.
 
     After a stop before or during the deletion, only rows that arrived since are added again.
     """
-    source = f"{log.name} before {cutoff}"
     is_expired = F.col("date_day") < cutoff
-    days = log.days(is_expired)
-    if days and (newest := last_id(log)) is not None:
-        rotated_before = max(cutoff.isoformat(), log.notes.get("rotated_before", ""))
-        note_last_id(log, newest)
-        summary.notes.update(holds_purged_rows=True)
-        log.notes.update(rotating=cutoff.isoformat(), rotated_before=rotated_before)
-        expired = log.read().where(is_expired)
-        if (summarised_up_to := applied_positions(summary).get(source)) is not None:
-            expired = expired.where(F.col("id") > summarised_up_to)
-        add_totals(summary, summarise(expired), SUMMARY_KEY, Progress(source, newest))
-        log.drop_days(days)
-    forget_source(summary, source)
+    unmerged = summary.days_changed_since(summary.notes.get("merged", {}))
+    if not unmerged and not log.days(is_expired):
+        return
+    progress = Progress(_source(log, cutoff), last_id(log) or 0)
+    rotated_before = max(cutoff.isoformat(), log.notes.get("rotated_before", ""))
+    summary.notes.update(holds_purged_rows=True)
+    log.notes.update(rotating=cutoff.isoformat(), rotated_before=rotated_before)
+
+    expired = log.read().where(is_expired & (F.col("id") <= progress.position))
+    if (summarised_up_to := applied_positions(summary).get(progress.source)) is not None:
+        expired = expired.where(F.col("id") > summarised_up_to)
+    add_totals(summary, summarise(expired), SUMMARY_KEY, progress, also_merge=unmerged)
+    summary.notes.update(merged=summary.file_marks())
+
+
+def _purge(log: Table, summary: Table, cutoff: date) -> None:
+    """Delete the rows that the summary holds, but none that a writer without a lease has added."""
+    if (summarised_up_to := applied_positions(summary).get(_source(log, cutoff))) is not None:
+        is_expired = F.col("date_day") < cutoff
+        days, expired = log.days(is_expired), log.read().where(is_expired)
+        _remember_lines(log, expired)
+        others = expired.where((F.col("id") > summarised_up_to) | F.col("id").isNull())
+        if days_of_others := distinct_days(others):
+            replace_days(log, others, sort_by=["id"])
+        log.drop_days(set(days) - set(days_of_others))
+        forget_source(summary, _source(log, cutoff))
     log.notes.update(rotating=None)
+
+
+def _remember_lines(log: Table, expired: DataFrame) -> None:
+    """Keep what identifies their lines, so that a repeated load doesn't store them anew."""
+    if identities := [name for name in LINE_IDENTITIES if name in expired.columns]:
+        lines = expired.select("id", "time_since_epoch", "date_day", *identities)
+        purged = purged_lines_of(log).ensure(
+            lines.drop(*identities).schema, by_day=True, extra=lines.select(identities).schema
+        )
+        purged.append(lines.dropna(how="all", subset=identities), sort_by=["time_since_epoch"])

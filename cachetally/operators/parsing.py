@@ -113,20 +113,20 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def _with_fields(lines: DataFrame, text: Column) -> DataFrame:
     # In Java, \s is ASCII white space only: a no-break space doesn't end a field.
     fields = F.array_remove(F.split(text, r"\s+"), "")
-    return _computed_once(lines, _fields=fields).withColumn("field_count", F.array_size("_fields"))
+    return computed_once(lines, _fields=fields).withColumn("field_count", F.array_size("_fields"))
 
 
 def _with_typed_values(
     split: DataFrame, values: list[Column], fault: Column, time_zone: Column | str
 ) -> DataFrame:
     text = dict(zip(LOGGED_COLUMNS, values, strict=True))
-    numbers = _computed_once(
+    numbers = computed_once(
         split,
-        _time=_number(text["time_since_epoch"], _TIME, "decimal(15,3)"),
-        response_time=_number(text.pop("response_time"), _WHOLE_NUMBER, "int"),
-        reply_size=_number(text.pop("reply_size"), _WHOLE_NUMBER, "bigint"),
+        _time=epoch_seconds(text["time_since_epoch"]),
+        response_time=whole_number(text.pop("response_time"), "int"),
+        reply_size=whole_number(text.pop("reply_size"), "bigint"),
     )
-    time = F.when(F.col("_time") < _START_OF_YEAR_10000, F.col("_time"))
+    time = F.col("_time")
     bad_number = time.isNull() | F.col("response_time").isNull() | F.col("reply_size").isNull()
     typed = {
         **text,
@@ -141,11 +141,21 @@ def _with_typed_values(
     )
 
 
-def _number(text: Column, pattern: str, sql_type: str) -> Column:
-    return F.when(text.rlike(pattern), text.try_cast(sql_type))
+def epoch_seconds(text: Column) -> Column:
+    """The time that `text` states, or null unless it is well-formed and before the year 10000."""
+    seconds = text.try_cast("decimal(15,3)")
+    is_early = (F.octet_length(F.substring_index(text, ".", 1)) < 12) | (
+        seconds < _START_OF_YEAR_10000
+    )
+    return F.when(text.rlike(_TIME) & is_early, seconds)
+
+
+def whole_number(text: Column, sql_type: str) -> Column:
+    """The number that `text` states, or null unless it is well-formed and fits the type."""
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(sql_type))
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a one-row generator.
 
     After a plain projection, Spark would copy each expression into every filter that uses it,

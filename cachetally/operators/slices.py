@@ -7,7 +7,7 @@ again after the loss of an executor gets the same rows.
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,13 +41,17 @@ def in_slices(rows: DataFrame, order: Sequence[str], *, distinct: bool = False)
 
 
 def with_serial_numbers(
-    sliced: DataFrame, name: str, order: Sequence[str], first: int
+    sliced: DataFrame,
+    name: str,
+    order: Sequence[str],
+    first: int,
+    sizes: Mapping[int, int] | None = None,
 ) -> tuple[DataFrame, int]:
     """Number any subset of `in_slices` from `first`, without gaps; also return how many it holds.
 
-    Only the slices' sizes are gathered, and the rows stay in their tasks.
+    Only the slices' `sizes` are gathered, unless they are given, and the rows stay in their tasks.
     """
-    sizes = Counter(dict(sliced.groupBy("slice").count().collect()))
+    sizes = Counter(dict(sliced.groupBy("slice").count().collect()) if sizes is None else sizes)
     earlier_rows = [0]
     for number in range(max(sizes, default=0)):
         earlier_rows.append(earlier_rows[-1] + sizes[number])

@@ -20,7 +20,6 @@ from cachetally.plans.upkeep import ROTATE_ON_COMMAND_SQL
 from cachetally.reports.standard import BUSY_BYTES, BUSY_REQUESTS
 from cachetally.schema import LOG, REQUEST_COLUMNS, SUMMARY, SUMMARY_KEY
 from cachetally.sources.datasets import access_log, proxy_settings, raw_lines
-from cachetally.sources.totals import merge_loose_rows
 from cachetally.sources.warehouse import scratch_warehouse
 from cachetally.streaming import ingest, reports, sessions
 from cachetally.streaming.replay import replay
@@ -82,7 +81,6 @@ def stream_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a summary table current from the line stream, with late lines in their own days."""
     summary = scratch_warehouse(spark).table(DEFAULT_SUMMARY_TABLE)
     replay(raw_lines(spark, folder), "line_id", reports.start_daily_rollup, summary)
-    merge_loose_rows(summary, SUMMARY_KEY)
     return summary.read().select(SUMMARY.names)
 
 

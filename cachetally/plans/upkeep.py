@@ -12,9 +12,7 @@ from cachetally.jobs.rotation import DEFAULT_SUMMARY_TABLE, rotate, write_rollup
 from cachetally.operators import cleaning
 from cachetally.plans.shared_sql import DOMAIN_OF_URL_SQL, VALID_LINES_SQL
 from cachetally.schema import LOG, SUMMARY, SUMMARY_KEY
-from cachetally.scratch import scratch_folder
 from cachetally.sources.datasets import access_log, daily_summary, legacy_log, raw_lines
-from cachetally.sources.dumps import read_dump, write_dump
 from cachetally.sources.warehouse import scratch_warehouse
 
 # The first day whose rows a rotation leaves in the log.
@@ -48,16 +46,6 @@ MIGRATE_FULL_URLS_SQL = f"""
 """
 
 
-def dump_and_restore_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the log as a database dump, and store that dump as a new log table."""
-    dump, log = scratch_folder(spark), scratch_warehouse(spark).table(DEFAULT_LOG_TABLE)
-    write_dump(access_log(spark, folder), dump)
-    return conversion.copy_log(read_dump(spark, dump), log).read().select(LOG.names)
-
-
-DUMP_AND_RESTORE_LOG_SQL = "FROM access_log"
-
-
 def rederive_days_in_zone(
     spark: SparkSession, folder: str, time_zone: str = SITE_TIME_ZONE
 ) -> DataFrame:
@@ -95,8 +83,8 @@ def rotate_to_summary(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -
     """Move the rows from before `cutoff` into the summary, and show the summary."""
     warehouse = scratch_warehouse(spark)
     log = conversion.copy_log(access_log(spark, folder), warehouse.table(DEFAULT_LOG_TABLE))
-    summary = write_rollup(daily_summary(spark, folder), warehouse.table(DEFAULT_SUMMARY_TABLE))
-    rotate(log, summary, cutoff)
+    summary = warehouse.table(DEFAULT_SUMMARY_TABLE)
+    rotate(log, conversion.copy_summary(daily_summary(spark, folder), summary), cutoff)
     return summary.read().select(SUMMARY.names)
 
 

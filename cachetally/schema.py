@@ -96,13 +96,17 @@ class MissingColumnsError(ValueError):
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> DataFrame:
     """Return `rows`, or fail with the names of all required columns that it lacks."""
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in required if name.lower() not in present]
-    if missing:
-        raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
+    require_names(rows.columns, required, what)
     return rows
 
 
+def require_names(columns: Iterable[str], required: Iterable[str], what: str) -> None:
+    """Like `require_columns`, for a list of column names."""
+    present = {name.lower() for name in columns}
+    if missing := [name for name in required if name.lower() not in present]:
+        raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
+
+
 def conform(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
     """Return exactly the columns of `schema`, with its types; fail if one is missing."""
     return require_columns(rows, schema.names, what).selectExpr(

@@ -4,7 +4,9 @@ A day is named by its ISO text, or by None for the undated rows. Python's own da
 year 9999, which a damaged log line can exceed. The calendar bounds whatever has a row per day.
 """
 
+import json
 from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -31,19 +33,14 @@ def distinct_days(rows: DataFrame) -> list[Day]:
     return list(rows_per_day(rows))
 
 
-def day_literal(day: Day) -> str:
-    """The day as SQL."""
-    return "NULL" if day is None else f"DATE {day!r}"
-
-
 def on_days(days: Collection[Day]) -> Column:
     """A filter for these days, which Spark turns into partition pruning."""
-    dated = ", ".join(day_literal(day) for day in days if day is not None)
+    dated = ", ".join(f"DATE {day!r}" for day in days if day is not None)
     matches = F.expr(f"date_day IN ({dated})") if dated else F.lit(False)
     return matches | F.col("date_day").isNull() if None in days else matches
 
 
-def parts_of_day(day_rows: int, all_rows: int) -> int:
+def _parts_of_day(day_rows: int, all_rows: int) -> int:
     """Into how many parts a write of `all_rows` splits a day."""
     return ceil(day_rows / max(all_rows / _PARTS_PER_WRITE, _MIN_ROWS_PER_PART))
 
@@ -53,9 +50,20 @@ def lay_out(rows: DataFrame, sizes: Mapping[Day, int], sort_by: Sequence[str] =
     all_rows = sum(sizes.values())
     part = F.lit(0)
     for day, day_rows in sizes.items():
-        if (parts := parts_of_day(day_rows, all_rows)) > 1:
+        if (parts := _parts_of_day(day_rows, all_rows)) > 1:
             spread = F.pmod(F.xxhash64(*(sort_by or rows.columns)), F.lit(parts))
             part = F.when(on_days([day]), spread).otherwise(part)
     buckets = max(shuffle_partitions(rows.sparkSession), 4 * _PARTS_PER_WRITE)
     balanced = rows.withColumn("_part", part).hint("rebalance", buckets, "date_day", "_part")
     return balanced.drop("_part").sortWithinPartitions("date_day", *sort_by)
+
+
+def in_files(rows: DataFrame, files: Mapping[str, int], sort_by: Sequence[str] = ()) -> DataFrame:
+    """Shuffle dated rows so that each day is written by exactly its number of `files` tasks."""
+    firsts = accumulate(files.values(), initial=0)
+    tasks = {day: [first, files[day]] for day, first in zip(files, firsts, strict=False)}
+    by_day = F.from_json(F.lit(json.dumps(tasks)), "map<string,array<int>>")
+    of_day = by_day[F.col("date_day").cast("string")]
+    task = of_day[0] + F.pmod(F.hash(*(sort_by or rows.columns)), of_day[1])
+    dealt = rows.repartitionById(sum(files.values()), task)
+    return dealt.sortWithinPartitions("date_day", *sort_by)

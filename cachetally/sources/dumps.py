@@ -1,60 +1,133 @@
-"""Exchange the log with a relational database, as tab-separated text.
+r"""Exchange the log with a relational database, as tab-separated text.
 
-This is the format that `SELECT ... INTO OUTFILE` writes and `LOAD DATA` reads by default: one row
-per line, the columns of the log table in their order, no header and no quotes.
+This is the format that `SELECT ... INTO OUTFILE` writes and `LOAD DATA` reads by default: no
+header and no quotes, and a backslash escapes the next character. A tab or line feed in a value
+may be written as `\t` or `\n`, or as a backslash and the character itself, so a record can span
+several lines. A field of just `\N` is null.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cachetally.schema import LOG, conform
+from cachetally.operators import parsing
+from cachetally.operators.running import with_running
+from cachetally.schema import FILE_LINES, LOG, conform, require_names
+from cachetally.scratch import materialise
+
+# Values of `reason`, besides `parsing.WRONG_FIELD_COUNT`.
+CUT_OFF = "cut"
+BAD_VALUE = "value"
 
 # How a dump writes a null, a date that isn't set, and the characters that have a meaning in it.
 _NULL = r"\N"
 _ZERO_DATE = "0000-00-00"
 _BACKSLASH = "\\"
-_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
+_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0", "\b": r"\b", "\x1a": r"\Z"}
+
+# What stands for an escaped backslash while a record is being taken apart.
+_ESCAPED_BACKSLASH = r"\B"
+
+_DATE = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
+_TIME_OF_DAY = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def write_dump(log: DataFrame, folder: str, compression: str = "none") -> None:
     """Write the log to a new folder, a file per task. Fails if the folder exists."""
+    escapes = {_BACKSLASH: 2 * _BACKSLASH, **_ESCAPES}
     fields = [
-        F.coalesce(_escaped(name) if kind == "string" else F.col(name).cast("string"), F.lit(_NULL))
+        _replaced(F.col(name), escapes) if kind == "string" else F.col(name).cast("string")
         for name, kind in conform(log, LOG, "the log").dtypes
     ]
-    log.select(F.concat_ws("\t", *fields)).write.text(folder, compression, lineSep="\n")
+    record = F.concat_ws("\t", *[F.coalesce(field, F.lit(_NULL)) for field in fields])
+    log.select(record).write.text(folder, compression, lineSep="\n")
+
 
+def parse_dump(
+    lines: DataFrame, columns: Sequence[str] = tuple(LOG.names), *, strict: bool = True
+) -> DataFrame:
+    """One row for each record in the `(file_name, line_no, line)` of a dump with these `columns`.
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """The log rows in a dump file or folder. Reading fails at a row that has no place in a log."""
-    fields = F.split("value", "\t")
-    damaged = F.raise_error(F.concat(F.lit("not a row of a log table: "), "value"))
-    rows = spark.read.text(path, lineSep="\n").select(
-        F.when(F.array_size(fields) == len(LOG), fields).otherwise(damaged).alias("fields")
+    A row has the origin of its first line, its text as `line`, its `field_count`, the values of
+    a log row, and a `reason` if it is damaged. Columns that a log doesn't have are ignored.
+
+    With `strict`, numbers must be written as in a log line, days must lie in the years 1000 to
+    9999 and times of day must exist. Without it, any value that fits its column is taken.
+    """
+    require_names(columns, LOG.names, "the dump")
+    # Afterwards each backslash is followed by a letter or digit, and each tab ends a field.
+    plain = F.regexp_replace("line", r"(?s)(\\[\\\t0bnrtNZ])|\\(.)", "$1$2")
+    plain = _replaced(plain, {2 * _BACKSLASH: _ESCAPED_BACKSLASH, "\\\t": _ESCAPES["\t"]})
+    split = parsing.computed_once(_records(lines), fields=F.split(plain, "\t"))
+
+    positions = {name.lower(): position for position, name in enumerate(columns)}
+    texts = {name: _unescaped(F.get("fields", positions[name])) for name in LOG.names}
+    texts["date_day"] = F.nullif(texts["date_day"], F.lit(_ZERO_DATE))
+    values = {field.name: F.col(field.name).try_cast(field.dataType) for field in LOG}
+    values |= _well_formed_values() if strict else {}
+    is_bad = F.col("id").isNull()
+    for name, value in values.items():
+        is_bad |= F.col(name).isNotNull() & value.isNull()
+    reason = (
+        F.when(F.col("is_cut"), CUT_OFF)
+        .when(F.array_size("fields") != len(columns), parsing.WRONG_FIELD_COUNT)
+        .when(is_bad, BAD_VALUE)
+    )
+    return split.withColumns(texts).select(
+        *FILE_LINES.names,
+        F.array_size("fields").alias("field_count"),
+        reason.alias("reason"),
+        *[value.alias(name) for name, value in values.items()],
     )
-    columns = []
-    for position, column in enumerate(LOG):
-        text = F.get("fields", position)
-        nulls = [_NULL, _ZERO_DATE] if column.name == "date_day" else [_NULL]
-        is_text = column.dataType.typeName() == "string"
-        value = _unescaped(text) if is_text else text.cast(column.dataType)
-        columns.append(F.when(~text.isin(nulls), value).alias(column.name))
-    return rows.select(columns)
-
-
-def _escaped(name: str) -> Column:
-    text = F.col(name)
-    for character, escape in {_BACKSLASH: 2 * _BACKSLASH, **_ESCAPES}.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
 
 
-def _unescaped(text: Column) -> Column:
-    def without_escapes(part: Column) -> Column:
-        for character, escape in _ESCAPES.items():
-            part = F.replace(part, F.lit(escape), F.lit(character))
-        return part
+def _records(lines: DataFrame) -> DataFrame:
+    """Join each line that escapes its line feed to the next one. A repeated line counts once."""
+    lines = conform(lines, FILE_LINES, "the dump")
+    backslashes = F.length("line") - F.length(F.rtrim("line", F.lit(_BACKSLASH)))
+    distinct = materialise(lines.distinct().withColumn("is_cut", backslashes % 2 == 1))
+    before = {
+        "previous_line": (F.max, F.col("line_no")),
+        "previous_end": (F.max, F.when(~F.col("is_cut"), F.col("line_no"))),
+    }
+    placed = materialise(
+        with_running(distinct, before, groups=["file_name"], order=["line_no"], exclusive=True)
+    )
+    # Nearly all records are one line, and needn't be shuffled again.
+    is_whole = F.expr("NOT is_cut AND previous_line <=> previous_end")
+    joined = (
+        placed.where(~is_whole)
+        .groupBy("file_name", "previous_end")
+        .agg(F.expr("array_sort(collect_list(struct(line_no, line, is_cut))) AS parts"))
+        .selectExpr(
+            "file_name",
+            "parts[0].line_no",
+            "array_join(parts.line, '\\n')",
+            "element_at(parts, -1).is_cut",
+        )
+    )
+    return placed.where(is_whole).select(distinct.columns).union(joined)
+
+
+def _well_formed_values() -> dict[str, Column]:
+    return {
+        "id": parsing.whole_number(F.col("id"), "bigint"),
+        "time_since_epoch": parsing.epoch_seconds(F.col("time_since_epoch")),
+        "date_day": F.when(F.col("date_day").rlike(_DATE), F.col("date_day").try_cast("date")),
+        "date_time": F.when(F.col("date_time").rlike(_TIME_OF_DAY), F.col("date_time")),
+        "response_time": parsing.whole_number(F.col("response_time"), "int"),
+        "reply_size": parsing.whole_number(F.col("reply_size"), "bigint"),
+    }
 
-    # Cutting at escaped backslashes first keeps the user CORP\\tom from gaining a tab.
-    parts = F.transform(F.split(text, r"\\\\"), without_escapes)
-    return F.when(text.contains(_BACKSLASH), F.array_join(parts, _BACKSLASH)).otherwise(text)
+
+def _unescaped(field: Column) -> Column:
+    characters = {escape: character for character, escape in _ESCAPES.items()}
+    text = _replaced(field, {**characters, _NULL: "N", _ESCAPED_BACKSLASH: _BACKSLASH})
+    return F.when(~field.contains(_BACKSLASH), field).when(field != _NULL, text)
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

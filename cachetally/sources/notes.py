@@ -3,13 +3,8 @@
 import json
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
-
 from cachetally.files import SharedPath
 
-# What Hadoop raises for a file that a stop cut short.
-_TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
-
 
 class Notes:
     """A small JSON object that changes all at once or not at all.
@@ -41,12 +36,7 @@ class Notes:
 
 
 def _read_version(file: SharedPath) -> dict[str, Any]:
-    nothing = {"version": 0}
     try:
-        return json.loads(file.read_text()) if file.exists() else nothing
+        return json.loads(file.read_text())
     except json.JSONDecodeError:
-        return nothing
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getName() in _TORN_FILE_ERRORS:
-            return nothing
-        raise
+        return {"version": 0}

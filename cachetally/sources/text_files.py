@@ -1,7 +1,8 @@
 """Read a folder of UTF-8 log files, plain or compressed, as numbered lines.
 
-Only a line feed ends a line; a carriage return is white space. Spark ignores files whose names
-start with `.` or `_`, so write a file under such a name and rename it once it is complete.
+Only a line feed ends a line; a carriage return is white space. A byte order mark at the start of
+a file is no part of its first line; anywhere else it is an ordinary character. Spark ignores files
+whose names start with `.` or `_`, so write a file under such a name and rename it when complete.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -1,30 +1,15 @@
-"""Add to tables of additive totals, counting each input exactly once.
+"""Add to tables of additive totals, counting each input exactly once."""
 
-Merging new totals into a day rewrites the day, which a stream can't afford for every batch once
-days are large. Such a day can instead take the totals as *loose* rows that repeat its keys, which
-every additive report accepts, and is merged when enough have gathered. The rows written then stay
-within a constant multiple of the rows that arrive.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from cachetally.operators.joins import join_matching_nulls
 from cachetally.operators.rollup import sum_by
 from cachetally.scratch import cached
-from cachetally.sources.days import Day, distinct_days, on_days, rows_per_day
+from cachetally.sources.days import Day, distinct_days, on_days
 from cachetally.sources.upserts import Progress, is_applied, replace_days, settled
 from cachetally.sources.warehouse import Table
 
-# Names the batch that a loose row came from, and is null in merged rows.
-_LOOSE = "loose_batch"
-
-# A large day is merged once its loose rows reach this share of its merged ones.
-_MAX_LOOSE_SHARE = 0.25
-
 
 def add_totals(
     table: Table,
@@ -32,52 +17,17 @@ def add_totals(
     key: Sequence[str],
     progress: Progress,
     *,
-    loose_above_rows: int | None = None,
+    also_merge: Collection[Day] = (),
 ) -> None:
     """Add `totals` to the stored rows of the same key, unless `progress` was applied before.
 
-    Only the days that occur in `totals` are read and rewritten. With `loose_above_rows`, days
-    with more rows than that may get loose rows; a repeated `progress` must then bring the same
-    totals again, as a stream's batch does.
+    Only the days that occur in `totals` and those of `also_merge` are read and rewritten. They
+    end up with one row per key.
     """
     settled(table.ensure(totals.schema, by_day=True))
     if is_applied(table, progress):
         return
     with cached(totals):
-        arriving = rows_per_day(totals)
-        to_merge = set(arriving)
-        if loose_above_rows is not None:
-            batch = f"{progress.source} {progress.position}"
-            if loose := _days_to_leave_loose(table, arriving, batch, loose_above_rows):
-                _append_once(table, totals, key, batch, loose)
-                to_merge -= set(loose)
-        both = table.read().select(totals.columns).unionByName(totals)
-        replace_days(table, sum_by(both.where(on_days(to_merge)), key), progress=progress)
-
-
-def merge_loose_rows(table: Table, key: Sequence[str]) -> None:
-    """Leave one row per key. Call this only while the stream has no unfinished batch."""
-    rows = settled(table).read()
-    if _LOOSE in rows.columns and (days := distinct_days(rows.where(F.col(_LOOSE).isNotNull()))):
-        replace_days(table, sum_by(rows.where(on_days(days)).drop(_LOOSE), key))
-
-
-def _days_to_leave_loose(
-    table: Table, arriving: Mapping[Day, int], batch: str, above_rows: int
-) -> list[Day]:
-    """Rows of this batch don't count, so a batch that is repeated gets the same answer."""
-    stored = table.read().where(on_days(arriving))
-    origin = F.col(_LOOSE) if _LOOSE in stored.columns else F.lit(None)
-    merged = rows_per_day(stored.where(origin.isNull()))
-    large = [day for day, rows in merged.items() if rows > above_rows]
-    loose = rows_per_day(stored.where(on_days(large) & (origin != batch)))
-    return [d for d in large if loose.get(d, 0) + arriving[d] < merged[d] * _MAX_LOOSE_SHARE]
-
-
-def _append_once(
-    table: Table, totals: DataFrame, key: Sequence[str], batch: str, days: list[Day]
-) -> None:
-    stored = table.extend(StructType().add(_LOOSE, StringType())).read()
-    already_there = stored.where(on_days(days) & (F.col(_LOOSE) == batch))
-    missing = join_matching_nulls(totals.where(on_days(days)), already_there, key, "left_anti")
-    table.append(missing.withColumn(_LOOSE, F.lit(batch)))
+        stored = table.read().where(on_days({*distinct_days(totals), *also_merge}))
+        both = stored.select(totals.columns).unionByName(totals)
+        replace_days(table, sum_by(both, key), progress=progress)

@@ -6,14 +6,11 @@ table, and one update of the table's notes commits the change. Copying them over
 repeated until it has succeeded.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cachetally.operators.joins import join_matching_nulls
-from cachetally.scratch import cached
-from cachetally.sources.days import Day, distinct_days, on_days
 from cachetally.sources.warehouse import Table
 
 _ALL_ROWS = "all rows"
@@ -37,6 +34,12 @@ def is_applied(table: Table, progress: Progress) -> bool:
     return last is not None and progress.position <= last
 
 
+def note_progress(table: Table, progress: Progress | None, **notes: object) -> None:
+    """Commit `progress`, if there is any, together with further notes."""
+    positions = applied_positions(table) | dict([progress] if progress else [])
+    table.notes.update(applied=positions, **notes)
+
+
 def forget_source(table: Table, source: str) -> None:
     """Drop the position of a source that can never be applied again."""
     positions = applied_positions(table)
@@ -50,6 +53,9 @@ def settled(table: Table) -> Table:
         staging = table.companion("staged")
         if change == _ALL_ROWS:
             table.overwrite(staging.read())
+        elif "partitions" in change:
+            table.drop_partitions(change["partitions"])
+            table.append(staging.read(), change["sort_by"])
         else:
             table.overwrite_days(staging.read(), **change)
         table.notes.update(staged=None)
@@ -62,16 +68,15 @@ def replace_days(
     rows: DataFrame,
     *,
     progress: Progress | None = None,
-    may_empty: Collection[Day] = (),
     sort_by: Sequence[str] = (),
+    files: Mapping[str, int] | None = None,
 ) -> None:
     """Replace the days that occur in `rows`, which may be computed from the table itself.
 
-    Days of `may_empty` that don't occur in `rows` are deleted. `progress` is committed together
-    with the change.
+    `progress` is committed together with the change. The rest is as for `Table.overwrite_days`.
     """
     table.require_stored_by_day()
-    _commit(table, rows, {"may_empty": list(may_empty), "sort_by": list(sort_by)}, progress)
+    _commit(table, rows, {"sort_by": list(sort_by), "files": files}, progress)
 
 
 def replace_all(table: Table, rows: DataFrame) -> None:
@@ -79,18 +84,15 @@ def replace_all(table: Table, rows: DataFrame) -> None:
     _commit(table, rows, _ALL_ROWS, progress=None)
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Store `rows` in place of the stored rows of the same key, which must fix the day."""
-    settled(table.ensure(rows.schema, by_day=True))
-    with cached(rows):
-        stored = table.read().where(on_days(distinct_days(rows)))
-        kept = join_matching_nulls(stored, rows, key, "left_anti")
-        replace_days(table, kept.unionByName(rows, allowMissingColumns=True))
+def replace_partitions(
+    table: Table, values: Collection[int], rows: DataFrame, sort_by: Sequence[str] = ()
+) -> None:
+    """Replace the partitions of these `values` by `rows`, which may be computed from them."""
+    _commit(table, rows, {"partitions": list(values), "sort_by": list(sort_by)}, progress=None)
 
 
 def _commit(table: Table, rows: DataFrame, change: dict | str, progress: Progress | None) -> None:
     table.require_own_files()
     table.companion("staged").extend(table.schema).overwrite(rows)
-    positions = applied_positions(table) | dict([progress] if progress else [])
-    table.notes.update(staged=change, applied=positions)
+    note_progress(table, progress, staged=change)
     settled(table)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,15 +21,25 @@ from pyspark.sql.types import StructType
 from cachetally.files import SharedPath
 from cachetally.schema import require_columns
 from cachetally.scratch import scratch_folder
-from cachetally.sources.days import Day, day_literal, lay_out, rows_per_day
+from cachetally.sources.days import Day, in_files, lay_out, rows_per_day
+from cachetally.sources.leases import Lease, confirm_lease
 from cachetally.sources.notes import Notes
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 _NOTES_FOLDER = "_notes"
+_LEASES_FOLDER = "_leases"
+
+# How Spark names the folder of a day, and the day of undated rows in it.
+_DAY_FOLDER = "date_day="
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
-    """A database in Spark's catalog. It is created, at `location` if given, when it is missing."""
+    """A database in Spark's catalog. It is created, at `location` if given, when it is missing.
+
+    On a cluster, a folder of the local file system is refused unless `location` names it, because
+    Spark's default is a folder that only one machine can see.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
@@ -38,6 +48,9 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {place}")
         encoded_location = spark.catalog.getDatabase(self.database).locationUri
         self.folder = SharedPath(spark, unquote(encoded_location))
+        is_on_cluster = not spark.sparkContext.master.startswith("local")
+        if is_on_cluster and not location and self.folder.uri.startswith("file:"):
+            raise RuntimeError(f"give {self.database} a location that all executors share")
 
     def table(self, name: str) -> Table:
         """The table of this name, which need not exist yet."""
@@ -50,7 +63,7 @@ class Warehouse:
 
 
 class Table:
-    """A Parquet table, partitioned by `date_day` or not at all. One job writes it at a time."""
+    """A Parquet table with at most one partition column, mostly `date_day`, or a view of one."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
@@ -59,6 +72,12 @@ class Table:
         self.full_name = f"`{warehouse.database}`.`{self.name}`"
         self.notes = Notes(warehouse.folder / _NOTES_FOLDER / self.name)
         self._own_folder = warehouse.folder / self.name
+        self._lease_folder = warehouse.folder / _LEASES_FOLDER / self.name
+        self._fixed_details: dict[str, Any] = {}
+
+    def lease(self) -> Lease:
+        """A new claim on the table. Every job that changes it does so within a turn of one."""
+        return Lease(self._lease_folder)
 
     def companion(self, role: str) -> Table:
         """A table that belongs to this one, such as its quarantine."""
@@ -74,7 +93,12 @@ class Table:
         return self.spark.table(self.full_name).schema
 
     def ensure(
-        self, schema: StructType, *, by_day: bool = False, extra: StructType | None = None
+        self,
+        schema: StructType,
+        *,
+        by_day: bool = False,
+        partition_by: str | None = None,
+        extra: StructType | None = None,
     ) -> Table:
         """Create the table if it is missing; fail if it exists and lacks a column of `schema`.
 
@@ -86,10 +110,17 @@ class Table:
         if self._own_folder.names():
             raise ValueError(f"{self._own_folder.uri} holds files that belong to no known table")
         columns = _column_definitions(StructType([*schema, *(extra or [])]))
-        self.notes.reset(columns=columns, by_day=by_day)
-        self.spark.sql(self._definition(columns, by_day))
+        self.notes.reset(columns=columns, by_day=by_day, partition_by=partition_by)
+        self.spark.sql(self._definition(self.notes.read()))
         return self
 
+    def define_view(self, query: str, source: Table) -> None:
+        """Make this a view of `query`, in which `{rows}` stands for `source`."""
+        rows = query.format(rows=source.full_name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name} AS {rows}")
+        if self.notes.get("view") != query:
+            self.notes.reset(view=query, source=source.name)
+
     def extend(self, schema: StructType) -> Table:
         """Create the table, or add the columns of `schema` that it lacks. No file changes."""
         if not self.exists():
@@ -127,14 +158,29 @@ class Table:
         files = listing.load(self._details()["location"])
         return files.select("path", "length", day.alias("date_day"))
 
+    def file_marks(self, days: Iterable[Day] | None = None) -> dict[str, str]:
+        """For these days or for all: a mark, fit for notes, that changes with the day's files."""
+        folder = SharedPath(self.spark, self._details()["location"])
+        names = folder.names() if days is None else [_DAY_FOLDER + (day or _NO_DAY) for day in days]
+        return {n: (folder / n).listing_digest() for n in names if n.startswith(_DAY_FOLDER)}
+
+    def days_changed_since(self, marks: Mapping[str, str]) -> list[Day]:
+        """The days whose files are not those of the earlier `file_marks`."""
+        changed = [name for name, mark in self.file_marks().items() if marks.get(name) != mark]
+        days = [unquote(name.removeprefix(_DAY_FOLDER)) for name in changed]
+        return [None if day == _NO_DAY else day for day in days]
+
     def find_unlisted_days(self) -> None:
-        """Tell the catalog of days whose files a stopped write had already put in place."""
-        if self._is_stored_by_day():
+        """Tell the catalog of partitions that a stopped write or another session put in place."""
+        if self._partition_columns():
             self.spark.catalog.recoverPartitions(self.full_name)
 
+    def is_stored_by_day(self) -> bool:
+        return self._partition_columns() == ["date_day"]
+
     def require_stored_by_day(self) -> None:
         """Fail unless `date_day` is the one partition column, which work on single days needs."""
-        if not self._is_stored_by_day():
+        if not self.is_stored_by_day():
             raise ValueError(f"table {self.full_name} is not partitioned by date_day")
 
     def require_own_files(self) -> None:
@@ -142,16 +188,22 @@ class Table:
         if self._is_external() and not self._was_made_here():
             raise ValueError(f"{self.full_name} is an external table; its rows are never deleted")
 
-    def append(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+    def append(
+        self, rows: DataFrame, sort_by: Sequence[str] = (), sizes: Mapping[Day, int] | None = None
+    ) -> None:
         """Add rows. In every write, columns match by name and those that `rows` lacks are null.
 
-        For a table stored by day the days of `rows` are counted first, so cache costly rows.
+        For a table stored by day, the days of `rows` are counted first unless `sizes` gives
+        them, so cache costly rows.
         """
         rows = self._aligned(rows)
-        if not self._is_stored_by_day():
-            rows = rows.hint("rebalance")
-            self._insert("INTO", rows.sortWithinPartitions(*sort_by) if sort_by else rows)
-        elif sizes := rows_per_day(rows):
+        if not self.is_stored_by_day():
+            partitioning = self._partition_columns()
+            rows = rows.hint("rebalance", *partitioning)
+            self._insert(
+                "INTO", rows.sortWithinPartitions(*partitioning, *sort_by) if sort_by else rows
+            )
+        elif sizes := rows_per_day(rows) if sizes is None else sizes:
             self._insert("INTO", lay_out(rows, sizes, sort_by))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -160,21 +212,30 @@ class Table:
         self._insert("OVERWRITE", self._aligned(rows), partitionOverwriteMode="static")
 
     def overwrite_days(
-        self, rows: DataFrame, sort_by: Sequence[str] = (), may_empty: Collection[Day] = ()
+        self,
+        rows: DataFrame,
+        sort_by: Sequence[str] = (),
+        files: Mapping[str, int] | None = None,
     ) -> None:
-        """Replace the days that occur in `rows`, and delete those of `may_empty` that don't."""
+        """Replace the days that occur in `rows`, each by at most its number of `files` if given."""
         self.require_stored_by_day()
         self.require_own_files()
-        if sizes := rows_per_day(rows):
-            laid_out = lay_out(self._aligned(rows), sizes, sort_by)
+        if counts := files or rows_per_day(rows):
+            laid_out = (in_files if files else lay_out)(self._aligned(rows), counts, sort_by)
             self._insert("OVERWRITE", laid_out, partitionOverwriteMode="dynamic")
-        self.drop_days(set(may_empty) - set(sizes))
 
     def drop_days(self, days: Collection[Day]) -> None:
         """Delete the rows of these days."""
-        partitions = [f"PARTITION (date_day = {day_literal(day)})" for day in days]
-        if not partitions:
+        self.require_stored_by_day()
+        self.drop_partitions(days)
+
+    def drop_partitions(self, values: Collection[object]) -> None:
+        """Delete the rows that have one of these values in the partition column."""
+        (column,) = self._partition_columns()
+        literals = ["NULL" if value is None else _text_literal(str(value)) for value in values]
+        if not (partitions := [f"PARTITION ({column} = {literal})" for literal in literals]):
             return
+        confirm_lease(self._lease_folder)
         self.require_own_files()
         if self._is_external():
             # The catalog takes an attached table for an external one, and would only hide its rows.
@@ -198,6 +259,7 @@ class Table:
         )
 
     def _insert(self, mode: str, rows: DataFrame, **options: str) -> None:
+        confirm_lease(self._lease_folder)
         # Hadoop commits every task that it finds under the write's attempt number, which is 0 by
         # default. A number of its own keeps a write from adopting the leftovers of a stopped one.
         options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
@@ -205,9 +267,8 @@ class Table:
         statement = f"INSERT {mode} {self.full_name} WITH ({settings}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=rows)
 
-    def _is_stored_by_day(self) -> bool:
-        partition_columns = self._details().get("partition_columns", [])
-        return [name.lower() for name in partition_columns] == ["date_day"]
+    def _partition_columns(self) -> list[str]:
+        return [name.lower() for name in self._details().get("partition_columns", [])]
 
     def _is_external(self) -> bool:
         return self._details()["type"] == "EXTERNAL"
@@ -217,20 +278,27 @@ class Table:
         return location.uri == self._own_folder.uri and "by_day" in self.notes.read()
 
     def _details(self) -> dict[str, Any]:
-        self.exists()
-        [(details,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()
-        return json.loads(details)
-
-    def _definition(self, columns: str, by_day: bool) -> str:
-        partitioning = "PARTITIONED BY (date_day)" if by_day else ""
-        return f"CREATE TABLE {self.full_name} ({columns}) USING parquet {partitioning}"
+        """The table's type, location and partitioning, none of which ever changes."""
+        if not self._fixed_details:
+            self.exists()
+            [(details,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()
+            self._fixed_details = json.loads(details)
+        return self._fixed_details
+
+    def _definition(self, notes: dict[str, Any]) -> str:
+        column = "date_day" if notes["by_day"] else notes.get("partition_by")
+        partitioning = f"PARTITIONED BY ({column})" if column else ""
+        return f"CREATE TABLE {self.full_name} ({notes['columns']}) USING parquet {partitioning}"
 
     def _attach(self) -> bool:
         """Register a table that an earlier session made, where no metastore remembers it."""
-        if not self._own_folder.exists() or "by_day" not in (notes := self.notes.read()):
+        notes = self.notes.read()
+        if "view" in notes and (source := self.warehouse.table(notes["source"])).exists():
+            self.define_view(notes["view"], source)
+            return True
+        if "by_day" not in notes or not self._own_folder.exists():
             return False
-        definition = self._definition(notes["columns"], notes["by_day"])
-        self.spark.sql(f"{definition} LOCATION {_text_literal(self._own_folder.uri)}")
+        self.spark.sql(f"{self._definition(notes)} LOCATION {_text_literal(self._own_folder.uri)}")
         self.find_unlisted_days()
         return True
 

@@ -3,7 +3,7 @@
 Each `start_` function takes a streaming DataFrame, its tables and a checkpoint folder, passes any
 further keyword arguments to `DataStreamWriter.trigger`, and returns the running query.
 
-No job has a watermark, because log lines can be weeks late and must still count. State that
-stays small lives in Spark's state store. State that grows with clients or domains lives in the
-job's table, where a batch reads and rewrites only the days that it touches.
+No job has a watermark, because log lines can be weeks late and must still count. Spark's state
+store could then never forget anything, so what a job has to remember lives in its tables, where a
+batch reads and writes about as much as it brings.
 """

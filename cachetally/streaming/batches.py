@@ -7,13 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cachetally.session import shuffle_partitions
 from cachetally.sources.upserts import Progress, applied_positions
 from cachetally.sources.warehouse import Table
 
-# Every state partition writes a file per batch, so a small state shouldn't have thousands.
-_SMALL_STATE_PARTITIONS = 8
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -32,12 +28,12 @@ class Batch:
         return Progress(self.checkpoint, self.number)
 
 
+# Applies each batch to its tables, and takes no harm from getting the same batch again.
+Follower = Callable[[Batch], object]
+
+
 def start_batches(
-    stream: DataFrame,
-    apply: Callable[[Batch], object],
-    checkpoint: str,
-    trigger: Mapping[str, Any],
-    output_mode: str = "append",
+    stream: DataFrame, apply: Follower, checkpoint: str, trigger: Mapping[str, Any]
 ) -> StreamingQuery:
     """Call `apply` for each batch of `stream`."""
     is_first = True
@@ -47,27 +43,7 @@ def start_batches(
         apply(Batch(rows, number, checkpoint.rstrip("/"), may_repeat=is_first))
         is_first = False
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.foreachBatch(on_batch).start()
-
-
-def start_small_aggregate(
-    aggregate: DataFrame,
-    apply: Callable[[Batch], object],
-    checkpoint: str,
-    trigger: Mapping[str, Any],
-    output_mode: str,
-) -> StreamingQuery:
-    """Like `start_batches`, for a streaming aggregation with few groups.
-
-    A query takes the number of its state partitions from the session at the moment it starts.
-    """
-    spark = aggregate.sparkSession
-    usual = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(usual, _SMALL_STATE_PARTITIONS))
-    try:
-        return start_batches(aggregate, apply, checkpoint, trigger, output_mode)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)

@@ -1,23 +1,28 @@
 """Store lines as they arrive. Each is stored or quarantined exactly once, across any stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
+from cachetally.files import SharedPath
 from cachetally.functions.clock import UTC
-from cachetally.jobs.command_rotation import open_rotating_log, rotate_on_commands
-from cachetally.jobs.fleet import ingest_fleet
+from cachetally.jobs.command_rotation import RotatingLog
+from cachetally.jobs.fleet import FleetWriter
 from cachetally.jobs.ingest import store_parsed
 from cachetally.jobs.log_table import LogWriter, quarantine, quarantine_of
 from cachetally.operators import parsing
 from cachetally.operators.slices import in_slices
-from cachetally.schema import FEED_LINES, FEED_ORIGIN, FILE_ORIGIN, conform
+from cachetally.schema import FEED_LINES, FEED_ORIGIN, FILE_ORIGIN, PROXY_SETTINGS, conform
 from cachetally.scratch import cached
+from cachetally.session import run_side_by_side
+from cachetally.sources.notes import Notes
 from cachetally.sources.text_files import FILES_PER_BATCH, number_lines, stream_text_blocks
 from cachetally.sources.warehouse import Table, Warehouse
-from cachetally.streaming.batches import Batch, start_batches
+from cachetally.streaming.batches import Batch, Follower, start_batches
 
 
 def start_ingest(
@@ -27,16 +32,20 @@ def start_ingest(
     time_zone: str = UTC,
     *,
     skip_challenges: bool = False,
+    followers: Sequence[Follower] = (),
     **trigger,
 ) -> StreamingQuery:
-    """Append a stream of `(line_id, proxy, line)` to the log, with ids that have no gaps."""
+    """Append a stream of `(line_id, proxy, line)` to the log, with ids that have no gaps.
+
+    `followers` get the stored rows of each batch before the batch counts as done.
+    """
     writer = LogWriter(log, FEED_ORIGIN, time_zone)
 
     def store(batch: Batch) -> None:
         with cached(batch.rows) as arrived:
             parsed = parsing.parse_command_lines(in_slices(arrived, writer.origin), time_zone)
             parsed = parsing.skipping_challenges(parsed, skip_challenges)
-            store_parsed(parsed, writer, may_repeat=batch.may_repeat)
+            _store_and_pass_on(parsed, writer, batch, followers)
 
     return start_batches(conform(lines, FEED_LINES, "the stream"), store, checkpoint, trigger)
 
@@ -47,13 +56,14 @@ def start_ingest_without_resent(
     """Like `start_ingest`, but store a line that a proxy sends again, however late, only once.
 
     Rows carry the SHA-256 of their line. Equal lines have equal times, so a batch looks for its
-    lines only on their own days of the log, and no state has to hold every line ever seen.
+    lines only around their own times in the log, and no state has to hold every line ever seen.
     """
     lines = conform(lines, FEED_LINES, "the stream")
     lines = lines.withColumn("line_digest", F.unhex(F.sha2("line", 256)))
     parsed = parsing.without_valid_text(parsing.parse_command_lines(lines, time_zone))
     writer = LogWriter(log, FEED_ORIGIN, time_zone)
-    log.extend(lines.select("line_digest").schema)
+    with writer.turn():
+        log.extend(lines.select("line_digest").schema)
 
     def store(batch: Batch) -> None:
         with cached(batch.rows) as rows:
@@ -61,7 +71,8 @@ def start_ingest_without_resent(
             quarantine(quarantine_of(log), rejected, writer.origin, may_repeat=batch.may_repeat)
             valid = parsing.valid_requests(rows)
             same_line = valid.groupBy(valid.drop("line_id").columns)
-            with cached(same_line.agg(F.min("line_id").alias("line_id"))) as first_sent:
+            first_sent = same_line.agg(F.min("line_id").alias("line_id"))
+            with cached(first_sent), writer.turn():
                 new = writer.unseen(first_sent, identity=["proxy", "line_digest"])
                 writer.append(in_slices(new, writer.origin))
 
@@ -77,13 +88,23 @@ def start_fleet_ingest(
 ) -> StreamingQuery:
     """Append each proxy's lines to its own table. Changed settings apply from the next batch on.
 
-    After a stop, let the job finish its first batch before you move a proxy to another table or
-    zone: that batch looks for its lines where the settings now send them.
+    A batch's settings are saved in the checkpoint before it writes. If it is repeated after a
+    stop it uses them again, and so finds the lines that it had already stored.
     """
+    fleet = FleetWriter(warehouse)
+    saved = Notes(SharedPath(warehouse.spark, checkpoint) / "settings")
+
+    def settings_of(batch: Batch) -> DataFrame:
+        if saved.get("batch") != batch.number:
+            current = conform(read_settings(), PROXY_SETTINGS, "the settings")
+            (rows,) = current.selectExpr("to_json(collect_list(struct(*)))").first()
+            saved.update(batch=batch.number, rows=rows)
+        rows = F.from_json(F.lit(saved.get("rows")), ArrayType(PROXY_SETTINGS))
+        return warehouse.spark.range(1, numPartitions=1).select(F.inline(rows))
 
     def store(batch: Batch) -> None:
         with cached(batch.rows) as arrived:
-            ingest_fleet(arrived, read_settings(), warehouse)
+            fleet.load(arrived, settings_of(batch), may_repeat=batch.may_repeat)
 
     return start_batches(conform(lines, FEED_LINES, "the stream"), store, checkpoint, trigger)
 
@@ -93,14 +114,11 @@ def start_rotating_ingest(
 ) -> StreamingQuery:
     """Store a stream of lines, and summarise a proxy's rows whenever it sends a rotate command.
 
-    A line that arrives in a later batch than the command that follows it is quarantined.
+    The result is the same in whatever order lines and commands arrive.
     """
-    open_rotating_log(detail, time_zone)
-
-    def store(batch: Batch) -> None:
-        rotate_on_commands(batch.rows, detail, time_zone)
-
-    return start_batches(conform(lines, FEED_LINES, "the stream"), store, checkpoint, trigger)
+    log = RotatingLog(detail, time_zone)
+    lines = conform(lines, FEED_LINES, "the stream")
+    return start_batches(lines, lambda batch: log.load(batch.rows), checkpoint, trigger)
 
 
 def start_folder_ingest(
@@ -112,6 +130,7 @@ def start_folder_ingest(
     layout: str = "command",
     skip_challenges: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
+    followers: Sequence[Follower] = (),
     **trigger,
 ) -> StreamingQuery:
     """Append the text files that appear below `folder`. The checkpoint lists the loaded ones."""
@@ -122,7 +141,7 @@ def start_folder_ingest(
         with cached(batch.rows) as blocks:
             parsed = parse(in_slices(number_lines(blocks), writer.origin), time_zone)
             parsed = parsing.skipping_challenges(parsed, skip_challenges)
-            store_parsed(parsed, writer, may_repeat=batch.may_repeat)
+            _store_and_pass_on(parsed, writer, batch, followers)
 
     blocks = stream_text_blocks(log.spark, folder, files_per_batch)
     return start_batches(blocks, store, checkpoint, trigger)
@@ -134,3 +153,14 @@ def load_new_files(
     """Run `start_folder_ingest` until the files that are there now are loaded, as cron would."""
     job = start_folder_ingest(folder, log, checkpoint, time_zone, availableNow=True, **options)
     job.awaitTermination()
+
+
+def _store_and_pass_on(
+    parsed: DataFrame, writer: LogWriter, batch: Batch, followers: Sequence[Follower]
+) -> None:
+    def pass_on(rows: DataFrame) -> None:
+        with cached(rows):
+            stored = replace(batch, rows=rows)
+            run_side_by_side(writer.log.spark, lambda follow: follow(stored), followers)
+
+    store_parsed(parsed, writer, may_repeat=batch.may_repeat, then=pass_on if followers else None)

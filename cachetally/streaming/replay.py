@@ -1,6 +1,6 @@
 """Play a stored table through a streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,31 @@ Target = TypeVar("Target", Table, Warehouse)
 StartJob = Callable[[DataFrame, Target, str], StreamingQuery]
 
 
+class Replay:
+    """All of `rows` as deliveries to a stream, numbered from 0 along the column `arrival`."""
+
+    def __init__(self, rows: DataFrame, arrival: str, batches: int):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._folder = SharedPath(self._spark, scratch_folder(self._spark))
+        self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
+        cuts = rows.approxQuantile(arrival, [cut / batches for cut in range(1, batches)], 0.01)
+        batch = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(self._waiting.uri)
+        self._inbox.make_folder()
+
+    def run(self, start_job: StartJob[Target], target: Target, deliveries: Iterable[int]) -> None:
+        """Start or resume the job, feed it these deliveries one at a time, and stop it."""
+        stream = stream_parquet(self._spark, f"{self._inbox.uri}/*", self._schema)
+        job = start_job(stream, target, (self._folder / "checkpoint").uri)
+        try:
+            for number in deliveries:
+                if (delivery := self._waiting / f"batch={number}").exists():
+                    delivery.move_to(self._inbox / str(number))
+                job.processAllAvailable()
+        finally:
+            job.stop()
+
+
 def replay(
     rows: DataFrame, arrival: str, start_job: StartJob[Target], target: Target, batches: int = 2
 ) -> None:
@@ -26,22 +51,6 @@ def replay(
     The job is stopped before the last batch and resumed from its checkpoint, so a replay shows
     what the job would have made of this history in production.
     """
-    spark = rows.sparkSession
-    folder = SharedPath(spark, scratch_folder(spark))
-    waiting, inbox, checkpoint = folder / "waiting", folder / "inbox", folder / "checkpoint"
-
-    cuts = rows.approxQuantile(arrival, [cut / batches for cut in range(1, batches)], 0.01)
-    batch = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.uri)
-    inbox.make_folder()
-
-    for run in (range(batches - 1), [batches - 1]):
-        stream = stream_parquet(spark, f"{inbox.uri}/*", rows.schema)
-        job = start_job(stream, target, checkpoint.uri)
-        try:
-            for number in run:
-                if (delivery := waiting / f"batch={number}").exists():
-                    delivery.move_to(inbox / str(number))
-                job.processAllAvailable()
-        finally:
-            job.stop()
+    history = Replay(rows, arrival, batches)
+    history.run(start_job, target, range(batches - 1))
+    history.run(start_job, target, [batches - 1])

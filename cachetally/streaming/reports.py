@@ -1,11 +1,14 @@
-"""Keep summaries and reports current while lines or log rows arrive."""
+"""Keep summaries and reports current while lines or log rows arrive.
+
+A report on log rows is a `Follower`. It can run on any stream of such rows, or behind the logger.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cachetally.functions import clock
-from cachetally.functions.measures import or_zero
 from cachetally.functions.status import is_denied, is_hit
 from cachetally.jobs.log_table import quarantine, quarantine_of
 from cachetally.operators import parsing
@@ -13,55 +16,103 @@ from cachetally.operators.rollup import summarise
 from cachetally.reports import standard
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, LOG, SUMMARY, SUMMARY_KEY, conform
 from cachetally.scratch import cached
-from cachetally.sources.days import distinct_days, on_days
 from cachetally.sources.totals import add_totals
-from cachetally.sources.upserts import replace_all, settled, upsert
+from cachetally.sources.upserts import replace_all, settled
 from cachetally.sources.warehouse import Table
-from cachetally.streaming.batches import Batch, start_batches, start_small_aggregate
-
-# A day of totals with more rows than this is no longer rewritten for every batch.
-LARGE_DAY_ROWS = 2_000_000
+from cachetally.streaming.batches import Batch, Follower, start_batches
+from cachetally.streaming.live_tables import live_totals
 
 
 def start_daily_rollup(
-    lines: DataFrame,
-    summary: Table,
-    checkpoint: str,
-    time_zone: str = clock.UTC,
-    *,
-    large_day_rows: int = LARGE_DAY_ROWS,
-    **trigger,
+    lines: DataFrame, summary: Table, checkpoint: str, time_zone: str = clock.UTC, **trigger
 ) -> StreamingQuery:
-    """Upsert a stream of lines into a summary table, each in its own day however late it is.
-
-    A day of more than `large_day_rows` can hold a key several times until its next merge.
-    """
+    """Keep one row per key in `summary`, with each line in its own day however late it is."""
     parsed = parsing.parse_command_lines(conform(lines, FEED_LINES, "the stream"), time_zone)
-    summary.ensure(SUMMARY, by_day=True)
+    totals = live_totals(summary, SUMMARY, SUMMARY_KEY)
 
     def add(batch: Batch) -> None:
         with cached(batch.rows) as rows:
             bad = parsing.rejected_lines(rows)
             quarantine(quarantine_of(summary), bad, FEED_ORIGIN.names, may_repeat=batch.may_repeat)
-            totals = summarise(parsing.valid_requests(rows))
-            progress = batch.progress_in(summary)
-            add_totals(summary, totals, SUMMARY_KEY, progress, loose_above_rows=large_day_rows)
+            totals.add(batch, summarise(parsing.valid_requests(rows)))
 
     return start_batches(parsing.without_valid_text(parsed), add, checkpoint, trigger)
 
 
+def start_proxy_load(
+    lines: DataFrame,
+    windows: Table,
+    checkpoint: str,
+    length: str = "15 minutes",
+    slide: str = "5 minutes",
+    **trigger,
+) -> StreamingQuery:
+    """Keep each proxy's load per sliding window in `windows`, by the UTC day of its start."""
+
+    def load_of(arrived: DataFrame) -> DataFrame:
+        return (
+            parsing.valid_requests(parsing.parse_command_lines(arrived))
+            .groupBy("proxy", F.window(F.timestamp_millis(clock.epoch_millis()), length, slide))
+            .agg(
+                F.count("*").alias("total_requests"),
+                F.count_if(is_hit()).alias("hit_requests"),
+                F.count_if(is_denied()).alias("denied_requests"),
+                F.sum("reply_size").alias("total_traffic"),
+            )
+            .withColumn("window", F.unix_seconds("window.start"))
+            .withColumn("date_day", clock.day_from_number(F.floor(F.col("window") / clock.DAY)))
+            .withColumnRenamed("window", "window_start")
+        )
+
+    lines = conform(lines, FEED_LINES, "the stream")
+    totals = live_totals(windows, load_of(lines).schema, ["proxy", "window_start", "date_day"])
+    return start_batches(
+        lines, lambda batch: totals.add(batch, load_of(batch.rows)), checkpoint, trigger
+    )
+
+
+def follow_hit_ratios(report: Table) -> Follower:
+    """Keep each day's requests and hit ratios in `report`, from totals by day and status."""
+    totals = report.companion("totals").ensure(_totals_by(standard.DAY_GRAIN), by_day=True)
+
+    def ratios() -> DataFrame:
+        return standard.totals_and_hit_ratios_by_day(totals.read()).drop("total_traffic")
+
+    def add(batch: Batch) -> None:
+        with report.lease():
+            new = summarise(batch.rows, standard.DAY_GRAIN)
+            add_totals(totals, new, standard.DAY_GRAIN, batch.progress_in(totals))
+            report.overwrite(ratios())
+
+    report.ensure(ratios().schema)
+    return add
+
+
 def start_hit_ratios(log: DataFrame, report: Table, checkpoint: str, **trigger) -> StreamingQuery:
-    """Keep each day's requests and hit ratios in `report`. The state is one row per day."""
-    ratios = standard.totals_and_hit_ratios_by_day(log).drop("total_traffic")
-    report.ensure(ratios.schema)
+    """Run `follow_hit_ratios` on a stream of log rows."""
+    # Spark doesn't prune columns across the border of a batch.
+    needed = log.select(*standard.DAY_GRAIN, "reply_size")
+    return start_batches(needed, follow_hit_ratios(report), checkpoint, trigger)
+
 
-    def replace(batch: Batch) -> None:
-        with cached(batch.rows) as days:
-            # Compute the batch first: the old report is gone as soon as the write begins.
-            days.count()
-            report.overwrite(days)
+def follow_busy_domains(
+    report: Table,
+    busy_requests: int = standard.BUSY_REQUESTS,
+    busy_bytes: int = standard.BUSY_BYTES,
+) -> Follower:
+    """Keep in `report` the domains that exceed either threshold on a day.
 
-    return start_small_aggregate(ratios, replace, checkpoint, trigger, "complete")
+    All domains are totalled, so a domain is listed with its earlier requests too.
+    """
+    busy = f"""
+        SELECT * FROM (
+            SELECT request_url, n AS num_requests, coalesce(bytes, 0) AS traffic_bytes,
+                n > {busy_requests:d} AS over_requests,
+                coalesce(bytes, 0) > {busy_bytes:d} AS over_traffic, date_day
+            FROM totals)
+        WHERE over_requests OR over_traffic"""
+    totals = live_totals(report, _totals_by(standard.DOMAIN_GRAIN), standard.DOMAIN_GRAIN, busy)
+    return lambda batch: totals.add(batch, summarise(batch.rows, standard.DOMAIN_GRAIN))
 
 
 def start_busy_domains(
@@ -72,81 +123,36 @@ def start_busy_domains(
     busy_bytes: int = standard.BUSY_BYTES,
     **trigger,
 ) -> StreamingQuery:
-    """Keep in `report` the domains that exceed either threshold on a day.
-
-    A companion table totals all domains, so a domain is listed with its earlier requests too.
-    """
-
-    def over_a_threshold(totals: DataFrame) -> DataFrame:
-        return totals.select(
-            *standard.DOMAIN_GRAIN,
-            F.col("n").alias("num_requests"),
-            or_zero("bytes").alias("traffic_bytes"),
-            (F.col("n") > busy_requests).alias("over_requests"),
-            (or_zero("bytes") > busy_bytes).alias("over_traffic"),
-        ).where("over_requests OR over_traffic")
-
-    shape = summarise(log, standard.DOMAIN_GRAIN)
-    all_domains = report.companion("totals").ensure(shape.schema, by_day=True)
-    report.ensure(over_a_threshold(shape).schema, by_day=True)
-
-    def add(batch: Batch) -> None:
-        with cached(summarise(batch.rows, standard.DOMAIN_GRAIN)) as totals:
-            days = distinct_days(totals)
-            add_totals(all_domains, totals, standard.DOMAIN_GRAIN, batch.progress_in(all_domains))
-        busy = over_a_threshold(all_domains.read().where(on_days(days)))
-        report.overwrite_days(busy, may_empty=days)
-
-    # Spark doesn't prune columns across the border of a batch.
+    """Run `follow_busy_domains` on a stream of log rows."""
     needed = log.select(*standard.DOMAIN_GRAIN, "reply_size")
-    return start_batches(needed, add, checkpoint, trigger)
+    follower = follow_busy_domains(report, busy_requests, busy_bytes)
+    return start_batches(needed, follower, checkpoint, trigger)
 
 
-def start_last_queries(
-    log: DataFrame, view: Table, checkpoint: str, limit: int = standard.LIST_LENGTH, **trigger
-) -> StreamingQuery:
+def follow_last_queries(
+    view: Table, columns: StructType = LOG, limit: int = standard.LIST_LENGTH
+) -> Follower:
     """Keep the rows with the highest ids in `view`, in whatever order the batches come."""
-    view.ensure(LOG)
 
     def newest(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(F.desc("id")).limit(limit)
+        return rows.select(columns.names).orderBy(F.desc("id")).limit(limit)
 
     def merge(batch: Batch) -> None:
-        shown = settled(view).read().select(LOG.names)
-        replace_all(view, newest(shown.unionByName(newest(batch.rows)).distinct()))
+        with view.lease():
+            shown = settled(view).read().select(columns.names)
+            replace_all(view, newest(shown.unionByName(newest(batch.rows)).distinct()))
 
-    return start_batches(conform(log, LOG, "the stream"), merge, checkpoint, trigger)
+    view.ensure(columns)
+    return merge
 
 
-def start_proxy_load(
-    lines: DataFrame,
-    windows: Table,
-    checkpoint: str,
-    length: str = "15 minutes",
-    slide: str = "5 minutes",
-    **trigger,
+def start_last_queries(
+    log: DataFrame, view: Table, checkpoint: str, limit: int = standard.LIST_LENGTH, **trigger
 ) -> StreamingQuery:
-    """Keep each proxy's load per sliding window in `windows`, stored by the UTC day of its start.
-
-    The state is one row per proxy and window, whatever the number of lines.
-    """
-    parsed = parsing.parse_command_lines(conform(lines, FEED_LINES, "the stream"))
-    load = (
-        parsing.valid_requests(parsed)
-        .groupBy("proxy", F.window(F.timestamp_millis(clock.epoch_millis()), length, slide))
-        .agg(
-            F.count("*").alias("total_requests"),
-            F.count_if(is_hit()).alias("hit_requests"),
-            F.count_if(is_denied()).alias("denied_requests"),
-            F.sum("reply_size").alias("total_traffic"),
-        )
-        .withColumn("window", F.unix_seconds("window.start"))
-        .withColumnRenamed("window", "window_start")
-        .withColumn("date_day", clock.day_from_number(F.floor(F.col("window_start") / clock.DAY)))
-    )
-    windows.ensure(load.schema, by_day=True)
+    """Run `follow_last_queries` on a stream of log rows."""
+    follower = follow_last_queries(view, limit=limit)
+    return start_batches(conform(log, LOG, "the stream"), follower, checkpoint, trigger)
 
-    def store(batch: Batch) -> None:
-        upsert(windows, batch.rows, ["proxy", "window_start"])
 
-    return start_small_aggregate(load, store, checkpoint, trigger, "update")
+def _totals_by(grain: tuple[str, ...]) -> StructType:
+    return StructType([SUMMARY[name] for name in (*grain, "n", "bytes")])

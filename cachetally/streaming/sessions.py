@@ -1,96 +1,78 @@
 """Track the sessions of signed-in users while log rows arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from cachetally.functions import clock
+from cachetally.functions.clock import utc_day
 from cachetally.functions.measures import or_zero
 from cachetally.functions.status import is_signed_in
-from cachetally.operators.sessions import DEFAULT_PAUSE_SECONDS, spans, with_session_start
-from cachetally.scratch import cached
-from cachetally.sources.days import Day, distinct_days, on_days
-from cachetally.sources.upserts import is_applied, replace_days, settled
+from cachetally.operators.sessions import DEFAULT_PAUSE_SECONDS, spans
 from cachetally.sources.warehouse import Table
-from cachetally.streaming.batches import Batch, start_batches
+from cachetally.streaming.batches import Batch, Follower, start_batches
+from cachetally.streaming.live_tables import LiveTable
 
+_PIECES = (
+    "username string, session_start decimal(15,3), session_end decimal(15,3), "
+    "total_requests bigint, total_traffic bigint, date_day date"
+)
 
-def start_user_sessions(
-    log: DataFrame,
-    sessions: Table,
-    checkpoint: str,
-    pause_seconds: int = DEFAULT_PAUSE_SECONDS,
-    **trigger,
-) -> StreamingQuery:
-    """Keep one row per session in `sessions`, stored by the UTC day on which it ends.
 
-    A batch is merged with the stored sessions that it may touch, so a late row extends a session
-    or joins two. Spark's own session windows would need a watermark, and drop such a row.
-    """
-    signed_in = log.where(is_signed_in() & F.col("time_since_epoch").isNotNull()).select(
-        "username", "time_since_epoch", "reply_size"
-    )
-    sessions.ensure(_merged(_spans(signed_in, pause_seconds), pause_seconds).schema, by_day=True)
-
-    def merge(batch: Batch) -> None:
-        progress = batch.progress_in(settled(sessions))
-        if is_applied(sessions, progress):
-            return
-        with cached(_spans(batch.rows, pause_seconds)) as new:
-            days = _days_within_reach(sessions.read(), new, pause_seconds)
-            stored = sessions.read().where(on_days(days))
-            as_spans = stored.withColumnsRenamed(
-                {"session_start": "span_start", "session_end": "span_end"}
-            )
-            merged = _merged(as_spans.unionByName(new, allowMissingColumns=True), pause_seconds)
-            replace_days(sessions, merged, progress=progress, may_empty=days)
-
-    return start_batches(signed_in, merge, checkpoint, trigger)
+def follow_user_sessions(sessions: Table, pause_seconds: int = DEFAULT_PAUSE_SECONDS) -> Follower:
+    """Keep one row per session in `sessions`, with the UTC day on which it ends.
 
-
-def _spans(requests: DataFrame, pause_seconds: int) -> DataFrame:
-    return spans(
-        requests,
-        ["username"],
-        pause_seconds,
-        F.count("*").alias("total_requests"),
-        or_zero(F.sum("reply_size")).alias("total_traffic"),
+    A batch adds its pieces of sessions, and pieces within a pause of each other show as one. So a
+    late row extends a session or joins two. Spark's own session windows would need a watermark,
+    and drop such a row.
+    """
+    table = LiveTable(
+        sessions,
+        StructType.fromDDL(_PIECES),
+        merge=_joined_pieces("username, date_day", pause_seconds),
+        show=_joined_pieces("username", pause_seconds),
     )
 
-
-def _merged(all_spans: DataFrame, pause_seconds: int) -> DataFrame:
-    return (
-        with_session_start(all_spans, ["username"], pause_seconds)
-        .groupBy("username", "session_start")
-        .agg(
-            F.max("span_end").alias("session_end"),
-            F.sum("total_requests").alias("total_requests"),
-            F.sum("total_traffic").alias("total_traffic"),
+    def add(batch: Batch) -> None:
+        requests = batch.rows.where(is_signed_in() & F.col("time_since_epoch").isNotNull())
+        pieces = spans(
+            requests.withColumn("date_day", utc_day()),
+            ["username", "date_day"],
+            pause_seconds,
+            F.count("*").alias("total_requests"),
+            or_zero(F.sum("reply_size")).alias("total_traffic"),
         )
-        .withColumn("date_day", clock.day_from_number(_day_number(F.col("session_end"))))
-    )
+        names = {"span_start": "session_start", "span_end": "session_end"}
+        table.add(batch, pieces.drop("span").withColumnsRenamed(names))
 
+    return add
 
-def _days_within_reach(stored: DataFrame, new: DataFrame, pause_seconds: int) -> list[Day]:
-    """The stored days with a session that runs on a day within one pause of a new span.
 
-    They include every stored day on which a merged session can end.
-    """
-    reach = F.sequence(
-        _day_number(F.col("span_start") - pause_seconds),
-        _day_number(F.col("span_end") + pause_seconds),
-    )
-    active = new.select(F.explode(reach).alias("day")).agg(F.collect_set("day")).first()[0]
-    if not active:
-        return []
-    first_day, last_day = _day_number(F.col("session_start")), F.unix_date("date_day")
-    return distinct_days(
-        stored.where(F.col("date_day") >= clock.day_from_number(F.lit(min(active))))
-        .groupBy("date_day")
-        .agg(F.min("session_start").alias("session_start"))
-        .where(F.exists(F.lit(active), lambda day: day.between(first_day, last_day)))
-    )
-
-
-def _day_number(seconds: Column) -> Column:
-    return F.floor(seconds.cast("double") / clock.DAY)
+def start_user_sessions(
+    log: DataFrame,
+    sessions: Table,
+    checkpoint: str,
+    pause_seconds: int = DEFAULT_PAUSE_SECONDS,
+    **trigger,
+) -> StreamingQuery:
+    """Run `follow_user_sessions` on a stream of log rows."""
+    needed = log.select("username", "time_since_epoch", "reply_size")
+    return start_batches(needed, follow_user_sessions(sessions, pause_seconds), checkpoint, trigger)
+
+
+def _joined_pieces(key: str, pause_seconds: int) -> str:
+    """SQL that joins the pieces of each `key`, which may overlap, across pauses up to the limit."""
+    in_order = f"PARTITION BY {key} ORDER BY session_start, session_end"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING"
+    return f"""
+        WITH paused AS (
+            SELECT *, session_start - max(session_end) OVER ({earlier} AND 1 PRECEDING) AS pause
+            FROM {{rows}}),
+        opened AS (
+            SELECT *, max(IF(pause <= {pause_seconds:d}, NULL, session_start))
+                OVER ({earlier} AND CURRENT ROW) AS opening
+            FROM paused)
+        SELECT username, opening AS session_start, max(session_end) AS session_end,
+            sum(total_requests) AS total_requests, sum(total_traffic) AS total_traffic,
+            max(date_day) AS date_day
+        FROM opened GROUP BY {key}, opening"""

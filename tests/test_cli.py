@@ -38,6 +38,8 @@ def test_reports_stay_the_same_when_the_log_is_rotated(spark, run, warehouse, tm
     run("ingest ~/lines --report overview")
     run("rollup --last-day 2024-03-01")
     assert warehouse.table("daily_rollup").days() == ["2024-03-01"]
+    run("reconcile")
+    assert "|2024-03-02|1|0|100|0|1|0|0|" in capsys.readouterr().out.replace(" ", "")
     run("rollup --first-day 2024-03-02")
     run("sketch")
     run("compact")
@@ -85,7 +87,10 @@ def test_text_files_are_loaded_recovered_and_backfilled(run, warehouse, tmp_path
     }.items():
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "a.log").write_text("\n".join(lines))
-    run("load-folder ~/sent --skip-challenges --checkpoint ~/checkpoint")
+    run("load-folder ~/sent --skip-challenges --live-reports --checkpoint ~/checkpoint")
+    assert warehouse.table("access_log__hit_ratios").read().first().total_requests == 1
+    with pytest.raises(SystemExit, match="count rows twice"):
+        run("stream hit-ratios ~/warehouse/access_log ratios --checkpoint ~/other")
     run("recover --files")
     run("backfill ~/own")
     run("import-stock ~/own --table own_log")
@@ -97,14 +102,22 @@ def test_text_files_are_loaded_recovered_and_backfilled(run, warehouse, tmp_path
 
 def test_an_old_log_is_converted_exported_and_read_back(spark, run, warehouse, tmp_path):
     old = log_rows(spark, request(7, START + DAY, request_url="http://a.example/page"))
-    old.write.parquet(f"{tmp_path}/old")
-    run("convert ~/old --full-urls --time-zone America/Lima")
+    old.withColumnRenamed("username", "login").write.parquet(f"{tmp_path}/old")
+    run("convert ~/old --full-urls --time-zone America/Lima --rename login=username")
     run("export ~/dump")
-    run("convert ~/dump --dump --table restored")
+    run("import-dump ~/dump --table restored")
     expected = log_rows(spark, request(7, START + DAY, date_day=march(1), date_time="19:00:00"))
     assert_same_rows(warehouse.table("restored").read().select(LOG.names), expected)
 
 
+def test_a_log_is_copied_under_pseudonyms(spark, run, warehouse, tmp_path):
+    log_rows(spark, request(7)).write.parquet(f"{tmp_path}/old")
+    (tmp_path / "secret").write_text("made up for the test\n")
+    run("convert ~/old")
+    run(f"pseudonymise --secret-file ~/secret --into {warehouse.database}_open")
+    assert len(spark.table(f"{warehouse.database}_open.access_log").first().username) == 32
+
+
 def test_the_other_loads_of_a_feed(spark, run, warehouse, tmp_path):
     feed(spark, line(), "R", line()).write.parquet(f"{tmp_path}/lines")
     (tmp_path / "fleet.csv").write_text(f"{','.join(PROXY_SETTINGS.names)}\nnorth,branch,,true\n")

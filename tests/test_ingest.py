@@ -87,8 +87,10 @@ def test_a_load_sees_newly_inserted_ids_without_opening_old_files(spark, log):
     # The old file is ruined on purpose, so that opening it would fail.
     old_file = Path(log.files().first().path.removeprefix("file:"))
     old_file.write_text("no longer Parquet")
-    os.utime(old_file, (START, START))
     log.append(log_rows(spark, request(50, START + DAY)))
+    # The new file looks old, as one that was restored from a backup would.
+    for file in log.files().collect():
+        os.utime(file.path.removeprefix("file:"), (START, START))
 
     ingest_lines(feed(spark, line(START + DAY), first_id=2), log)
     assert_same_rows(log.read().where("date_day = '2024-03-02'").select("id"), [(50,), (51,)])
@@ -130,10 +132,20 @@ def test_backfill_inserts_the_surplus_of_equal_requests_once(spark, log):
     assert quarantine_of(log).read().count() == 1
 
 
-def test_backfill_leaves_rotated_days_alone(spark, warehouse, log):
-    rotate(copy_log(log_rows(spark, request(5)), log), warehouse.table("summary"), march(2))
-    lines = file_lines(spark, "a.log", stock_line(), stock_line(START + DAY))
-    assert_same_rows(backfill(lines, log).select("id", "date_day"), [(6, march(2))])
+def test_backfill_quarantines_the_lines_of_rotated_days(spark, warehouse, log):
+    lines = file_lines(spark, "a.log", stock_line(START + 1), stock_line(), stock_line(START + DAY))
+    backfill(lines.where("line_no = 1"), copy_log(log_rows(spark, request(5)), log))
+    rotate(log, warehouse.table("summary"), march(2))
+    assert_same_rows(backfill(lines, log).select("id", "date_day"), [(7, march(2))])
+    assert_same_rows(quarantine_of(log).read(), [("a.log", 2, stock_line(), 10, "rotated")])
+
+
+def test_a_line_of_a_rotated_day_is_recovered_once(spark, warehouse, log):
+    ingest_lines(feed(spark, line(), "L" + stock_line()), log)
+    for recovered in (1, 0):
+        rotate(log, warehouse.table("summary"), march(2))
+        assert recover_rejected(log) == recovered
+    assert warehouse.table("summary").read().first().n == 2
 
 
 def test_only_unambiguous_faults_are_recovered_and_only_once(spark, log):

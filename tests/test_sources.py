@@ -13,8 +13,8 @@ from cachetally.schema import LOG, MissingColumnsError
 from cachetally.scratch import materialise, scratch_folder
 from cachetally.sources import datasets
 from cachetally.sources.days import on_days, rows_per_day
-from cachetally.sources.dumps import read_dump
 from cachetally.sources.notes import Notes
+from cachetally.sources.ranges import occupied_ranges
 from cachetally.sources.text_files import read_text_lines
 from cachetally.sources.warehouse import Warehouse
 from tests.building import DAY, START, feed, line, log_rows, march, request
@@ -132,16 +132,26 @@ def test_lines_are_numbered_per_file_however_files_are_split(spark, tmp_path):
     )
 
 
-def test_a_dump_is_read_with_its_nulls_and_escapes(spark, tmp_path):
-    row = rf"7 {START}.000 0000-00-00 \N 42 10.0.0.1 TCP_MISS 200 100 GET \\N CORP\\tom a\tb"
-    (tmp_path / "log.txt").write_text(f"{row} 192.0.2.1 text/html\n".replace(" ", "\t"))
-    values = {"request_url": r"\N", "username": r"CORP\tom", "hier_status": "a\tb"}
-    expected = log_rows(spark, request(7, date_day=None, **values))
-    assert_same_rows(read_dump(spark, str(tmp_path)), expected)
+def test_a_byte_order_mark_is_dropped_only_at_the_start_of_a_file(spark, tmp_path):
+    (tmp_path / "a.log").write_bytes("\ufefffirst\n\ufeffsecond".encode())
+    lines = read_text_lines(spark, str(tmp_path)).select("line_no", "line")
+    assert_same_rows(lines, [(1, "first"), (2, "\ufeffsecond")])
 
-    (tmp_path / "short.txt").write_text("8\tcut off\n")
-    with pytest.raises(Exception, match="not a row of a log table"):
-        read_dump(spark, str(tmp_path)).collect()
+
+def test_a_few_ranges_hold_all_values_and_leave_out_the_widest_gaps(spark):
+    strays = spark.range(1).selectExpr("explode(array(-9223372036854775808L, 5L, 90000L)) AS id")
+    ranges = occupied_ranges(spark.range(100_000, 101_000).union(strays), "id")
+    assert ranges[:3] == [(-(2**63), -(2**63)), (5, 5), (90_000, 90_000)] and len(ranges) <= 32
+    covered = [id for low, high in ranges[3:] for id in range(low, high + 1)]
+    assert covered == list(range(100_000, 101_000))
+    assert occupied_ranges(spark.range(0), "id") == []
+
+
+def test_a_cluster_refuses_the_default_warehouse_on_a_local_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="location that all executors share"):
+        Warehouse(spark, "unplaced")
+    assert Warehouse(spark, "mounted", str(tmp_path)).folder.uri == f"file:{tmp_path}"
 
 
 def test_a_data_folder_must_have_every_column(spark, tmp_path):

@@ -1,55 +1,34 @@
 """Live jobs count every row once, whatever the order of batches and wherever they are stopped."""
 
 import gzip
-from itertools import count
 
 import pytest
 
+from cachetally.jobs.command_rotation import rotation_report
+from cachetally.jobs.compaction import compact
+from cachetally.jobs.fleet import fleet_totals
 from cachetally.jobs.ingest import ingest_lines
-from cachetally.jobs.log_table import quarantine_of
-from cachetally.plans.live import STREAM_USER_SESSIONS_SQL
-from cachetally.schema import FEED_LINES, LOG, SUMMARY_KEY, MissingColumnsError
+from cachetally.jobs.log_table import open_log, quarantine_of
+from cachetally.jobs.rotation import rotate
+from cachetally.plans.ingest import PARSE_RAW_LINES_SQL
+from cachetally.plans.live import STREAM_ROTATE_ON_COMMAND_SQL, STREAM_USER_SESSIONS_SQL
+from cachetally.schema import (
+    FEED_LINES,
+    LOG,
+    PROXY_SETTINGS,
+    REQUEST_COLUMNS,
+    SUMMARY,
+    MissingColumnsError,
+)
 from cachetally.scratch import scratch_folder
-from cachetally.sources.datasets import access_log, stream_parquet
-from cachetally.sources.days import rows_per_day
-from cachetally.sources.totals import merge_loose_rows
-from cachetally.streaming import ingest, reports, sessions
+from cachetally.sources.datasets import access_log, raw_lines, stream_parquet
+from cachetally.sources.warehouse import Warehouse
+from cachetally.streaming import ingest, live_tables, reports, sessions
 from cachetally.streaming.replay import replay
-from tests.building import DAY, START, feed, line, log_rows, march, request, stock_line
+from cachetally.streaming.system import LiveReports, start_logger_with_reports
+from tests.building import DAY, START, feed, frame, line, log_rows, march, request, stock_line
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.stopping import StoppableWarehouse
-
-
-class LiveJob:
-    """A streaming job with its inbox, table and checkpoint. Every `run` is a restart."""
-
-    def __init__(self, spark, start, schema, **options):
-        self.table = StoppableWarehouse(spark).table("live")
-        self._inbox, self._checkpoint = scratch_folder(spark), scratch_folder(spark)
-        self._start, self._schema, self._options = start, schema, options
-
-    def deliver(self, rows) -> "LiveJob":
-        rows.coalesce(1).write.mode("append").parquet(self._inbox)
-        return self
-
-    def run(self):
-        stream = stream_parquet(self.table.spark, self._inbox, self._schema)
-        job = self._start(stream, self.table, self._checkpoint, availableNow=True, **self._options)
-        job.awaitTermination()
-        return self.table.read()
-
-    def stops(self, after_changes: int) -> bool:
-        return self.table.warehouse.stops(self.run, after_changes)
-
-    def run_with_every_stop(self, make_batch) -> int:
-        """Stop batch n after its n-th change and resume it. Return the first n that finished."""
-        for number in count(1):
-            self.deliver(make_batch(number))
-            stopped = self.stops(after_changes=number)
-            self.run()
-            if not stopped:
-                assert number > 1, "the job was never stopped"
-                return number
+from tests.live_job import LiveJob
 
 
 def test_ingest_stores_or_quarantines_each_line_once(spark):
@@ -97,24 +76,91 @@ def test_the_rollup_adds_each_batch_once(spark):
     assert quarantine_of(job.table).read().count() == batches
 
 
-def test_a_large_day_takes_batches_as_loose_rows_until_a_merge_is_due(spark):
-    job = LiveJob(spark, reports.start_daily_rollup, FEED_LINES, large_day_rows=10)
-    crowd = [line(username=number, request_url="-") for number in range(60)]
-    job.deliver(feed(spark, *crowd)).run()
-    large_day = "date_day = '2024-03-01'"
-    first_files = set(job.table.files().collect())
+def test_the_rollup_has_one_row_per_key_before_during_and_after_a_merge(spark, monkeypatch):
+    monkeypatch.setattr(live_tables, "BATCHES_PER_MERGE", 3)
+    job = LiveJob(spark, reports.start_daily_rollup, FEED_LINES)
+    for batches, stored_rows in enumerate([2, 4, 2, 4], 1):
+        job.deliver(feed(spark, line(), line(request_url="-")))
+        assert job.stops(after_changes=4) == (batches == 3)
+        summary = job.run()
+        assert sorted(summary.columns) == sorted(SUMMARY.names)
+        assert_same_rows(
+            summary.select("request_url", "n"), [("a.example", batches), (None, batches)]
+        )
+        assert job.table.companion("parts").read().count() == stored_rows
+
+    later_session = Warehouse(
+        spark, f"{job.table.warehouse.database}_2", job.table.warehouse.folder.uri
+    )
+    assert_same_rows(later_session.table(job.table.name).read(), summary)
+
+
+def test_a_batch_of_which_only_some_files_arrived_is_completed(spark):
+    job = LiveJob(spark, reports.start_daily_rollup, FEED_LINES)
+    assert job.deliver(feed(spark, line(request_url="-"), line(START + DAY))).stops(after_changes=2)
+    job.table.companion("parts").drop_days(["2024-03-02"])
+    assert job.table.read().count() == 1
+    assert_same_rows(job.run().select("date_day", "n"), [(march(1), 1), (march(2), 1)])
+
+
+def test_reports_behind_the_logger_outlast_a_stop_a_compaction_and_a_rotation(spark):
+    job = LiveJob(spark, start_logger_with_reports, FEED_LINES, busy_requests=1)
+    job.deliver(feed(spark, line(request_status="TCP_HIT"), line(START + DAY))).run()
+    # The line is stored, but no report has seen it yet when its row is purged.
+    assert job.deliver(feed(spark, line(START + 5), first_id=3)).stops(after_changes=1)
+    assert compact(job.table) == ["2024-03-01"]
+    rotate(job.table, job.table.warehouse.table("summary"), march(2))
+    assert_same_rows(job.run().select("id"), [(2,)])
+
+    ratios, domains, visits, last = (table.read() for table in LiveReports.of(job.table))
+    assert_same_rows(ratios, [(march(1), 2, 50.0, 50.0), (march(2), 1, 0.0, 0.0)])
+    assert_same_rows(domains, [("a.example", 2, 200, True, False, march(1))])
+    assert_same_rows(
+        visits.select("session_end", "total_traffic"), [(START + 5, 200), (START + DAY, 100)]
+    )
+    assert_same_rows(last.select("id", "line_id"), [(1, 1), (2, 2), (3, 3)])
+
+
+def test_a_stream_that_began_on_an_empty_folder_of_days_keeps_its_columns_apart(
+    spark, warehouse, log
+):
+    stream = stream_parquet(spark, (warehouse.folder / open_log(log).name).uri, LOG)
+    job = reports.start_last_queries(stream, warehouse.table("last"), scratch_folder(spark))
+    try:
+        ingest_lines(feed(spark, line()), log)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert_same_rows(warehouse.table("last").read(), log_rows(spark, request(1)))
+
+
+@pytest.mark.parametrize(
+    "changed", [("other", None), (None, "America/Lima")], ids=["table", "zone"]
+)
+def test_a_repeated_fleet_batch_keeps_its_settings(spark, changed):
+    settings = [("north", None, None, None)]
+
+    def read_settings():
+        return frame(spark, settings, PROXY_SETTINGS)
+
+    def start(lines, table, checkpoint, **trigger):
+        return ingest.start_fleet_ingest(
+            lines, table.warehouse, checkpoint, read_settings, **trigger
+        )
 
-    batches = job.run_with_every_stop(lambda _: feed(spark, crowd[0], line(START + DAY)))
-    assert first_files < set(job.table.files().collect())
-    assert rows_per_day(job.table.read()) == {"2024-03-01": 60 + batches, "2024-03-02": 1}
+    job = LiveJob(spark, start, FEED_LINES)
+    assert job.deliver(feed(spark, line())).stops(after_changes=2)
+    assert job.table.read().count() == 1
+    settings[0] = ("north", *changed, None)
+    job.run()
+    totals = fleet_totals(job.table.warehouse, read_settings())
+    assert_same_rows(totals, [("access_log", "north", march(1), 1, 100)])
 
-    merged = job.deliver(feed(spark, *crowd[1:15])).run().where(large_day)
-    expected = [(1 + batches,)] + [(2,)] * 14 + [(1,)] * 45
-    assert_same_rows(merged.select("n"), expected)
 
-    assert job.deliver(feed(spark, crowd[-1])).run().where(large_day).count() == 61
-    merge_loose_rows(job.table, SUMMARY_KEY)
-    assert_same_rows(job.table.read().where(large_day).select("n"), [*expected[:-1], (2,)])
+def test_rotations_are_the_same_when_lines_arrive_in_random_order(spark, log, awkward_folder):
+    lines = raw_lines(spark, awkward_folder).selectExpr("*", "hash(line_id) AS arrival")
+    replay(lines, "arrival", ingest.start_rotating_ingest, log, batches=3)
+    assert_matches_sql(rotation_report(log), STREAM_ROTATE_ON_COMMAND_SQL, awkward_folder)
 
 
 def test_hit_ratios_count_each_batch_once(spark):
@@ -188,3 +234,13 @@ def test_a_growing_folder_is_loaded_file_by_file(spark, log, tmp_path, layout, t
     for _ in range(2):
         assert_same_rows(load(), [*first, (3, "a.log.gz", 1)])
     assert_same_rows(quarantine_of(log).read().select("line_no", "line"), [(2, "L cut off")])
+
+
+def test_the_lines_of_a_data_folder_are_loaded_from_text_files(spark, log, data_root):
+    data = str(data_root / "sf0.01")
+    folder, checkpoint = scratch_folder(spark), scratch_folder(spark)
+    for delivery in ("hash(line_id) < 0", "hash(line_id) >= 0"):
+        raw_lines(spark, data).where(delivery).select("line").write.mode("append").text(folder)
+        ingest.load_new_files(folder, log, checkpoint)
+    requests = f"SELECT * EXCLUDE (line_id, proxy) FROM ({PARSE_RAW_LINES_SQL})"
+    assert_matches_sql(log.read().select(REQUEST_COLUMNS), requests, data)

@@ -4,20 +4,26 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cachetally.jobs.command_rotation import rotate_on_commands, rotations_of
 from cachetally.jobs.compaction import compact, storage_by_day
-from cachetally.jobs.conversion import copy_log, migrate_full_urls
+from cachetally.jobs.conversion import copy_log, copy_summary, migrate_full_urls
 from cachetally.jobs.daily_totals import refresh_daily_totals, start_daily_totals
 from cachetally.jobs.ingest import ingest_lines
 from cachetally.jobs.log_table import open_log, quarantine_of
-from cachetally.jobs.publishing import publish_standard_reports
+from cachetally.jobs.publishing import publish_standard_reports, summaries_by_grain
 from cachetally.jobs.rotation import read_log_and_summary, rotate, write_rollup
+from cachetally.operators.rollup import summarise
+from cachetally.plans.upkeep import REFRESH_CHANGED_DAYS_SQL
 from cachetally.reports.quality import audit_stored_rows
-from cachetally.reports.standard import standard_reports
+from cachetally.reports.standard import reports_by_grain, standard_reports
 from cachetally.schema import LOG, MissingColumnsError
+from cachetally.sources.datasets import access_log, raw_lines
+from cachetally.sources.days import rows_per_day
 from tests.building import DAY, START, feed, line, log_rows, march, request
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import Stopped, check_every_stop
 
 
@@ -72,6 +78,17 @@ def test_late_rows_join_their_rotated_day_and_ids_are_never_reused(spark, wareho
         write_rollup(log_rows(spark, request(7)), summary)
 
 
+def test_a_rotation_merges_repeated_keys_on_days_that_it_adds_nothing_to(spark, warehouse, log):
+    old = summarise(log_rows(spark, request(1, START - DAY), request(2, None)))
+    summary = copy_summary(old.union(old), warehouse.table("summary"))
+    assert summary.read().count() == 4
+    rotate(open_log(log), summary, march(1))
+    assert_same_rows(summary.read().select("n", "bytes"), [(2, 200)] * 2)
+    files = _paths(summary)
+    rotate(log, summary, march(1))
+    assert _paths(summary) == files
+
+
 def test_upkeep_of_a_misspelt_table_fails_instead_of_creating_it(warehouse, log):
     for job in (lambda: rotate(log, warehouse.table("summary"), march(2)), lambda: compact(log)):
         with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
@@ -108,12 +125,18 @@ def test_a_rotate_command_takes_in_earlier_loads_after_any_stop(spark):
     check_every_stop(spark, prepare)
 
 
-def test_a_line_that_missed_its_rotation_is_quarantined(spark, log):
-    rotate_on_commands(feed(spark, line(), "R", first_id=5), log)
-    rotate_on_commands(feed(spark, line()).union(feed(spark, line(), first_id=7)), log)
-    assert_same_rows(quarantine_of(log).read(), [(1, "north", line(), 12, "late")])
+def test_a_late_line_joins_its_rotation_and_a_late_command_splits_it(spark, log):
+    def load(**lines: str):
+        for name, text in lines.items():
+            rotate_on_commands(feed(spark, text, first_id=int(name[2:])), log)
+        return rotations_of(log).read().select("rotation_id", "total_requests")
+
+    rotate_on_commands(feed(spark, line(), "R", line(), first_id=5), log)
+    assert_same_rows(load(at1=line()), [(6, 2)])
+    assert_same_rows(load(at3="R"), [(3, 1), (6, 1)])
+    assert_same_rows(load(at1=line(), at7=line()), [(3, 1), (6, 1)])
     assert_same_rows(log.read().select("id"), [(7,)])
-    assert_same_rows(rotations_of(log).read().select("total_requests"), [(1,)])
+    assert quarantine_of(log).read().isEmpty()
 
 
 def test_rotation_on_command_refuses_the_log_of_another_job(spark, log):
@@ -144,6 +167,42 @@ def test_compaction_rewrites_only_closed_days_after_any_stop(spark):
     check_every_stop(spark, prepare)
 
 
+def test_a_compacted_day_is_compacted_again_only_once_it_has_gained_files(spark, log, data_root):
+    rows = access_log(spark, str(data_root / "sf0.01"))
+    late = log_rows(spark, request(-1, START + 5 * DAY))
+    for part in (rows.where("hash(id) < 0"), rows.where("hash(id) >= 0")):
+        open_log(log).append(part)
+    before = rows_per_day(log.files())
+    assert "2024-03-06" in compact(log, file_bytes=1000)
+    assert all(files <= before[day] for day, files in rows_per_day(log.files()).items())
+    assert compact(log) == []
+
+    log.append(late)
+    assert compact(log) == ["2024-03-06"]
+    assert rows_per_day(log.files())["2024-03-06"] == 1
+    assert_same_rows(log.read().select(LOG.names), rows.union(late))
+
+
+def test_a_refresh_counts_every_line_in_any_order_of_delivery(spark, warehouse, awkward_folder):
+    report = start_daily_totals(access_log(spark, awkward_folder), warehouse.table("totals"))
+    for delivery in ("hash(proxy) < 0", "hash(line_id) < 0", "true"):
+        totals = refresh_daily_totals(raw_lines(spark, awkward_folder).where(delivery), report)
+    expected = f"SELECT * EXCLUDE (action) FROM ({REFRESH_CHANGED_DAYS_SQL})"
+    assert_matches_sql(totals.drop("action"), expected, awkward_folder)
+
+
+def test_a_refresh_can_be_repeated_after_any_stop(spark):
+    def prepare(warehouse):
+        report = warehouse.table("totals")
+
+        def check():
+            assert_same_rows(report.read().select("total_requests"), [(2,)])
+
+        return lambda: refresh_daily_totals(feed(spark, line(), line()), report), check
+
+    check_every_stop(spark, prepare)
+
+
 def test_a_refresh_rewrites_only_touched_days_and_takes_a_line_once(spark, warehouse):
     report = start_daily_totals(_three_days(spark), warehouse.table("totals"))
     untouched = _paths(report, "NOT date_day <=> DATE '2024-03-01'")
@@ -170,6 +229,17 @@ def test_publishing_again_replaces_all_27_reports(spark, warehouse):
         assert_same_rows(spark.sql(f"SELECT * FROM {name}"), report(rows))
 
 
+def test_all_grains_of_the_published_reports_come_from_one_scan(spark):
+    rows, scan = _three_days(spark), Observation()
+    summaries = summaries_by_grain(
+        rows.observe(scan, F.count("*").alias("rows")), reports_by_grain()
+    )
+    assert scan.get == {"rows": 4}
+    for grain, summary in summaries.items():
+        assert summary.inputFiles() == summaries[min(summaries)].inputFiles() != []
+        assert_same_rows(summary, summarise(rows, grain))
+
+
 def test_a_conversion_never_replaces_a_table_with_rows(spark, log):
     copy_log(_three_days(spark), log)
     with pytest.raises(ValueError, match="already holds rows"):
