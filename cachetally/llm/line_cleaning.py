@@ -15,6 +15,7 @@ from cachetally.llm.text_counts import BASE_COUNTS, PUNCTUATION, base_counts
 from cachetally.llm.words import CONTINUATION, Lines, Words
 
 _SENTENCE_END = r"(?:[.!?:;…。！？؟।])[\x22'”’»)\]]*[\s\v]*$"
+_TWO_SENTENCES = r"[.!?] .*[.!?] "
 _MENU_SEPARATOR = r"\||\s[>»›·•/]\s"
 _MENU_ENTRY = (
     r"^\W*(?:home|menu|next|previous|search|share|log ?in|sign (?:in|up)|read more|back to top"
@@ -49,8 +50,8 @@ class CleaningRules:
     A line is *navigation* if it is a lone menu entry, or has two or more separators such as `|`
     with at most `max_words_per_entry` words for each entry. It is *boilerplate* if it repeats an
     earlier line, or has one of `phrases` and at most `max_boilerplate_words` words. It fails on
-    *punctuation* if it doesn't end like a sentence, or if its marks beyond `free_marks` exceed
-    `max_marks_per_word`.
+    *punctuation* if it neither ends like a sentence nor holds two finished ones, or if its marks
+    beyond `free_marks` exceed `max_marks_per_word`.
     """
 
     max_words_per_entry: float = 4.0
@@ -113,5 +114,5 @@ def _failures(rules: CleaningRules, lines: Lines, n_words: np.ndarray) -> dict[s
     return {
         "navigation": ((separators >= 2) & has_short_entries) | matches(_MENU_ENTRY),
         "boilerplate": lines.is_repeat | (has_phrase & (n_words <= rules.max_boilerplate_words)),
-        "punctuation": is_cluttered | ~matches(_SENTENCE_END),
+        "punctuation": is_cluttered | ~matches(f"{_SENTENCE_END}|{_TWO_SENTENCES}"),
     }

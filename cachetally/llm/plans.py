@@ -66,8 +66,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of exact and near copies."""
-    return near_duplicates.duplicate_classes(read_table(spark, folder))
+    """Each document's class of exact and near copies, named by its least id."""
+    return near_duplicates.duplicate_classes(read_table(spark, folder)).drop("class_size")
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:

@@ -21,6 +21,7 @@ _LINES = {
     "BUY!! NOW!! WIN$$$ BIG### TODAY!!": "punctuation",
     "She asked: “Is it over?”\r": None,
     "これは文です。": None,
+    "It rained. We stayed in. Write to ann@example.org": None,
     "In a shell, a | b | c passes the output of each command on to the next one in the row.": None,
     " \t": None,
 }
