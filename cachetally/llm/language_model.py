@@ -23,7 +23,7 @@ from cachetally.llm.tasks import Columns, map_slices, slices, text_bytes
 from cachetally.llm.words import Strings, Words, encode, positions_in
 from cachetally.scratch import stored
 
-# Each round of training: its share of the documents, and its learning rate.
+# Each phase of training: its share of the documents, and its learning rate.
 SCHEDULE = ((1 / 16, 0.02), (3 / 16, 0.01), (3 / 4, 0.004))
 
 # The end of a document is counted as the empty word, which no text can hold.
@@ -85,10 +85,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of `docs`, and train the network for one epoch over all of them.
 
-    The documents are dealt to the rounds of `schedule`. In a round, every task trains a copy on
+    The documents are dealt to the phases of `schedule`. In a phase, every task trains a copy on
     its own documents, going back at most `window` steps, and the copies are averaged by their
     tokens. Counts are exact; the weights also depend on how `docs` is partitioned. Only the
-    `max_broadcast_words` most frequent words reach the driver. Without any document, the model
+    `max_broadcast_words` most frequent words are collected. Without any document, the model
     gives all units the same probability.
     """
     if not 2 <= classes <= 256:

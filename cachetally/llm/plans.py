@@ -155,22 +155,22 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 _NORMAL_WORDS_SQL = rf"regexp_extract_all({_LOWER_CASE_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 BENCHMARK_OVERLAP_SQL = f"""
-WITH docs AS (SELECT doc_id, {_NORMAL_WORDS_SQL} AS words FROM documents),
+WITH docs AS (SELECT doc_id, {_NORMAL_WORDS_SQL} AS words, len(words) AS n_words FROM documents),
 items AS (
     SELECT item_id, {_NORMAL_WORDS_SQL} AS words, least(len(words), 10) AS width FROM benchmark),
 windows AS (
     SELECT item_id, width,
         unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0),
-runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
-    FROM docs, (SELECT DISTINCT width FROM windows)),
+ahead AS (
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(n_words)) AS start FROM docs)),
+runs AS (SELECT *, ten[:width] AS run FROM ahead, (SELECT DISTINCT width FROM windows)),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS word
-    FROM runs JOIN windows USING (run))
-SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
-    count(DISTINCT item) AS n_items,
+    FROM runs JOIN windows USING (width, run))
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     count(word) > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
@@ -191,10 +191,10 @@ WITH docs AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD_SQL})] AS lines
     FROM documents),
 triples AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-        unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS triple
-    FROM docs),
-repeated AS (FROM triples QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1),
+    SELECT doc_id, start, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS triple
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)
+    WINDOW w AS (PARTITION BY doc_id ORDER BY start)),
+repeated AS (FROM triples QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT start + place) AS n FROM repeated, range(3) places(place)
     GROUP BY doc_id)

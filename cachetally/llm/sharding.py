@@ -30,6 +30,10 @@ _MIN_PROBES_PER_SPLITTER = 4
 
 # Ranges within a shard only share out its work, and needn't be as even as the shards.
 _RANGE_TOLERANCE = 0.25
+_RANGE_BYTES = 512 * 2**20
+
+# Bounds the probes and bins of a pass, however large the corpus is.
+_MAX_RANGES = 2**15
 
 
 class _Bin(NamedTuple):
@@ -61,24 +65,26 @@ def shard(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ranges_per_shard = ceil(shuffle_partitions(docs.sparkSession) / shards)
-    ranges = shards * ranges_per_shard
-    slack = [
-        _RANGE_TOLERANCE / ranges if cut % ranges_per_shard else tolerance / shards
-        for cut in range(1, ranges)
-    ]
     rows = docs.select(
         F.struct("*").alias("row"),
         record_size().alias("size"),
         (F.xxhash64("doc_id") if order is None else order).cast("long").alias("order"),
         F.xxhash64("doc_id", "text").alias("tie"),
     )
-    bins = _refined_histogram(_with_key(rows), slack)
-    hot_size = _RANGE_TOLERANCE * sum(found.size for found in bins) / ranges
+    keys = _stored_keys(rows)
+    (total,) = keys.selectExpr("coalesce(sum(size), 0)").first()
+    tasks = max(shuffle_partitions(docs.sparkSession), total / _RANGE_BYTES)
+    ranges_per_shard = ceil(min(tasks, _MAX_RANGES) / shards)
+    ranges = shards * ranges_per_shard
+    slack = [
+        _RANGE_TOLERANCE / ranges if cut % ranges_per_shard else tolerance / shards
+        for cut in range(1, ranges)
+    ]
+    bins, hot_size = _refined_histogram(keys, slack), _RANGE_TOLERANCE * total / ranges
     if any(b.least == b.greatest and b.rows > 1 and b.size > hot_size for b in bins):
         # Only their positions tell such copies apart, and positions hold still once stored.
         rows = materialise(rows.withColumn("tie", F.xxhash64(F.monotonically_increasing_id())))
-        bins = _refined_histogram(_with_key(rows), slack)
+        bins = _refined_histogram(_stored_keys(rows), slack)
     return _exchange(_with_key(rows), bins, ranges, ranges_per_shard)
 
 
@@ -92,9 +98,12 @@ def _with_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("key", (order * _TIE_RANGE + F.pmod("tie", _TIE_RANGE)).cast(_KEY_TYPE))
 
 
-def _refined_histogram(keyed: DataFrame, slack: list[float]) -> list[_Bin]:
+def _stored_keys(rows: DataFrame) -> DataFrame:
+    return materialise(_with_key(rows).select("key", "size"))
+
+
+def _refined_histogram(keys: DataFrame, slack: list[float]) -> list[_Bin]:
     """Bins with an edge close to each cut: within its `slack`, as a share of all bytes."""
-    keys = materialise(keyed.select("key", "size"))
     bins = _histogram(keys, [])
     while bins:
         cuts = _nearest_edges(bins, len(slack) + 1)

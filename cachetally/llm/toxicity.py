@@ -76,7 +76,7 @@ class ToxicityModel:
         )
         self._slope, self._intercept = self._calibration()
 
-    def judge(self, texts: pa.Array) -> Columns:
+    def score(self, texts: pa.Array) -> Columns:
         vectors = self.space.vectors(texts)
         found, similarity = self._search(vectors)
         vote = self._vote(similarity, self._toxic[found], self._sizes[found])
@@ -140,7 +140,7 @@ def fit_toxicity_model(
     """Index at most `max_examples` labelled documents, over at most `max_terms` terms.
 
     `labels` is as for `labelled_sample`, with 1 for toxic. Document frequencies are counted over
-    all of `docs`. Only the examples' sparse vectors reach the driver. Without any example, every
+    all of `docs`. Only the examples' sparse vectors are collected. Without any example, every
     text scores 0.
     """
     sample = labelled_sample(docs, labels, max_examples)
@@ -174,7 +174,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     the order of the index. A null or empty text scores like any other text without a term.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(docs, lambda texts: shared.value.judge(texts), _VERDICT)
+    return with_text_columns(docs, lambda texts: shared.value.score(texts), _VERDICT)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -19,7 +19,7 @@ def _corpus(spark, docs_per_source: dict, words=lambda number: 10):
 
 
 def test_excess_is_shared_out_again_until_no_source_is_over_its_limit(spark):
-    # By code point the weights are 1, 2, 3, 1. The third source overflows only in a second round.
+    # By code point the weights are 1, 2, 3, 1. The third source overflows only with the excess.
     drawn = mixing.with_draws(_corpus(spark, {"a": 60, "～": 1, "\U0001f600": 16, None: 23}))
     plan = mixing.plan_mixture(drawn, mixing.cycling_weights([1, 2, 3]))
     assert_same_rows(

@@ -1,15 +1,18 @@
 """Classes equal those from the weighted Jaccard similarity of all pairs."""
 
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from math import log
 
 import numpy as np
 import pytest
 
-from cachetally.llm import shingles
+from cachetally.llm import families, near_duplicates, shingles
 from cachetally.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from cachetally.llm.shingles import Similarity, weighted_samples
+from cachetally.operators.joins import look_up
+from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import by_id, documents, edited, odd_documents, prose
 
@@ -86,3 +89,24 @@ def test_one_unchanged_row_of_each_class_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_postings_are_the_same_when_a_task_gets_its_texts_in_another_order(spark, monkeypatch):
+    # A task that runs again after the loss of an executor must address the same batches.
+    monkeypatch.setattr(shingles, "map_groups", lambda sent, *_: sent)
+    texts = documents(spark, _corpus()).selectExpr("unhex(md5(text)) AS node", "text").distinct()
+    rows, schema = texts.collect(), texts.schema
+    first, again = (
+        shingles.shingle_vectors(frame(spark, order, schema).coalesce(1), Similarity(), 1, 10**7)
+        for order in (rows, rows[::-1])
+    )
+    assert_same_rows(first, again)
+
+
+def test_the_same_rows_stay_when_no_table_is_small_enough_to_broadcast(spark, monkeypatch):
+    for module in (families, near_duplicates):
+        monkeypatch.setattr(module, "look_up", partial(look_up, max_broadcast_bytes=-1))
+    texts = [prose(0, 150)] * 40 + [edited(prose(0, 150), 1, 0), prose(1), prose(2), prose(2)]
+    assert_same_rows(
+        drop_near_duplicates(documents(spark, texts)).select("doc_id"), zip([0, 41, 42])
+    )
