@@ -101,3 +101,10 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
 def test_a_chain_that_takes_many_iterations(spark):
     chain = spark.range(50_000).selectExpr("id", "id + 1 AS next")
     assert_same_rows(connected_components(chain).groupBy("component").count(), [(0, 50_000)])
+
+
+def test_a_running_sum_over_the_greatest_number_of_slices(spark, monkeypatch):
+    monkeypatch.setattr("cachetally.operators.slices._MAX_ROWS_PER_SLICE", 16)
+    rows = spark.range(2**20).selectExpr("id * 48271 % 1048576 AS id")
+    counted = with_running(rows, {"n": (F.sum, F.lit(1))}, order=["id"])
+    assert counted.where("n = id + 1").count() == 2**20
