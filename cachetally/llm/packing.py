@@ -37,12 +37,14 @@ def pack_documents(
     - `segments` names each segment's `doc_id` and its `piece` of that document, from 0.
 
     A document's pieces, in order, are its ids and one end id; a null or empty text is that id
-    alone. Repeated rows are packed as often as they occur, and other columns are left out.
+    alone. Repeated rows are packed as often as they occur, and other columns are left out. Bytes
+    that are no UTF-8 become U+FFFD.
     """
     if length < 1:
         raise ValueError("a sequence must hold at least one id")
     shared = docs.sparkSession.sparkContext.broadcast(tokeniser)
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+    valid = docs.withColumn("text", F.make_valid_utf8("text"))
+    texts = valid.select(F.col("doc_id").cast("long"), text_bytes())
     sequences = map_slices(texts, partial(_pack_pools, shared, length), _SEQUENCES, pool_bytes)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 

@@ -2,13 +2,14 @@
 
 import os
 from base64 import b64decode
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 
+from cachetally.llm.arrays import offsets_of
 from cachetally.llm.words import WHITE_SPACE, Strings, encode
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -19,9 +20,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first bytes of all white space characters in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), list(WHITE_SPACE + b"\xc2\xe1\xe2\xe3"))
 
-_CACHED_WORDS = 2**17
-_LONGEST_CACHED_WORD = 64
-
 
 class Tokeniser:
     """Encodes any text losslessly. The id after the last rank, `end_id`, closes a document."""
@@ -36,7 +34,7 @@ class Tokeniser:
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> "Tokeniser":
-        """Read a rank file on the driver; by default `DEFAULT_RANK_FILE` in `$TOKENIZER_DIR`."""
+        """Read a local rank file; by default `DEFAULT_RANK_FILE` in `$TOKENIZER_DIR`."""
         path = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
         lines = [line.split() for line in path.read_bytes().splitlines() if line.strip()]
         return cls({b64decode(token): int(rank) for token, rank in lines})
@@ -50,8 +48,8 @@ class Tokeniser:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, each followed by `end_id`, and the offsets of each text's ids.
 
-        The split pattern always cuts before a blank that no white space follows, so the pieces
-        between such blanks can be encoded on their own. Invalid UTF-8 is encoded as U+FFFD.
+        The texts must be valid UTF-8. The split pattern always cuts before a blank that no white
+        space follows, so the pieces between such blanks can be encoded on their own.
         """
         strings = Strings.of(texts)
         data = np.frombuffer(strings.data, np.uint8)
@@ -59,20 +57,30 @@ class Tokeniser:
         cuts = np.append(blanks[~_MAY_START_SPACE[data[blanks + 1]]], strings.offsets)
         cuts.sort(kind="stable")
         codes, distinct = encode(Strings(strings.data, cuts).to_arrow())
-        cached, plain = self._cached_ids, self._ids
-        encoded = [
-            cached(piece) if len(piece) <= _LONGEST_CACHED_WORD else plain(piece)
-            for piece in distinct.to_numpy(zero_copy_only=False)
-        ]
-        ids = Strings.of(pa.array(encoded, pa.large_binary()).take(codes))
+        ids = Strings.of(self._encode_each(distinct).take(codes))
         offsets = ids.offsets[np.searchsorted(cuts, strings.offsets)] // self.id_type.itemsize
         closed = np.insert(np.frombuffer(ids.data, self.id_type), offsets[1:], self.end_id)
         return closed, offsets + np.arange(len(offsets))
 
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as bytes. Pieces that begin at a sure cut share a single call."""
+        padded = Strings.of(pieces, b"  ")
+        data, starts = np.frombuffer(padded.data, np.uint8), padded.offsets[:-1]
+        is_sure = (data[starts] == ord(" ")) & ~_MAY_START_SPACE[data[starts + 1]]
+
+        words = Strings.of(pieces.filter(is_sure))
+        ids = self._ids(words.data)
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)
+        together = Strings(ids.tobytes(), offsets * ids.itemsize).to_arrow()
+        alone = [self._ids(piece).tobytes() for piece in pieces.filter(~is_sure).to_pylist()]
+        places = np.where(is_sure, np.cumsum(is_sure), len(together) + np.cumsum(~is_sure)) - 1
+        return pa.concat_arrays([together, pa.array(alone, together.type)]).take(places)
+
     @cached_property
-    def _cached_ids(self):
-        return lru_cache(_CACHED_WORDS)(self._ids)
+    def _token_bytes(self) -> np.ndarray:
+        lengths = np.zeros(self.end_id, np.int64)
+        lengths[list(self._ranks.values())] = list(map(len, self._ranks))
+        return lengths
 
-    def _ids(self, piece: bytes) -> bytes:
-        ids = self.encoding.encode_ordinary(piece.decode(errors="replace"))
-        return np.array(ids, self.id_type).tobytes()
+    def _ids(self, text: bytes) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text.decode()).astype(self.id_type)

@@ -78,3 +78,10 @@ def test_odd_rows_are_all_packed(spark, tokeniser):
     packed = pack_documents(odd_documents(spark), tokeniser, length=500, pool_bytes=2000)
     assert sorted(_segments(packed, 500, tokeniser.end_id), key=str) == sorted(expected, key=str)
     assert pack_documents(documents(spark, []), tokeniser).collect() == []
+
+
+def test_bytes_that_are_no_utf8_are_replaced(spark, tokeniser):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'6120FF62') AS text")
+    [(_, _, ids)] = _segments(pack_documents(docs, tokeniser, length=9), 9, tokeniser.end_id)
+    assert tokeniser.encoding.decode(ids[:-1]) == "a \ufffdb"
