@@ -121,6 +121,8 @@ def _reconcile(warehouse: Warehouse, options: Namespace) -> None:
 def _pseudonymise(warehouse: Warehouse, options: Namespace) -> None:
     """Copy the log and its summary to another database, with pseudonyms for all clients."""
     target = Warehouse(warehouse.spark, options.into, options.into_location)
+    if target.folder.uri == warehouse.folder.uri:
+        raise SystemExit("--into must name another database")
     copies = target.table(options.table), target.table(options.summary)
     pseudonymise_history(
         *_tables(warehouse, options), options.secret_file.read_bytes().strip(), *copies

@@ -1,6 +1,7 @@
 """Write an existing log or summary to a new table, as it is or converted. Ids are kept."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +11,9 @@ from cachetally.schema import LOG, SUMMARY, conform
 from cachetally.sources.warehouse import Table
 
 
-def copy_log(source: DataFrame, target: Table) -> Table:
-    """Store a log from anywhere, such as a database export, by day."""
-    return _write(conform(source, LOG, "the source"), target)
+def copy_log(source: DataFrame, target: Table, **notes: object) -> Table:
+    """Store a log from anywhere by day. `notes` are set together with the finished copy."""
+    return _write(conform(source, LOG, "the source"), target, **notes)
 
 
 def migrate_full_urls(source: DataFrame, target: Table) -> Table:
@@ -25,15 +26,16 @@ def move_to_time_zone(source: DataFrame, target: Table, time_zone: str) -> Table
     return _write(rederive_days(conform(source, LOG, "the source"), time_zone), target, time_zone)
 
 
-def copy_summary(source: DataFrame, target: Table) -> Table:
+def copy_summary(source: DataFrame, target: Table, **notes: object) -> Table:
     """Store a summary of purged rows by day, row for row; `rotate` merges its repeated keys."""
     rows = conform(source, SUMMARY, "the source")
-    return _fill(target, rows, lambda: target.ensure(SUMMARY, by_day=True), holds_purged_rows=True)
+    create = partial(target.ensure, SUMMARY, by_day=True)
+    return _fill(target, rows, create, holds_purged_rows=True, **notes)
 
 
-def _write(rows: DataFrame, target: Table, time_zone: str | None = None) -> Table:
-    extra = rows.drop(*LOG.names).schema
-    return _fill(target, rows, lambda: open_log(target, time_zone, extra), sort_by=["id"])
+def _write(rows: DataFrame, target: Table, time_zone: str | None = None, **notes: object) -> Table:
+    create = partial(open_log, target, time_zone, extra=rows.drop(*LOG.names).schema)
+    return _fill(target, rows, create, sort_by=["id"], **notes)
 
 
 def _fill(

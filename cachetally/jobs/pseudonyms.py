@@ -20,9 +20,16 @@ _PSEUDONYM_DIGITS = 32
 def pseudonymise_history(
     log: DataFrame, summary: DataFrame, secret: str | bytes, log_copy: Table, summary_copy: Table
 ) -> None:
-    """Write both tables `pseudonymised`. The origins of log rows, which lead back, are left out."""
-    copy_log(pseudonymised(log, secret), log_copy)
-    copy_summary(pseudonymised(summary, secret), summary_copy)
+    """Write both tables `pseudonymised`. The origins of log rows, which lead back, are left out.
+
+    The targets must be new, or be copies from an earlier run, which are then replaced.
+    """
+    for copy, rows, target in ((copy_log, log, log_copy), (copy_summary, summary, summary_copy)):
+        disguised = pseudonymised(rows, secret)
+        if target.exists() and target.notes.get("pseudonymised"):
+            with target.lease():
+                target.drop_days(target.days())
+        copy(disguised, target, pseudonymised=True)
 
 
 def pseudonymised(rows: DataFrame, secret: str | bytes) -> DataFrame:

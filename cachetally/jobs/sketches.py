@@ -13,5 +13,5 @@ def store_reach_sketches(rows: DataFrame, sketches: Table) -> None:
     Merging ignores an address that it has seen, so late rows can be added to a day that is already
     stored, and a repeated run changes no estimate.
     """
-    with cached(daily_reach_sketches(rows)) as new:
+    with sketches.lease(), cached(daily_reach_sketches(rows)) as new:
         sketches.ensure(new.schema, by_day=True).append(new)

@@ -97,3 +97,20 @@ def test_the_copies_hold_neither_clients_nor_origins(spark, warehouse, log):
     assert detail.username == summary.username
     assert not {"ann", "10.0.0.1", "north"} & {*detail, *summary}
     assert log.read().first().username == "ann"
+
+
+def test_pseudonymising_replaces_its_own_copies_after_any_stop_but_no_other_table(spark, log):
+    rows = log_rows(spark, request(1))
+
+    def prepare(warehouse):
+        copies = warehouse.table("log"), warehouse.table("summary")
+
+        def check():
+            assert [table.read().count() for table in copies] == [1, 1]
+
+        return lambda: pseudonymise_history(rows, summarise(rows), "made-up", *copies), check
+
+    check_every_stop(spark, prepare)
+    ingest_lines(feed(spark, line()), log)
+    with pytest.raises(ValueError, match="already holds rows"):
+        pseudonymise_history(rows, summarise(rows), "made-up", log, log.companion("summary"))
