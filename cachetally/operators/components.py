@@ -47,11 +47,15 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach the greater neighbours of every node to the least node around it."""
+    """Attach the greater neighbours of every node to the least node around it.
+
+    Many nodes can hand a hub the same edge. No salt would part these copies, so they are removed.
+    """
     return (
         _with_least_neighbour(_both_ways(edges))
         .where("neighbour > node")
         .selectExpr("neighbour AS node", "least AS neighbour")
+        .distinct()
     )
 
 
