@@ -26,7 +26,10 @@ CELL_SIZE = 128
 
 # A crowd that fills several cells seats about this many of its members in all of them.
 _ENVOYS = 8
-_MAX_CELLS_PER_TILE_SIDE = 4
+
+# Larger tiles ship fewer vectors, but they grow only once a bucket has sides for many tasks.
+_MIN_SIDES = 8
+_MAX_CELLS_PER_SIDE = 4
 
 
 def link_families(
@@ -83,7 +86,8 @@ def _cell_seats(homes: DataFrame) -> DataFrame:
 def _tile_seats(members: DataFrame, cell_size: int) -> DataFrame:
     """Deal an open bucket's outsiders to its first sides and the rest to others; pair the sides."""
     seats = members.select("*", F.posexplode("bands").alias("band", "bucket")).drop("bands")
-    side_size = f"least(greatest(outsiders, {cell_size}), {_MAX_CELLS_PER_TILE_SIDE * cell_size})"
+    side_size = f"greatest(outsiders / {_MIN_SIDES}, {cell_size})"
+    side_size = f"least({side_size}, {_MAX_CELLS_PER_SIDE * cell_size})"
     open_buckets = (
         seats.groupBy("bucket", "component")
         .agg(F.count("*").alias("size"), F.min("cell").alias("low"), F.max("cell").alias("high"))
