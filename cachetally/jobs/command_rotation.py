@@ -71,10 +71,8 @@ class RotatingLog:
 
     def load(self, lines: DataFrame) -> None:
         """Take in `lines`; those that an earlier load brought change nothing."""
-        parsed = parsing.parse_command_lines(
-            conform(lines, FEED_LINES, "the input"), self._time_zone
-        )
-        parsed = parsed.withColumns(
+        lines = conform(lines, FEED_LINES, "the input")
+        parsed = parsing.parse_command_lines(lines, self._time_zone).withColumns(
             {
                 "id": F.col("line_id"),
                 "sender": F.pmod(F.hash("proxy"), F.lit(_SENDERS)),
@@ -84,9 +82,8 @@ class RotatingLog:
         with self._lease, cached(parsing.without_valid_text(parsed)) as parsed:
             if not self._lease.is_undisturbed:
                 self._catch_up()
-            quarantine(
-                quarantine_of(self._detail), parsing.rejected_lines(parsed), FEED_ORIGIN.names
-            )
+            rejected = parsing.rejected_lines(parsed)
+            quarantine(quarantine_of(self._detail), rejected, FEED_ORIGIN.names)
             self._store(parsed)
 
     def _catch_up(self) -> None:
@@ -100,30 +97,28 @@ class RotatingLog:
         ids = occupied_ranges(parsed, "line_id")
         if rotating:
             sent = parsed.where("rotates").selectExpr("proxy", "line_id AS rotation_id")
-            self._commands.append(
-                sent.subtract(self._commands.read().where(overlaps(ids, "rotation_id")))
-            )
+            stored = self._commands.read().where(overlaps(ids, "rotation_id"))
+            self._commands.append(sent.subtract(stored))
 
         waiting = self._detail.read().where(F.col("sender").isin(list(senders)))
         valid = parsing.valid_requests(parsed)
         touched = self._touched_rotations(parsed, ids)
         last = broadcast_if_small(touched.groupBy("proxy").agg(F.max("rotation_id").alias("last")))
-        is_due = (F.col("line_id") <= F.col("last")).eqNullSafe(True)
         if closed_ids := occupied_ranges(touched, "previous_id", "rotation_id"):
             pending = waiting.where(F.col("sender").isin(rotating)).select(_LEDGER.names)
-            due = pending.union(valid.select(_LEDGER.names)).join(last, "proxy").where(is_due)
+            due = pending.union(valid.select(_LEDGER.names)).join(last, "proxy").where(_is_due())
             self._total_anew(touched, closed_ids, due)
 
         known = waiting.where(overlaps(ids, "line_id"))
-        new = valid.join(last, "proxy", "left").where(~is_due).join(
-            known, FEED_ORIGIN.names, "anti"
-        )
-        self._detail.append(new, sort_by=["id"])
+        new = valid.join(last, "proxy", "left").where(~_is_due()).dropDuplicates(FEED_ORIGIN.names)
+        self._detail.append(new.join(known, FEED_ORIGIN.names, "anti"), sort_by=["id"])
         if rotating:
-            rows = self._detail.read().where(F.col("sender").isin(rotating))
-            rows = rows.join(last, "proxy", "left")
-            if not rows.where(is_due).isEmpty():
-                replace_partitions(self._detail, rotating, rows.where(~is_due), sort_by=["id"])
+            self._delete_rotated(rotating, last)
+
+    def _delete_rotated(self, senders: list[int], last: DataFrame) -> None:
+        rows = self._detail.read().where(F.col("sender").isin(senders)).join(last, "proxy", "left")
+        if not rows.where(_is_due()).isEmpty():
+            replace_partitions(self._detail, senders, rows.where(~_is_due()), sort_by=["id"])
 
     def _touched_rotations(self, parsed: DataFrame, ids: list[Range]) -> DataFrame:
         """The rotations of the load's proxies that begin, run or end among its ids."""
@@ -152,6 +147,11 @@ class RotatingLog:
         replace_days(self._rotations, stored.join(touched, _ROTATION, "anti").unionByName(totals))
 
 
+def _is_due() -> Column:
+    """Whether the line came before `last`, its proxy's last command that the load touches."""
+    return (F.col("line_id") <= F.col("last")).eqNullSafe(True)
+
+
 def _totals() -> list[Column]:
     return [
         requests().alias("total_requests"),

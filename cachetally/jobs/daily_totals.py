@@ -49,7 +49,7 @@ def refresh_daily_totals(lines: DataFrame, report: Table, time_zone: str = UTC)
     the lines of a refresh that was stopped are counted by the next one.
     """
     parsed = parse_command_lines(conform(lines, FEED_LINES, "the input"), time_zone)
-    arrived = materialise(valid_requests(parsed).select(_LEDGER))
+    arrived = materialise(valid_requests(parsed).select(_LEDGER).distinct())
     with report.lease():
         stored_days = settled(report.ensure(daily_totals(arrived).schema, by_day=True)).days()
         progress = Progress("refresh", applied_positions(report).get("refresh", 0) + 1)

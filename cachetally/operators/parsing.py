@@ -144,10 +144,9 @@ def _with_typed_values(
 def epoch_seconds(text: Column) -> Column:
     """The time that `text` states, or null unless it is well-formed and before the year 10000."""
     seconds = text.try_cast("decimal(15,3)")
-    is_early = (F.octet_length(F.substring_index(text, ".", 1)) < 12) | (
-        seconds < _START_OF_YEAR_10000
-    )
-    return F.when(text.rlike(_TIME) & is_early, seconds)
+    # Eleven digits are always early enough, which spares nearly every line a second cast.
+    is_short = F.octet_length(F.substring_index(text, ".", 1)) <= 11
+    return F.when(text.rlike(_TIME) & (is_short | (seconds < _START_OF_YEAR_10000)), seconds)
 
 
 def whole_number(text: Column, sql_type: str) -> Column:

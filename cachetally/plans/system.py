@@ -47,13 +47,12 @@ def stream_lines_to_live_reports(
 
     reports = LiveReports.of(log)
     totals = {"num_requests": "total_requests", "traffic_bytes": "total_traffic"}
+    last_queries = reports.last_queries.read().withColumnRenamed("reply_size", "total_traffic")
     shown = {
         "stream_hit_ratios_by_day": reports.hit_ratios.read(),
         "stream_busy_domains": reports.busy_domains.read().withColumnsRenamed(totals),
         "stream_user_sessions": reports.user_sessions.read().drop("date_day"),
-        "stream_last_100_queries": reports.last_queries.read().withColumnRenamed(
-            "reply_size", "total_traffic"
-        ),
+        "stream_last_100_queries": last_queries,
     }
     named = [rows.withColumn("report", F.lit(name)) for name, rows in shown.items()]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
@@ -89,13 +88,12 @@ def rotate_while_logging(spark: SparkSession, folder: str, cutoff: date = CUTOFF
     lines = Replay(raw_lines(spark, folder), "line_id", 2)
 
     with ThreadPoolExecutor(1) as cron:
-        clean_ups = []
+        clean_up, clean_ups = inheritable_thread_target(spark)(rotate), []
 
         def start_clean_up_and_stop(_: Batch) -> None:
             clean_ups.append(cron.submit(clean_up, log, summary, cutoff))
             raise _StagedStop
 
-        clean_up = inheritable_thread_target(spark)(rotate)
         try:
             lines.run(partial(start_ingest, followers=[start_clean_up_and_stop]), log, [0])
         except StreamingQueryException:

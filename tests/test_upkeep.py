@@ -131,7 +131,8 @@ def test_a_late_line_joins_its_rotation_and_a_late_command_splits_it(spark, log)
             rotate_on_commands(feed(spark, text, first_id=int(name[2:])), log)
         return rotations_of(log).read().select("rotation_id", "total_requests")
 
-    rotate_on_commands(feed(spark, line(), "R", line(), first_id=5), log)
+    first = feed(spark, line(), "R", line(), first_id=5)
+    rotate_on_commands(first.union(first), log)
     assert_same_rows(load(at1=line()), [(6, 2)])
     assert_same_rows(load(at3="R"), [(3, 1), (6, 1)])
     assert_same_rows(load(at1=line(), at7=line()), [(3, 1), (6, 1)])
@@ -206,7 +207,7 @@ def test_a_refresh_can_be_repeated_after_any_stop(spark):
 def test_a_refresh_rewrites_only_touched_days_and_takes_a_line_once(spark, warehouse):
     report = start_daily_totals(_three_days(spark), warehouse.table("totals"))
     untouched = _paths(report, "NOT date_day <=> DATE '2024-03-01'")
-    lines = feed(spark, line(), line(START + 3 * DAY))
+    lines = feed(spark, line(), line(START + 3 * DAY)).union(feed(spark, line()))
     totals = [(march(1), 2), (march(2), 1), (march(3), 1), (march(4), 1), (None, 1)]
 
     for actions in (["updated", "kept", "kept", "inserted", "kept"], ["kept"] * 5):
