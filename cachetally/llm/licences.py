@@ -112,26 +112,21 @@ def classify_paragraphs(
     grams = F.array_distinct(F.concat("words", "bigrams"))
     found = F.array_compact(F.transform(grams, lambda gram: _weights_of(model, gram)))
     likeliest = F.array_position("odds", 1.0).cast("int") - 1
-    templates = F.try_element_at(
-        _literal(model.templates, "map<string,array<array<string>>>"), "family"
-    )
+    templates = _literal(model.templates, "map<string,array<array<string>>>")
+    overlaps = F.transform(F.try_element_at(templates, "family"), shared_part)
+    logits = F.coalesce(F.aggregate("weights", intercepts, add_weights), intercepts)
+    odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
     return (
         paragraphs.withColumn("words", _words_of(F.col("paragraph")))
         .withColumn("bigrams", F.when(has_cue, _bigrams_of(F.col("words"))))
         .withColumn("weights", F.when(F.isnotnull("bigrams"), found))
-        .withColumn(
-            "logits", F.coalesce(F.aggregate("weights", intercepts, add_weights), intercepts)
-        )
-        .withColumn(
-            "odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
-        )
-        .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
+        .withColumn("logits", logits)
+        .withColumn("odds", odds)
+        .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, more: total + more))
         .withColumn("class", F.when(1 / F.col("total") >= min_probability, likeliest).otherwise(0))
         .withColumn("family", F.get(F.lit(model.families), "class"))
         .withColumn("probability", F.get("odds", "class") / F.col("total"))
-        .withColumn(
-            "overlap", F.coalesce(F.array_max(F.transform(templates, shared_part)), F.lit(0.0))
-        )
+        .withColumn("overlap", F.coalesce(F.array_max(overlaps), F.lit(0.0)))
         .select("doc_id", "number", "paragraph", "family", "probability", "overlap")
         .withColumn("confirmed", (F.col("family") != UNKNOWN) & (F.col("overlap") >= min_overlap))
     )

@@ -87,9 +87,8 @@ def _clean(rules: CleaningRules, texts: pa.Array) -> Columns:
 
     characters = np.diff(lines.offsets) - lines.count(CONTINUATION)
     lost_share = lines.total(characters * ~stays) / lines.total(characters)
-    base_failed = (words.counts < rules.min_words) | (
-        100 * result["n_repeat_words"] > rules.max_repeat_percent * words.counts
-    )
+    is_repetitive = 100 * result["n_repeat_words"] > rules.max_repeat_percent * words.counts
+    base_failed = (words.counts < rules.min_words) | is_repetitive
     left = pc.binary_slice(lines.to_arrow().filter(stays), 0, -1).cast(pa.binary())
     clean_text = pc.binary_join(lists(lines.owners[stays], len(texts), left), b"\n")
     return result | {

@@ -38,9 +38,8 @@ def _held_out(folds: int, fold: int) -> Column:
 
 
 def _training_labels(spark: SparkSession, folder: str, name: str, held_out: Column) -> DataFrame:
-    return read_table(spark, folder, "labels").where(~held_out).selectExpr(
-        "doc_id", f"{name} AS label"
-    )
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return labels.selectExpr("doc_id", f"{name} AS label")
 
 
 def _predicted() -> Column:
@@ -131,12 +130,9 @@ GROUP BY ALL
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good, by rules learned from two thirds of the labels."""
     docs, held_out = read_table(spark, folder), _held_out(3, 1)
-    model = rule_ensemble.fit_rule_ensemble(
-        docs, _training_labels(spark, folder, "quality", held_out)
-    )
-    return rule_ensemble.score_quality(docs, model).select(
-        "doc_id", held_out, "score", _predicted()
-    )
+    labels = _training_labels(spark, folder, "quality", held_out)
+    scored = rule_ensemble.score_quality(docs, rule_ensemble.fit_rule_ensemble(docs, labels))
+    return scored.select("doc_id", held_out, "score", _predicted())
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

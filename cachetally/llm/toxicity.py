@@ -194,10 +194,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     if rate in (None, 0, 1):
         return pa.array([], pa.large_binary())
     distinct = sample.join(F.broadcast(chosen.select("doc_id")), "doc_id", "semi")
+    total = F.col("toxic") + F.col("clean")
     surprise = sum(
-        2 * F.col(side) * F.log(
-            F.greatest(F.col(side), F.lit(1)) / (share * F.expr("toxic + clean"))
-        )
+        2 * F.col(side) * F.log(F.greatest(F.col(side), F.lit(1)) / (share * total))
         for side, share in (("toxic", rate), ("clean", 1 - rate))
     )
     tallies = "term binary, toxic bigint, clean bigint"
