@@ -10,9 +10,11 @@ vocabulary can grow with the corpus while the network stays small.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ SCHEDULE = ((1 / 16, 0.02), (3 / 16, 0.01), (3 / 4, 0.004))
 # The end of a document is counted as the empty word, which no text can hold.
 _END_TOKEN = b""
 _LONGEST_BROADCAST_WORD = 48
+_LEVELS_PER_DOUBLING = 16
 _SHARED_UNITS = 0.25
 
 # The more documents run side by side, the less the steps of the longest one cost.
@@ -87,8 +90,8 @@ def train_language_model(
 
     The documents are dealt to the phases of `schedule`. In a phase, every task trains a copy on
     its own documents, going back at most `window` steps, and the copies are averaged by their
-    tokens. Counts are exact; the weights also depend on how `docs` is partitioned. Only the
-    `max_broadcast_words` most frequent words are collected. Without any document, the model
+    tokens. Counts are exact; the weights also depend on how `docs` is partitioned. At most
+    `max_broadcast_words` frequent words are collected. Without any document, the model
     gives all units the same probability.
     """
     if not 2 <= classes <= 256:
@@ -147,11 +150,19 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _lexicon(counts: DataFrame, max_words: int, unit_count: int) -> _Lexicon:
-    frequent = (
-        counts.where(F.length("text") <= _LONGEST_BROADCAST_WORD)
-        .orderBy(F.length("text") > 0, F.desc("count"), "text")
-        .limit(max_words + 1)
-        .toArrow()
+    """Cut the vocabulary at a level of frequency, so that no task has to rank all of it."""
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
+    is_short_word = F.length("text").between(1, _LONGEST_BROADCAST_WORD)
+    levels = sorted(counts.where(is_short_word).groupBy(level).count().collect(), reverse=True)
+    words_so_far = accumulate(words for _, words in levels)
+    too_many = (
+        at for (at, _), words in zip(levels, words_so_far, strict=True) if words > max_words
+    )
+    is_chosen = (is_short_word & (level > next(too_many, -1))) | (F.col("text") == _END_TOKEN)
+    frequent = counts.where(is_chosen).toArrow()
+    frequent = frequent.append_column("is_word", pc.not_equal(frequent["text"], _END_TOKEN))
+    frequent = frequent.sort_by(
+        [("is_word", "ascending"), ("count", "descending"), ("text", "ascending")]
     )
     if not len(frequent):
         frequent = pa.table({"text": [_END_TOKEN], "count": [0]})
