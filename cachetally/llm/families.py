@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.llm.arrays import offsets_of, ranges
-from cachetally.llm.shingles import Similarity, unpack
+from cachetally.llm.postings import unpack
+from cachetally.llm.shingles import Similarity
 from cachetally.llm.tasks import Columns, map_groups
 from cachetally.operators.components import connected_components
 from cachetally.operators.joins import look_up, with_group_totals
@@ -122,7 +123,7 @@ def _link(similarity: Similarity, text_count: int, cell: pa.Table) -> Columns:
     """Merge the components of similar members, and link each to the least that it joined."""
     names, labels = np.unique(cell["component"].to_numpy(), return_inverse=True)
     before = labels.copy()
-    postings, offsets = unpack(cell["postings"].to_pylist())
+    postings, offsets = unpack(cell["postings"])
     weights, totals = similarity.weights(postings, text_count), cell["total"].to_numpy()
     distinct, features = np.unique(postings["shingle"], return_inverse=True)
 

@@ -15,15 +15,14 @@ keeps it below the threshold, the text can't be similar to any other and gets no
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cachetally.llm.arrays import offsets_of, run_offsets, scramble
+from cachetally.llm.arrays import offsets_of, owners_of, ranges, run_offsets, scramble
+from cachetally.llm.postings import POSTING, pack, unpack
 from cachetally.llm.tasks import Columns, map_groups, map_slices, text_bytes
 from cachetally.llm.words import Words
 from cachetally.session import shuffle_partitions
@@ -31,7 +30,6 @@ from cachetally.session import shuffle_partitions
 # A shingle's hash and the number of a text within its batch share one 64-bit sort key.
 _SHINGLE_BITS = 48
 _TEXT_BITS = 16
-_POSTING = np.dtype([("shingle", "<u8"), ("text", "<u2"), ("tf", "<u4"), ("df", "<u4")])
 _ROSTER = np.dtype([("node", "V16"), ("tf_total", "<f8")])
 
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
@@ -124,28 +122,6 @@ def weighted_samples(features: np.ndarray, weights: np.ndarray, count: int) -> n
     return samples
 
 
-def pack(postings: np.ndarray) -> bytes:
-    """Compress postings that ascend by shingle: as gaps, and with like bytes side by side."""
-    gaps = postings.copy()
-    gaps["shingle"][1:] -= postings["shingle"][:-1]
-    return zstandard.compress(gaps.view(np.uint8).reshape(-1, _POSTING.itemsize).T.copy(), 1)
-
-
-def unpack(blocks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The postings of all `blocks`, and the offsets of each block's."""
-    planes = [
-        np.frombuffer(zstandard.decompress(block), np.uint8).reshape(_POSTING.itemsize, -1)
-        for block in blocks
-    ]
-    offsets = offsets_of([block.shape[1] for block in planes])
-    rows = np.empty((offsets[-1], _POSTING.itemsize), np.uint8)
-    postings = rows.reshape(-1).view(_POSTING)
-    for block, (start, stop) in zip(planes, pairwise(offsets), strict=True):
-        rows[start:stop] = block.T
-        postings["shingle"][start:stop] = np.cumsum(postings["shingle"][start:stop])
-    return postings, offsets
-
-
 def _damped(tf: np.ndarray) -> np.ndarray:
     return 1 + np.log(tf)
 
@@ -168,14 +144,14 @@ def _send(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     Its other postings need no counting. They travel with the roster of the batch's texts through
     any one bucket, which hands them back unread.
     """
-    bounds = np.arange(buckets, dtype=np.uint64) * (2**_SHINGLE_BITS // buckets)
+    shingles_per_bucket = 2**_SHINGLE_BITS // buckets + 1
     partition = TaskContext.get().partitionId()
     for number, batch in enumerate(batches):
         hashes, owners = shingle_hashes(batch["text"], width)
         keys = np.sort(hashes << _TEXT_BITS | owners.view(np.uint64))
         runs = run_offsets(keys)
         keys, tf = keys[runs[:-1]], np.diff(runs)
-        postings = np.zeros(len(keys), _POSTING)
+        postings = np.zeros(len(keys), POSTING)
         postings["shingle"], postings["text"], postings["tf"] = keys >> _TEXT_BITS, keys, tf
 
         roster = np.empty(len(batch), _ROSTER)
@@ -184,36 +160,48 @@ def _send(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         runs = run_offsets(keys >> _TEXT_BITS)
         postings["df"][runs[:-1]] = np.diff(runs)
         firsts, others = postings.take(runs[:-1]), postings.compress(postings["df"] == 0)
-        parts = np.split(firsts, np.searchsorted(firsts["shingle"], bounds[1:]))
-        blocks = {bucket: pack(part) for bucket, part in enumerate(parts) if len(part)}
+        addresses = firsts["shingle"] // shingles_per_bucket
+        runs, sender = run_offsets(addresses), partition << 32 | number
         yield {
-            "bucket": [*blocks, hash((partition, number)) % buckets],
-            "batch": [partition << 32 | number] * (len(blocks) + 1),
-            "postings": [*blocks.values(), pack(others)],
-            "roster": [None] * len(blocks) + [roster.tobytes()],
+            "bucket": addresses[runs[:-1]].astype(np.int32),
+            "batch": np.full(len(runs) - 1, sender),
+            "postings": pack(firsts, runs),
+            "roster": pa.nulls(len(runs) - 1),
+        }
+        yield {
+            "bucket": [hash((partition, number)) % buckets],
+            "batch": [sender],
+            "postings": pack(others, offsets_of([len(others)])),
+            "roster": [roster.tobytes()],
         }
 
 
 def _answer(messages: pa.Table) -> Columns:
-    answers = messages.filter(messages["roster"].is_valid()).to_pydict()
+    """Hand back the rosters, and tell each batch the frequencies of its shared shingles."""
+    unread = messages.filter(messages["roster"].is_valid())
     asked = messages.filter(messages["roster"].is_null())
-    postings, offsets = unpack(asked["postings"].to_pylist())
+    postings, offsets = unpack(asked["postings"])
     shingles = postings["shingle"].copy()
     order = np.argsort(shingles)
     runs = run_offsets(shingles[order])
     totals = np.diff(offsets_of(postings["df"].astype(np.int64)[order])[runs])
     postings["df"][order] = np.repeat(np.minimum(totals, 2**32 - 1), np.diff(runs))
-    for batch, (start, stop) in zip(asked["batch"].to_pylist(), pairwise(offsets), strict=True):
-        if len(shared := postings[start:stop].compress(postings["df"][start:stop] > 1)):
-            answers["batch"].append(batch)
-            answers["postings"].append(pack(shared))
-            answers["roster"].append(None)
-    return answers
+
+    shared = np.flatnonzero(postings["df"] > 1)
+    questions = owners_of(offsets)[shared]
+    runs = run_offsets(questions)
+    senders = asked["batch"].to_numpy()[questions[runs[:-1]]]
+    blocks = pack(postings.take(shared), runs)
+    return {
+        "batch": np.append(senders, unread["batch"].to_numpy()),
+        "postings": pa.concat_arrays([blocks, *unread["postings"].chunks]),
+        "roster": pa.concat_arrays([pa.nulls(len(blocks), pa.binary()), *unread["roster"].chunks]),
+    }
 
 
 def _vectors(similarity: Similarity, text_count: int, answers: pa.Table) -> Columns:
     roster = np.frombuffer(answers["roster"].drop_null()[0].as_py(), _ROSTER)
-    postings, _ = unpack(answers["postings"].to_pylist())
+    postings, _ = unpack(answers["postings"])
     postings = postings.take(np.argsort(postings["shingle"] << _TEXT_BITS | postings["text"]))
     runs = run_offsets(postings["shingle"])
     postings["df"] = np.repeat(postings["df"][runs[:-1]], np.diff(runs))
@@ -228,7 +216,7 @@ def _vectors(similarity: Similarity, text_count: int, answers: pa.Table) -> Colu
     offsets = np.searchsorted(postings["text"], np.arange(len(roster) + 1))
     hopeful = np.flatnonzero((shared > 0) & similarity.is_reached(shared, shared + own))
 
-    nodes, blocks, bands = roster["node"][hopeful].tolist(), [], []
+    nodes, bands = roster["node"][hopeful].tolist(), []
     for text, node in zip(hopeful, nodes, strict=True):
         part = slice(offsets[text], offsets[text + 1])
         features, values = postings["shingle"][part], weights[part]
@@ -238,5 +226,6 @@ def _vectors(similarity: Similarity, text_count: int, answers: pa.Table) -> Colu
         samples = weighted_samples(features, values, similarity.bands * similarity.samples_per_band)
         placed = scramble(scramble(samples) + np.arange(len(samples), dtype=np.uint64))
         bands.append(placed.reshape(similarity.bands, -1).sum(axis=1).view(np.int64))
-        blocks.append(pack(postings[part]))
+    sizes = np.diff(offsets)[hopeful]
+    blocks = pack(postings.take(ranges(offsets[hopeful], sizes)), offsets_of(sizes))
     return {"node": nodes, "total": (shared + own)[hopeful], "postings": blocks, "bands": bands}

@@ -103,6 +103,21 @@ def test_postings_are_the_same_when_a_task_gets_its_texts_in_another_order(spark
     assert_same_rows(first, again)
 
 
+def test_vectors_are_the_same_with_the_buckets_of_a_corpus_of_any_size(spark):
+    texts = documents(spark, _corpus()).selectExpr("unhex(md5(text)) AS node", "text").distinct()
+    small, *larger = (
+        sorted(shingles.shingle_vectors(texts, Similarity(), 1000, byte_count).collect())
+        for byte_count in (1, 10**9, 10**14)
+    )
+    assert len(small) > 100
+    assert larger == [small, small]
+
+
+def test_a_corpus_without_any_word_has_only_exact_copies(spark):
+    rows = by_id(duplicate_classes(documents(spark, [" ", "\n", " "])))
+    assert [row.class_id for row in rows] == [0, 1, 0]
+
+
 def test_the_same_rows_stay_when_no_table_is_small_enough_to_broadcast(spark, monkeypatch):
     for module in (families, near_duplicates):
         monkeypatch.setattr(module, "look_up", partial(look_up, max_broadcast_bytes=-1))
