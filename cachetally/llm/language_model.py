@@ -23,7 +23,9 @@ from cachetally.llm.arrays import lists, offsets_of, scramble, structs
 from cachetally.llm.gru import END, Network, Trainer
 from cachetally.llm.tasks import Columns, map_slices, slices, text_bytes
 from cachetally.llm.words import Strings, Words, encode, positions_in
+from cachetally.operators.joins import every_salt, hot_keys, one_salt, with_salts
 from cachetally.scratch import stored
+from cachetally.session import shuffle_partitions
 
 # Each phase of training: its share of the documents, and its learning rate.
 SCHEDULE = ((1 / 16, 0.02), (3 / 16, 0.01), (3 / 4, 0.004))
@@ -33,6 +35,7 @@ _END_TOKEN = b""
 _LONGEST_BROADCAST_WORD = 48
 _LEVELS_PER_DOUBLING = 16
 _SHARED_UNITS = 0.25
+_WORD_GROUPS_PER_TASK = 64
 
 # The more documents run side by side, the less the steps of the longest one cost.
 _SCORED_TOGETHER_BYTES = 64 * 2**20
@@ -125,15 +128,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the log10 probability of the whole text. `base_score` is that of a unigram model
     with add-one smoothing, and `n_known` counts the tokens that were seen in training. A null or
     empty text is its end token alone. Frequent words are looked up in the task and the others by
-    a join, so the texts aren't shuffled.
+    a salted join, so the texts aren't shuffled.
     """
     score = partial(_score, model.lexicon, model.network, np.log10(model.unit_masses))
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     partial_scores = map_slices(texts, score, _PARTIAL_SCORES, _SCORED_TOGETHER_BYTES)
     rows = stored(partial_scores.withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        rows.select("row", F.inline("rare"))
-        .join(model.counts, "text")
+        _with_counts(rows.select("row", F.inline("rare")), model.counts)
         .groupBy("row")
         .agg(F.expr("sum(times) AS known"), F.expr("sum(times * log10(count + 1)) AS logs"))
     )
@@ -149,6 +151,21 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_counts(words: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join the words beyond the lexicon to their counts, and spread those that many rows hold.
+
+    Such a word is too long for the lexicon, like the link in a footer, or was rare in training.
+    Rows are counted by groups of words, which finds the hot ones without a shuffle of all words.
+    """
+    groups = _WORD_GROUPS_PER_TASK * shuffle_partitions(words.sparkSession)
+    group = F.pmod(F.xxhash64("text"), groups)
+    words, counts = words.withColumn("group", group), counts.withColumn("group", group)
+    hot = hot_keys(words, ["group"])
+    words = with_salts(words, hot).select("row", "text", "times", one_salt("row").alias("salt"))
+    counts = with_salts(counts, hot).select("text", "count", every_salt().alias("salt"))
+    return words.join(counts, ["text", "salt"])
+
+
 def _lexicon(counts: DataFrame, max_words: int, unit_count: int) -> _Lexicon:
     """Cut the vocabulary at a level of frequency, so that no task has to rank all of it."""
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))

@@ -1,11 +1,13 @@
 """The network computes what its equations say, learns order, and gives true probabilities."""
 
+from collections import Counter
 from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
+from cachetally.llm import language_model
 from cachetally.llm.arrays import offsets_of
 from cachetally.llm.gru import END, Network
 from cachetally.llm.language_model import score_documents, train_language_model
@@ -96,6 +98,16 @@ def test_odd_rows_get_exact_counts_even_if_few_words_are_broadcast(spark):
     )
 
 
+def test_a_word_in_a_third_of_all_rows_is_spread_and_gets_its_count_once(spark):
+    word = "binary(IF(id % 3 = 0, 'footer', string(id)))"
+    words = spark.range(3000).selectExpr("id AS row", f"{word} AS text", "1L AS times")
+    joined = language_model._with_counts(words, words.groupBy("text").count()).collect()
+    assert sorted((row["row"], row["count"]) for row in joined) == [
+        (number, 1 if number % 3 else 1000) for number in range(3000)
+    ]
+    assert max(Counter(row.salt for row in joined if row.text == b"footer").values()) < 600
+
+
 def test_without_training_documents_all_units_are_equally_likely(spark):
     model = train_language_model(documents(spark, []), classes=10)
     scores = score_documents(documents(spark, ["a b"]), model).first()
