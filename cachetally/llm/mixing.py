@@ -55,14 +55,20 @@ def mix(
     max_epochs: int = 3,
     quality: Column | None = None,
     seed: int = 0,
+    with_epoch: bool = False,
 ) -> DataFrame:
     """The rows of `docs`, unchanged, each as often as the mix takes it.
 
-    See `with_draws` and `plan_mixture` for the arguments and for odd rows.
+    `with_epoch` numbers the copies of a row from 0 in `epoch`, replacing any column of that name.
+    Shards in the order of `xxhash64(doc_id, epoch)` then scatter the copies over the training run.
+    See `with_draws` and `plan_mixture` for the other arguments and for odd rows.
     """
     rows = docs.select(F.struct("*").alias("row"), "source", *_size_and_draw(quality, seed))
     plan = plan_mixture(rows, weights, share=share, max_epochs=max_epochs)
-    return with_copies(rows, plan).select(F.inline(F.array_repeat("row", F.col("copies"))))
+    copies = F.array_repeat("row", F.col("copies"))
+    if with_epoch:
+        copies = F.transform(copies, lambda row, epoch: row.withField("epoch", epoch))
+    return with_copies(rows, plan).select(F.inline(copies))
 
 
 def with_draws(docs: DataFrame, *, quality: Column | None = None, seed: int = 0) -> DataFrame:

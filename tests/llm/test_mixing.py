@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cachetally.llm import mixing
+from cachetally.llm import mixing, sharding
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import odd_documents, prose
@@ -76,6 +76,15 @@ def test_odd_rows_are_repeated_unchanged_without_python(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_numbered_epochs_scatter_the_copies_of_a_document_over_the_shards(spark):
+    docs = _corpus(spark, {"a": 200}).withColumn("epoch", F.lit("mine"))
+    mixed = mixing.mix(docs, mixing.fixed_weights({"a": 1}), share=2.5, with_epoch=True)
+    rows = sharding.shard(mixed, 20, order=F.xxhash64("doc_id", "epoch")).collect()
+    assert Counter(row.epoch for row in rows) == {0: 200, 1: 200, 2: 100}
+    assert len({(row.doc_id, row.epoch) for row in rows}) == 500
+    assert len({(row.doc_id, row.shard) for row in rows}) > 450
+
+
 def test_no_documents_give_no_rows(spark):
     mixed = mixing.mix(frame(spark, [], _DOCS), mixing.cycling_weights([1, 2]))
     assert (mixed.columns, mixed.count()) == (["doc_id", "text", "source"], 0)
