@@ -60,7 +60,8 @@ def _classes(
     )
     text_count, byte_count = texts.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     copied = texts.where("copies > 1").selectExpr("node", "class_id", "true AS is_kept")
-    distinct = _keepers(keyed, copied).select("node", "row.text")
+    bodies = keyed.select("doc_id", "node", text_bytes("row.text"))
+    distinct = _keepers(bodies, copied).select("node", "text")
     vectors = stored(shingle_vectors(distinct, similarity, text_count, byte_count))
 
     links = link_families(vectors, similarity, text_count, cell_size)
@@ -82,5 +83,8 @@ def _classes(
 def _keepers(keyed: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows whose text `classes` doesn't list, and one row of each class that it lists."""
     judged = look_up(keyed, classes, ["node"], spread_by="doc_id", how="left")
-    chosen = judged.where("is_kept AND doc_id <=> class_id").dropDuplicates(["node"])
-    return judged.where("is_kept IS NULL").unionByName(chosen)
+    # Both branches filter on one expression, so they share the join's exchange. A bare comparison
+    # of the ids would become a join key in one of them, and every text would be shuffled twice.
+    is_chosen = F.when(F.isnotnull("is_kept"), F.expr("is_kept AND doc_id <=> class_id"))
+    chosen = judged.where(is_chosen).dropDuplicates(["node"])
+    return judged.where(is_chosen.isNull()).unionByName(chosen)
