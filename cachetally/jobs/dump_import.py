@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from cachetally.jobs.ingest import LoadReport
 from cachetally.jobs.log_table import ever_stored, last_id, open_log, quarantine, quarantine_of
 from cachetally.operators.joins import look_up
-from cachetally.operators.parsing import is_valid
+from cachetally.operators.parsing import is_valid, without_valid_text
 from cachetally.schema import FILE_ORIGIN, LOG
-from cachetally.scratch import stored
+from cachetally.scratch import materialise, stored
 from cachetally.sources.dumps import parse_dump
 from cachetally.sources.ranges import within_ranges_of
 from cachetally.sources.warehouse import Table
@@ -38,7 +38,8 @@ def import_dump(
     that are logged later get higher ids. See `parse_dump` for `strict`.
     """
     names = [(renames or {}).get(name, name) for name in columns]
-    records = stored(parse_dump(lines, names, strict=strict))
+    parsed = parse_dump(lines, names, strict=strict)
+    records = stored(without_valid_text(parsed))
     with log.lease():
         open_log(log, extra=FILE_ORIGIN)
         if log.notes.get("rotating"):
@@ -47,13 +48,24 @@ def import_dump(
         is_new = is_valid() & ~F.col("is_stored")
         counts = [F.count_if(is_new), F.count_if(is_valid() & ~is_new), F.count("reason")]
         report = LoadReport(*judged.agg(*counts).first(), skipped=0)
-        quarantine(quarantine_of(log), judged.where(~is_valid()), FILE_ORIGIN.names)
+        quarantine(quarantine_of(log), _rejected(judged, parsed), FILE_ORIGIN.names)
         log.append(judged.where(is_new), sort_by=["id"])
         last_id(log)
     logger.info("%s: %s", log.full_name, report)
     return report
 
 
+def _rejected(judged: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The records for the quarantine. Duplicates get their text back from the `parsed` dump."""
+    key = [*FILE_ORIGIN.names, "id"]
+    columns = [*key, "line", "field_count", "reason"]
+    is_duplicate = F.col("reason") == DUPLICATE
+    wanted = judged.where(is_duplicate).select(key).distinct()
+    found = look_up(parsed.select(columns), wanted, key, spread_by="line_no", how="semi")
+    duplicates = materialise(found).where(is_valid()).withColumn("reason", F.lit(DUPLICATE))
+    return judged.where(~is_duplicate).select(columns).union(duplicates)
+
+
 def _with_owners(records: DataFrame, log: Table) -> DataFrame:
     """Mark records whose id another owns as duplicates, and add whether a record `is_stored`."""
     valid = records.where(is_valid())

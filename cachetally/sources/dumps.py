@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.operators import parsing
+from cachetally.operators.joins import look_up
 from cachetally.operators.running import with_running
 from cachetally.schema import FILE_LINES, LOG, conform, require_names
 from cachetally.scratch import materialise
@@ -54,6 +55,8 @@ def parse_dump(
 
     With `strict`, numbers must be written as in a log line, days must lie in the years 1000 to
     9999 and times of day must exist. Without it, any value that fits its column is taken.
+
+    `lines` is read more than once, so it should come from a table or from `read_text_lines`.
     """
     require_names(columns, LOG.names, "the dump")
     # Afterwards each backslash is followed by a letter or digit, and each tab ends a field.
@@ -86,7 +89,47 @@ def _records(lines: DataFrame) -> DataFrame:
     """Join each line that escapes its line feed to the next one. A repeated line counts once."""
     lines = conform(lines, FILE_LINES, "the dump")
     backslashes = F.length("line") - F.length(F.rtrim("line", F.lit(_BACKSLASH)))
-    distinct = materialise(lines.distinct().withColumn("is_cut", backslashes % 2 == 1))
+    lines = lines.withColumn("is_cut", backslashes % 2 == 1)
+    # Nearly all records are one line, and needn't be shuffled.
+    marked = _with_is_alone(lines)
+    others = _joined(marked.where("NOT is_alone").select(lines.columns))
+    return marked.where("is_alone").select(lines.columns).union(others)
+
+
+def _with_is_alone(lines: DataFrame) -> DataFrame:
+    """Add `is_alone`: the line is known to be a whole record, and to occur only once.
+
+    Each page of 64 line numbers is reduced to a bit per line, for the lines that end a record and
+    for those that don't. Only irregular pages, and those that may follow one, are looked up.
+    """
+    key = ["file_name", "page"]
+    paged = lines.withColumn("page", F.shiftright("line_no", 6))
+    own = F.expr("shiftleft(1L, int(line_no & 63))")
+    earlier = F.expr("~shiftleft(-1L, int(line_no & 63))")
+    is_end = F.col("is_cut").eqNullSafe(False)
+    pages = materialise(
+        paged.groupBy(key).agg(
+            F.bit_or(F.when(is_end, own).otherwise(0)).alias("ends"),
+            F.bit_or(F.when(~is_end, own).otherwise(0)).alias("cuts"),
+            F.count("*").eqNullSafe(F.bit_count(F.bit_or(own))).alias("is_distinct"),
+        )
+    )
+    is_regular = F.expr("is_distinct AND cuts = 0")
+    after_regular = pages.where(is_regular).selectExpr(
+        "file_name", "page + 1 AS page", "true AS starts_record"
+    )
+    doubtful = pages.join(after_regular, key, "left").where(~is_regular | F.isnull("starts_record"))
+
+    # The greater of the two masks holds the nearest earlier line.
+    follows_end = F.col("ends").bitwiseAND(earlier) > F.col("cuts").bitwiseAND(earlier)
+    return look_up(paged, doubtful, key, spread_by="line", how="left").withColumn(
+        "is_alone", F.isnull("is_distinct") | (F.col("is_distinct") & is_end & follows_end)
+    )
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """The records of `lines`, which must include the line after each one that `is_cut`."""
+    distinct = materialise(lines.distinct())
     before = {
         "previous_line": (F.max, F.col("line_no")),
         "previous_end": (F.max, F.when(~F.col("is_cut"), F.col("line_no"))),
@@ -94,7 +137,6 @@ def _records(lines: DataFrame) -> DataFrame:
     placed = materialise(
         with_running(distinct, before, groups=["file_name"], order=["line_no"], exclusive=True)
     )
-    # Nearly all records are one line, and needn't be shuffled again.
     is_whole = F.expr("NOT is_cut AND previous_line <=> previous_end")
     joined = (
         placed.where(~is_whole)

@@ -1,5 +1,6 @@
 """One Spark session for all tests, and the tables that they work on."""
 
+import json
 import os
 from pathlib import Path
 
@@ -50,3 +51,29 @@ def warehouse(spark):
 def log(warehouse):
     """A log table that doesn't exist yet."""
     return warehouse.table("access_log")
+
+
+@pytest.fixture
+def event_log(spark, tmp_path):
+    """Write Spark's event log while the test runs. Calling the fixture reads it."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    listener = getattr(jvm, "org.apache.spark.scheduler.EventLoggingListener")(
+        "events",
+        getattr(jvm, "scala.Option").empty(),
+        getattr(jvm, "java.net.URI")(tmp_path.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    listener.start()
+    context.addSparkListener(listener)
+
+    def read() -> list[dict]:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+        wanted = ('{"Event":"SparkListenerJobStart"', '{"Event":"SparkListenerTaskEnd"')
+        with Path(tmp_path, "events").open() as lines:
+            return [json.loads(text) for text in lines if text.startswith(wanted)]
+
+    yield read
+    context.removeSparkListener(listener)

@@ -1,10 +1,6 @@
 """What a live job reads and writes for a batch doesn't grow with what it has stored."""
 
-import json
 from functools import partial
-from pathlib import Path
-
-import pytest
 
 from cachetally.schema import FEED_LINES, LOG, PROXY_SETTINGS
 from cachetally.session import run_side_by_side
@@ -13,32 +9,6 @@ from tests.building import START, feed, frame, line, log_rows, request
 from tests.live_job import LiveJob
 
 
-@pytest.fixture
-def event_log(spark, tmp_path):
-    """Write Spark's event log while the test runs. Calling the fixture reads it."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    settings = context.getConf().set("spark.eventLog.compress", "false")
-    listener = getattr(jvm, "org.apache.spark.scheduler.EventLoggingListener")(
-        "events",
-        getattr(jvm, "scala.Option").empty(),
-        getattr(jvm, "java.net.URI")(tmp_path.as_uri()),
-        settings.set("spark.eventLog.rolling.enabled", "false"),
-    )
-    listener.start()
-    context.addSparkListener(listener)
-
-    def read() -> list[dict]:
-        context.listenerBus().waitUntilEmpty(120_000)
-        context.removeSparkListener(listener)
-        listener.stop()
-        wanted = ('{"Event":"SparkListenerJobStart"', '{"Event":"SparkListenerTaskEnd"')
-        with Path(tmp_path, "events").open() as lines:
-            return [json.loads(text) for text in lines if text.startswith(wanted)]
-
-    yield read
-    context.removeSparkListener(listener)
-
-
 def _records_moved(events: list[dict], run_id: str) -> int:
     """The records that the tasks of one run of a stream read from and wrote to storage."""
     jobs = [
