@@ -21,6 +21,9 @@ Day = str | None
 _PARTS_PER_WRITE = 16
 _MIN_ROWS_PER_PART = 100_000
 
+# A sort holds a row in about ten times its stored size, so it takes less than a whole file.
+ROWS_PER_SORT = 1_000_000
+
 
 def rows_per_day(rows: DataFrame) -> dict[Day, int]:
     """The days that occur in `rows`, with their number of rows."""
@@ -67,3 +70,10 @@ def in_files(rows: DataFrame, files: Mapping[str, int], sort_by: Sequence[str] =
     task = of_day[0] + F.pmod(F.hash(*(sort_by or rows.columns)), of_day[1])
     dealt = rows.repartitionById(sum(files.values()), task)
     return dealt.sortWithinPartitions("date_day", *sort_by)
+
+
+def in_runs(rows: DataFrame, files: Mapping[str, int], sort_by: Sequence[str] = ()) -> DataFrame:
+    """Like `in_files`, but with a task for each run of up to about `ROWS_PER_SORT` rows."""
+    sizes = rows_per_day(rows)
+    runs = {day: n * ceil(sizes.get(day, 1) / (n * ROWS_PER_SORT)) for day, n in files.items()}
+    return in_files(rows, runs, sort_by)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from cachetally.sources.days import in_runs
 from cachetally.sources.warehouse import Table
 
 _ALL_ROWS = "all rows"
@@ -50,9 +51,11 @@ def forget_source(table: Table, source: str) -> None:
 def settled(table: Table) -> Table:
     """Finish a committed change, if there is one. Call this before building on the table's rows."""
     if change := table.notes.get("staged"):
-        staging = table.companion("staged")
+        staging = _staging(table, change)
         if change == _ALL_ROWS:
             table.overwrite(staging.read())
+        elif "concatenate" in change:
+            table.concatenate_days(staging, change["concatenate"])
         elif "partitions" in change:
             table.drop_partitions(change["partitions"])
             table.append(staging.read(), change["sort_by"])
@@ -73,10 +76,14 @@ def replace_days(
 ) -> None:
     """Replace the days that occur in `rows`, which may be computed from the table itself.
 
-    `progress` is committed together with the change. The rest is as for `Table.overwrite_days`.
+    `progress` is committed together with the change. The rest is as for `Table.overwrite_days`,
+    except that one of `files` with too many rows for one sort consists of several sorted runs.
     """
     table.require_stored_by_day()
-    _commit(table, rows, {"sort_by": list(sort_by), "files": files}, progress)
+    if files:
+        _commit(table, in_runs(rows, files, sort_by), {"concatenate": files}, progress)
+    else:
+        _commit(table, rows, {"sort_by": list(sort_by)}, progress)
 
 
 def replace_all(table: Table, rows: DataFrame) -> None:
@@ -91,8 +98,16 @@ def replace_partitions(
     _commit(table, rows, {"partitions": list(values), "sort_by": list(sort_by)}, progress=None)
 
 
+def _staging(table: Table, change: dict | str) -> Table:
+    if "concatenate" not in change:
+        return table.companion("staged")
+    columns = table.read()
+    day, others = columns.select("date_day").schema, columns.drop("date_day").schema
+    return table.companion("staged_days").ensure(day, by_day=True, extra=others)
+
+
 def _commit(table: Table, rows: DataFrame, change: dict | str, progress: Progress | None) -> None:
     table.require_own_files()
-    table.companion("staged").extend(table.schema).overwrite(rows)
+    _staging(table, change).extend(table.schema).overwrite(rows)
     note_progress(table, progress, staged=change)
     settled(table)

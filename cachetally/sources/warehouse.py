@@ -10,6 +10,7 @@ import json
 import re
 import secrets
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,7 +22,8 @@ from pyspark.sql.types import StructType
 from cachetally.files import SharedPath
 from cachetally.schema import require_columns
 from cachetally.scratch import scratch_folder
-from cachetally.sources.days import Day, in_files, lay_out, rows_per_day
+from cachetally.session import session_with
+from cachetally.sources.days import Day, in_files, lay_out, on_days, rows_per_day
 from cachetally.sources.leases import Lease, confirm_lease
 from cachetally.sources.notes import Notes
 
@@ -33,6 +35,17 @@ _LEASES_FOLDER = "_leases"
 _DAY_FOLDER = "date_day="
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+_JOINED_FILE_BYTES = 64 * 1024**2
+_FILE_BY_FILE = {
+    # Each file is read by a task of its own.
+    "spark.sql.files.maxPartitionBytes": "64g",
+    "spark.sql.files.openCostInBytes": "64g",
+    # Otherwise Spark sorts a task's rows by day, even if they are all of the same one.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Otherwise a union of single tasks becomes a single task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 
 class Warehouse:
     """A database in Spark's catalog. It is created, at `location` if given, when it is missing.
@@ -224,6 +237,25 @@ class Table:
             laid_out = (in_files if files else lay_out)(self._aligned(rows), counts, sort_by)
             self._insert("OVERWRITE", laid_out, partitionOverwriteMode="dynamic")
 
+    def concatenate_days(self, source: Table, files: Mapping[str, int]) -> None:
+        """Replace the days of `source` by its files, joined into at most the day's `files`.
+
+        A day that isn't listed gets as many as its size needs. Rows stream from file to file with
+        no shuffle or sort, so large files take no more memory.
+        """
+        self.require_stored_by_day()
+        self.require_own_files()
+        source.find_unlisted_days()
+        by_size = F.ceil(F.sum("length") / _JOINED_FILE_BYTES)
+        days = source.files().groupBy(F.col("date_day").cast("string")).agg(F.count("*"), by_size)
+        counts = {day: (now, files.get(day, needed)) for day, now, needed in days.collect()}
+        divided = {day: wanted for day, (now, wanted) in counts.items() if now > wanted}
+        rows = self._aligned(session_with(self.spark, _FILE_BY_FILE).table(source.full_name))
+        joined = [rows.where(on_days([day])).coalesce(wanted) for day, wanted in divided.items()]
+        every_day = reduce(DataFrame.union, joined, rows.where(on_days(counts.keys() - divided)))
+        self._insert("OVERWRITE", every_day, partitionOverwriteMode="dynamic")
+        self.spark.catalog.refreshTable(self.full_name)
+
     def drop_days(self, days: Collection[Day]) -> None:
         """Delete the rows of these days."""
         self.require_stored_by_day()

@@ -25,7 +25,7 @@ class StoppableWarehouse(Warehouse):
 
     def table(self, name: str) -> Table:
         table = super().table(name)
-        for change in ("append", "overwrite", "overwrite_days", "drop_days"):
+        for change in ("append", "overwrite", "overwrite_days", "concatenate_days", "drop_days"):
             setattr(table, change, self._counted(getattr(table, change)))
         table.notes.update = self._counted(table.notes.update)
         return table
