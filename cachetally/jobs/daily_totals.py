@@ -9,7 +9,7 @@ from cachetally.functions.status import is_hit
 from cachetally.operators.parsing import parse_command_lines, valid_requests
 from cachetally.operators.rollup import weighted
 from cachetally.schema import FEED_LINES, FEED_ORIGIN, conform
-from cachetally.scratch import materialise
+from cachetally.scratch import cached, materialise
 from cachetally.sources.days import distinct_days, on_days
 from cachetally.sources.ranges import not_among
 from cachetally.sources.totals import add_totals
@@ -36,8 +36,8 @@ def daily_totals(rows: DataFrame) -> DataFrame:
 
 def start_daily_totals(log: DataFrame, report: Table) -> Table:
     """Write the first report, from the whole log. Later calls change nothing."""
-    with report.lease():
-        add_totals(report, daily_totals(log), ["date_day"], Progress("the first report", 0))
+    with report.lease(), cached(daily_totals(log)) as totals:
+        add_totals(report, totals, ["date_day"], Progress("the first report", 0))
     return report
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachetally.jobs.log_table import LINE_IDENTITIES, last_id, open_log, purged_lines_of
-from cachetally.operators.rollup import summarise
+from cachetally.operators.rollup import summarise, weighted
 from cachetally.schema import SUMMARY, SUMMARY_KEY
 from cachetally.scratch import cached
 from cachetally.sources.days import distinct_days
@@ -109,7 +109,8 @@ def _summarise(log: Table, summary: Table, cutoff: date) -> None:
     expired = log.read().where(is_expired & (F.col("id") <= progress.position))
     if (summarised_up_to := applied_positions(summary).get(progress.source)) is not None:
         expired = expired.where(F.col("id") > summarised_up_to)
-    add_totals(summary, summarise(expired), SUMMARY_KEY, progress, also_merge=unmerged)
+    requests = weighted(expired).select(SUMMARY.names)
+    add_totals(summary, requests, SUMMARY_KEY, progress, also_merge=unmerged)
     summary.notes.update(merged=summary.file_marks())
 
 

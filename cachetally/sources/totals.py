@@ -5,11 +5,22 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from cachetally.operators.rollup import sum_by
-from cachetally.scratch import cached
-from cachetally.sources.days import Day, distinct_days, on_days
-from cachetally.sources.upserts import Progress, is_applied, replace_days, settled
+from cachetally.session import shuffle_partitions
+from cachetally.sources.days import Day, on_days, rows_per_day
+from cachetally.sources.upserts import (
+    Progress,
+    is_applied,
+    replace_days,
+    replace_days_in_pieces,
+    settled,
+)
 from cachetally.sources.warehouse import Table
 
+# Staging a file per task and day spares the sums a second shuffle. That pays for many rows, as
+# long as the files stay few enough to list and commit.
+_MIN_ROWS_FOR_PIECES = 1_000_000
+_MAX_PIECES = 50_000
+
 
 def add_totals(
     table: Table,
@@ -22,12 +33,17 @@ def add_totals(
     """Add `totals` to the stored rows of the same key, unless `progress` was applied before.
 
     Only the days that occur in `totals` and those of `also_merge` are read and rewritten. They
-    end up with one row per key.
+    end up with one row per key. `totals` may repeat a key, so it needn't be summed beforehand.
+    Its days are looked up first, so cache costly rows.
     """
     settled(table.ensure(totals.schema, by_day=True))
     if is_applied(table, progress):
         return
-    with cached(totals):
-        stored = table.read().where(on_days({*distinct_days(totals), *also_merge}))
-        both = stored.select(totals.columns).unionByName(totals)
-        replace_days(table, sum_by(both, key), progress=progress)
+    sizes = rows_per_day(totals)
+    days = {*sizes, *also_merge}
+    stored = table.read().where(on_days(days))
+    both = stored.select(totals.columns).unionByName(totals)
+    is_large = sum(sizes.values()) + stored.count() >= _MIN_ROWS_FOR_PIECES
+    pieces = len(days) * shuffle_partitions(table.spark)
+    replace = replace_days_in_pieces if is_large and pieces <= _MAX_PIECES else replace_days
+    replace(table, sum_by(both, key), progress=progress)

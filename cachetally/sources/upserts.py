@@ -86,6 +86,12 @@ def replace_days(
         _commit(table, rows, {"sort_by": list(sort_by)}, progress)
 
 
+def replace_days_in_pieces(table: Table, rows: DataFrame, *, progress: Progress | None) -> None:
+    """Like `replace_days`, with no shuffle: each task stages a file per day, to be joined later."""
+    table.require_stored_by_day()
+    _commit(table, rows, {"concatenate": {}}, progress)
+
+
 def replace_all(table: Table, rows: DataFrame) -> None:
     """Replace all rows by `rows`, which may be computed from the table itself."""
     _commit(table, rows, _ALL_ROWS, progress=None)

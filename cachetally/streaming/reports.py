@@ -79,8 +79,7 @@ def follow_hit_ratios(report: Table) -> Follower:
         return standard.totals_and_hit_ratios_by_day(totals.read()).drop("total_traffic")
 
     def add(batch: Batch) -> None:
-        with report.lease():
-            new = summarise(batch.rows, standard.DAY_GRAIN)
+        with report.lease(), cached(summarise(batch.rows, standard.DAY_GRAIN)) as new:
             add_totals(totals, new, standard.DAY_GRAIN, batch.progress_in(totals))
             report.overwrite(ratios())
 
