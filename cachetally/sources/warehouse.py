@@ -229,11 +229,18 @@ class Table:
         rows: DataFrame,
         sort_by: Sequence[str] = (),
         files: Mapping[str, int] | None = None,
+        *,
+        shuffle: bool = True,
     ) -> None:
-        """Replace the days that occur in `rows`, each by at most its number of `files` if given."""
+        """Replace the days that occur in `rows`, each by at most its number of `files` if given.
+
+        Without `shuffle`, rows are written as they lie, with a file per task and day.
+        """
         self.require_stored_by_day()
         self.require_own_files()
-        if counts := files or rows_per_day(rows):
+        if not shuffle:
+            self._insert("OVERWRITE", self._aligned(rows), partitionOverwriteMode="dynamic")
+        elif counts := files or rows_per_day(rows):
             laid_out = (in_files if files else lay_out)(self._aligned(rows), counts, sort_by)
             self._insert("OVERWRITE", laid_out, partitionOverwriteMode="dynamic")
 
@@ -243,17 +250,15 @@ class Table:
         A day that isn't listed gets as many as its size needs. Rows stream from file to file with
         no shuffle or sort, so large files take no more memory.
         """
-        self.require_stored_by_day()
-        self.require_own_files()
         source.find_unlisted_days()
         by_size = F.ceil(F.sum("length") / _JOINED_FILE_BYTES)
         days = source.files().groupBy(F.col("date_day").cast("string")).agg(F.count("*"), by_size)
         counts = {day: (now, files.get(day, needed)) for day, now, needed in days.collect()}
         divided = {day: wanted for day, (now, wanted) in counts.items() if now > wanted}
-        rows = self._aligned(session_with(self.spark, _FILE_BY_FILE).table(source.full_name))
+        rows = session_with(self.spark, _FILE_BY_FILE).table(source.full_name)
         joined = [rows.where(on_days([day])).coalesce(wanted) for day, wanted in divided.items()]
         every_day = reduce(DataFrame.union, joined, rows.where(on_days(counts.keys() - divided)))
-        self._insert("OVERWRITE", every_day, partitionOverwriteMode="dynamic")
+        self.overwrite_days(every_day, shuffle=False)
         self.spark.catalog.refreshTable(self.full_name)
 
     def drop_days(self, days: Collection[Day]) -> None:
